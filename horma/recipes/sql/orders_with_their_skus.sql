@@ -1,0 +1,2 @@
+SELECT order_id, stock_id, sku_id, purchase_lines.quantity
+FROM purchase_orders LEFT JOIN purchase_lines USING (order_id) LEFT JOIN branch_stock USING (stock_id)
