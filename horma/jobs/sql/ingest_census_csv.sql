@@ -1,5 +1,5 @@
 WITH lines AS (
-    SELECT file_name[8:-9] AS area, file_name[-8:-5]::INT AS year, line_no, line,
+    SELECT file_name[8:-9] AS area, try_cast(file_name[-8:-5] AS INT) AS year, line_no, line,
            if(regexp_full_match(line, '( *[0-9]{1,9} *,){2} *[0-9]{1,9} *'),
               string_split(line, ','), NULL) AS cells
     FROM {{landed_lines}}

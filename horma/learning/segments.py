@@ -34,19 +34,25 @@ def customer_segments(
     A table `segments` holds each segment's size and center.
     """
     habits = settle(facts.buying_habits(open_tables(spark, source), as_of))
-    logs = {name: F.log1p(F.greatest(F.col(name).cast("double"), F.lit(0.0))) for name in HABITS}
-    buyers, *moments = habits.agg(
-        F.count("*"), *[F.struct(F.avg(each), F.stddev_pop(each)) for each in logs.values()]
+    logs = [F.log1p(F.greatest(F.col(name).cast("double"), F.lit(0.0))) for name in HABITS]
+    buyers, kinds, *moments = habits.agg(
+        F.count("*"),
+        F.approx_count_distinct(F.array(*logs)),
+        *[F.struct(F.avg(each), F.stddev_pop(each)) for each in logs],
     ).first()
     point = [
         (value - mean) / spread if spread else F.lit(0.0)
-        for value, (mean, spread) in zip(logs.values(), moments)
+        for value, (mean, spread) in zip(logs, moments)
     ]
-    points = habits.withColumn("features", array_to_vector(F.array(*point)))
-    if buyers:
-        assigned = _best_clustering(points, segments, buyers).transform(points)
+    points = habits.withColumn("point", F.array(*point))
+    few = points.select("point").distinct().take(segments + 1) if kinds <= 2 * segments else None
+    if few is not None and len(few) <= segments:
+        # Each point is a segment of its own; k-means fails if it can't find enough centers.
+        listed = F.lit(sorted(row["point"] for row in few)).cast("array<array<double>>")
+        assigned = points.withColumn("segment", F.array_position(listed, F.col("point")).cast("int") - 1)
     else:
-        assigned = points.withColumn("segment", F.lit(0))
+        points = points.withColumn("features", array_to_vector("point"))
+        assigned = _best_clustering(points, segments, buyers).transform(points)
 
     center = [F.avg(value).alias(f"{name}_center") for name, value in zip(HABITS, point)]
     described = assigned.groupBy("segment").agg(F.count("*").alias("customers"), *center)

@@ -59,6 +59,8 @@ def approx_best_sellers(spark: SparkSession, source: Source, *, share: float = 0
             F.expr(f"approx_top_k_accumulate(sku_id, {tracked})").alias("sketch"),
             F.count("*").alias("lines"),
         )
+        # Spark's merge fails on a task without rows, which only an ungrouped aggregate would run.
+        .groupBy(F.lit("all"))
         .agg(F.expr(merged).alias("leaders"), F.sum("lines").alias("all_lines"))
         .select(F.inline("leaders").alias("sku_id", "line_estimate"), "all_lines")
         .where(F.col("line_estimate") >= 0.75 * share * F.col("all_lines"))

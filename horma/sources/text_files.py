@@ -12,6 +12,7 @@ from urllib.parse import quote
 import pyarrow.fs
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from horma.operators.rows import stack
 from horma.runtime import scratch_folder, settle
@@ -45,12 +46,9 @@ def read_lines(
     return lines if large.isEmpty() else stack([lines, number_lines(_with_block(large), folder)])
 
 
-def stream_blocks(
-    spark: SparkSession, folder: str | os.PathLike, files_per_batch: int
-) -> DataFrame:
+def stream_blocks(reader: DataStreamReader, folder: str | os.PathLike) -> DataFrame:
     """A stream of the lines of new files. Pass each of its batches to `number_lines`."""
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    return _with_block(reader.text(Folder(spark, folder).path, **_BY_LINE))
+    return _with_block(reader.text(os.fspath(folder), **_BY_LINE))
 
 
 def number_lines(blocks: DataFrame, folder: str | os.PathLike) -> DataFrame:
@@ -95,12 +93,13 @@ def unpack_landed(db: Tables, folder: str) -> str:
 def unpack(files: DataFrame, root: str | os.PathLike) -> None:
     """Have the executors write a table of `file_name` and `content` as files below `root`.
 
-    Names are percent-escaped where they could leave `root` or be taken for hidden files.
+    Names are percent-escaped where they could leave `root` or pass for hidden or compressed files.
     """
     uri = re.sub(r"^s3a:", "s3:", Folder(files.sparkSession, root).uri)
 
     def escape(part: str) -> str:
-        return re.sub(r"^[._]", lambda first: f"%{ord(first[0]):02X}", quote(part, safe=""))
+        misleading = r"^[._]|\.(?!(sql|csv|txt)$)"
+        return re.sub(misleading, lambda found: f"%{ord(found[0]):02X}", quote(part, safe=""))
 
     def write(batches):
         disk, base = pyarrow.fs.FileSystem.from_uri(uri)

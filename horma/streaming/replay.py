@@ -43,13 +43,15 @@ def stream_dump_upsert(
     """Stream the landed dump files in out of order, and show each stock row's last version."""
     store = TableStore(spark, output)
     root = store.folder / "_inbox"
-    inbox = (root / "dump").make().path
+    inbox = (root / "dump").make()
     files = landed(open_tables(spark, source), "dump")
     delivery = _delivery_number(files, F.hash("file_name"), deliveries)
     for number in range(deliveries):
         # The stream knows files by name, so one that is unpacked again isn't read again.
         unpack(files.where(delivery == number), root.path)
-        stock.follow_dump_stock(store, inbox).awaitTermination()
+        if not inbox.names():
+            inbox.create_text("no-files", "")
+        stock.follow_dump_stock(store, inbox.path).awaitTermination()
     return store[stock.DUMP_STOCK].drop("line_no", "tuple_no")
 
 
@@ -106,22 +108,29 @@ class _Backlog:
             draft = root / f"{name}-{uuid.uuid4().hex}"
             numbered = rows.withColumn("delivery", _delivery_number(rows, arrival, parts))
             numbered.write.partitionBy("delivery").parquet(draft.path)
+            if not draft.holds("delivery=0"):
+                # An empty history still needs a batch, to publish the stream's empty tables.
+                rows.write.parquet((draft / "delivery=0").path)
             draft.move_to(self._waiting)
 
-    def deliver_next(self) -> bool:
-        """Hand the earliest waiting delivery to the inbox; false if none is left."""
-        waiting = [name for name in self._waiting.names() if name.startswith("delivery=")]
-        if waiting:
-            earliest = min(waiting, key=lambda name: int(name.removeprefix("delivery=")))
-            (self._waiting / earliest).move_to(self._inbox / earliest)
-        return bool(waiting)
+    @property
+    def waiting(self) -> list[str]:
+        """The deliveries still to be made, earliest first."""
+        names = [name for name in self._waiting.names() if name.startswith("delivery=")]
+        return sorted(names, key=lambda name: int(name.removeprefix("delivery=")))
+
+    def deliver_next(self) -> None:
+        for name in self.waiting[:1]:
+            (self._waiting / name).move_to(self._inbox / name)
 
 
 def _work_off(backlogs: list[_Backlog], start: Callable[[], StreamingQuery]) -> None:
-    # The first start takes up whatever a stopped replay left in the inboxes.
-    start().awaitTermination()
-    while any([backlog.deliver_next() for backlog in backlogs]):
+    while True:
+        for backlog in backlogs:
+            backlog.deliver_next()
         start().awaitTermination()
+        if not any(backlog.waiting for backlog in backlogs):
+            return
 
 
 def _delivery_number(rows: DataFrame, arrival: Column, deliveries: int) -> Column:

@@ -6,38 +6,50 @@ counts however late it comes, and the tables of a batch appear together with the
 
 import os
 from collections.abc import Callable, Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from horma.sources.retail import DECLARED
 from horma.sources.store import Change, TableStore
 
 CHECKPOINT = "_checkpoint"
-FILES_PER_BATCH = 10_000
 
 Inbox = str | os.PathLike
 
 
-def read_inbox(
-    spark: SparkSession, inbox: Inbox, table: str, files_per_batch: int = FILES_PER_BATCH
-) -> DataFrame:
+@dataclass(frozen=True)
+class Pace:
+    """How a stream runs. By default it takes all new files as one batch and then ends.
+
+    With `every`, such as "1 minute", it keeps looking for files until it is stopped. With
+    `files_per_batch`, it works a backlog off in steps, oldest files first.
+    """
+
+    every: str | None = None
+    files_per_batch: int | None = None
+
+    def reader(self, spark: SparkSession) -> DataStreamReader:
+        limit = {"maxFilesPerTrigger": self.files_per_batch} if self.files_per_batch else {}
+        return spark.readStream.options(recursiveFileLookup=True, **limit)
+
+
+CATCH_UP = Pace()
+
+
+def read_inbox(spark: SparkSession, inbox: Inbox, table: str, pace: Pace) -> DataFrame:
     """A stream of the Parquet files that appear in a folder, with a table's declared schema."""
-    reader = spark.readStream.schema(DECLARED[table].ddl).option("recursiveFileLookup", True)
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(os.fspath(inbox))
+    return pace.reader(spark).schema(DECLARED[table].ddl).parquet(os.fspath(inbox))
 
 
 def keep_current(
     stream: DataFrame,
     store: TableStore,
     effects_of: Callable[[DataFrame], Mapping[str, Change]],
-    every: str | None = None,
+    pace: Pace,
 ) -> StreamingQuery:
-    """Start publishing the effects of each batch, resuming where an earlier run stopped.
-
-    With `every`, such as "1 minute", the query runs until it is stopped. Without, it ends once it
-    has caught up.
-    """
+    """Start publishing the effects of each batch, resuming where an earlier run stopped."""
     if "last_batch" in store.notes and not store.folder.holds(CHECKPOINT):
         raise RuntimeError(f"{store.folder.path} has lost its {CHECKPOINT}; rows would count twice.")
 
@@ -46,7 +58,7 @@ def keep_current(
         if batch_id > store.notes.get("last_batch", -1):
             store.publish(effects_of(batch), last_batch=batch_id)
 
-    trigger = {"processingTime": every} if every else {"availableNow": True}
+    trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     return (
         stream.writeStream.foreachBatch(apply)
         .option("checkpointLocation", (store.folder / CHECKPOINT).path)

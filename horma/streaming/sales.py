@@ -14,7 +14,7 @@ from horma.plans.products import MERGED_MEASURES, sales_measures
 from horma.runtime import settle
 from horma.sources.retail import RETAIL
 from horma.sources.store import Append, Change, Replace, TableStore, Upsert
-from horma.streaming.runner import Inbox, keep_current, read_inbox
+from horma.streaming.runner import CATCH_UP, Inbox, Pace, keep_current, read_inbox
 
 DAILY_REVENUE = "branch_daily_revenue"
 UNKNOWN_SELLERS = "receipts_of_unknown_sellers"
@@ -25,7 +25,7 @@ SPELLS = "customer_spells"
 
 
 def follow_daily_revenue(
-    store: TableStore, inbox: Inbox, sellers: DataFrame, every: str | None = None
+    store: TableStore, inbox: Inbox, sellers: DataFrame, pace: Pace = CATCH_UP
 ) -> StreamingQuery:
     """Keep the sales of each branch and day current. Receipts of unknown sellers are set aside."""
     key = ["branch_id", "sale_date"]
@@ -49,11 +49,11 @@ def follow_daily_revenue(
             UNKNOWN_SELLERS: Append(receipts.join(branches, "seller_id", "left_anti")),
         }
 
-    return keep_current(read_inbox(store.spark, inbox, "receipts"), store, effects_of, every)
+    return keep_current(read_inbox(store.spark, inbox, "receipts", pace), store, effects_of, pace)
 
 
 def follow_product_sales(
-    store: TableStore, receipt_inbox: Inbox, line_inbox: Inbox, every: str | None = None
+    store: TableStore, receipt_inbox: Inbox, line_inbox: Inbox, pace: Pace = CATCH_UP
 ) -> StreamingQuery:
     """Keep statistics per SKU current from separate streams of receipts and of their lines.
 
@@ -83,19 +83,19 @@ def follow_product_sales(
             WAITING_LINES: Replace(lines.join(found, "sale_id", "left_anti")),
         }
 
-    receipts = read_inbox(store.spark, receipt_inbox, "receipts")
-    lines = read_inbox(store.spark, line_inbox, "receipt_lines")
+    receipts = read_inbox(store.spark, receipt_inbox, "receipts", pace)
+    lines = read_inbox(store.spark, line_inbox, "receipt_lines", pace)
     both = stack(
         [
             receipts.select("sale_id", "sale_date", F.lit(True).alias("is_receipt")),
             lines.withColumn("is_receipt", F.lit(False)),
         ]
     )
-    return keep_current(both, store, effects_of, every)
+    return keep_current(both, store, effects_of, pace)
 
 
 def follow_customer_spells(
-    store: TableStore, inbox: Inbox, as_of: date, days: int = LAPSE_DAYS, every: str | None = None
+    store: TableStore, inbox: Inbox, as_of: date, days: int = LAPSE_DAYS, pace: Pace = CATCH_UP
 ) -> StreamingQuery:
     """Keep each customer's spells of buying current: runs of sales at most `days` days apart.
 
@@ -114,8 +114,8 @@ def follow_customer_spells(
             stretches = stack([stretches, touched])
         return {SPELLS: Upsert(_join_up(stretches, as_of, days), ["customer_id"])}
 
-    receipts = read_inbox(store.spark, inbox, "receipts")
-    return keep_current(receipts.select("customer_id", "sale_date", "total"), store, effects_of, every)
+    receipts = read_inbox(store.spark, inbox, "receipts", pace)
+    return keep_current(receipts.select("customer_id", "sale_date", "total"), store, effects_of, pace)
 
 
 def _join_up(stretches: DataFrame, as_of: date, days: int) -> DataFrame:

@@ -14,7 +14,7 @@ from horma.sources import dump
 from horma.sources.dump_schema import DUMP
 from horma.sources.store import Append, Change, TableStore, Upsert
 from horma.sources.text_files import number_lines, stream_blocks
-from horma.streaming.runner import FILES_PER_BATCH, Inbox, keep_current, read_inbox
+from horma.streaming.runner import CATCH_UP, Inbox, Pace, keep_current, read_inbox
 
 DUMP_STOCK = "dump_stock"
 QUARANTINE = "quarantine"
@@ -24,18 +24,18 @@ _STOCK_VALUES = ["branch_id", "sku_id", "quantity"]
 
 
 def follow_status_updates(
-    ledger: StockLedger, inbox: Inbox, every: str | None = None
+    ledger: StockLedger, inbox: Inbox, pace: Pace = CATCH_UP
 ) -> StreamingQuery:
     """Apply arriving status updates to the ledger's orders, stock and audit log.
 
-    An update that arrives behind a newer one for its order is set aside as stale.
-    `jobs.restock.late_update_repair` makes up for those.
+    Files must land in the order in which their updates arrived. An update that arrives behind a
+    newer one for its order is set aside as stale; `late_update_repair` makes up for those.
     """
-    updates = read_inbox(ledger.store.spark, inbox, "row_updates")
-    return keep_current(updates, ledger.store, partial(ledger.effects_of, order=AS_ARRIVED), every)
+    updates = read_inbox(ledger.store.spark, inbox, "row_updates", pace)
+    return keep_current(updates, ledger.store, partial(ledger.effects_of, order=AS_ARRIVED), pace)
 
 
-def follow_dump_stock(store: TableStore, inbox: Inbox, every: str | None = None) -> StreamingQuery:
+def follow_dump_stock(store: TableStore, inbox: Inbox, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Keep `dump_stock` at the last version of each stock row among the dump files that land.
 
     Versions are ordered by file name and place, not by arrival, so a late file undoes nothing.
@@ -62,4 +62,4 @@ def follow_dump_stock(store: TableStore, inbox: Inbox, every: str | None = None)
             QUARANTINE: Append(checked.where(F.col("reason").isNotNull())),
         }
 
-    return keep_current(stream_blocks(store.spark, inbox, FILES_PER_BATCH), store, effects_of, every)
+    return keep_current(stream_blocks(pace.reader(store.spark), inbox), store, effects_of, pace)

@@ -1,21 +1,34 @@
 """Building small tables by hand, and comparing a query with its SQL definition."""
 
+import json
 import math
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
+from pyspark.sql.types import StructType
 
 from horma.definitions import definition
+from horma.sources.filesystem import Folder
 from horma.sources.retail import DECLARED
 from horma.sources.schema import Field
+from horma.streaming.runner import CHECKPOINT
+
+# Settings under which small tables are shuffled and cut into slices like large ones.
+AT_SCALE = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.shuffle.partitions": "5",
+}
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -56,18 +69,26 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
     """Write all declared tables. Those not given are empty, and columns not given get fillers."""
     folder.mkdir(parents=True, exist_ok=True)
     assert set(tables) <= set(DECLARED)
-    for name, table in DECLARED.items():
-        columns = {
-            field.name: pa.array(
-                [_cell(field, row) for row in tables.get(name, [])],
-                _ARROW_TYPES[field.domain.sql_type],
-            )
-            for field in table.fields
-        }
-        pq.write_table(pa.table(columns), folder / f"{name}.parquet")
+    for name in DECLARED:
+        _write(folder / f"{name}.parquet", name, tables.get(name, []))
     return str(folder)
 
 
+def deliver(inbox: Path, table: str, rows: list[dict]) -> None:
+    """Let one more file of a table's rows land in a stream's inbox."""
+    inbox.mkdir(exist_ok=True)
+    draft = inbox / ".draft"
+    _write(draft, table, rows)
+    draft.rename(inbox / f"{uuid.uuid4().hex}.parquet")
+
+
+def frame(spark: SparkSession, ddl: str, *rows) -> DataFrame:
+    """A DataFrame from a tuple, or a single value, per row."""
+    schema = StructType.fromDDL(ddl)
+    records = rows_of(" ".join(schema.names), *rows)
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)))
+
+
 def values(rows: DataFrame, columns: str | None = None) -> list:
     """The rows in their order, as tuples or single values, with decimals and dates as text."""
     chosen = rows.select(*columns.split()) if columns else rows
@@ -106,6 +127,10 @@ def assert_same(result: DataFrame, expected: pa.Table) -> None:
         assert one == other or all(map(_alike, one, other)), f"{one} should be {other}"
 
 
+def executed_plan(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 @contextmanager
 def settings(spark: SparkSession, changed: dict[str, str]) -> Iterator[None]:
     before = {name: spark.conf.get(name) for name in changed}
@@ -118,6 +143,36 @@ def settings(spark: SparkSession, changed: dict[str, str]) -> Iterator[None]:
             spark.conf.set(name, value)
 
 
+@contextmanager
+def stopping_at(version: int) -> Iterator[None]:
+    """Stop any job that has written the files of this version, just before it publishes them."""
+    create_text = Folder.create_text
+
+    def stop(folder: Folder, name: str, text: str) -> None:
+        if json.loads(text)["version"] == version:
+            raise InterruptedError
+        create_text(folder, name, text)
+
+    with mock.patch.object(Folder, "create_text", stop):
+        yield
+
+
+def forget_last_commit(output: str) -> None:
+    """Leave a stream's checkpoint as if it had been stopped right after publishing its last batch."""
+    commits = Path(output, CHECKPOINT, "commits")
+    last = max(int(path.name) for path in commits.glob("[0-9]*"))
+    (commits / str(last)).unlink()
+    (commits / f".{last}.crc").unlink(missing_ok=True)
+
+
+def _write(path: Path, table: str, rows: list[dict]) -> None:
+    columns = {
+        field.name: pa.array([_cell(field, row) for row in rows], _ARROW_TYPES[field.domain.sql_type])
+        for field in DECLARED[table].fields
+    }
+    pq.write_table(pa.table(columns), path)
+
+
 def _cell(field: Field, row: dict):
     value = row.get(field.name, None if field.nullable else _FILLERS[field.domain.kind])
     parse = _PARSERS.get(field.domain.kind)
