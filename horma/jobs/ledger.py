@@ -13,9 +13,15 @@ from pyspark.sql import functions as F
 from horma.operators.balances import chain_balances
 from horma.operators.ordered import number_rows
 from horma.operators.rows import stack
-from horma.plans.order_status import is_accepted, replay, screen_status_updates, with_last_seq
+from horma.plans.order_status import (
+    is_accepted,
+    rejected,
+    replay,
+    screen_status_updates,
+    with_last_seq,
+)
 from horma.runtime import settle
-from horma.sources.retail import INCOMING, Source, open_tables
+from horma.sources.retail import Source, open_tables
 from horma.sources.store import Append, Change, Output, TableStore, Upsert
 
 ORDERS = "purchase_orders"
@@ -82,10 +88,9 @@ class StockLedger:
             .agg(F.max_by("status", "seq").alias("status"), F.max("seq").alias("last_seq"))
         )
         changed_orders = orders.drop("status", "last_seq").join(last_updates, "order_id")
-        rejects = judged.where(~is_accepted()).select(*INCOMING["row_updates"].columns, "reason")
         return {
             ORDERS: Upsert(changed_orders, ["order_id"], initial=orders),
-            REJECTS: Append(rejects),
+            REJECTS: Append(rejected(judged)),
             HANDLED: Append(judged.select("seq")),
             **self.postings(movements, order),
         }

@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from horma.functions.enums import CONFIRMED, PENDING, status_is
+from horma.functions.enums import CONFIRMED, PENDING, order_status, status_is
 from horma.jobs.ledger import ORDERS, REJECTS, REPAIR, RESTOCK, StockLedger
 from horma.operators.rows import stack
 from horma.operators.updates import update_where
@@ -16,7 +16,7 @@ from horma.plans.order_status import (
     AS_ARRIVED,
     AS_MADE,
     STALE,
-    is_accepted,
+    rejected,
     replay,
     screen_status_updates,
     status_periods,
@@ -24,7 +24,7 @@ from horma.plans.order_status import (
 )
 from horma.plans.purchasing import purchase_order_stock
 from horma.runtime import settle
-from horma.sources.retail import INCOMING, Source, open_tables
+from horma.sources.retail import Source, open_tables
 from horma.sources.store import Output, Replace, TableStore, Upsert
 
 
@@ -73,9 +73,10 @@ def apply_order_statuses(spark: SparkSession, source: Source, output: Output = N
     db = open_tables(spark, source)
     store = TableStore(spark, output)
     orders = with_last_seq(store[ORDERS] if ORDERS in store else db[ORDERS])
-    screened = screen_status_updates(db["row_updates"].dropDuplicates(["seq"]), orders)
-    feed = (
-        screened.where(is_accepted())
+    updates = db["row_updates"].dropDuplicates(["seq"])
+    feed = settle(
+        updates.select("order_id", "seq", order_status("new_status").alias("status"))
+        .dropna()
         .groupBy("order_id")
         .agg(
             F.count("*").alias("updates"),
@@ -90,7 +91,7 @@ def apply_order_statuses(spark: SparkSession, source: Source, output: Output = N
         status=F.col("new_status"),
         last_seq=F.col("seq"),
     )
-    rejects = screened.where(~is_accepted()).select(*INCOMING["row_updates"].columns, "reason")
+    rejects = rejected(screen_status_updates(updates, orders))
     store.publish({ORDERS: Replace(merged.select(*orders.columns)), REJECTS: Upsert(rejects, ["seq"])})
     return (
         db[ORDERS]

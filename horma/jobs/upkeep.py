@@ -25,10 +25,9 @@ def backfill_sale_totals(spark: SparkSession, source: Source, output: Output = N
     receipts = db["receipts"]
     has_total = F.col("total").isNotNull()
     # Only the few receipts without a total meet the lines; the others are copied straight through.
-    lines = db["receipt_lines"].join(receipts.where(~has_total), "sale_id", "left_semi")
     filled = (
         receipts.where(~has_total)
-        .join(facts.line_totals({"receipt_lines": lines}), "sale_id", "left")
+        .join(facts.line_totals(db), "sale_id", "left")
         .withColumn("total", F.col("line_total").try_cast(MONEY.sql_type))
         .select(*receipts.columns)
     )

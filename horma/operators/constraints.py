@@ -1,10 +1,4 @@
-"""Checking the declared keys of a whole schema after the fact.
-
-The keys of all tables are stacked and checked together, so a schema takes a few shuffles in all
-rather than a few per key. Text is compared without regard to case and accents.
-"""
-
-from collections.abc import Iterable
+"""Checking the declared keys of a whole schema after the fact, ignoring case and accents."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,7 +20,8 @@ def unique_key_clashes(schema: Schema, tables: Tables) -> DataFrame:
     Columns: `table_name`, `key`, `row_id`, and the group's `first_id` and `group_size`.
     """
     keyed = [table for table in schema.values() if table.unique_key]
-    id_type = _common_id_type(keyed)
+    all_numeric = not any(table.field(table.id_column).domain.is_text for table in keyed)
+    id_type = "bigint" if all_numeric else "string"
 
     def keys_of(table: Table) -> DataFrame:
         key = F.array(*[comparable(table.field(name)).cast("string") for name in table.unique_key])
@@ -49,66 +44,53 @@ def unique_key_clashes(schema: Schema, tables: Tables) -> DataFrame:
     return keys.join(settle(groups), ["table_name", "key"])
 
 
-def orphan_rows(schema: Schema, tables: Tables) -> DataFrame:
-    """One row per row and foreign key whose parent is missing.
+def dangling_values(schema: Schema, tables: Tables) -> DataFrame:
+    """Every `value` of a foreign key that its parent lacks, and the number of `rows` that hold it.
 
-    Columns: `table_name`, `column_name`, `parent`, `value`, and the row's primary key as `row_id`.
+    Values are counted before they meet the parent, so a hot one reaches the join as a single row.
     """
-    return _without_parent(_foreign_values(schema, tables), schema, tables)
 
+    def missing(table: Table, key: Field) -> DataFrame:
+        return (
+            tables[table.name]
+            .groupBy(comparable(key).alias("value"))
+            .agg(F.count("*").alias("rows"))
+            .where(F.col("value").isNotNull())
+            .join(_ids(schema[key.parent], tables), "value", "left_anti")
+            .withColumns({"table_name": F.lit(table.name), "column_name": F.lit(key.name)})
+        )
 
-def dangling_values(schema: Schema, tables: Tables) -> DataFrame:
-    """`orphan_rows` counted as `rows` per value. Counting first keeps hot values off the join."""
-    counted = (
-        _foreign_values(schema, tables)
-        .groupBy("table_name", "column_name", "parent", "value")
-        .agg(F.count("*").alias("rows"))
-    )
-    return _without_parent(counted, schema, tables)
+    return stack(missing(table, key) for table in schema.values() for key in table.foreign_keys)
 
 
-def _foreign_values(schema: Schema, tables: Tables) -> DataFrame:
-    """The value of every foreign key of every row, reading each table once."""
-    id_type = _common_id_type(_parents(schema))
+def orphan_rows(schema: Schema, tables: Tables) -> DataFrame:
+    """One row per row and foreign key whose parent is missing, from one join for the whole schema.
 
-    def values_of(table: Table) -> DataFrame:
-        pointers = [
-            F.struct(
-                F.lit(field.name).alias("column_name"),
-                F.lit(field.parent).alias("parent"),
-                comparable(field).cast(id_type).alias("value"),
-            )
-            for field in table.foreign_keys
+    Columns: `table_name`, `column_name`, `parent`, and as text the `value` and the `row_id`.
+    """
+
+    def pointers(table: Table) -> DataFrame:
+        entries = [
+            F.struct(F.lit(key.name), F.lit(key.parent), comparable(key).cast("string"))
+            for key in table.foreign_keys
         ]
         return tables[table.name].select(
             F.lit(table.name).alias("table_name"),
             F.concat_ws(",", *table.primary_key).alias("row_id"),
-            F.inline(F.array(*pointers)),
+            F.inline(F.array(*entries)).alias("column_name", "parent", "value"),
         )
 
-    values = stack(values_of(table) for table in schema.values() if table.foreign_keys)
-    return values.where(F.col("value").isNotNull())
-
-
-def _without_parent(values: DataFrame, schema: Schema, tables: Tables) -> DataFrame:
-    parents = _parents(schema)
-    id_type = _common_id_type(parents)
+    parents = {key.parent for table in schema.values() for key in table.foreign_keys}
     present = stack(
-        tables[table.name].select(
-            F.lit(table.name).alias("parent"),
-            comparable(table.field(table.id_column)).cast(id_type).alias("value"),
-        )
-        for table in parents
+        _ids(schema[name], tables).select(F.lit(name).alias("parent"), F.col("value").cast("string"))
+        for name in sorted(parents)
+    )
+    return (
+        stack(pointers(table) for table in schema.values() if table.foreign_keys)
+        .where(F.col("value").isNotNull())
+        .join(present, ["parent", "value"], "left_anti")
     )
-    return values.join(present, ["parent", "value"], "left_anti")
-
-
-def _parents(schema: Schema) -> list[Table]:
-    names = {field.parent for table in schema.values() for field in table.foreign_keys}
-    return [table for table in schema.values() if table.name in names]
 
 
-def _common_id_type(tables: Iterable[Table]) -> str:
-    """The type in which these tables' ids can share a column."""
-    types = {table.field(table.id_column).domain.sql_type for table in tables}
-    return types.pop() if len(types) == 1 else "string"
+def _ids(table: Table, tables: Tables) -> DataFrame:
+    return tables[table.name].select(comparable(table.field(table.id_column)).alias("value"))

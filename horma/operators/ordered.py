@@ -1,19 +1,24 @@
 """Running values, ranks and row numbers for groups of any size.
 
-A plain window sends a whole group to one task. Here the rows are cut into slices by ranges of
-(group, order), so a group that holds a third of a table is spread over a third of the tasks. Each
-slice is scanned alone and then corrected by what its group carries over from earlier slices.
+A plain window sends a whole group to one task, which is fine only while no group is large. If one
+is, the rows are cut into slices by ranges of (group, order), so a group that holds a third of a
+table is spread over a third of the tasks. Each slice is scanned alone and then corrected by what
+its group carries over from earlier slices.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from horma.runtime import settle
 
+# A group is large if it has more rows than this and than an average task would get.
+SMALL_GROUP_ROWS = 5_000
+
 _SLICE = "_slice"
 _PLACE = "_place"
 
@@ -35,7 +40,7 @@ class Running:
 
 def total(value: Column) -> Running:
     """The sum of the values; zero before the first."""
-    return Running(value, F.sum, F.sum, lambda early, late: F.zeroifnull(early) + F.zeroifnull(late))
+    return Running(value, F.sum, F.sum, lambda *parts: sum(map(F.zeroifnull, parts)))
 
 
 def highest(value: Column) -> Running:
@@ -57,91 +62,95 @@ def latest(value: Column) -> Running:
 class OrderedGroups:
     """Rows in groups, each in order. Build it with `in_order` and end with `rows`."""
 
-    sliced: DataFrame
-    keys: Sequence[str]
+    table: DataFrame
+    keys: list[str]
     order: Order
-    slices: int
+    is_sliced: bool
 
     @property
     def rows(self) -> DataFrame:
-        return self.sliced.drop(_SLICE, _PLACE)
+        return self.table.drop(_SLICE, _PLACE)
 
     def where(self, condition: Column) -> "OrderedGroups":
-        return replace(self, sliced=self.sliced.where(condition))
+        return replace(self, table=self.table.where(condition))
 
     def with_preceding(self, **measures: Running) -> "OrderedGroups":
-        """Add a column per measure, taken over the rows before each row in its group."""
-        before = _rows_before([_SLICE, *self.keys], _PLACE)
-        rows = self._with_carried(self.keys, measures).withColumns(
-            {
-                name: each.combine(F.col(name), each.along_window(each.value).over(before))
-                for name, each in measures.items()
-            }
-        )
-        return replace(self, sliced=rows)
+        """Add a column per measure, over the rows before each row. The order must have no ties."""
+        before = _before(self._window(self.keys))
+        columns = {
+            name: each.combine(F.col(name), each.along_window(each.value).over(before))
+            for name, each in measures.items()
+        }
+        return replace(self, table=self._with_carried(self.keys, measures).withColumns(columns))
 
     def with_rank(self, name: str, within: Sequence[str] = ()) -> "OrderedGroups":
         """Add the rank in the group, or in its part that agrees on `within`. Ties share a rank."""
         keys = [*self.keys, *within]
-        local = F.rank().over(Window.partitionBy(_SLICE, *keys).orderBy(*self.order))
+        rank = F.zeroifnull(name) + F.rank().over(self._window(keys))
         rows = self._with_carried(keys, {name: total(F.lit(1).cast("bigint"))})
-        return replace(self, sliced=rows.withColumn(name, F.zeroifnull(name) + local))
+        return replace(self, table=rows.withColumn(name, rank))
 
-    def _with_carried(self, keys: Sequence[str], measures: dict[str, Running]) -> DataFrame:
+    def _window(self, keys: list[str]) -> WindowSpec:
+        parts = [_SLICE, *keys] if _SLICE in self.table.columns else keys
+        return Window.partitionBy(*parts).orderBy(*self.order)
+
+    def _with_carried(self, keys: list[str], measures: dict[str, Running]) -> DataFrame:
         """The rows, with each measure over the earlier slices of their group; else null."""
-        if self.slices <= 1:
-            return self.sliced.withColumns(
-                {name: F.when(F.lit(False), each.value) for name, each in measures.items()}
-            )
-        earlier = _rows_before(keys, _SLICE)
+        if not self.is_sliced:
+            nothing = {name: F.when(F.lit(False), each.value) for name, each in measures.items()}
+            return self.table.withColumns(nothing)
+        earlier = _before(Window.partitionBy(*keys).orderBy(_SLICE))
+        so_far = {name: m.along_window(F.col(name)).over(earlier) for name, m in measures.items()}
         carried = (
-            self.sliced.groupBy(_SLICE, *keys)
+            self.table.groupBy(_SLICE, *keys)
             .agg(*[each.over_slice(each.value).alias(name) for name, each in measures.items()])
-            .withColumns(
-                {name: each.along_window(F.col(name)).over(earlier) for name, each in measures.items()}
-                | {"_continues": F.count("*").over(earlier) > 0}
-            )
+            .withColumns({**so_far, "_continues": F.count("*").over(earlier) > 0})
             .where("_continues")
             .drop("_continues")
         )
         if keys == self.keys:
             # Only a slice's first group can continue an earlier one: at most one row per slice.
             carried = F.broadcast(carried)
-        return self.sliced.join(carried, [_SLICE, *keys], "left")
+        return self.table.join(carried, [_SLICE, *keys], "left")
 
 
 def in_order(rows: DataFrame, keys: Sequence[str], order: Order) -> OrderedGroups:
-    """Group rows by `keys`, which must not be null, and sort each group by `order`.
-
-    The slices are settled at once: Spark draws range bounds from a sample, and a second
-    evaluation could cut the rows elsewhere.
-    """
-    sliced = settle(
-        rows.repartitionByRange(*keys, *order)
-        .sortWithinPartitions(*keys, *order)
-        .withColumns({_SLICE: F.spark_partition_id(), _PLACE: F.monotonically_increasing_id()})
-    )
-    return OrderedGroups(sliced, list(keys), order, sliced.rdd.getNumPartitions())
+    """Group rows by `keys`, which must not be null, and sort each group by `order`."""
+    if keys and not _has_large_group(rows := settle(rows), keys):
+        return OrderedGroups(rows, list(keys), order, is_sliced=False)
+    sliced, slices = _slice(rows, [*keys, *order])
+    return OrderedGroups(sliced, list(keys), order, is_sliced=slices > 1)
 
 
-def number_rows(rows: DataFrame, name: str, order: Order, after: Column | int = 0) -> DataFrame:
+def number_rows(rows: DataFrame, name: str, order: Order, after: int = 0) -> DataFrame:
     """Add consecutive ids that follow `order` and start one above `after`."""
-    ordered = in_order(rows, [], order)
-    place = F.col(_PLACE).bitwiseAND(_PLACE_MASK)
-    numbered = ordered.sliced.withColumn(name, _rows_in_earlier_slices(ordered) + place + after + 1)
+    sliced, slices = _slice(rows, order)
+    sizes = dict(sliced.groupBy(_SLICE).count().collect()) if slices > 1 else {}
+    starts = list(accumulate((sizes.get(each, 0) for each in range(slices)), initial=after + 1))
+    start = F.from_json(F.lit(str(starts)), "array<bigint>")[F.col(_SLICE)]
+    numbered = sliced.withColumn(name, start + F.col(_PLACE).bitwiseAND(_PLACE_MASK))
     return numbered.drop(_SLICE, _PLACE)
 
 
-def _rows_in_earlier_slices(ordered: OrderedGroups) -> Column:
-    if ordered.slices <= 1:
-        return F.lit(0)
-    sizes = dict(ordered.sliced.groupBy(_SLICE).count().collect())
-    offsets, passed = [], 0
-    for each in range(ordered.slices):
-        offsets.append(passed)
-        passed += sizes.get(each, 0)
-    return F.from_json(F.lit(str(offsets)), "array<bigint>")[F.col(_SLICE)]
+def _has_large_group(rows: DataFrame, keys: Sequence[str]) -> bool:
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    limit = F.greatest(F.sum("count") / tasks, F.lit(SMALL_GROUP_ROWS))
+    return bool(rows.groupBy(*keys).count().agg(F.max("count") > limit).first()[0])
+
+
+def _slice(rows: DataFrame, order: Order) -> tuple[DataFrame, int]:
+    """The rows with their slice and place in `order`, and the number of slices.
+
+    They are settled at once: Spark draws range bounds from a sample, and a second evaluation could
+    cut the rows elsewhere.
+    """
+    sliced = settle(
+        rows.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .withColumns({_SLICE: F.spark_partition_id(), _PLACE: F.monotonically_increasing_id()})
+    )
+    return sliced, sliced.rdd.getNumPartitions()
 
 
-def _rows_before(keys: Sequence[str], order: str):
-    return Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+def _before(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, -1)

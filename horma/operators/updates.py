@@ -5,6 +5,8 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from horma.runtime import settle
+
 
 def update_where(rows: DataFrame, condition: Column, **assignments: Column) -> DataFrame:
     """Set columns on the rows that meet `condition`. All expressions see the old values."""
@@ -54,6 +56,7 @@ def merge_summaries(
     """
     if stored is None:
         return increment
+    increment = settle(increment)
     touched = stored.join(increment.select(*key), list(key), "left_semi")
     return (
         increment.unionByName(touched.select(*increment.columns))

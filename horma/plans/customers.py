@@ -23,13 +23,8 @@ def above_average_customers(spark: SparkSession, source: Source) -> DataFrame:
     The average is over every customer id with a recorded total, registered or not.
     """
     db = open_tables(spark, source)
-    spend = (
-        db["receipts"]
-        .dropna(subset=["total"])
-        .where(F.col("customer_id").isNotNull())
-        .groupBy("customer_id")
-        .agg(F.sum("total").alias("total_spend"))
-    )
+    recorded = db["receipts"].where(F.col("total").isNotNull())
+    spend = facts.grouped_once(recorded, "customer_id").agg(F.sum("total").alias("total_spend"))
     everyone = spend.agg(
         F.struct(F.sum("total_spend").alias("spend"), F.count("*").alias("buyers"))
     ).scalar()

@@ -32,9 +32,18 @@ def ordered_lines(db: Tables) -> DataFrame:
     return db["purchase_lines"].join(db["purchase_orders"], "order_id")
 
 
+def grouped_once(rows: DataFrame, key: str) -> GroupedData:
+    """Group by a key that is never null, for a result that feeds both a join and a grand total.
+
+    Spark would add the null filter to the join's branch only. With it in both, the two branches
+    are the same plan and share one scan and one shuffle.
+    """
+    return rows.where(F.col(key).isNotNull()).groupBy(key)
+
+
 def units_per(db: Tables, key: str) -> DataFrame:
     """The pairs sold, less returns, as `units` per `sale_id` or per `sku_id`."""
-    return db["receipt_lines"].groupBy(key).agg(F.sum("quantity").alias("units"))
+    return grouped_once(db["receipt_lines"], key).agg(F.sum("quantity").alias("units"))
 
 
 def sku_models(db: Tables) -> DataFrame:

@@ -8,6 +8,7 @@ from horma.functions.numbers import COST_TOTAL, MONEY_TOTAL, percent, percent_la
 from horma.operators.asof import with_value_in_force
 from horma.operators.rows import first_places
 from horma.plans import facts
+from horma.runtime import settle
 from horma.sources.retail import Source, Tables, open_tables
 
 
@@ -67,21 +68,24 @@ def model_gross_margin(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _markup_report(db: Tables, top: int, *order: Column) -> DataFrame:
-    sold = facts.units_per(db, "sku_id")
-    model_units = (
-        sold.join(facts.sku_models(db), "sku_id")
+    # Unknown SKUs and models stay in as rows with nulls, because they count in the total.
+    sold_models = settle(
+        facts.units_per(db, "sku_id")
+        .join(facts.sku_models(db), "sku_id", "left")
         .groupBy("model_id")
         .agg(F.sum("units").alias("units"))
+        .join(db["shoe_models"], "model_id", "left")
+        .select("model_id", F.col("name").alias("model"), "list_price", "units")
     )
     cost = F.col("unit_cost")
     candidates = (
         db["purchase_lines"]
         .join(db["branch_stock"].select("stock_id", "sku_id"), "stock_id")
-        .join(facts.catalog(db).join(model_units, "model_id"), "sku_id")
+        .join(facts.sku_models(db).join(sold_models.dropna(), "model_id"), "sku_id")
         .select("order_id", "stock_id", "model_id", "model", "unit_cost", "list_price", "units")
         .withColumn("markup_pct", percent(F.col("list_price") - cost, cost, 6))
     )
-    share = percent(F.col("units"), sold.agg(F.sum("units")).scalar())
+    share = percent(F.col("units"), sold_models.agg(F.sum("units")).scalar())
     return (
         first_places(candidates, top, *order, "order_id", "stock_id")
         .withColumn("sales_share", percent_label(share))

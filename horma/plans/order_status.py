@@ -9,6 +9,7 @@ from horma.functions.enums import CONFIRMED, PENDING, order_status
 from horma.operators.ordered import highest, in_order, latest, total
 from horma.operators.rows import stack
 from horma.runtime import settle
+from horma.sources.retail import INCOMING
 
 # The two orders in which updates can be taken: as they were made, or as they were received.
 AS_MADE = ("seq",)
@@ -51,6 +52,11 @@ def is_accepted() -> Column:
     return F.col("reason").isNull()
 
 
+def rejected(screened: DataFrame) -> DataFrame:
+    """The rejected updates as they were received, each with its `reason`."""
+    return screened.where(~is_accepted()).select(*INCOMING["row_updates"].columns, "reason")
+
+
 def replay(screened: DataFrame, order: Sequence[str]) -> DataFrame:
     """Take each order's screened updates in turn, and mark those that `confirm` a pending order.
 

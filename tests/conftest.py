@@ -3,6 +3,7 @@ from functools import partial
 
 import pytest
 
+from horma.operators import ordered
 from horma.runtime import build_session
 from tests.awkward import awkward_tables
 from tests.support import AT_SCALE, settings, write_tables
@@ -58,7 +59,8 @@ def output(tmp_path) -> str:
 
 
 @pytest.fixture
-def at_scale(spark):
+def at_scale(spark, monkeypatch):
     """The session, planning a few rows the way it would plan very many."""
+    monkeypatch.setattr(ordered, "SMALL_GROUP_ROWS", 0)
     with settings(spark, AT_SCALE):
         yield spark

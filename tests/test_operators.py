@@ -43,9 +43,10 @@ def test_running_values_carry_across_slices(request, session):
 
 
 def test_a_hot_group_is_spread_over_tasks(at_scale):
-    rows = at_scale.range(3000).withColumn("key", F.lit(1))
-    sizes = in_order(rows, ["key"], ["id"]).sliced.groupBy("_slice").count()
-    assert max(values(sizes, "count")) < 1000
+    rows = at_scale.range(3000).withColumn("key", F.greatest("id", F.lit(1000)))
+    sizes = in_order(rows, ["key"], ["id"]).table.groupBy("key", "_slice").count()
+    assert max(values(sizes, "count")) < 850
+    assert not in_order(rows, ["id"], ["key"]).is_sliced
 
 
 def test_ties_share_a_rank_across_slices(at_scale):
