@@ -47,7 +47,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def open_inputs(spark: SparkSession, folders: Sequence[str]) -> Tables:
-    """The tables of Parquet folders, job outputs or restored dumps. Later folders take precedence."""
+    """The tables of Parquet folders, job outputs or restored dumps. Later folders win."""
 
     def tables_in(folder: str) -> Tables:
         store = TableStore(spark, folder)
@@ -132,7 +132,8 @@ def _parser() -> argparse.ArgumentParser:
     _add_stream(streams, "dump-stock")
     _add_input(_add_stream(streams, "daily-revenue"))
     _add_stream(streams, "product-sales").add_argument("line_inbox", help="folder of sale lines")
-    _add_stream(streams, "customer-spells").add_argument("--as-of", required=True, type=_PARSERS[date])
+    spells = _add_stream(streams, "customer-spells")
+    spells.add_argument("--as-of", required=True, type=date.fromisoformat)
     return parser
 
 
@@ -147,7 +148,7 @@ def _add_command(commands, name: str, command: Callable, about: Callable | None
 
 
 def _add_query(commands, name: str, query: Callable[..., DataFrame]) -> None:
-    """Add a query, with an option for each of its parameters that can be typed on a command line."""
+    """Add a query, with an option for each parameter that can be typed on a command line."""
     options = []
 
     def run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:

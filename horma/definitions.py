@@ -30,7 +30,7 @@ def _files() -> dict[str, Path]:
 
 
 def _rounded_quotient(shorthand: re.Match) -> str:
-    numerator, divisor = (f"(({each})::DECIMAL(30, 2) * 100)::HUGEINT" for each in shorthand.group(1, 2))
+    numerator, divisor = (f"(({shorthand[n]})::DECIMAL(30, 2) * 100)::HUGEINT" for n in (1, 2))
     scale = int(shorthand[3])
     one_digit_more = f"{numerator} * {10 ** (scale + 1)} // nullif({divisor}, 0)"
     return f"round(({one_digit_more})::DECIMAL(28, 0) * {Decimal(1).scaleb(-scale - 1):f}, {scale})"

@@ -7,32 +7,21 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from horma.functions.enums import SEXES, STATUSES, listed_spelling
-from horma.sources.schema import DATE, ID, MONEY, QUANTITY, SEX, SHOE_SIZE, STATUS, TIME, Field, Schema
+from horma.sources.schema import Field, Schema
 
-_ENUMS = {SEX: SEXES, STATUS: STATUSES}
+_ENUMS = {"sex": SEXES, "status": STATUSES}
 
-# How the values of each domain are written, and the ranges of the two integer domains.
+# Per kind of column other than text: the rule that an unfit value breaks, and how fit ones look.
 _FORMATS = {
-    ID: r"[0-9]+",
-    QUANTITY: r"-?[0-9]+",
-    MONEY: r"-?[0-9]{1,8}(\.[0-9]{1,2})?",
-    SHOE_SIZE: r"-?[0-9]{1,2}(\.[0-9])?",
-    DATE: r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}",
-    TIME: r"([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]",
-}
-_RANGES = {ID: (0, 4294967295), QUANTITY: (-32768, 32767)}
-
-# The rule that a value breaks by not fitting its domain.
-_RULES = {
-    ID: "number",
-    QUANTITY: "number",
-    MONEY: "number",
-    SHOE_SIZE: "number",
-    DATE: "date",
-    TIME: "time",
-    SEX: "enum",
-    STATUS: "enum",
+    "id": ("number", r"[0-9]+"),
+    "quantity": ("number", r"-?[0-9]+"),
+    "money": ("number", r"-?[0-9]{1,8}(\.[0-9]{1,2})?"),
+    "size": ("number", r"-?[0-9]{1,2}(\.[0-9])?"),
+    "date": ("date", r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"),
+    "time": ("time", r"([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"),
+    **{kind: ("enum", f"(?i:{'|'.join(listed)})") for kind, listed in _ENUMS.items()},
 }
+_HIGHEST_ID = 4294967295
 
 _SPECS_TYPE = "array<struct<name: string, kind: string, max_length: int, nullable: boolean>>"
 
@@ -64,9 +53,9 @@ def faults(values: Column, specs: Column) -> Column:
 
 def typed(value: Column, field: Field) -> Column:
     """A fitting value in its column's type; enum values get their listed spelling."""
-    if field.domain in _ENUMS:
-        return listed_spelling(value, _ENUMS[field.domain])
-    return value.try_cast(field.domain.sql_type)
+    if field.domain.kind in _ENUMS:
+        return listed_spelling(value, _ENUMS[field.domain.kind])
+    return value if field.domain.is_text else value.try_cast(field.domain.sql_type)
 
 
 def _specs(fields: Sequence[Field]) -> list[dict]:
@@ -86,13 +75,13 @@ def _fault(column_name: Column, rule: Column, value: Column) -> Column:
 
 
 def _broken_rule(value: Column, spec: Column) -> Column:
-    fits = {domain: value.rlike(rf"\A{pattern}\z") for domain, pattern in _FORMATS.items()}
-    fits |= {domain: listed_spelling(value, listed).isNotNull() for domain, listed in _ENUMS.items()}
-    fits[DATE] &= value.try_cast("date").isNotNull()
-    for domain, (lowest, highest) in _RANGES.items():
-        fits[domain] &= value.try_cast("bigint").between(lowest, highest).eqNullSafe(True)
-
+    in_range = {
+        "id": value.try_cast("bigint") <= _HIGHEST_ID,
+        "quantity": value.try_cast("smallint").isNotNull(),
+        "date": value.try_cast("date").isNotNull(),
+    }
     rule = F.when(value.isNull(), F.when(~spec["nullable"], "null"))
-    for domain, name in _RULES.items():
-        rule = rule.when(spec["kind"] == domain.kind, F.when(~fits[domain], name))
+    for kind, (broken, pattern) in _FORMATS.items():
+        fits = value.rlike(rf"\A{pattern}\z") & in_range.get(kind, True)
+        rule = rule.when(spec["kind"] == kind, F.when(fits, None).otherwise(broken))
     return rule.when(F.length(value) > spec["max_length"], "length")

@@ -17,7 +17,8 @@ def approx_distinct_buyers(spark: SparkSession, source: Source, output: Output =
     """Publish a sketch of the buyers per branch and month, and estimate all roll-ups from those."""
     sketches = (
         facts.branch_receipts(open_tables(spark, source))
-        .groupBy("branch_id", F.year("sale_date").alias("year"), F.month("sale_date").alias("month"))
+        .withColumns({"year": F.year("sale_date"), "month": F.month("sale_date")})
+        .groupBy("branch_id", "year", "month")
         .agg(F.count("*").alias("sales"), F.hll_sketch_agg("customer_id", HLL_BITS).alias("sketch"))
     )
     store = TableStore(spark, output)
@@ -26,7 +27,7 @@ def approx_distinct_buyers(spark: SparkSession, source: Source, output: Output =
 
 
 def estimate_buyers(sketches: DataFrame) -> DataFrame:
-    """Sales and estimated buyers per branch and month, year and overall, for any stored sketches."""
+    """Sales and estimated buyers at every level of branch and calendar, for any sketches."""
     return (
         facts.by_branch_and_period(sketches)
         .agg(

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from horma.functions.dates import CLOSING_DATE, HALF_YEAR_DAYS, newer_than
@@ -11,7 +11,7 @@ from horma.operators.cascade import REQUEST, apply_deletes, trace_deletes
 from horma.operators.rows import stack
 from horma.plans import facts
 from horma.plans.purchasing import order_counts
-from horma.runtime import settle
+from horma.runtime import settle_as_table
 from horma.sources.retail import RETAIL, Source, Tables, open_tables
 from horma.sources.store import Output, TableStore
 
@@ -27,13 +27,14 @@ def delete_supplier_cascade(
     """
     db = open_tables(spark, source)
     too_often = 100 * F.col("cancelled") > max_cancelled_pct * F.col("orders")
-    unreliable = settle(order_counts(db["purchase_orders"]).where(too_often))
+    unreliable = settle_as_table(order_counts(db["purchase_orders"]).where(too_often))
     requests = db["purchase_orders"].join(unreliable, "supplier_id", "left_semi")
     trace = trace_deletes(
         RETAIL, db, "purchase_orders", requests.withColumnRenamed("supplier_id", REQUEST)
     )
+    surviving, _ = apply_deletes(RETAIL, db, trace)
     store = TableStore(spark, output)
-    store.replace(apply_deletes(RETAIL, db, trace))
+    store.replace(surviving)
 
     orders_left, lines_left = F.zeroifnull("orders_left"), F.zeroifnull("lines_left")
     after = _rows_per_supplier(store).toDF("supplier_id", "orders_left", "lines_left")
@@ -67,30 +68,23 @@ def delete_model_restrict(
     db = open_tables(spark, source)
     recent = facts.dated_lines(db).where(newer_than("sale_date", days, as_of))
     selling = recent.select("sku_id").distinct().join(facts.sku_models(db), "sku_id")
-    idle = settle(
+    idle = settle_as_table(
         db["shoe_models"]
         .join(selling.select("model_id").distinct(), "model_id", "left_anti")
         .select("model_id")
     )
     trace = trace_deletes(RETAIL, db, "shoe_models", idle.withColumn(REQUEST, F.col("model_id")))
-    blocking = stack(
-        rows.withColumn("table_name", F.lit(name)) for name, rows in trace.blockers.items()
-    )
+    surviving, blocking = apply_deletes(RETAIL, db, trace)
     store = TableStore(spark, output)
-    store.replace(
-        {
-            **apply_deletes(RETAIL, db, trace),
-            BLOCKING_ROWS: blocking.withColumnRenamed(REQUEST, "model_id"),
-        }
-    )
-
-    def tagged(rows: DataFrame, tag: str) -> DataFrame:
-        return rows.select("model_id", F.lit(tag).alias("table_name"))
+    store.replace({**surviving, BLOCKING_ROWS: blocking.withColumnRenamed(REQUEST, "model_id")})
 
-    def rows_in(name: str):
+    def rows_in(name: str) -> Column:
         return F.count_if(F.col("table_name") == name)
 
-    evidence = [tagged(idle, "idle"), tagged(db["skus"], "skus"), tagged(store["skus"], "skus_left")]
+    counted = {"idle": idle, "skus": db["skus"], "skus_left": store["skus"]}
+    evidence = [
+        rows.select("model_id", F.lit(name).alias("table_name")) for name, rows in counted.items()
+    ]
     return (
         stack([*evidence, store[BLOCKING_ROWS]])
         .groupBy("model_id")

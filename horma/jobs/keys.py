@@ -11,7 +11,7 @@ from horma.operators.ordered import number_rows
 from horma.operators.rows import stack
 from horma.operators.updates import remap
 from horma.plans.geography import HOME_STATE
-from horma.runtime import settle
+from horma.runtime import settle_as_table
 from horma.sources.retail import RETAIL, Source, Tables, open_tables
 from horma.sources.store import Output, TableStore
 
@@ -86,7 +86,8 @@ def merge_duplicate_skus(spark: SparkSession, source: Source, output: Output = N
     Returns every surviving stock row.
     """
     db = open_tables(spark, source)
-    sku_map = settle(_into_lowest_id(db["skus"], "sku_id", ["model_id", "size_id", "color_id"]))
+    same_shoe = ["model_id", "size_id", "color_id"]
+    sku_map = settle_as_table(_into_lowest_id(db["skus"], "sku_id", same_shoe))
     skus = db["skus"].join(sku_map.select(F.col("old_key").alias("sku_id")), "sku_id", "left_anti")
     stock = remap(db["branch_stock"], "sku_id", sku_map)
     merged_stock = stock.groupBy("branch_id", "sku_id").agg(
@@ -94,17 +95,12 @@ def merge_duplicate_skus(spark: SparkSession, source: Source, output: Output = N
         F.min_by("branch", "stock_id").alias("branch"),
         F.sum("quantity").alias("quantity"),
     )
-    merged_lines = (
-        remap(db["receipt_lines"], "sku_id", sku_map)
-        .groupBy("sale_id", "sku_id")
-        .agg(F.sum("quantity").alias("quantity"), F.sum("subtotal").alias("subtotal"))
-    )
     store = TableStore(spark, output)
     store.replace(
         {
             "skus": skus,
             "branch_stock": merged_stock.select(*stock.columns),
-            "receipt_lines": merged_lines,
+            "receipt_lines": _merge_lines(db["receipt_lines"], sku_map),
             "sku_map": sku_map,
             "stock_map": _into_lowest_id(stock, "stock_id", ["branch_id", "sku_id"]),
         }
@@ -127,6 +123,18 @@ def merge_duplicate_skus(spark: SparkSession, source: Source, output: Output = N
     )
 
 
+def _merge_lines(lines: DataFrame, sku_map: DataFrame) -> DataFrame:
+    """Only the lines of SKUs that take part in a merge are regrouped; the rest are just copied."""
+    involved = sku_map.select(F.explode(F.array("old_key", "new_key")).alias("sku_id")).distinct()
+    involved = settle_as_table(involved)
+    merged = (
+        remap(lines.join(involved, "sku_id", "left_semi"), "sku_id", sku_map)
+        .groupBy("sale_id", "sku_id")
+        .agg(F.sum("quantity").alias("quantity"), F.sum("subtotal").alias("subtotal"))
+    )
+    return stack([merged, lines.join(involved, "sku_id", "left_anti")])
+
+
 def _highest_id(db: Tables, tables: Sequence[str], column: str) -> int:
     """The highest id in use, dangling ones included, so that no new id adopts an orphan."""
     ids = stack(db[name].select(column) for name in tables)
@@ -141,7 +149,7 @@ def _into_lowest_id(rows: DataFrame, id_column: str, alike: list[str]) -> DataFr
         .where(F.col("twins") > 1)
     )
     return (
-        rows.join(settle(survivors), alike)
+        rows.join(settle_as_table(survivors), alike)
         .select(F.col(id_column).alias("old_key"), "new_key")
         .where(F.col("old_key") != F.col("new_key"))
     )

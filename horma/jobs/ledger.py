@@ -20,7 +20,7 @@ from horma.plans.order_status import (
     screen_status_updates,
     with_last_seq,
 )
-from horma.runtime import settle
+from horma.runtime import settle, settle_as_table
 from horma.sources.retail import Source, open_tables
 from horma.sources.store import Append, Change, Output, TableStore, Upsert
 
@@ -69,11 +69,14 @@ class StockLedger:
         Every `seq` is handled once, so a repeated row, a rerun or an overlapping feed is harmless.
         """
         orders = self.orders
-        fresh = updates.dropDuplicates(["seq"])
-        if HANDLED in self.store:
-            fresh = fresh.join(self.store[HANDLED], "seq", "left_anti")
-        judged = replay(screen_status_updates(fresh, orders), order)
-        judged = settle(stack([judged, self._screen_counts(fresh)]) if with_counts else judged)
+        # A feed touches few orders. Picking them out first keeps all others out of the shuffles.
+        named = updates.select("order_id").distinct()
+        touched = settle(orders.join(named, "order_id", "left_semi"))
+        fresh = self._unhandled(updates)
+        judged = replay(screen_status_updates(fresh, touched), order)
+        if with_counts:
+            judged = stack([judged, self._screen_counts(fresh)])
+        judged = settle_as_table(judged)
 
         movements = self.restocks(judged.where("confirms"))
         accepted = judged.where(is_accepted())
@@ -87,7 +90,7 @@ class StockLedger:
             .groupBy("order_id")
             .agg(F.max_by("status", "seq").alias("status"), F.max("seq").alias("last_seq"))
         )
-        changed_orders = orders.drop("status", "last_seq").join(last_updates, "order_id")
+        changed_orders = touched.drop("status", "last_seq").join(last_updates, "order_id")
         return {
             ORDERS: Upsert(changed_orders, ["order_id"], initial=orders),
             REJECTS: Append(rejected(judged)),
@@ -161,6 +164,16 @@ class StockLedger:
     def _current(self, name: str) -> DataFrame:
         return self.store[name] if name in self.store else self.source[name]
 
+    def _unhandled(self, updates: DataFrame) -> DataFrame:
+        """The distinct updates that no earlier run or batch has applied or rejected."""
+        distinct = updates.dropDuplicates(["seq"])
+        if HANDLED not in self.store:
+            return distinct
+        # The bound lets the scan skip all files but those of the latest batches.
+        (oldest,) = updates.agg(F.min("seq")).first()
+        recent = self.store[HANDLED].where(F.col("seq") >= F.lit(oldest))
+        return distinct.join(recent, "seq", "left_anti")
+
     def _screen_counts(self, updates: DataFrame) -> DataFrame:
         """The stock counts among `updates`, each with a `reason` if it is invalid."""
         known = self.stock.select("stock_id", F.lit(True).alias("known"))

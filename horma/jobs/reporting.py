@@ -58,13 +58,12 @@ def publish_reports(
         run.replace({name: report(spark, db)})
 
     reports = business_reports(as_of)
-    run_together(
-        spark, {name: partial(write, name, each) for name, each in reports.items() if name not in run}
-    )
+    unfinished = [name for name in reports if name not in run]
+    run_together(spark, {name: partial(write, name, reports[name]) for name in unfinished})
     if index.notes.get(str(as_of)) != run_name:
         index.publish({}, **{str(as_of): run_name})
 
-    rows = [run[name].select(F.lit(name).alias("report"), F.lit(1).alias("row")) for name in reports]
+    rows = [run[name].select(F.lit(name).alias("report"), F.lit(1).alias("row")) for name in run]
     return (
         stack([constants(spark, "report", reports), stack(rows)])
         .groupBy("report")

@@ -23,7 +23,7 @@ from horma.plans.order_status import (
     with_last_seq,
 )
 from horma.plans.purchasing import purchase_order_stock
-from horma.runtime import settle
+from horma.runtime import settle, settle_as_table
 from horma.sources.retail import Source, open_tables
 from horma.sources.store import Output, Replace, TableStore, Upsert
 
@@ -92,7 +92,9 @@ def apply_order_statuses(spark: SparkSession, source: Source, output: Output = N
         last_seq=F.col("seq"),
     )
     rejects = rejected(screen_status_updates(updates, orders))
-    store.publish({ORDERS: Replace(merged.select(*orders.columns)), REJECTS: Upsert(rejects, ["seq"])})
+    store.publish(
+        {ORDERS: Replace(merged.select(*orders.columns)), REJECTS: Upsert(rejects, ["seq"])}
+    )
     return (
         db[ORDERS]
         .select("order_id", F.col("status").alias("status_before"))
@@ -122,16 +124,16 @@ def stock_count_audit(spark: SparkSession, source: Source, output: Output = None
 def late_update_repair(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
     """Correct the stock rows that went wrong because the live ledger skipped late updates.
 
-    `output` is the live ledger, which is first brought up to date. Only the orders with a stale
-    update are then replayed as they were made, and what they should have added is set against what
-    the log says that they, and earlier repairs, did add.
+    `source` holds the whole feed and the tables from before it. `output` is the live ledger, which
+    is first brought up to date. Only the orders with a stale update are then replayed as they were
+    made, and what they should have added is set against what they, and earlier repairs, did add.
     """
     ledger = StockLedger(spark, source, output)
     updates = ledger.source["row_updates"]
     ledger.store.publish(ledger.effects_of(updates, AS_ARRIVED))
 
     affected = ledger.store[REJECTS].where(F.col("reason") == STALE).select("order_id")
-    affected = settle(affected.distinct())
+    affected = settle_as_table(affected.distinct())
     history = updates.dropDuplicates(["seq"]).join(affected, "order_id", "left_semi")
     as_made = replay(screen_status_updates(history, ledger.source[ORDERS]), AS_MADE)
     from_feed = ledger.log.where((F.col("cause") == RESTOCK) & F.col("seq").isNotNull())

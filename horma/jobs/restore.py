@@ -10,7 +10,7 @@ from horma.functions.numbers import sum_or_zero
 from horma.operators.constraints import orphan_rows, unique_key_clashes
 from horma.operators.ordered import number_rows
 from horma.operators.rows import constants, stack
-from horma.runtime import settle
+from horma.runtime import settle, settle_as_table
 from horma.sources import dump
 from horma.sources.dump_schema import DUMP
 from horma.sources.retail import RETAIL, Source, open_tables
@@ -22,8 +22,12 @@ ORDERS = "pedidos"
 APPENDED_ORDERS = "appended_orders"
 REJECTED_ORDERS = "rejected_orders"
 
+_APPEND_RECORD = (APPENDED_ORDERS, REJECTED_ORDERS)
 
-def restore_dump(spark: SparkSession, folder: str | os.PathLike, output: Output = None) -> DataFrame:
+
+def restore_dump(
+    spark: SparkSession, folder: str | os.PathLike, output: Output = None
+) -> DataFrame:
     """Restore the dump files in `folder` as 20 typed tables that replace any earlier ones.
 
     Of valid tuples with one primary key, the first in file order is loaded. Unique and foreign keys
@@ -31,11 +35,11 @@ def restore_dump(spark: SparkSession, folder: str | os.PathLike, output: Output
     reason. Returns an account of each table.
     """
     checked = settle(dump.check_tuples(dump.insert_tuples(read_lines(spark, folder))))
-    loaded = dump.stage_by_table(dump.first_per_key(checked))
+    loaded = settle_as_table(dump.first_per_key(checked), partition_by="table_name")
     tables = {**dump.typed_tables(loaded), QUARANTINE: dump.not_loaded(checked, loaded)}
     store = TableStore(spark, output)
     # Orders appended to an earlier restore are gone with it, so their record starts afresh too.
-    tables |= {name: store[name].limit(0) for name in (APPENDED_ORDERS, REJECTED_ORDERS) if name in store}
+    tables |= {name: store[name].where("false") for name in _APPEND_RECORD if name in store}
     store.replace(tables)
     return _load_account(store)
 
@@ -77,17 +81,18 @@ def append_orders(lines: DataFrame, store: TableStore) -> DataFrame:
     given = [field for field in table.fields if field.name != table.id_column]
     tuples = dump.insert_tuples(lines, ORDERS, named_columns=True)
     if APPENDED_ORDERS in store:
-        handled = stack(store[name].select(*dump.ORIGIN) for name in (APPENDED_ORDERS, REJECTED_ORDERS))
+        handled = stack(store[name].select(*dump.ORIGIN) for name in _APPEND_RECORD)
         tuples = tuples.join(handled, dump.ORIGIN, "left_anti")
     checked = settle(dump.check_named_tuples(tuples, given))
-    accepted = checked.where(F.col("reason").isNull()).select(*dump.typed_fields(given), *dump.ORIGIN)
+    is_valid = F.col("reason").isNull()
+    accepted = checked.where(is_valid).select(*dump.typed_fields(given), *dump.ORIGIN)
     (last_id,) = store[ORDERS].agg(F.zeroifnull(F.max(table.id_column))).first()
     orders = number_rows(accepted, table.id_column, dump.ORIGIN, after=last_id)
     store.publish(
         {
             ORDERS: Append(orders.drop(*dump.ORIGIN)),
             APPENDED_ORDERS: Append(orders.select(table.id_column, *dump.ORIGIN)),
-            REJECTED_ORDERS: Append(checked.where(F.col("reason").isNotNull())),
+            REJECTED_ORDERS: Append(checked.where(~is_valid)),
         }
     )
     appended = store[ORDERS].join(store[APPENDED_ORDERS], table.id_column)

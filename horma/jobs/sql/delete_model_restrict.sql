@@ -7,7 +7,8 @@ WITH products AS (
     SELECT model_id FROM receipt_lines JOIN receipts USING (sale_id) JOIN skus USING (sku_id)
     WHERE DATE '2025-12-31' - sale_date < 180
 )
-SELECT model_id, count(sku_id) AS sku_count, coalesce(sum(shelves), 0)::BIGINT AS blocking_stock_rows,
+SELECT model_id, count(sku_id) AS sku_count,
+       coalesce(sum(shelves), 0)::BIGINT AS blocking_stock_rows,
        coalesce(sum(lines), 0)::BIGINT AS blocking_sale_lines,
        blocking_stock_rows + blocking_sale_lines = 0 AS deleted,
        if(deleted, 0, sku_count) AS skus_left

@@ -5,7 +5,8 @@ WITH loaded AS MATERIALIZED (
            list(place ORDER BY place) AS places
     FROM declared WHERE column_name IN string_split(unique_key, ',') GROUP BY table_name, unique_key
     UNION ALL
-    SELECT table_name, 'foreign', column_name, parent, [place] FROM declared WHERE parent IS NOT NULL
+    SELECT table_name, 'foreign', column_name, parent, [place] FROM declared
+    WHERE parent IS NOT NULL
 ), judged AS (
     SELECT keys.*, row_key, list_select(compared_fields, places) AS held,
            count(*) OVER (PARTITION BY table_name, kind, key_columns, held) AS holders

@@ -3,7 +3,8 @@ WITH requests AS (
            row_number() OVER (ORDER BY customer_id) + greatest(
                (SELECT max(customer_id) FROM shoppers), (SELECT max(customer_id) FROM receipts)
            ) AS requested_id,
-           (SELECT count(*) FROM receipts WHERE customer_id = shoppers.customer_id) AS blocking_sales
+           (SELECT count(*) FROM receipts WHERE customer_id = shoppers.customer_id)
+               AS blocking_sales
     FROM shoppers JOIN neighborhoods USING (neighborhood_id)
     WHERE state_code = '09'
 )

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from horma.functions.enums import CANCELLED, RECEIVED, status_is
@@ -37,7 +37,8 @@ def cancellation_risk(
     orders = orders.where(~is_past | F.col("outcome").isNotNull())
 
     records = settle(_supplier_records(orders.where(is_past)))
-    closed, cancelled = (F.zeroifnull(F.col("records")[F.col("fold")][n]) for n in ("closed", "cancelled"))
+    record = F.col("records")[F.col("fold")]
+    closed, cancelled = F.zeroifnull(record["closed"]), F.zeroifnull(record["cancelled"])
     (overall,) = (
         records.withColumn("fold", F.lit(FOLDS))
         .agg((F.zeroifnull(F.sum(cancelled)) + 1) / (F.zeroifnull(F.sum(closed)) + 2))
@@ -66,9 +67,9 @@ def cancellation_risk(
 
 
 def _supplier_records(closed_orders: DataFrame) -> DataFrame:
-    """Per supplier, the orders closed and cancelled outside each fold, and lastly in all of them."""
+    """Per supplier, the orders closed and cancelled outside each fold, and lastly in all."""
 
-    def outside(fold: int):
+    def outside(fold: int) -> Column:
         counted = F.col("fold") != fold
         return F.struct(
             F.count_if(counted).alias("closed"),

@@ -38,9 +38,10 @@ def churn_prediction(
     store = TableStore(spark, output)
     model = classifier.train(examples.where(~is_current), FEATURES, store)
     scored = classifier.score(examples.where(is_current), FEATURES, model)
+    churn_rate = examples.where(is_current).agg(F.avg(F.col("outcome").cast("int")))
     baselines = {
         "by_recency": 1 - F.exp(-F.expm1("recency") / YEAR_DAYS),
-        "best_constant": examples.where(is_current).agg(F.avg(F.col("outcome").cast("int"))).scalar(),
+        "best_constant": churn_rate.scalar(),
     }
     quality = classifier.quality(scored.withColumns(baselines), ["probability", *baselines])
     store.publish({"quality": Replace(quality)}, model=model)
@@ -48,7 +49,7 @@ def churn_prediction(
 
 
 def _examples(db: Tables, cutoffs: list[date], days: int) -> DataFrame:
-    """Per cutoff and shopper who had bought by then: features from before it, outcome from after."""
+    """Per cutoff and shopper who had bought by then: the features before, the outcome after."""
     age = F.datediff("cutoff", "sale_date")
     past = F.when(age >= 0, age)
     recency, tenure, sales = F.min(past), F.max(past), F.count(past)

@@ -27,9 +27,9 @@ def train(examples: DataFrame, features: Sequence[str], store: TableStore) -> st
     )
     rows = stack([examples.select("outcome", *features, F.lit(1.0).alias("weight")), prior])
     learner = LogisticRegression(weightCol="weight", regParam=1e-3, tol=1e-4)
-    labeled = _with_vector(settle(rows), features).withColumn("label", F.col("outcome").cast("double"))
+    labeled = settle(rows.withColumn("label", F.col("outcome").cast("double")))
     path = (store.folder / "models" / uuid.uuid4().hex).path
-    learner.fit(labeled).save(path)
+    learner.fit(_with_vector(labeled, features)).save(path)
     return path
 
 

@@ -15,6 +15,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from horma.functions.numbers import sum_where
 from horma.operators.rows import constants, stack
 from horma.plans import facts
 from horma.runtime import settle
@@ -46,8 +47,9 @@ def demand_forecast(
         .join(sold, ["model_id", "month"], "left")
         .withColumn("actual_units", F.zeroifnull("units"))
     )
+    predictors = ["forecast_units", "last_quarter_mean"]
     quality = (
-        forecast.unpivot("actual_units", ["forecast_units", "last_quarter_mean"], "predictor", "guess")
+        forecast.unpivot("actual_units", predictors, "predictor", "guess")
         .groupBy("predictor")
         .agg(F.sum(F.abs(F.col("guess") - F.col("actual_units"))).alias("absolute_error"))
     )
@@ -56,11 +58,12 @@ def demand_forecast(
 
 
 def forecast_units(sold: DataFrame, cutoff: date) -> DataFrame:
-    """From `units` per `model_id` and `month`, the `forecast_units` of the months after `cutoff`."""
+    """From `units` per `model_id` and `month`, the `forecast_units` after `cutoff`."""
     if cutoff.day != calendar.monthrange(cutoff.year, cutoff.month)[1]:
         raise ValueError(f"The cutoff must be the last day of a month, not {cutoff}.")
     last_month = F.lit(cutoff.replace(day=1))
-    past = sold.withColumn("ago", F.months_between(last_month, "month").cast("int")).where("ago >= 0")
+    months_ago = F.months_between(last_month, "month").cast("int")
+    past = sold.withColumn("ago", months_ago).where("ago >= 0")
     is_remembered = F.col("ago") < HISTORY_MONTHS
     rhythm = F.lit(_yearly_rhythm(past.where(is_remembered)))[F.month("month") - 1]
 
@@ -70,7 +73,7 @@ def forecast_units(sold: DataFrame, cutoff: date) -> DataFrame:
         .agg(
             F.map_from_entries(F.collect_list(level)).alias("levels"),
             F.max("ago").alias("launched"),
-            (F.zeroifnull(F.sum(F.when(F.col("ago") < 3, F.col("units")))) / 3).alias("last_quarter_mean"),
+            (sum_where(F.col("ago") < 3, F.col("units")) / 3).alias("last_quarter_mean"),
         )
         .withColumn("lag", F.explode(F.lit([0, *TRAINING_LAGS])))
         .where(F.col("launched") >= F.col("lag"))

@@ -28,7 +28,7 @@ PRIOR_PURCHASES = 200
 def model_recommendations(
     spark: SparkSession, source: Source, *, cutoff: date = QUARTER_END, top: int = 10
 ) -> DataFrame:
-    """The best models for each shopper among those that others, but not they, bought by `cutoff`."""
+    """The best models for each shopper among those that only others had bought by `cutoff`."""
     db = open_tables(spark, source)
     receipts = facts.of_known_shoppers(db["receipts"].where(up_to("sale_date", cutoff)), db)
     purchases = settle(
@@ -73,9 +73,10 @@ def _demand(purchases: DataFrame, cutoff: date) -> DataFrame:
 
 
 def _fit_tastes(owned: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Expectation-maximization from an arbitrary split: the shoppers' weights, the groups' likings."""
+    """The memberships and the likings, by expectation-maximization from an arbitrary split."""
     start = F.pmod(F.hash("customer_id"), F.lit(len(TASTES)))
-    weighted = owned.withColumns({name: (start == n).cast("double") for n, name in enumerate(TASTES)})
+    first_weights = {name: (start == n).cast("double") for n, name in enumerate(TASTES)}
+    weighted = owned.withColumns(first_weights)
     for _ in range(PASSES):
         likings = _likings(weighted)
         shoppers = settle(_memberships(owned, likings))

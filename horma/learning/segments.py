@@ -49,7 +49,8 @@ def customer_segments(
     if few is not None and len(few) <= segments:
         # Each point is a segment of its own; k-means fails if it can't find enough centers.
         listed = F.lit(sorted(row["point"] for row in few)).cast("array<array<double>>")
-        assigned = points.withColumn("segment", F.array_position(listed, F.col("point")).cast("int") - 1)
+        place = F.array_position(listed, F.col("point")).cast("int")
+        assigned = points.withColumn("segment", place - 1)
     else:
         points = points.withColumn("features", array_to_vector("point"))
         assigned = _best_clustering(points, segments, buyers).transform(points)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from horma.operators.constraints import comparable
 from horma.operators.rows import stack
 from horma.operators.updates import remap
-from horma.runtime import settle
+from horma.runtime import settle, settle_as_table
 from horma.sources.schema import Action, Field, Schema, Table, Tables
 
 REQUEST = "request"
@@ -45,18 +45,26 @@ def trace_deletes(schema: Schema, tables: Tables, table: str, requests: DataFram
     return trace
 
 
-def apply_deletes(schema: Schema, tables: Tables, trace: DeleteTrace) -> dict[str, DataFrame]:
-    """What is left of the affected tables. A blocked request removes nothing at all."""
-    removed = trace.removed
+def apply_deletes(
+    schema: Schema, tables: Tables, trace: DeleteTrace
+) -> tuple[dict[str, DataFrame], DataFrame | None]:
+    """What is left of the affected tables; a blocked request removes nothing at all.
+
+    Also returns all blocking rows with their `table_name`, unless no key could block a request.
+    """
+    removed, blocking = trace.removed, None
     if trace.blockers:
-        blocked = settle(stack(rows.select(REQUEST) for rows in trace.blockers.values()).distinct())
+        named = [rows.withColumn("table_name", F.lit(t)) for t, rows in trace.blockers.items()]
+        blocking = settle(stack(named))
+        blocked = settle_as_table(blocking.select(REQUEST).distinct())
         removed = {name: rows.join(blocked, REQUEST, "left_anti") for name, rows in removed.items()}
-    return {
+    left = {
         name: tables[name]
         .join(rows, list(schema[name].primary_key), "left_anti")
         .select(*tables[name].columns)
         for name, rows in removed.items()
     }
+    return left, blocking
 
 
 def vet_key_changes(schema: Schema, tables: Tables, table: str, mapping: DataFrame) -> DataFrame:

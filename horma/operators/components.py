@@ -55,5 +55,5 @@ def _small_star(links: DataFrame, lowest: DataFrame) -> DataFrame:
 def _is_stars(links: DataFrame) -> bool:
     """Whether every node that hangs on a lower one has no other link."""
     ends = links.unpivot([], ["high", "low"], "end", "node")
-    hangs = F.bool_or(F.col("end") == "high")
-    return ends.groupBy("node").agg((hangs & (F.count("*") > 1)).alias("open")).where("open").isEmpty()
+    is_open = F.bool_or(F.col("end") == "high") & (F.count("*") > 1)
+    return ends.groupBy("node").agg(is_open.alias("open")).where("open").isEmpty()

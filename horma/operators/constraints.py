@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from horma.functions.text import fold
 from horma.operators.rows import stack
-from horma.runtime import settle
+from horma.runtime import settle_as_table
 from horma.sources.schema import Field, Schema, Table, Tables
 
 
@@ -41,7 +41,7 @@ def unique_key_clashes(schema: Schema, tables: Tables) -> DataFrame:
         .agg(F.min("row_id").alias("first_id"), F.count("*").alias("group_size"))
         .where(F.col("group_size") > 1)
     )
-    return keys.join(settle(groups), ["table_name", "key"])
+    return keys.join(settle_as_table(groups), ["table_name", "key"])
 
 
 def dangling_values(schema: Schema, tables: Tables) -> DataFrame:
@@ -82,7 +82,7 @@ def orphan_rows(schema: Schema, tables: Tables) -> DataFrame:
 
     parents = {key.parent for table in schema.values() for key in table.foreign_keys}
     present = stack(
-        _ids(schema[name], tables).select(F.lit(name).alias("parent"), F.col("value").cast("string"))
+        _ids(schema[name], tables).selectExpr(f"'{name}' AS parent", "string(value) AS value")
         for name in sorted(parents)
     )
     return (

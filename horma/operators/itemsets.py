@@ -18,13 +18,16 @@ from horma.runtime import settle
 _MASK_BITS = 63
 
 
-def frequent_itemsets(members: DataFrame, min_baskets: int, max_size: int | None = None) -> DataFrame:
+def frequent_itemsets(
+    members: DataFrame, min_baskets: int, max_size: int | None = None
+) -> DataFrame:
     """For distinct rows of `basket` and `item`, all sets that at least `min_baskets` baskets hold.
 
     Returns the sorted `items` of each set, single ones included, and its number of `baskets`.
     """
     widest = _widest_baskets(members, min(min_baskets - 1, _MASK_BITS))
-    bit = F.coalesce(*[F.when(F.col("basket") == each, 1 << n) for n, each in enumerate(widest)], F.lit(0))
+    bits = [F.when(F.col("basket") == basket, 1 << n) for n, basket in enumerate(widest)]
+    bit = F.coalesce(*bits, F.lit(0))
     singles = settle(
         members.groupBy("item")
         .agg(F.count("*").alias("baskets"), F.bit_or(bit.cast("bigint")).alias("mask"))
@@ -44,9 +47,7 @@ def frequent_itemsets(members: DataFrame, min_baskets: int, max_size: int | None
             break
         found.append(frequent)
         occurrences = grown.join(frequent, ["prefix", "item"], "left_semi")
-    return stack(
-        level.select(F.concat("prefix", F.array("item")).alias("items"), "baskets") for level in found
-    )
+    return stack(found).select(F.concat("prefix", F.array("item")).alias("items"), "baskets")
 
 
 def _widest_baskets(members: DataFrame, how_many: int) -> list:

@@ -40,7 +40,8 @@ def near_pairs(texts: DataFrame, max_edits: int, crowd: int = CROWD) -> DataFram
     return (
         shorter.join(longer, ["bucket", "block"])
         .where(gap.between(1, max_edits) | ((gap == 0) & (F.col("text") < F.col("other"))))
-        .select("block", "text", "other", F.levenshtein("text", "other", max_edits).alias("distance"))
+        .withColumn("distance", F.levenshtein("text", "other", max_edits))
+        .drop("bucket")
         .where(F.col("distance") > 0)
         .distinct()
     )
@@ -51,7 +52,7 @@ def _crowded_buckets(entries: DataFrame, max_edits: int, crowd: int) -> DataFram
     longer, shorter = F.count_if("is_longer").cast("double"), F.count_if(~F.col("is_longer"))
     can_cut = F.max(F.when(~F.col("is_longer"), F.length("rest"))) > max_edits
     is_crowded = can_cut & (longer * shorter > crowd * (longer + shorter))
-    return entries.groupBy("bucket").agg(is_crowded.alias("crowded")).where("crowded").drop("crowded")
+    return entries.groupBy("bucket").agg(is_crowded.alias("crowded")).where("crowded")
 
 
 def _split(entries: DataFrame, max_edits: int) -> DataFrame:
@@ -70,9 +71,8 @@ def _split(entries: DataFrame, max_edits: int) -> DataFrame:
 
     rest = F.col("rest")
     length = F.length(rest) - F.col("shorter_by")
-    start, end = (
-        ((F.col("segment") + side) * length / segments).cast("int") + F.col("shift") for side in (0, 1)
-    )
+    start = (F.col("segment") * length / segments).cast("int") + F.col("shift")
+    end = ((F.col("segment") + 1) * length / segments).cast("int") + F.col("shift")
     shared = F.substring(rest, start + 1, end - start)
     return (
         entries.select("*", F.inline(cuts))

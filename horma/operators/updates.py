@@ -5,7 +5,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from horma.runtime import settle
+from horma.runtime import settle_as_table
 
 
 def update_where(rows: DataFrame, condition: Column, **assignments: Column) -> DataFrame:
@@ -56,7 +56,7 @@ def merge_summaries(
     """
     if stored is None:
         return increment
-    increment = settle(increment)
+    increment = settle_as_table(increment)
     touched = stored.join(increment.select(*key), list(key), "left_semi")
     return (
         increment.unionByName(touched.select(*increment.columns))

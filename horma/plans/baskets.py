@@ -9,7 +9,9 @@ from horma.runtime import settle
 from horma.sources.retail import Source, open_tables
 
 
-def models_bought_together(spark: SparkSession, source: Source, *, min_baskets: int = 5) -> DataFrame:
+def models_bought_together(
+    spark: SparkSession, source: Source, *, min_baskets: int = 5
+) -> DataFrame:
     """Pairs of models found in enough baskets, with the confidence each way and the lift."""
     members = _basket_members(spark, source)
     sets = frequent_itemsets(members, min_baskets, max_size=2)

@@ -33,7 +33,8 @@ def above_average_customers(spark: SparkSession, source: Source) -> DataFrame:
         spend.where(F.col("total_spend") * everyone["buyers"] > everyone["spend"])
         .join(db["shoppers"], "customer_id")
         .join(db["neighborhoods"], "neighborhood_id")
-        .select("customer_id", full_name().alias("customer"), "state", "municipality", "total_spend")
+        .withColumn("customer", full_name())
+        .select("customer_id", "customer", "state", "municipality", "total_spend")
         .orderBy(F.desc("total_spend"))
     )
 
@@ -164,7 +165,8 @@ def _score_thresholds(habits: DataFrame, merits: dict[str, Column]) -> DataFrame
         .groupBy("measure", "merit")
         .agg(F.count("*").alias("buyers"))
     )
-    ranked = in_order(histogram, ["measure"], ["merit"]).with_preceding(worse=total(F.col("buyers")))
+    worst_first = in_order(histogram, ["measure"], ["merit"])
+    ranked = worst_first.with_preceding(worse=total(F.col("buyers")))
     everyone = habits.agg(F.count("*")).scalar()
     score = F.call_function("div", SCORE_LEVELS * F.col("worse"), everyone) + 1
     return (
@@ -190,7 +192,8 @@ def customer_cohort_retention(
         facts.of_known_shoppers(active_months, db)
         .withColumn("cohort", F.min("month").over(Window.partitionBy("customer_id")))
         .groupBy("cohort", "month")
-        .agg(F.struct(F.count("*").alias("active"), F.sum("revenue").alias("revenue")).alias("cell"))
+        .agg(F.count("*").alias("active"), F.sum("revenue").alias("revenue"))
+        .withColumn("cell", F.struct("active", "revenue"))
         .groupBy("cohort")
         .agg(F.map_from_entries(F.collect_list(F.struct("month", "cell"))).alias("cells"))
     )

@@ -71,11 +71,14 @@ def product_sale_recurrence(
 def product_demand_classes(
     spark: SparkSession, source: Source, *, as_of: date = CLOSING_DATE, days: int = HALF_YEAR_DAYS
 ) -> DataFrame:
-    """Sort every SKU into class A, B or C by recent pairs sold, or mark it extinct or never sold."""
+    """Put every SKU in class A, B or C by recent pairs sold, or call it extinct or never sold."""
     db = open_tables(spark, source)
     recent = sum_where(newer_than("sale_date", days, as_of), F.col("quantity"))
     sold = (
-        facts.dated_lines(db).where(F.col("quantity") > 0).groupBy("sku_id").agg(recent.alias("units"))
+        facts.dated_lines(db)
+        .where(F.col("quantity") > 0)
+        .groupBy("sku_id")
+        .agg(recent.alias("units"))
     )
     products = settle(
         db["skus"]

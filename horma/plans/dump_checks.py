@@ -34,7 +34,9 @@ def delete_address_impact(spark: SparkSession, source: Source) -> DataFrame:
     tables = load_tables(landed_lines(open_tables(spark, source), "dump"))
     requests = tables["direcciones"].withColumn(REQUEST, F.col("id_direccion"))
     trace = trace_deletes(DUMP, tables, "direcciones", requests)
-    removed = [rows.select(REQUEST, F.lit(name).alias("from")) for name, rows in trace.removed.items()]
+    removed = [
+        rows.select(REQUEST, F.lit(name).alias("from")) for name, rows in trace.removed.items()
+    ]
     blockers = [rows.select(REQUEST) for rows in trace.blockers.values()]
     touched = [F.max(F.col("from").eqNullSafe(name).cast("int")) for name in trace.removed]
     return (

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from horma.functions.text import fold
 from horma.operators.components import connected_components
 from horma.operators.similarity import near_pairs
-from horma.runtime import settle
+from horma.runtime import settle, settle_as_table
 from horma.sources.retail import Source, open_tables
 
 # What the sign-up form stores when a customer gives no phone or no birth date.
@@ -32,7 +32,8 @@ def duplicate_customer_clusters(spark: SparkSession, source: Source) -> DataFram
         .agg(F.min("customer_id").alias("first_id"), F.count("*").alias("holders"))
         .where(F.col("holders") > 1)
     )
-    links = contacts.join(settle(shared), ["kind", "contact"]).select("customer_id", "first_id")
+    holders = contacts.join(settle_as_table(shared), ["kind", "contact"])
+    links = holders.select("customer_id", "first_id")
     followers = connected_components(links).toDF("customer_id", "cluster_id")
     sizes = settle(followers.groupBy("cluster_id").agg((F.count("*") + 1).alias("cluster_size")))
     clustered = followers.join(sizes, "cluster_id").unionByName(
@@ -45,7 +46,9 @@ def duplicate_customer_clusters(spark: SparkSession, source: Source) -> DataFram
     )
 
 
-def fuzzy_customer_matching(spark: SparkSession, source: Source, *, max_edits: int = 2) -> DataFrame:
+def fuzzy_customer_matching(
+    spark: SparkSession, source: Source, *, max_edits: int = 2
+) -> DataFrame:
     """Every pair of shoppers born on the same day whose names are at most `max_edits` edits apart.
 
     Names are compared without case, accents or padding.
@@ -69,6 +72,8 @@ def fuzzy_customer_matching(spark: SparkSession, source: Source, *, max_edits: i
         .join(people.toDF("other_id", "block", "other"), ["block", "other"])
         .where((F.col("distance") > 0) | (one < two))
         .select(
-            F.least(one, two).alias("customer_id"), F.greatest(one, two).alias("other_id"), "distance"
+            F.least(one, two).alias("customer_id"),
+            F.greatest(one, two).alias("other_id"),
+            "distance",
         )
     )

@@ -58,10 +58,10 @@ def customers_outside_branch_areas(
 def branch_area_coverage(spark: SparkSession, source: Source) -> DataFrame:
     """Each municipality's share of its state's shoppers, and of those who have no branch nearby."""
     db = open_tables(spark, source)
-    sites = db["sellers"].select(F.col("branch_neighborhood_id").alias("neighborhood_id")).distinct()
+    sites = db["sellers"].select(F.col("branch_neighborhood_id").alias("neighborhood_id"))
     served = (
         db["neighborhoods"]
-        .join(sites, "neighborhood_id", "left_semi")
+        .join(sites.distinct(), "neighborhood_id", "left_semi")
         .select("municipality_code", F.lit(True).alias("served"))
         .distinct()
     )

@@ -25,7 +25,7 @@ def check_foreign_keys(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def reconcile_sale_totals(spark: SparkSession, source: Source) -> DataFrame:
-    """The sales that lack a receipt, lines or a total, or whose total isn't the sum of the lines."""
+    """The sales that lack a receipt, lines or a total, or whose total and lines disagree."""
     db = open_tables(spark, source)
     receipts = db["receipts"].select("sale_id", "total", F.lit(True).alias("has_receipt"))
     stored, summed = F.col("total"), F.col("line_total")

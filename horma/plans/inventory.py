@@ -51,7 +51,11 @@ def dead_stock(
             F.sum("quantity").alias("stock"),
         )
         .groupBy("name")
-        .agg(F.min("model").alias("model"), variants.alias("variants"), F.sum("stock").alias("stock"))
+        .agg(
+            F.min("model").alias("model"),
+            variants.alias("variants"),
+            F.sum("stock").alias("stock"),
+        )
         .withColumn("variants_json", F.to_json(F.col("variants").cast(VARIANT_JSON)))
         .select("model", "variants", "variants_json", "stock")
     )

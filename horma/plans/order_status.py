@@ -80,9 +80,10 @@ def status_periods(orders: DataFrame, updates: DataFrame) -> DataFrame:
     Each change of status closes the version before it; each order also has one open version.
     """
     valid = screen_status_updates(updates, orders).where(is_accepted())
+    valid = valid.select("order_id", "seq", "status", "stored_status", "changed_at")
     status = F.col("status")
     changes = settle(
-        in_order(valid.select("order_id", "seq", "status", "stored_status", "changed_at"), ["order_id"], AS_MADE)
+        in_order(valid, ["order_id"], AS_MADE)
         .with_preceding(previous=latest(status))
         .where(~status.eqNullSafe(F.coalesce("previous", "stored_status")))
         .with_preceding(
@@ -103,7 +104,8 @@ def status_periods(orders: DataFrame, updates: DataFrame) -> DataFrame:
         F.max_by("changed_at", "seq").alias("valid_from"),
     )
     stored = orders.select("order_id", "status")
-    return stack([stored.join(closed, "order_id"), stored.join(current, "order_id", "left")]).select(
+    versions = stack([stored.join(closed, "order_id"), stored.join(current, "order_id", "left")])
+    return versions.select(
         "order_id",
         F.zeroifnull("version").cast("int").alias("version"),
         F.coalesce("listed", "status").alias("status"),

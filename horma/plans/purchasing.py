@@ -91,6 +91,8 @@ def purchase_order_stock(
     if order_id is not None:
         lines = lines.where(F.col("order_id") == order_id)
     on_hand = db["branch_stock"].select("stock_id", F.col("quantity").alias("on_hand"))
-    return lines.join(on_hand, "stock_id").select(
-        "order_id", "stock_id", "order_date", "status", F.col("quantity").alias("ordered"), "on_hand"
+    return (
+        lines.withColumnRenamed("quantity", "ordered")
+        .join(on_hand, "stock_id")
+        .select("order_id", "stock_id", "order_date", "status", "ordered", "on_hand")
     )

@@ -7,7 +7,8 @@ WITH areas AS (
     FROM shoppers JOIN neighborhoods USING (neighborhood_id)
     GROUP BY 1, 2
 ), states AS (
-    SELECT state_code, sum(customers) AS everyone, sum(customers) FILTER (NOT has_branch) AS unserved
+    SELECT state_code, sum(customers) AS everyone,
+           sum(customers) FILTER (NOT has_branch) AS unserved
     FROM areas GROUP BY 1
 )
 SELECT areas.*, {{100 * customers over everyone to 2}}::DECIMAL(5, 2) AS state_pct,

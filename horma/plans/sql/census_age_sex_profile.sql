@@ -3,6 +3,7 @@ WITH bands AS (
            sum(if(sex = 'F', population, 0))::BIGINT AS females
     FROM {{census_harmonize}} GROUP BY ALL
 )
-SELECT *, (males + females) / nullif(sum(males + females) OVER (PARTITION BY area, year), 0) AS share,
+SELECT *, (males + females) / nullif(sum(males + females) OVER (PARTITION BY area, year), 0)
+    AS share,
        100 * males / nullif(females, 0) AS sex_ratio
 FROM bands

@@ -4,7 +4,8 @@ WITH orphans (table_name, column_name, missing_id) AS (
     UNION ALL SELECT 'sellers', 'branch_neighborhood_id', branch_neighborhood_id
     FROM sellers ANTI JOIN neighborhoods ON branch_neighborhood_id = neighborhood_id
     UNION ALL SELECT 'skus', 'model_id', model_id FROM skus ANTI JOIN shoe_models USING (model_id)
-    UNION ALL SELECT 'branch_stock', 'sku_id', sku_id FROM branch_stock ANTI JOIN skus USING (sku_id)
+    UNION ALL SELECT 'branch_stock', 'sku_id', sku_id
+    FROM branch_stock ANTI JOIN skus USING (sku_id)
     UNION ALL SELECT 'receipt_lines', 'sku_id', sku_id
     FROM receipt_lines ANTI JOIN skus USING (sku_id)
     UNION ALL SELECT 'purchase_lines', 'order_id', order_id

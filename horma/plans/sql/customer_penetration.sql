@@ -1,5 +1,6 @@
 WITH inhabitants AS (
-    SELECT area[1:2] AS state_code, sex, age // 10 * 10 AS band, sum(population)::BIGINT AS population
+    SELECT area[1:2] AS state_code, sex, age // 10 * 10 AS band,
+           sum(population)::BIGINT AS population
     FROM {{census_harmonize}}
     WHERE year = 2020 GROUP BY ALL
 ), residents AS (

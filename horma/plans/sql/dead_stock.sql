@@ -7,7 +7,8 @@ WITH moving AS (
     QUALIFY quantity = max(quantity) OVER ()
 )
 SELECT min(name) AS model, list({'size': size, 'color': color} ORDER BY size, color) AS variants,
-       to_json(list({'Talla': size, 'Color': color} ORDER BY size, color))::VARCHAR AS variants_json,
+       to_json(list({'Talla': size, 'Color': color} ORDER BY size, color))::VARCHAR
+           AS variants_json,
        sum(quantity)::BIGINT AS stock
 FROM full_shelves ANTI JOIN moving USING (sku_id)
 GROUP BY lower(strip_accents(name))

@@ -3,7 +3,8 @@
 WITH declared (table_name, unique_key, layout) AS (VALUES
     ('estados', 'nombre', 'clave:v2* nombre:v40'),
     ('municipios', NULL, 'clave:v5* nombre:v100 clave_estado:v2>estados>C'),
-    ('colonias', 'clave_mun,cp,nombre', 'id_colonia:id* nombre:v150 cp:v5 clave_mun:v5>municipios>C'),
+    ('colonias', 'clave_mun,cp,nombre',
+     'id_colonia:id* nombre:v150 cp:v5 clave_mun:v5>municipios>C'),
     ('direcciones', 'id_colonia,calle,num_ext,num_int',
      'id_direccion:id* calle:v150 num_ext:v10 num_int:v10? id_colonia:id>colonias>R'),
     ('clientes', 'email', 'cliente_id:id* nombre:v30 apellido1:v30 apellido2:v30
@@ -25,7 +26,8 @@ WITH declared (table_name, unique_key, layout) AS (VALUES
     ('inventario_sucursales', 'sucursal_id,inventario_id',
      'id_inv_suc:id* sucursal_id:id>sucursales>C inventario_id:id>inventario>R cantidad:smallint'),
     ('detalle_proveedores', NULL, 'proveedor_id:id*>proveedores>C inventario_id:id*>inventario>R'),
-    ('pedidos', NULL, 'pedido_id:id* proveedor_id:id>proveedores>C fecha_pedido:date estatus:status'),
+    ('pedidos', NULL,
+     'pedido_id:id* proveedor_id:id>proveedores>C fecha_pedido:date estatus:status'),
     ('detalle_pedido', NULL, 'pedido_id:id*>pedidos>C id_inv_suc:id*>inventario_sucursales>R
       cantidad:smallint precio_compra:money'),
     ('ventas', NULL, 'venta_id:id* fecha:date hora:time total:money? cliente_id:id>clientes>N

@@ -10,4 +10,6 @@ WITH tuples AS (
 SELECT *, CASE WHEN NOT is_valid THEN 'invalid'
                WHEN row_number() OVER same_key > 1 THEN 'duplicate' ELSE 'loaded' END AS fate
 FROM tuples
-WINDOW same_key AS (PARTITION BY table_name, is_valid, row_key ORDER BY file_name, line_no, tuple_no)
+WINDOW same_key AS (
+    PARTITION BY table_name, is_valid, row_key ORDER BY file_name, line_no, tuple_no
+)

@@ -11,6 +11,7 @@ WITH RECURSIVE members AS {{basket_members}}, occurrences AS (
 SELECT array_to_string(models, ',') AS model_ids, len(models)::INT AS set_size, baskets,
        NOT EXISTS (
            FROM found AS larger
-           WHERE len(larger.models) > len(found.models) AND list_has_all(larger.models, found.models)
+           WHERE len(larger.models) > len(found.models)
+               AND list_has_all(larger.models, found.models)
        ) AS maximal
 FROM found

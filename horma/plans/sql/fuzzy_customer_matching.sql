@@ -11,7 +11,8 @@ WITH people AS (
            list_distinct(string_split(a.name || b.name, '')) AS alphabet,
            [array_to_string([chr(list_position(alphabet, c)) FOR c IN string_split(n, '')], '')
             FOR n IN [a.name, b.name]] AS coded
-    FROM people AS a JOIN people AS b ON a.birth_date = b.birth_date AND a.customer_id < b.customer_id
+    FROM people AS a JOIN people AS b ON a.birth_date = b.birth_date
+        AND a.customer_id < b.customer_id
 )
 SELECT customer_id, other_id, levenshtein(coded[1], coded[2])::INT AS distance
 FROM pairs WHERE distance <= 2

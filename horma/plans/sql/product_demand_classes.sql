@@ -13,6 +13,7 @@ WITH sold AS (
 )
 SELECT sku_id, recent_units, units_ahead,
        CASE WHEN lines = 0 THEN 'never_sold' WHEN recent_units = 0 THEN 'extinct'
-            WHEN 100 * units_ahead < 80 * whole THEN 'A' WHEN 100 * units_ahead < 95 * whole THEN 'B'
+            WHEN 100 * units_ahead < 80 * whole THEN 'A'
+            WHEN 100 * units_ahead < 95 * whole THEN 'B'
             ELSE 'C' END AS demand_class
 FROM ranked

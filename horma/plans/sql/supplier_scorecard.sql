@@ -1,5 +1,6 @@
 WITH counted AS (
-    SELECT supplier_id, count(*) AS orders, count(*) FILTER (lower(status) = 'cancelado') AS cancelled
+    SELECT supplier_id, count(*) AS orders,
+           count(*) FILTER (lower(status) = 'cancelado') AS cancelled
     FROM purchase_orders GROUP BY 1
 ), bought AS (
     SELECT supplier_id, sum(line.quantity) AS pairs, count(DISTINCT sku_id) AS products,

@@ -14,5 +14,6 @@ WITH sold AS (
     FROM shares QUALIFY place <= 5
     UNION ALL SELECT unnest([2, 4]), 1, '', '', '', '', ''
 )
-SELECT (row_number() OVER (ORDER BY block, place))::INT AS position, category, id, name, units, share
+SELECT (row_number() OVER (ORDER BY block, place))::INT AS position, category, id, name, units,
+       share
 FROM printed

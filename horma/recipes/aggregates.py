@@ -10,7 +10,7 @@ from horma.sources.retail import Source, open_tables
 
 
 def revenue_by_year_and_seller(spark: SparkSession, source: Source) -> DataFrame:
-    """SUM ... GROUP BY a column and an expression."""
+    """SUM ... GROUP BY a column and an expression: each seller's revenue per year."""
     return (
         open_tables(spark, source)["receipts"]
         .groupBy(F.year("sale_date").alias("year"), "seller_id")
@@ -80,7 +80,7 @@ def regular_customers(spark: SparkSession, source: Source, *, min_sales: int = 1
 
 
 def seller_revenue_with_names(spark: SparkSession, source: Source) -> DataFrame:
-    """Columns that the grouping key determines. Spark rejects them, so they are joined afterwards."""
+    """Columns that the grouping key determines. Spark wants them joined afterwards."""
     db = open_tables(spark, source)
     revenue = db["receipts"].groupBy("seller_id").agg(F.sum("total").alias("revenue"))
     named = revenue.join(db["sellers"], "seller_id")

@@ -93,7 +93,7 @@ def sales_above_average_total(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def color_shares(spark: SparkSession, source: Source) -> DataFrame:
-    """A scalar subquery in SELECT: each color's share of all pairs sold, without a global window."""
+    """A scalar subquery in SELECT: each color's share of all pairs sold, without a window."""
     db = open_tables(spark, source)
     sold = facts.units_per(db, "sku_id")
     return (
@@ -110,7 +110,8 @@ def sellers_above_branch_average(spark: SparkSession, source: Source) -> DataFra
     return spark.sql(
         """
         WITH sold AS (SELECT seller_id, sum(total) AS revenue FROM {receipts} GROUP BY seller_id),
-             placed AS (SELECT seller_id, branch_id, revenue FROM sold JOIN {sellers} USING (seller_id)),
+             placed AS (SELECT seller_id, branch_id, revenue
+                        FROM sold JOIN {sellers} USING (seller_id)),
              branches AS (SELECT branch_id, sum(revenue) AS together, count(revenue) AS staff
                           FROM placed GROUP BY branch_id)
         SELECT seller_id, branch_id, revenue

@@ -86,7 +86,8 @@ def skus_never_sold(spark: SparkSession, source: Source) -> DataFrame:
     """NOT IN (subquery) as an anti-join, which is the same where neither key can be null."""
     db = open_tables(spark, source)
     sold = db["receipt_lines"].select("sku_id").distinct()
-    return db["skus"].join(sold, "sku_id", "left_anti").select("sku_id", "model_id", "size", "color")
+    unsold = db["skus"].join(sold, "sku_id", "left_anti")
+    return unsold.select("sku_id", "model_id", "size", "color")
 
 
 def skus_with_chain_stock(spark: SparkSession, source: Source) -> DataFrame:

@@ -34,7 +34,7 @@ def sales_per_hour(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def sales_per_month(spark: SparkSession, source: Source) -> DataFrame:
-    """YEAR and MONTH."""
+    """YEAR and MONTH: the sales per calendar month."""
     month = [F.year("sale_date").alias("year"), F.month("sale_date").alias("month")]
     return open_tables(spark, source)["receipts"].groupBy(*month).agg(F.count("*").alias("sales"))
 
@@ -45,14 +45,16 @@ def birthdays_per_month(spark: SparkSession, source: Source) -> DataFrame:
     return open_tables(spark, source)["shoppers"].groupBy(month).agg(F.count("*").alias("shoppers"))
 
 
-def open_order_ages(spark: SparkSession, source: Source, *, as_of: date = CLOSING_DATE) -> DataFrame:
+def open_order_ages(
+    spark: SparkSession, source: Source, *, as_of: date = CLOSING_DATE
+) -> DataFrame:
     """DATEDIFF: how many days each unfinished order has been open."""
     orders = open_tables(spark, source)["purchase_orders"].where(~status_is(RECEIVED, CANCELLED))
     return orders.select("order_id", F.datediff(F.lit(as_of), "order_date").alias("days_open"))
 
 
 def stamped_stock_totals(spark: SparkSession, source: Source) -> DataFrame:
-    """CURDATE, NOW and USER: each branch's pairs on hand, with when and by whom they were added up."""
+    """CURDATE, NOW and USER: each branch's pairs on hand, and when and by whom they were read."""
     branches = open_tables(spark, source)["branch_stock"].groupBy("branch_id")
     return branches.agg(
         F.sum("quantity").alias("on_hand"),
@@ -75,7 +77,9 @@ def totals_in_whole_pesos(spark: SparkSession, source: Source) -> DataFrame:
     return receipts.select("sale_id", "total", F.round("total").alias("whole_pesos"))
 
 
-def model_photos(spark: SparkSession, source: Source, *, fallback: str = "no-photo.png") -> DataFrame:
+def model_photos(
+    spark: SparkSession, source: Source, *, fallback: str = "no-photo.png"
+) -> DataFrame:
     """IFNULL: the picture to show for each model."""
     picture = F.coalesce("photo", F.lit(fallback))
     return open_tables(spark, source)["shoe_models"].select("model_id", picture.alias("picture"))

@@ -1,7 +1,9 @@
 WITH given AS (
     SELECT file_name, line_no, tuple_no, fields[list_position(listed, 'proveedor_id')] AS supplier,
-           fields[list_position(listed, 'fecha_pedido')] AS day, 'estatus' NOT IN listed AS defaulted,
-           lower(if(defaulted, 'Pendiente', fields[list_position(listed, 'estatus')])) AS plain_status
+           fields[list_position(listed, 'fecha_pedido')] AS day,
+           'estatus' NOT IN listed AS defaulted,
+           lower(if(defaulted, 'Pendiente', fields[list_position(listed, 'estatus')]))
+               AS plain_status
     FROM {{landed_tuples}}
     WHERE file_name LIKE 'append/%' AND table_name = 'pedidos' AND len(fields) = len(listed)
       AND list_sort(listed) IN (

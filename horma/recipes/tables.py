@@ -91,7 +91,8 @@ def new_orders_with_defaults(spark: SparkSession, source: Source) -> DataFrame:
     """DEFAULT: the valid landed new orders, and whether their status was filled in for them."""
     lines = landed_lines(open_tables(spark, source), "append")
     fields = DUMP["pedidos"].fields[1:]
-    checked = dump.check_named_tuples(dump.insert_tuples(lines, "pedidos", named_columns=True), fields)
+    tuples = dump.insert_tuples(lines, "pedidos", named_columns=True)
+    checked = dump.check_named_tuples(tuples, fields)
     defaulted = ~F.array_contains("columns", "estatus")
     return checked.where(F.col("reason").isNull()).select(
         *dump.ORIGIN, *dump.typed_fields(fields), defaulted.alias("defaulted")
@@ -105,7 +106,8 @@ def lines_after_purging_old_sales(
     db = open_tables(spark, source)
     old = db["receipts"].where(~newer_than("sale_date", days, as_of))
     trace = trace_deletes(RETAIL, db, "receipts", old.withColumn(REQUEST, F.col("sale_id")))
-    return apply_deletes(RETAIL, db, trace)["receipt_lines"]
+    surviving, _ = apply_deletes(RETAIL, db, trace)
+    return surviving["receipt_lines"]
 
 
 def lines_pinning_empty_shelves(spark: SparkSession, source: Source) -> DataFrame:

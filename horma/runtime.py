@@ -2,8 +2,10 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -13,15 +15,24 @@ from horma.sources.filesystem import Folder
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 CONCURRENT_JOBS = 8
 
+# No result depends on these, so the queries also run in a session made elsewhere.
 SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
-    # Split a hot join key even where the next step then needs a shuffle of its own.
+    # Split a hot join key even if the next step then needs a shuffle of its own, and notice it
+    # even with over 2,000 partitions, where Spark otherwise keeps only average block sizes.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Keep a sketch per branch and month in memory, rather than sorting the receipts for them.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
+    # Streams build the same plans for every batch and leave checkpoints behind with each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -48,12 +59,22 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Make a new folder inside the shared one. It lasts until the application ends."""
+    """Make a new folder in the shared one. It ends with its `scratch_scope` or the application."""
     folder = Folder(spark, shared_folder(spark)) / f"horma-{purpose}-{uuid.uuid4().hex}"
-    folder.make_temporary()
+    remove = folder.make_temporary()
+    if scope := _scope.get():
+        scope.callback(remove)
     return folder.path
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove at the end the scratch folders that this thread makes in the meantime."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
+
+
 def settle(rows: DataFrame) -> DataFrame:
     """Compute rows once into the shared folder, where the loss of an executor can't touch them.
 
@@ -64,6 +85,17 @@ def settle(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def settle_as_table(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    """`settle` into Parquet, whose real size Spark sees, for rows that meet a much larger table.
+
+    If they turn out small, Spark broadcasts them and the large table isn't shuffled at all.
+    """
+    spark = rows.sparkSession
+    path = f"{scratch_folder(spark, 'table')}/rows"
+    rows.write.parquet(path, partitionBy=partition_by)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def run_together[T](spark: SparkSession, steps: Mapping[str, Callable[[], T]]) -> dict[str, T]:
     """Submit independent Spark jobs side by side, so that small ones don't leave cores idle."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:

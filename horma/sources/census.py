@@ -10,7 +10,7 @@ COLUMNS = {"age_label": "int", "males": "bigint", "females": "bigint"}
 LABEL_SHIFTS = {2020: 1}
 TOP_AGE = 100
 
-_FILE_NAME = r"(?s)\A[^/]*/(.+)([0-9]{4})\.csv\z"
+_FILE_NAME = r"(?s)\A[^/]*/.+[0-9]{4}\.csv\z"
 _GOOD_LINE = r"\A" + ",".join([r" *[0-9]{1,9} *"] * len(COLUMNS)) + r"\z"
 
 
@@ -19,6 +19,7 @@ def parse_census(lines: DataFrame) -> DataFrame:
 
     A line that isn't three counts, such as a total, has null counts and its text as `bad_line`.
     """
+    name, ending = F.substr("file_name", F.instr("file_name", "/") + 1), len("yyyy.csv")
     line = F.col("line")
     cells = F.when(line.rlike(_GOOD_LINE), F.split(line, ","))
     counts = [
@@ -31,8 +32,8 @@ def parse_census(lines: DataFrame) -> DataFrame:
         .withColumn("cells", cells)
         .select(
             "file_name",
-            F.regexp_extract("file_name", _FILE_NAME, 1).alias("area"),
-            F.substring("file_name", -len("yyyy.csv"), 4).try_cast("int").alias("year"),
+            F.left(name, F.length(name) - ending).alias("area"),
+            F.substring(name, -ending, 4).try_cast("int").alias("year"),
             "line_no",
             *counts,
             F.when(F.col("cells").isNull(), line).alias("bad_line"),

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from horma.functions.domains import column_specs, faults, specs_by_table, typed
 from horma.functions.text import fold
-from horma.runtime import scratch_folder
+from horma.runtime import settle_as_table
 from horma.sources.dump_schema import DUMP
 from horma.sources.schema import Field
 
@@ -28,10 +28,16 @@ DUPLICATE = "duplicate"
 
 # Quantifiers are possessive, so a line of any length is matched in linear time without recursion.
 _NAME = r"`([A-Za-z0-9_]++)`"
-_FIELD = r"(?:NULL|-?[0-9]++(?:\.[0-9]++)?+|'(?:[^'\\]++|\\(?s:.))*+')"
+_TEXT = r"'(?:[^'\\]++|\\(?s:.))*+'"
+_FIELD = rf"(?:-?[0-9]++(?:\.[0-9]++)?+|{_TEXT}|NULL)"
 _TUPLE = rf"\({_FIELD}(?:,{_FIELD})*+\)"
+_VALUES = rf"VALUES {_TUPLE}(?:,{_TUPLE})*+;"
 _COLUMN_LIST = rf"\({_NAME}(?:,{_NAME})*+\) "
 
+# Cheaper patterns that take a line apart once it is known to be well formed.
+_ANY_TUPLE = rf"\((?:[^'`)]++|{_TEXT})++\)"
+_ANY_FIELD = rf"[^'(,)]++|{_TEXT}"
+
 # The escapes that stand for another character. Any other escaped character stands for itself.
 _ESCAPES = {r"\n": "\n", r"\r": "\r", r"\0": "\x00", r"\Z": "\x1a"}
 
@@ -47,7 +53,7 @@ def insert_tuples(
     """
     line = F.col("line")
     column_list = _COLUMN_LIST if named_columns else ""
-    well_formed = line.rlike(rf"\AINSERT INTO {_NAME} {column_list}VALUES {_TUPLE}(?:,{_TUPLE})*+;\z")
+    well_formed = line.rlike(rf"\AINSERT INTO {_NAME} {column_list}{_VALUES}\z")
     heading = {"table_name": F.regexp_extract(line, rf"\AINSERT INTO {_NAME}", 1)}
     if named_columns:
         listed = F.regexp_extract(line, _COLUMN_LIST, 0)
@@ -59,8 +65,8 @@ def insert_tuples(
     if table is not None:
         inserts = inserts.where((F.col("table_name") == table) | ~is_whole)
     tuples = F.transform(
-        F.regexp_extract_all(line, F.lit(_TUPLE), 0),
-        lambda text: F.transform(F.regexp_extract_all(text, F.lit(_FIELD), 0), _value),
+        F.regexp_extract_all(line, F.lit(_ANY_TUPLE), 0),
+        lambda text: F.transform(F.regexp_extract_all(text, F.lit(_ANY_FIELD), 0), _value),
     )
     return (
         inserts.select("*", F.posexplode_outer(F.when(is_whole, tuples)).alias("pos", "fields"))
@@ -127,21 +133,14 @@ def not_loaded(checked: DataFrame, loaded: DataFrame) -> DataFrame:
     return checked.join(loaded.select(*ORIGIN), ORIGIN, "left_anti").fillna({"reason": DUPLICATE})
 
 
-def stage_by_table(tuples: DataFrame) -> DataFrame:
-    """Write tuples to scratch space, a folder per table, so that each table's readers skip the rest."""
-    spark = tuples.sparkSession
-    path = f"{scratch_folder(spark, 'tuples')}/by_table"
-    tuples.write.partitionBy("table_name").parquet(path)
-    return spark.read.schema(tuples.schema).parquet(path)
-
-
 def typed_fields(fields: Sequence[Field]) -> list[Column]:
     """The `fields` array of a valid tuple as named, typed columns."""
-    return [typed(F.get("fields", place), each).alias(each.name) for place, each in enumerate(fields)]
+    values = F.col("fields")
+    return [typed(F.get(values, n), field).alias(field.name) for n, field in enumerate(fields)]
 
 
 def typed_tables(tuples: DataFrame) -> dict[str, DataFrame]:
-    """Valid tuples as the 20 typed tables."""
+    """Valid tuples as the 20 typed tables. Keep them by `table_name`, so each reads its own."""
     return {
         name: tuples.where(F.col("table_name") == name).select(*typed_fields(table.fields))
         for name, table in DUMP.items()
@@ -156,7 +155,8 @@ def read_table(lines: DataFrame, table: str) -> DataFrame:
 
 def load_tables(lines: DataFrame) -> dict[str, DataFrame]:
     """The tables that restoring these dump lines would give, without publishing them."""
-    return typed_tables(stage_by_table(first_per_key(check_tuples(insert_tuples(lines)))))
+    loaded = first_per_key(check_tuples(insert_tuples(lines)))
+    return typed_tables(settle_as_table(loaded, partition_by="table_name"))
 
 
 def _reason(condition: Column, reason: str) -> Column:

@@ -37,7 +37,9 @@ def as_retail_tables(restored: Tables) -> dict[str, DataFrame]:
         "address_id", "street", "ext_no", "int_no", "neighborhood_id"
     )
     sites = view("direcciones", address_id="id_direccion", branch_neighborhood_id="id_colonia")
-    branches = view("sucursales", branch_id="sucursal_id", branch="nombre", address_id="id_direccion")
+    branches = view(
+        "sucursales", branch_id="sucursal_id", branch="nombre", address_id="id_direccion"
+    )
     shoppers = view(
         "clientes", customer_id="cliente_id", sex="sexo", address_id="id_direccion", **person
     )
@@ -47,6 +49,7 @@ def as_retail_tables(restored: Tables) -> dict[str, DataFrame]:
     models = restored["modelos"].toDF(
         "model_id", "name", "description", "list_price", "photo", "brand_id"
     )
+    brands = restored["marcas"].toDF("brand_id", "brand")
     skus = (
         restored["inventario"]
         .toDF("sku_id", "size_id", "model_id", "color_id")
@@ -62,7 +65,7 @@ def as_retail_tables(restored: Tables) -> dict[str, DataFrame]:
         "neighborhoods": with_code(located, states, "state_code"),
         "shoppers": shoppers.join(addresses, "address_id", "left"),
         "sellers": sellers.join(branches.join(sites, "address_id", "left"), "branch_id", "left"),
-        "shoe_models": models.join(restored["marcas"].toDF("brand_id", "brand"), "brand_id", "left"),
+        "shoe_models": models.join(brands, "brand_id", "left"),
         "skus": skus,
         "branch_stock": stock.join(branches, "branch_id", "left"),
         "purchase_orders": orders.join(suppliers, "supplier_id", "left"),

@@ -2,6 +2,7 @@
 
 import os
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
@@ -33,27 +34,39 @@ class Folder:
     def modified_at(self) -> int:
         return self._files.getFileStatus(self._location).getModificationTime()
 
+    def exists(self) -> bool:
+        return self._files.exists(self._location)
+
     def make(self) -> "Folder":
         self._files.mkdirs(self._location)
         return self
 
-    def make_temporary(self) -> None:
-        """Make this folder, which must be new, and have it removed when the application ends."""
-        if self._files.exists(self._location):
+    def make_temporary(self) -> Callable[[], None]:
+        """Make this folder, which must be new, to last until the application ends.
+
+        Returns a function that removes it sooner. This class can remove no other folder.
+        """
+        if self.exists():
             raise FileExistsError(self.path)
         self.make()
         self._files.deleteOnExit(self._location)
 
+        def remove() -> None:
+            self._files.delete(self._location, True)
+            self._files.cancelDeleteOnExit(self._location)
+
+        return remove
+
     def move_to(self, target: "Folder") -> None:
         """Give this folder another path, where nothing may be yet."""
-        if self._files.exists(target._location):
+        if target.exists():
             raise FileExistsError(target.path)
         if not self._files.rename(self._location, target._location):
             raise OSError(f"Could not move {self.path} to {target.path}")
 
     def names(self) -> list[str]:
         """The sorted names of the folder's entries; none if the folder doesn't exist."""
-        if not self._files.exists(self._location):
+        if not self.exists():
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._location))
 

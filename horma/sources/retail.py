@@ -204,30 +204,32 @@ class ParquetTables(Mapping[str, DataFrame]):
 
     def __init__(self, spark: SparkSession, folder: str | os.PathLike):
         self._spark = spark
-        self._folder = os.fspath(folder)
+        self._folder = Folder(spark, folder)
         self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
+            if name not in self:
+                raise KeyError(f"{self._folder.path} holds no table {name}")
             reader = self._spark.read.schema(DECLARED[name].ddl)
-            self._opened[name] = reader.parquet(self._path(name))
+            self._opened[name] = reader.parquet(self.place_of(name).path)
         return self._opened[name]
 
+    def __contains__(self, name: object) -> bool:
+        return name in DECLARED and self._folder.holds(f"{name}.parquet")
+
     def __iter__(self) -> Iterator[str]:
-        return iter(DECLARED)
+        return (name for name in DECLARED if name in self)
 
     def __len__(self) -> int:
-        return len(DECLARED)
+        return sum(1 for _ in self)
 
     def as_written(self, name: str) -> DataFrame:
         """The table with the columns that its files really have."""
-        return self._spark.read.parquet(self._path(name))
-
-    def modified_at(self, name: str) -> int:
-        return Folder(self._spark, self._path(name)).modified_at
+        return self._spark.read.parquet(self.place_of(name).path)
 
-    def _path(self, name: str) -> str:
-        return f"{self._folder}/{name}.parquet"
+    def place_of(self, name: str) -> Folder:
+        return self._folder / f"{name}.parquet"
 
 
 def open_tables(spark: SparkSession, source: Source) -> Tables:
@@ -241,12 +243,12 @@ def schema_problems(spark: SparkSession, tables: Tables, names: Iterable[str]) -
 
 
 def fingerprint(tables: Tables, names: Iterable[str]) -> str:
-    """A short name for the state of the tables' files. Rows held in memory get a new one each time."""
+    """A short name for the state of the tables' files. Without files, it is new every time."""
     digest = hashlib.sha256()
     for name in names:
         files = sorted(tables[name].inputFiles())
         if isinstance(tables, ParquetTables):
-            state = tables.modified_at(name)
+            state = tables.place_of(name).modified_at
         else:
             state = tables[name].semanticHash() if files else uuid.uuid4()
         digest.update(repr((name, files, state)).encode())

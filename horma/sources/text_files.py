@@ -139,4 +139,5 @@ def _unescaped(name: Column) -> Column:
 
 def _without_carriage_return(column: str) -> Column:
     line = F.col(column)
-    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line).alias("line")
+    shortened = F.left(line, F.length(line) - 1)
+    return F.when(line.endswith("\r"), shortened).otherwise(line).alias("line")

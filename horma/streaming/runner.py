@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from horma.runtime import scratch_scope
 from horma.sources.retail import DECLARED
 from horma.sources.store import Change, TableStore
 
@@ -51,12 +52,13 @@ def keep_current(
 ) -> StreamingQuery:
     """Start publishing the effects of each batch, resuming where an earlier run stopped."""
     if "last_batch" in store.notes and not store.folder.holds(CHECKPOINT):
-        raise RuntimeError(f"{store.folder.path} has lost its {CHECKPOINT}; rows would count twice.")
+        raise RuntimeError(f"{store.folder.path} has lost its {CHECKPOINT} and can't resume.")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         # Spark repeats a batch if it was stopped before noting that the batch was done.
         if batch_id > store.notes.get("last_batch", -1):
-            store.publish(effects_of(batch), last_batch=batch_id)
+            with scratch_scope():
+                store.publish(effects_of(batch), last_batch=batch_id)
 
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     return (

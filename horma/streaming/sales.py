@@ -11,7 +11,7 @@ from horma.functions.numbers import MONEY_TOTAL, sum_or_zero
 from horma.operators.rows import stack
 from horma.operators.updates import merge_summaries
 from horma.plans.products import MERGED_MEASURES, sales_measures
-from horma.runtime import settle
+from horma.runtime import settle_as_table
 from horma.sources.retail import RETAIL
 from horma.sources.store import Append, Change, Replace, TableStore, Upsert
 from horma.streaming.runner import CATCH_UP, Inbox, Pace, keep_current, read_inbox
@@ -69,7 +69,8 @@ def follow_product_sales(
         arrived = batch.where(~F.col("is_receipt")).select(*RETAIL["receipt_lines"].columns)
         lines = with_stored(WAITING_LINES, arrived)
         wanted = lines.select("sale_id").distinct()
-        found = settle(with_stored(SEEN_RECEIPTS, receipts).join(wanted, "sale_id", "left_semi"))
+        seen = with_stored(SEEN_RECEIPTS, receipts)
+        found = settle_as_table(seen.join(wanted, "sale_id", "left_semi"))
         increment = (
             lines.join(found, "sale_id")
             .groupBy("sku_id")
@@ -110,12 +111,12 @@ def follow_customer_spells(
             .withColumn("last_sale", F.col("first_sale"))
         )
         if SPELLS in store:
-            touched = store[SPELLS].join(stretches.select("customer_id"), "customer_id", "left_semi")
-            stretches = stack([stretches, touched])
+            buyers = receipts.select("customer_id").distinct()
+            stretches = stack([stretches, store[SPELLS].join(buyers, "customer_id", "left_semi")])
         return {SPELLS: Upsert(_join_up(stretches, as_of, days), ["customer_id"])}
 
     receipts = read_inbox(store.spark, inbox, "receipts", pace)
-    return keep_current(receipts.select("customer_id", "sale_date", "total"), store, effects_of, pace)
+    return keep_current(receipts.drop("sale_time"), store, effects_of, pace)
 
 
 def _join_up(stretches: DataFrame, as_of: date, days: int) -> DataFrame:

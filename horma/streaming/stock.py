@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -41,10 +41,11 @@ def follow_dump_stock(store: TableStore, inbox: Inbox, pace: Pace = CATCH_UP) ->
     Versions are ordered by file name and place, not by arrival, so a late file undoes nothing.
     """
 
-    def last_in_file_order(column: str):
+    def last_in_file_order(column: str) -> Column:
         return F.max_by(column, F.struct(*dump.ORIGIN))
 
-    measures = {**dict.fromkeys([*_STOCK_VALUES, *dump.ORIGIN], last_in_file_order), "versions": F.sum}
+    measures = dict.fromkeys([*_STOCK_VALUES, *dump.ORIGIN], last_in_file_order)
+    measures["versions"] = F.sum
 
     def effects_of(blocks: DataFrame) -> dict[str, Change]:
         tuples = dump.insert_tuples(number_lines(blocks, inbox), _STOCK_TABLE.name)

@@ -54,13 +54,22 @@ def _people(chance: random.Random) -> dict[str, list[dict]]:
     def person() -> dict:
         return {
             **{part: pick(NAMES) for part in ("first_name", "surname1", "surname2")},
-            "birth_date": pick(["1900-01-01", "1925-12-31", "1990-05-05", "1990-05-05", "2026-01-01"]),
+            "birth_date": pick(
+                ["1900-01-01", "1925-12-31", "1990-05-05", "1990-05-05", "2026-01-01"]
+            ),
             "phone": pick(["", "0000000000", f"55{chance.randrange(40)}"]),
             "email": pick(["", *(f"{name}{chance.randrange(9)}@mail.example" for name in NAMES)]),
         }
 
     neighborhoods = [
-        (n, pick(NAMES[:4]), pick(["01000", ""]), pick(CODES), pick(NAMES), pick(["09", "09", "15"]))
+        (
+            n,
+            pick(NAMES[:4]),
+            pick(["01000", ""]),
+            pick(CODES),
+            pick(NAMES),
+            pick(["09", "09", "15"]),
+        )
         for n in range(1, 21)
     ]
     return {
@@ -127,7 +136,13 @@ def _trade(chance: random.Random) -> dict[str, list[dict]]:
         "receipts": rows_of(
             "sale_id sale_date total customer_id seller_id",
             *[
-                (first_sale + n, _day(chance), pick([None, *AMOUNTS]), _id(chance, 60), _id(chance, 10))
+                (
+                    first_sale + n,
+                    _day(chance),
+                    pick([None, *AMOUNTS]),
+                    _id(chance, 60),
+                    _id(chance, 10),
+                )
                 for n in range(1, 251)
             ],
         ),
@@ -137,7 +152,10 @@ def _trade(chance: random.Random) -> dict[str, list[dict]]:
         ),
         "purchase_orders": rows_of(
             "order_id supplier_id supplier order_date status",
-            *[(n, _id(chance, 15), pick(NAMES), _day(chance), _status(chance)) for n in range(1, 60)],
+            *[
+                (n, _id(chance, 15), pick(NAMES), _day(chance), _status(chance))
+                for n in range(1, 60)
+            ],
             (60, 2, "Ana", TODAY, "Extraviado"),
         ),
         "purchase_lines": rows_of(
@@ -244,9 +262,29 @@ def _order_files(chance: random.Random) -> list[tuple[str, str]]:
 
 
 def _census_files(chance: random.Random) -> list[tuple[str, str]]:
-    odd = ["", "  ", "\t", "Total,5,5", "3,*,4", "4,5", " 07 , 1,2 ", "1,2,3,", '"1",2,3', "1,1234567890,1"]
+    odd = [
+        "",
+        "  ",
+        "\t",
+        "Total,5,5",
+        "3,*,4",
+        "4,5",
+        " 07 , 1,2 ",
+        "1,2,3,",
+        '"1",2,3',
+        "1,1234567890,1",
+    ]
     files = [("census/2010.csv", "h\n1,1,1"), ("census/09zero2020.csv", "h\n1,0,0\n31,0,0")]
-    names = ["09a2010", "09a2020", "09a2015", "09A2020", "15 é/x2010", "15 é/x2020", "_7772010", "09b"]
+    names = [
+        "09a2010",
+        "09a2020",
+        "09a2015",
+        "09A2020",
+        "15 é/x2010",
+        "15 é/x2020",
+        "_7772010",
+        "09b",
+    ]
     for name in names:
         labels = [chance.randrange(104) for _ in range(70)] + [0, 1, 100, 101]
         lines = [f"{n},{chance.choice([0, 3, 999999999])},{chance.randrange(3)}" for n in labels]

@@ -8,6 +8,17 @@ from horma.runtime import build_session
 from tests.awkward import awkward_tables
 from tests.support import AT_SCALE, settings, write_tables
 
+# The tests run thousands of jobs that end before heavy compiling or bookkeeping could pay off.
+FOR_TINY_JOBS = {
+    "spark.driver.extraJavaOptions": (
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+    ),
+    "spark.sql.ui.retainedExecutions": "10",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.shuffle.sort.bypassMergeThreshold": "1",
+    "spark.buffer.pageSize": "1m",
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -17,9 +28,7 @@ def spark():
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
-            # Thousands of tiny jobs end before the optimizing compiler would pay off.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-            "spark.sql.ui.retainedExecutions": "10",
+            **FOR_TINY_JOBS,
         },
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -158,7 +158,7 @@ def stopping_at(version: int) -> Iterator[None]:
 
 
 def forget_last_commit(output: str) -> None:
-    """Leave a stream's checkpoint as if it had been stopped right after publishing its last batch."""
+    """Leave a stream's checkpoint as if it had stopped right after publishing a batch."""
     commits = Path(output, CHECKPOINT, "commits")
     last = max(int(path.name) for path in commits.glob("[0-9]*"))
     (commits / str(last)).unlink()
@@ -167,7 +167,9 @@ def forget_last_commit(output: str) -> None:
 
 def _write(path: Path, table: str, rows: list[dict]) -> None:
     columns = {
-        field.name: pa.array([_cell(field, row) for row in rows], _ARROW_TYPES[field.domain.sql_type])
+        field.name: pa.array(
+            [_cell(field, row) for row in rows], _ARROW_TYPES[field.domain.sql_type]
+        )
         for field in DECLARED[table].fields
     }
     pq.write_table(pa.table(columns), path)

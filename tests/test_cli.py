@@ -17,8 +17,12 @@ def test_every_query_is_offered_with_a_description(capsys):
 
 
 def test_a_job_and_a_report_on_its_output(spark, tables, tmp_path, output):
-    source = tables(purchase_orders=[{}], purchase_lines=[{"quantity": 6}], branch_stock=[{"quantity": 4}])
-    main(["run", "confirm_pending_orders", "--input", source, "--output", output, "--order-id", "1"])
+    source = tables(
+        purchase_orders=[{}], purchase_lines=[{"quantity": 6}], branch_stock=[{"quantity": 4}]
+    )
+    main(
+        ["run", "confirm_pending_orders", "--input", source, "--output", output, "--order-id", "1"]
+    )
     saved = str(tmp_path / "saved")
     main(["run", "purchase_order_stock", "--input", source, "--input", output, "--save", saved])
     assert values(spark.read.parquet(saved), "status on_hand") == [("Confirmado", 10)]
@@ -40,8 +44,9 @@ def test_sql_over_a_restored_dump(spark, tmp_path, output, capsys):
 
 
 def test_following_an_inbox(spark, tmp_path, output):
-    deliver(tmp_path / "inbox", "receipts", [{}])
-    main(["follow", "customer-spells", str(tmp_path / "inbox"), "--output", output, "--as-of", "2026-06-01"])
+    inbox = tmp_path / "inbox"
+    deliver(inbox, "receipts", [{}])
+    main(["follow", "customer-spells", str(inbox), "--output", output, "--as-of", "2026-06-01"])
     assert values(TableStore(spark, output)["customer_spells"], "outcome") == ["lapsed"]
 
 

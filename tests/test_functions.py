@@ -40,7 +40,9 @@ def test_percent_labels(spark):
 def test_folding_drops_case_and_accents_but_nothing_else(spark):
     texts = ["ÑANDÚ", " Café ", "Café", "Ωμέγα", "Việt", "Straße", "Øre", "👞", "", "a\tB"]
     expected = [
-        "".join(c for c in unicodedata.normalize("NFD", text.lower()) if not unicodedata.combining(c))
+        "".join(
+            c for c in unicodedata.normalize("NFD", text.lower()) if not unicodedata.combining(c)
+        )
         for text in texts
     ]
     rows = frame(spark, "text string", *texts, None)
@@ -66,7 +68,12 @@ def test_age_turns_on_the_birthday(spark):
         (schema.QUANTITY, "number", ["-32768", "32767"], ["-32769", "1.0", "9" * 30]),
         (schema.MONEY, "number", ["-99999999.99", "5"], ["100000000", "1.234", "1.", ".5"]),
         (schema.SHOE_SIZE, "number", ["99.9", "2"], ["100", "2.25"]),
-        (schema.DATE, "date", ["2024-02-29", "1582-10-10"], ["2023-02-29", "0000-01-01", "2024-1-1"]),
+        (
+            schema.DATE,
+            "date",
+            ["2024-02-29", "1582-10-10"],
+            ["2023-02-29", "0000-01-01", "2024-1-1"],
+        ),
         (schema.TIME, "time", ["23:59:59"], ["24:00:00", "12:00:60", "12:00:00\n"]),
         (schema.SEX, "enum", ["f", "M"], ["", "FM"]),
         (schema.varchar(2), "length", ["", "👞👞", "é"], ["ab ", "NULL"]),
@@ -75,4 +82,5 @@ def test_age_turns_on_the_birthday(spark):
 def test_domains(spark, domain, rule, fitting, unfitting):
     rows = frame(spark, "value string", *fitting, *unfitting, None)
     found = faults(F.array("value"), column_specs([schema.Field("c", domain)]))["rule"]
-    assert values(rows.select(found)) == [[]] * len(fitting) + [[rule]] * len(unfitting) + [["null"]]
+    expected = [[]] * len(fitting) + [[rule]] * len(unfitting) + [["null"]]
+    assert values(rows.select(found)) == expected

@@ -38,7 +38,8 @@ def roc_area(scores: pd.Series, outcomes: pd.Series) -> float:
 
 
 def test_churn_ranks_like_recency_and_beats_any_constant(spark, medium_chain, output):
-    found = local(churn_prediction(spark, medium_chain, output)).set_index("customer_id").sort_index()
+    found = local(churn_prediction(spark, medium_chain, output))
+    found = found.set_index("customer_id").sort_index()
     truth = run_sql(
         medium_chain,
         """
@@ -49,7 +50,9 @@ def test_churn_ranks_like_recency_and_beats_any_constant(spark, medium_chain, ou
         """,
     ).to_pandas().set_index("customer_id")
     assert found["churned"].equals(truth["churned"])
-    area, baseline = (roc_area(by, truth["churned"]) for by in (found["probability"], truth["recency"]))
+    area, baseline = (
+        roc_area(by, truth["churned"]) for by in (found["probability"], truth["recency"])
+    )
     error = ((found["probability"] - found["churned"]) ** 2).mean()
     assert area >= baseline - 0.03
     assert error < found["churned"].var(ddof=0)
@@ -62,14 +65,16 @@ def test_churn_ranks_like_recency_and_beats_any_constant(spark, medium_chain, ou
 
 def test_cancellation_risk_ranks_like_the_supplier_record(spark, medium_chain, output):
     found = local(cancellation_risk(spark, medium_chain, output)).set_index("order_id").sort_index()
-    orders = run_sql(medium_chain, "FROM purchase_orders").to_pandas().set_index("order_id").sort_index()
+    orders = run_sql(medium_chain, "FROM purchase_orders").to_pandas()
+    orders = orders.set_index("order_id").sort_index()
     orders["outcome"] = orders["status"].map({"Cancelado": 1.0, "Recibido": 0.0})
     is_past = orders["order_date"].astype(str) < "2025-07-01"
     assert list(found.index) == list(orders[~is_past].index)
 
     past, closed = orders[is_past].dropna(), orders[~is_past].dropna()
     overall = past["outcome"].mean()
-    by_supplier = closed["supplier_id"].map(past.groupby("supplier_id")["outcome"].mean()).fillna(overall)
+    records = past.groupby("supplier_id")["outcome"].mean()
+    by_supplier = closed["supplier_id"].map(records).fillna(overall)
     predicted, cancelled = found["probability"][closed.index], closed["outcome"] == 1
     assert list(found["cancelled"].dropna()) == list(cancelled)
     assert ((predicted - cancelled) ** 2).mean() < ((overall - cancelled) ** 2).mean()
@@ -82,9 +87,10 @@ def test_the_forecast_beats_repeating_the_last_quarter(spark, medium_chain, outp
     truth = run_sql(
         medium_chain,
         """
-        SELECT sum(if(date_trunc('month', sale_date) = make_date(2025, n, 1), quantity, 0))::INT AS sold,
+        SELECT sum(if(year(sale_date) = 2025 AND month(sale_date) = n, quantity, 0))::INT AS sold,
                sum(if(sale_date BETWEEN '2025-07-01' AND '2025-09-30', quantity, 0)) / 3 AS repeated
-        FROM receipt_lines JOIN receipts USING (sale_id) JOIN skus USING (sku_id), range(10, 13) t(n)
+        FROM receipt_lines JOIN receipts USING (sale_id) JOIN skus USING (sku_id),
+             range(10, 13) AS months (n)
         WHERE quantity > 0
         GROUP BY model_id, n HAVING min(sale_date) <= '2025-09-30' ORDER BY model_id, n
         """,
@@ -160,14 +166,18 @@ def test_recommendations_are_new_complete_and_better_than_popularity(spark, requ
         (cancellation_risk, "2025-06-30", ["order_id", "probability"]),
     ],
 )
-def test_what_happens_after_the_cutoff_has_no_influence(spark, awkward_chain, query, cutoff, columns):
+def test_what_happens_after_the_cutoff_has_no_influence(
+    spark, awkward_chain, query, cutoff, columns
+):
     db = dict(open_tables(spark, awkward_chain))
     hidden_status = F.when(F.col("order_date") <= cutoff, F.col("status")).otherwise("Cancelado")
     blind = db | {
         "receipts": db["receipts"].where(F.col("sale_date") <= cutoff),
         "purchase_orders": db["purchase_orders"].withColumn("status", hidden_status),
     }
-    seeing, unseeing = (local(query(spark, each).select(columns).orderBy(columns)) for each in (db, blind))
+    seeing, unseeing = (
+        local(query(spark, each).select(columns).orderBy(columns)) for each in (db, blind)
+    )
     assert seeing[columns[-1]].between(0, 1e6).all()
     pd.testing.assert_frame_equal(seeing, unseeing, atol=1e-9)
 

@@ -36,7 +36,9 @@ def statuses(*updates):
 def test_confirming_logs_chained_entries_and_only_once(spark, shop, output):
     source, at = shop(), datetime(2026, 1, 2, 3, 4)
     first = restock.confirm_pending_orders(spark, source, output, order_id=2, at=at, actor="ana")
-    assert values(first, "order_id status on_hand_before on_hand_after") == [(2, "Confirmado", 2, 7)]
+    assert values(first, "order_id status on_hand_before on_hand_after") == [
+        (2, "Confirmado", 2, 7)
+    ]
     for _ in range(2):
         restock.confirm_pending_orders(spark, source, output)
 
@@ -71,11 +73,17 @@ def test_a_stopped_then_repeated_then_extended_feed_adds_nothing_twice(spark, sh
     restock.restock_on_confirm(spark, shop(feed), output)
     log = restock.stock_audit_log(spark, shop(feed + statuses((4, 2, "Confirmado"))), output)
 
-    assert sorted_values(log, "log_id seq old_quantity new_quantity") == [(1, 1, 2, 5), (2, 4, 5, 10)]
+    assert sorted_values(log, "log_id seq old_quantity new_quantity") == [
+        (1, 1, 2, 5),
+        (2, 4, 5, 10),
+    ]
     store = TableStore(spark, output)
     assert values(store["branch_stock"], "quantity") == [10]
     assert values(store["purchase_orders"], "status") == ["Confirmado"] * 2
-    assert sorted_values(store[REJECTS], "seq reason") == [(2, "unknown_order"), (3, "unlisted_status")]
+    assert sorted_values(store[REJECTS], "seq reason") == [
+        (2, "unknown_order"),
+        (3, "unlisted_status"),
+    ]
 
 
 def test_counts_and_restocks_interleave(spark, shop, output):
@@ -102,9 +110,13 @@ def test_an_older_feed_does_not_undo_merged_statuses(spark, shop, output):
     assert values(store[REJECTS], "seq reason") == [(2, "unlisted_status")]
 
 
-def test_the_stream_survives_stops_and_its_late_updates_can_be_repaired(spark, shop, tmp_path, output):
+def test_the_stream_survives_stops_and_its_late_updates_can_be_repaired(
+    spark, shop, tmp_path, output
+):
     columns = "seq order_id new_status arrived_at"
-    on_time = rows_of(columns, (2, 1, "En camino", "2026-01-01"), (3, 2, "Confirmado", "2026-01-01"))
+    on_time = rows_of(
+        columns, (2, 1, "En camino", "2026-01-01"), (3, 2, "Confirmado", "2026-01-01")
+    )
     late = rows_of(columns, (1, 1, "Confirmado", "2026-01-02"))
     source, inbox = shop(on_time + late), tmp_path / "inbox"
 

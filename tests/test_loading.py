@@ -3,7 +3,12 @@
 from pathlib import Path
 
 from horma.jobs.census import load_census
-from horma.jobs.restore import append_new_orders, dump_constraint_audit, load_dump_sales, restore_dump
+from horma.jobs.restore import (
+    append_new_orders,
+    dump_constraint_audit,
+    load_dump_sales,
+    restore_dump,
+)
 from horma.plans.dump_checks import delete_address_impact
 from horma.sources.dump import insert_tuples
 from horma.sources.dump_schema import DUMP
@@ -66,8 +71,12 @@ def test_the_dump_schema_has_all_its_keys():
 def test_restoring_sets_bad_rows_aside_and_replaces_the_earlier_tables(spark, tmp_path, output):
     folder = tmp_path / "dump"
     folder.mkdir()
-    (folder / "a.sql").write_text("INSERT INTO `marcas` VALUES (1,NULL),(01,'Sol'),(2);\nINSERT INTO `")
-    (folder / "b.sql").write_text("INSERT INTO `marcas` VALUES (1,'Luna');\nINSERT INTO `x` VALUES (1);")
+    (folder / "a.sql").write_text(
+        "INSERT INTO `marcas` VALUES (1,NULL),(01,'Sol'),(2);\nINSERT INTO `"
+    )
+    (folder / "b.sql").write_text(
+        "INSERT INTO `marcas` VALUES (1,'Luna');\nINSERT INTO `x` VALUES (1);"
+    )
     TableStore(spark, output).replace({"marcas": spark.range(9)})
 
     account = restore_dump(spark, folder, output)
@@ -87,7 +96,8 @@ def test_restoring_sets_bad_rows_aside_and_replaces_the_earlier_tables(spark, tm
 
 def test_loading_sales_again_leaves_no_month_of_the_earlier_table(spark, tables, output):
     for day in ("2024-01-31", "2025-03-01"):
-        line = f"INSERT INTO `ventas` VALUES (1,'{day}','10:00:00',NULL,2,3),(1,'{day}','11:00:00',5,2,3);"
+        tuples = f"(1,'{day}','10:00:00',NULL,2,3),(1,'{day}','11:00:00',5,2,3)"
+        line = f"INSERT INTO `ventas` VALUES {tuples};"
         loaded = load_dump_sales(spark, landing(tables, dump_a=[line]), output)
     assert values(loaded) == [(1, "2025-03-01", "10:00:00", None, 2, 3, "2025-03")]
     assert list(Path(output).glob("receipts/*/sale_month=2025-03"))
@@ -97,7 +107,9 @@ def test_loading_sales_again_leaves_no_month_of_the_earlier_table(spark, tables,
 def test_orders_are_appended_once_with_defaults_and_consecutive_ids(spark, tables, output):
     insert = "INSERT INTO `pedidos` (`fecha_pedido`,`proveedor_id`"
     files = {
-        "dump_a": ["INSERT INTO `pedidos` VALUES (7,1,'2025-01-01','Recibido'),(99,1,'x','Recibido');"],
+        "dump_a": [
+            "INSERT INTO `pedidos` VALUES (7,1,'2025-01-01','Recibido'),(99,1,'x','Recibido');"
+        ],
         "append_b": [
             insert + ") VALUES ('2025-02-01',4),('2025-02-01',4);",
             insert + ",`estatus`) VALUES ('2025-02-02',5,NULL),('2025-02-02',5,'RECIBIDO');",

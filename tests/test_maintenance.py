@@ -44,7 +44,9 @@ def test_running_on_its_own_output_changes_nothing(spark, awkward_chain, tmp_pat
 
 def test_a_supplier_takes_its_lines_along_but_not_earlier_orphans(spark, tables, output):
     source = tables(
-        purchase_orders=rows_of("order_id supplier_id status", (1, 1, "Cancelado"), (2, 2, "Recibido")),
+        purchase_orders=rows_of(
+            "order_id supplier_id status", (1, 1, "Cancelado"), (2, 2, "Recibido")
+        ),
         purchase_lines=rows_of("order_id", 1, 2, 99),
     )
     after = changed_tables(spark, deletes.delete_supplier_cascade, source, output)
@@ -61,7 +63,9 @@ def test_one_empty_shelf_keeps_a_whole_model(spark, tables, output):
     after = changed_tables(spark, deletes.delete_model_restrict, source, output)
     assert values(after["shoe_models"], "model_id") == [1]
     assert sorted_values(after["skus"], "sku_id") == [1, 2]
-    assert values(after["blocking_rows"], "model_id table_name stock_id") == [(1, "branch_stock", 8)]
+    assert values(after["blocking_rows"], "model_id table_name stock_id") == [
+        (1, "branch_stock", 8)
+    ]
 
 
 def test_merging_skus_adds_up_lines_and_maps_the_removed_ids(spark, tables, output):

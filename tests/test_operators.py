@@ -52,7 +52,9 @@ def test_a_hot_group_is_spread_over_tasks(at_scale):
 def test_ties_share_a_rank_across_slices(at_scale):
     rows = [(key, step % 3, step % 17, step) for key, step, _ in events(150)]
     table = frame(at_scale, "key int, team int, score int, id int", *rows)
-    ranked = in_order(table, ["key"], [F.desc("score")]).with_rank("overall").with_rank("own", ["team"])
+    ranked = in_order(table, ["key"], [F.desc("score")]).with_rank("overall").with_rank(
+        "own", ["team"]
+    )
     expected = [
         (
             number,
@@ -138,7 +140,9 @@ def test_itemsets_are_counted_exactly(spark, min_baskets, max_size):
         for subset in combinations(sorted(items), size)
     )
     found = frequent_itemsets(frame(spark, "basket int, item int", *members), min_baskets, max_size)
-    assert sorted_values(found) == sorted((list(s), n) for s, n in counts.items() if n >= min_baskets)
+    assert sorted_values(found) == sorted(
+        (list(s), n) for s, n in counts.items() if n >= min_baskets
+    )
 
 
 def test_giant_baskets_are_not_expanded(spark):

@@ -6,7 +6,16 @@ import pytest
 
 from horma.functions.dates import CLOSING_DATE
 from horma.functions.text import fold
-from horma.plans import customers, geography, inventory, margins, products, purchasing, sales, search
+from horma.plans import (
+    customers,
+    geography,
+    inventory,
+    margins,
+    products,
+    purchasing,
+    sales,
+    search,
+)
 from tests.support import executed_plan, rows_of, sorted_values, values
 
 
@@ -18,7 +27,9 @@ def test_the_average_leaves_out_shoppers_without_sales(spark, tables):
     source = tables(
         neighborhoods=rows_of("neighborhood_id", 1),
         shoppers=rows_of("customer_id", 1, 2, 3, 4, 5),
-        receipts=rows_of("sale_id customer_id total", (1, 1, 80), (2, 2, 200), (3, 3, 320), (4, 4, None)),
+        receipts=rows_of(
+            "sale_id customer_id total", (1, 1, 80), (2, 2, 200), (3, 3, 320), (4, 4, None)
+        ),
     )
     found = customers.above_average_customers(spark, source)
     assert values(found, "customer_id total_spend") == [(3, "320.00")]
@@ -27,7 +38,9 @@ def test_the_average_leaves_out_shoppers_without_sales(spark, tables):
 def test_cancellations_count_lines_where_the_scorecard_counts_orders(spark, tables):
     source = tables(
         purchase_orders=rows_of(
-            "order_id status order_date", (1, "Cancelado", days_ago(180)), (2, "Recibido", days_ago(1))
+            "order_id status order_date", (1, "Cancelado", days_ago(180)), (
+                2, "Recibido", days_ago(1)
+            )
         ),
         purchase_lines=rows_of("order_id stock_id", (1, 1), (1, 2), (1, 3), (2, 1)),
     )
@@ -69,7 +82,9 @@ def test_dead_stock_lists_a_sku_once_per_full_shelf(spark, tables):
     source = tables(
         shoe_models=rows_of("name", "Bota"),
         skus=rows_of("sku_id color", (1, "Café"), (2, "Azul"), (3, "Rojo")),
-        branch_stock=rows_of("stock_id sku_id quantity", (1, 1, 5), (2, 1, 5), (3, 2, 4), (4, 3, 5)),
+        branch_stock=rows_of(
+            "stock_id sku_id quantity", (1, 1, 5), (2, 1, 5), (3, 2, 4), (4, 3, 5)
+        ),
         receipts=rows_of("sale_id sale_date", (1, days_ago(180)), (2, days_ago(179))),
         receipt_lines=rows_of("sale_id sku_id", (1, 1), (2, 3)),
     )
@@ -81,7 +96,9 @@ def test_dead_stock_lists_a_sku_once_per_full_shelf(spark, tables):
 def test_branch_names_follow_branch_ids_and_are_not_repeated(spark, tables):
     source = tables(
         shoppers=rows_of("customer_id", 1),
-        sellers=rows_of("seller_id branch_id branch", (1, 1, "Sur"), (2, 2, "Norte"), (3, 3, "SÚR")),
+        sellers=rows_of(
+            "seller_id branch_id branch", (1, 1, "Sur"), (2, 2, "Norte"), (3, 3, "SÚR")
+        ),
         receipts=rows_of("sale_id seller_id", (1, 3), (2, 2), (3, 1), (4, 1)),
     )
     found = customers.multi_branch_customers(spark, source)
@@ -91,9 +108,12 @@ def test_branch_names_follow_branch_ids_and_are_not_repeated(spark, tables):
 def test_churn_risk_starts_on_day_91(spark, tables):
     source = tables(
         shoppers=rows_of("customer_id", 1, 2, 3),
-        receipts=rows_of("sale_id customer_id sale_date", (1, 1, days_ago(90)), (2, 2, days_ago(91))),
+        receipts=rows_of(
+            "sale_id customer_id sale_date", (1, 1, days_ago(90)), (2, 2, days_ago(91))
+        ),
     )
-    assert values(customers.churn_risk_customers(spark, source), "customer_id days_since") == [(2, 91)]
+    at_risk = customers.churn_risk_customers(spark, source)
+    assert values(at_risk, "customer_id days_since") == [(2, 91)]
 
 
 def test_overstock_judges_the_rounded_ratio(spark, tables):
@@ -149,7 +169,10 @@ def test_municipality_shares_are_fractions_where_coverage_has_percentages(spark,
     assert values(geography.customers_by_municipality(spark, source), "share") == ["0.75%", "0.25%"]
     assert values(geography.customers_outside_branch_areas(spark, source), "share") == ["1.00%"]
     coverage = geography.branch_area_coverage(spark, source)
-    assert sorted_values(coverage, "state_pct unserved_pct") == [("25.00", "100.00"), ("75.00", None)]
+    assert sorted_values(coverage, "state_pct unserved_pct") == [
+        ("25.00", "100.00"),
+        ("75.00", None),
+    ]
 
 
 def test_sql_reads_unsold_skus_from_the_statistics_view(spark, tables):
@@ -165,7 +188,13 @@ def test_the_search_means_the_same_in_python_and_in_sql(spark, tables):
         branch_stock=rows_of("quantity", 0),
     )
     hits = [("", "", ""), ("BOTIN", "cafe", "2"), ("b%n a\\", "c_fé", ".5")]
-    misses = [(None, "", ""), ("", "cafe ", ""), ("", "", "3"), ("", "caf__", ""), ("'; --", "", "")]
+    misses = [
+        (None, "", ""),
+        ("", "cafe ", ""),
+        ("", "", "3"),
+        ("", "caf__", ""),
+        ("'; --", "", ""),
+    ]
     found = search.search_stock(spark, source, searches=hits + misses)
     assert values(found, "search_no") == [1, 2, 3]
     for arguments in hits + misses:
@@ -175,9 +204,13 @@ def test_the_search_means_the_same_in_python_and_in_sql(spark, tables):
 
 def test_sql_looks_up_addresses(spark, tables):
     source = tables(
-        neighborhoods=rows_of("name postal_code municipality state", ("Alba", "01000", "Río", "Sur")),
+        neighborhoods=rows_of(
+            "name postal_code municipality state", ("Alba", "01000", "Río", "Sur")
+        ),
         shoppers=rows_of(
-            "customer_id street ext_no int_no", (1, "Sol", "9", "4"), (2, "Sol", "9", ""), (3, "", "", None)
+            "customer_id street ext_no int_no", (1, "Sol", "9", "4"), (2, "Sol", "9", ""), (
+                3, "", "", None
+            )
         ),
     )
     geography.register_address_lookup(spark, source)
@@ -207,7 +240,7 @@ def test_reports_come_sorted(at_scale, small_chain, report, column, descending):
 
 def test_search_results_come_sorted_without_regard_to_accents(spark, awkward_chain):
     found = search.search_stock(spark, awkward_chain)
-    keys = [tuple(row) for row in found.select("search_no", fold("model"), fold("color"), "size").collect()]
+    keys = found.select("search_no", fold("model"), fold("color"), "size").collect()
     assert len(set(keys)) > 5
     assert keys == sorted(keys)
 

@@ -4,8 +4,9 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from horma.runtime import CHECKPOINT_SETTING, scratch_folder, shared_folder
+from horma.runtime import CHECKPOINT_SETTING, scratch_folder, scratch_scope, shared_folder
 from horma.sources import store as store_module
+from horma.sources.filesystem import Folder
 from horma.sources.store import Append, Replace, TableStore, Upsert
 from tests.support import frame, sorted_values
 
@@ -82,6 +83,14 @@ def test_scratch_space_lies_in_the_folder_that_the_session_names(spark, tmp_path
     assert scratch_folder(session, "test").startswith(f"file:{tmp_path}/")
 
 
+def test_a_scope_removes_only_the_scratch_folders_made_inside_it(spark):
+    before = scratch_folder(spark, "test")
+    with scratch_scope():
+        inside = scratch_folder(spark, "test")
+    after = scratch_folder(spark, "test")
+    assert [Folder(spark, path).exists() for path in (before, inside, after)] == [True, False, True]
+
+
 def test_a_cluster_never_gets_a_local_temporary_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):

@@ -20,12 +20,16 @@ from tests.support import (
 def test_a_running_stream_counts_late_receipts_after_future_ones(spark, tmp_path, output):
     store, inbox = TableStore(spark, output), tmp_path / "inbox"
     columns = "sale_id sale_date total seller_id"
-    deliver(inbox, "receipts", rows_of(columns, (1, "2023-01-01", 5, 1), (2, "2099-01-01", None, 1)))
+    deliver(
+        inbox, "receipts", rows_of(columns, (1, "2023-01-01", 5, 1), (2, "2099-01-01", None, 1))
+    )
     sellers = frame(spark, "seller_id bigint, branch_id bigint", (1, 7))
     query = sales.follow_daily_revenue(store, inbox, sellers, Pace("1 second", files_per_batch=1))
     try:
         query.processAllAvailable()
-        deliver(inbox, "receipts", rows_of(columns, (3, "2023-01-01", -2, 1), (4, "2023-01-01", 9, 8)))
+        deliver(
+            inbox, "receipts", rows_of(columns, (3, "2023-01-01", -2, 1), (4, "2023-01-01", 9, 8))
+        )
         query.processAllAvailable()
     finally:
         query.stop()
