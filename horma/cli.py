@@ -158,17 +158,24 @@ def _add_query(commands, name: str, query: Callable[..., DataFrame]) -> None:
     parser = _add_command(commands, name, run, about=query)
     _add_input(parser)
     for parameter in list(inspect.signature(query).parameters.values())[2:]:
-        kind, *_ = typing.get_args(parameter.annotation) or [parameter.annotation]
-        if kind in _PARSERS:
+        if (behavior := _option_for(parameter)) is not None:
             options.append(parameter.name)
-            parser.add_argument(
-                "--" + parameter.name.replace("_", "-"),
-                type=_PARSERS[kind],
-                nargs="*" if typing.get_origin(parameter.annotation) is Sequence else None,
-                default=parameter.default,
-                required=parameter.name == "output",
-                help=None if parameter.default is None else "default: %(default)s",
-            )
+            parser.add_argument("--" + parameter.name.replace("_", "-"), **behavior)
+
+
+def _option_for(parameter: inspect.Parameter) -> dict | None:
+    kind, *_ = typing.get_args(parameter.annotation) or [parameter.annotation]
+    if kind is bool:
+        return {"action": "store_true"}
+    if kind not in _PARSERS:
+        return None
+    return {
+        "type": _PARSERS[kind],
+        "nargs": "*" if typing.get_origin(parameter.annotation) is Sequence else None,
+        "default": parameter.default,
+        "required": parameter.name == "output",
+        "help": None if parameter.default is None else "default: %(default)s",
+    }
 
 
 def _add_stream(streams, name: str) -> argparse.ArgumentParser:

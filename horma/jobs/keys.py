@@ -125,11 +125,11 @@ def merge_duplicate_skus(spark: SparkSession, source: Source, output: Output = N
 
 def _merge_lines(lines: DataFrame, sku_map: DataFrame) -> DataFrame:
     """Only the lines of SKUs that take part in a merge are regrouped; the rest are just copied."""
-    involved = sku_map.select(F.explode(F.array("old_key", "new_key")).alias("sku_id")).distinct()
-    involved = settle_as_table(involved)
+    both_ids = F.explode(F.array("old_key", "new_key")).alias("sku_id")
+    involved = settle_as_table(sku_map.select(both_ids, "new_key").distinct())
     merged = (
-        remap(lines.join(involved, "sku_id", "left_semi"), "sku_id", sku_map)
-        .groupBy("sale_id", "sku_id")
+        lines.join(involved, "sku_id")
+        .groupBy("sale_id", F.col("new_key").alias("sku_id"))
         .agg(F.sum("quantity").alias("quantity"), F.sum("subtotal").alias("subtotal"))
     )
     return stack([merged, lines.join(involved, "sku_id", "left_anti")])

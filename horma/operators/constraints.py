@@ -88,7 +88,10 @@ def orphan_rows(schema: Schema, tables: Tables) -> DataFrame:
     return (
         stack(pointers(table) for table in schema.values() if table.foreign_keys)
         .where(F.col("value").isNotNull())
-        .join(present, ["parent", "value"], "left_anti")
+        # Spark would push an anti-join into each stacked table and read all parents once for each.
+        .join(present.withColumn("found", F.lit(True)), ["parent", "value"], "left")
+        .where(F.col("found").isNull())
+        .drop("found")
     )
 
 

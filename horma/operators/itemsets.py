@@ -7,13 +7,11 @@ to the counts of sets found elsewhere, through one bit each. A single sale that
 lines therefore costs no more than its lines.
 """
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from horma.operators.rows import stack
-from horma.runtime import settle
+from horma.runtime import settle, settle_as_table
 
 _MASK_BITS = 63
 
@@ -21,45 +19,52 @@ _MASK_BITS = 63
 def frequent_itemsets(
     members: DataFrame, min_baskets: int, max_size: int | None = None
 ) -> DataFrame:
-    """For distinct rows of `basket` and `item`, all sets that at least `min_baskets` baskets hold.
+    """For rows of `basket` and `item`, all sets of items that at least `min_baskets` baskets hold.
 
-    Returns the sorted `items` of each set, single ones included, and its number of `baskets`.
+    Returns the sorted `items` of each set, single ones included, its number of `baskets`, and the
+    number of `all_baskets`.
     """
-    widest = _widest_baskets(members, min(min_baskets - 1, _MASK_BITS))
-    bits = [F.when(F.col("basket") == basket, 1 << n) for n, basket in enumerate(widest)]
-    bit = F.coalesce(*bits, F.lit(0))
-    singles = settle(
-        members.groupBy("item")
-        .agg(F.count("*").alias("baskets"), F.bit_or(bit.cast("bigint")).alias("mask"))
-        .where(F.col("baskets") >= min_baskets)
-        .withColumn("prefix", F.array_repeat("item", 0))
-    )
+    sizes = settle(members.groupBy("basket").count())
+    by_size = sizes.orderBy(F.desc("count"), "basket")
+    widest = [row["basket"] for row in by_size.take(min(min_baskets - 1, _MASK_BITS))]
+    singles = settle_as_table(_frequent_items(members, widest, min_baskets))
+
     found = [singles]
     occurrences = members.where(~F.col("basket").isin(widest)).join(singles, "item")
-    for _ in count() if max_size is None else range(max_size - 1):
+    while len(found) != max_size and not found[-1].isEmpty():
         grown = _grow(occurrences)
-        frequent = settle(
+        frequent = settle_as_table(
             grown.groupBy("prefix", "item", "mask")
             .agg((F.count("*") + F.bit_count("mask")).alias("baskets"))
             .where(F.col("baskets") >= min_baskets)
         )
-        if frequent.isEmpty():
-            break
         found.append(frequent)
         occurrences = grown.join(frequent, ["prefix", "item"], "left_semi")
-    return stack(found).select(F.concat("prefix", F.array("item")).alias("items"), "baskets")
+    return stack(found).select(
+        F.concat("prefix", F.array("item")).alias("items"),
+        "baskets",
+        F.lit(sizes.count()).cast("bigint").alias("all_baskets"),
+    )
 
 
-def _widest_baskets(members: DataFrame, how_many: int) -> list:
-    sizes = members.groupBy("basket").count().orderBy(F.desc("count"), "basket")
-    return [row["basket"] for row in sizes.take(how_many)]
+def _frequent_items(members: DataFrame, widest: list, min_baskets: int) -> DataFrame:
+    """The sets of one item. A set's `mask` says which of the widest baskets hold it."""
+    bits = [F.when(F.col("basket") == basket, 1 << n) for n, basket in enumerate(widest)]
+    mask = F.bit_or(F.coalesce(*bits, F.lit(0)).cast("bigint"))
+    return (
+        members.distinct()
+        .groupBy("item")
+        .agg(F.count("*").alias("baskets"), mask.alias("mask"))
+        .where(F.col("baskets") >= min_baskets)
+        .withColumn("prefix", F.array_repeat("item", 0))
+    )
 
 
 def _grow(occurrences: DataFrame) -> DataFrame:
     """From a basket's sets that differ only in their last item, the sets with one item more."""
     branches = settle(
         occurrences.groupBy("basket", "prefix")
-        .agg(F.sort_array(F.collect_list(F.struct("item", "mask"))).alias("ends"))
+        .agg(F.sort_array(F.collect_set(F.struct("item", "mask"))).alias("ends"))
         .where(F.size("ends") > 1)
     )
     later = F.slice("ends", F.col("place") + 2, F.size("ends"))

@@ -13,15 +13,15 @@ def models_bought_together(
     spark: SparkSession, source: Source, *, min_baskets: int = 5
 ) -> DataFrame:
     """Pairs of models found in enough baskets, with the confidence each way and the lift."""
-    members = _basket_members(spark, source)
-    sets = frequent_itemsets(members, min_baskets, max_size=2)
+    sets = frequent_itemsets(_basket_members(spark, source), min_baskets, max_size=2)
     items = F.col("items")
     singles = sets.where(F.size(items) == 1).select(items[0], "baskets")
-    pairs = sets.where(F.size(items) == 2).select(items[0], F.get(items, 1), "baskets")
-    all_baskets = members.agg(F.count_distinct("basket")).scalar()
+    pairs = sets.where(F.size(items) == 2).select(
+        items[0], F.get(items, 1), "baskets", "all_baskets"
+    )
     together = F.col("baskets")
     return (
-        pairs.toDF("model_a", "model_b", "baskets")
+        pairs.toDF("model_a", "model_b", "baskets", "all_baskets")
         .join(singles.toDF("model_a", "with_a"), "model_a")
         .join(singles.toDF("model_b", "with_b"), "model_b")
         .select(
@@ -30,7 +30,7 @@ def models_bought_together(
             "baskets",
             (together / F.col("with_a")).alias("confidence_a"),
             (together / F.col("with_b")).alias("confidence_b"),
-            (together / F.col("with_a") * all_baskets / F.col("with_b")).alias("lift"),
+            (together / F.col("with_a") * F.col("all_baskets") / F.col("with_b")).alias("lift"),
         )
     )
 
@@ -52,4 +52,4 @@ def frequent_model_sets(spark: SparkSession, source: Source, *, min_baskets: int
 def _basket_members(spark: SparkSession, source: Source) -> DataFrame:
     db = open_tables(spark, source)
     lines = db["receipt_lines"].where(F.col("quantity") > 0).join(facts.sku_models(db), "sku_id")
-    return settle(lines.select("sale_id", "model_id").toDF("basket", "item").distinct())
+    return settle(lines.select("sale_id", "model_id").toDF("basket", "item"))

@@ -54,14 +54,12 @@ def fuzzy_customer_matching(
     Names are compared without case, accents or padding.
     """
     parts = [F.nullif(F.trim(name), F.lit("")) for name in ("first_name", "surname1", "surname2")]
-    people = (
+    people = settle(
         open_tables(spark, source)["shoppers"]
         .where(F.col("birth_date") != F.lit(NO_BIRTH_DATE))
-        .select("customer_id", "birth_date", fold(F.concat_ws(" ", *parts)))
-        .toDF("customer_id", "block", "text")
-        .where(F.col("text") != "")
-    )
-    people = settle(people)
+        .withColumn("name", F.concat_ws(" ", *parts))
+        .select("customer_id", F.col("birth_date").alias("block"), fold("name").alias("text"))
+    ).where(F.col("text") != "")
     # Namesakes born on one day are matched as one name, and only then told apart again.
     names = settle(people.groupBy("block", "text").count())
     namesakes = names.where(F.col("count") > 1).select("block", "text", "text", F.lit(0))

@@ -61,10 +61,13 @@ def dead_stock(
     )
 
 
-def overstock_by_size(spark: SparkSession, source: Source, *, threshold: int = 5) -> DataFrame:
+def overstock_by_size(
+    spark: SparkSession, source: Source, *, threshold: int = 5, label_unsold: bool = False
+) -> DataFrame:
     """Pairs in stock per pair ever sold for each size, and the risk that implies; highest first.
 
-    By the report's established rule, a size that never sold shows only its id.
+    By the report's established rule, a size that never sold shows only its id, unless
+    `label_unsold` is set.
     """
     db = open_tables(spark, source)
     per_sku = (
@@ -84,7 +87,7 @@ def overstock_by_size(spark: SparkSession, source: Source, *, threshold: int = 5
         .join(per_sku, "sku_id", "left")
         .groupBy("size_id")
         .agg(
-            F.when(F.count("sold") > 0, F.min("size")).alias("size"),
+            F.when((F.count("sold") > 0) | label_unsold, F.min("size")).alias("size"),
             F.sum("sold").alias("units_sold"),
             F.sum("stock").alias("stock"),
         )

@@ -68,11 +68,13 @@ def best_selling_products(spark: SparkSession, source: Source, *, top: int = 10)
     return first_places(product_sales_stats(spark, source), top, -F.col("units"), "sku_id")
 
 
-def top_product_attributes(spark: SparkSession, source: Source, *, top: int = 5) -> DataFrame:
+def top_product_attributes(
+    spark: SparkSession, source: Source, *, top: int = 5, by_units: bool = False
+) -> DataFrame:
     """A printable list of the leading models, sizes and colors, with blank rows between them.
 
     By the report's established rule the shares are ranked as text, so `9.50%` comes before
-    `10.20%`. `product_attribute_shares` ranks by the number of pairs.
+    `10.20%`. With `by_units`, they are ranked by the number of pairs.
     """
     db = open_tables(spark, source)
     sold = facts.units_per(db, "sku_id")
@@ -83,7 +85,9 @@ def top_product_attributes(spark: SparkSession, source: Source, *, top: int = 5)
         .otherwise(F.min("color"))
     )
     share = percent_label(percent(F.col("units"), sold.agg(F.sum("units")).scalar()))
-    place = F.row_number().over(Window.partitionBy("block").orderBy(F.desc("share"), "id"))
+    best_first = F.desc("units" if by_units else "share")
+    # The filter on the place lets every task drop all but its own leaders before the shuffle.
+    place = F.row_number().over(Window.partitionBy("block").orderBy(best_first, "id"))
     leaders = (
         facts.catalog(db, "left")
         .join(sold, "sku_id", "left")

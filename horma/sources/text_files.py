@@ -20,7 +20,7 @@ from horma.sources.filesystem import Folder
 from horma.sources.schema import Tables
 
 # A file up to this size is read in one piece. Larger ones are split among tasks.
-WHOLE_FILE_BYTES = 16 * 2**20
+WHOLE_FILE_BYTES = 4 * 2**20
 
 _BY_LINE = {"lineSep": "\n", "recursiveFileLookup": True}
 
@@ -79,7 +79,7 @@ def landed(db: Tables, folder: str) -> DataFrame:
 
 def landed_lines(db: Tables, folder: str) -> DataFrame:
     """The lines of one top-level folder of `landing_files`."""
-    return split_lines(landed(db, folder))
+    return _on_all_cores(split_lines(landed(db, folder)), "file_name", "line_no")
 
 
 def unpack_landed(db: Tables, folder: str) -> str:
@@ -118,6 +118,12 @@ def unpack(files: DataFrame, root: str | os.PathLike) -> None:
     written.write.format("noop").mode("append").save()
 
 
+def _on_all_cores(rows: DataFrame, *key: str) -> DataFrame:
+    """Deal out rows that too few tasks read. Packed text is small, but slow to parse."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, *key) if rows.rdd.getNumPartitions() < 2 * cores else rows
+
+
 def _with_block(lines: DataFrame) -> DataFrame:
     return lines.select(
         F.col("_metadata.file_path").alias("path"),

@@ -5,10 +5,14 @@ from collections import ChainMap
 import pytest
 
 from horma.jobs import deletes, keys, upkeep
+from horma.operators.cascade import apply_deletes, change_keys, trace_deletes, vet_key_changes
 from horma.plans.integrity import check_foreign_keys
+from horma.sources.dump import load_tables
+from horma.sources.dump_schema import DUMP
 from horma.sources.retail import RETAIL, open_tables, schema_problems
 from horma.sources.store import TableStore
-from tests.support import assert_as_defined, rows_of, sorted_values, stopping_at, values
+from horma.sources.text_files import split_lines
+from tests.support import assert_as_defined, frame, rows_of, sorted_values, stopping_at, values
 
 
 def changed_tables(spark, job, source, output) -> ChainMap:
@@ -42,6 +46,40 @@ def test_running_on_its_own_output_changes_nothing(spark, awkward_chain, tmp_pat
         assert sorted_values(twice[name]) == sorted_values(once[name])
 
 
+@pytest.fixture(scope="module")
+def restored(spark):
+    """Two brands with a model and a SKU each. Only the second SKU is stocked, and it has sold."""
+    inserts = {
+        "marcas": "(1,'Sol'),(2,'Luna')",
+        "modelos": "(1,'a','',1,NULL,1),(2,'b','',1,NULL,2)",
+        "inventario": "(1,1,1,1),(2,1,2,1)",
+        "inventario_sucursales": "(7,1,2,0)",
+        "detalle_ventas": "(9,2,1,1)",
+    }
+    text = "\n".join(f"INSERT INTO `{name}` VALUES {rows};" for name, rows in inserts.items())
+    return load_tables(split_lines(frame(spark, "file_name string, content string", ("a", text))))
+
+
+def test_a_cascade_that_meets_a_restriction_is_dropped_whole(restored):
+    brands = restored["marcas"].selectExpr("marca_id", "marca_id AS request")
+    left, blocking = apply_deletes(DUMP, restored, trace_deletes(DUMP, restored, "marcas", brands))
+    surviving = {name: values(rows, DUMP[name].id_column) for name, rows in left.items()}
+    assert surviving == {"marcas": [2], "modelos": [2], "inventario": [2]}
+    assert sorted_values(blocking, "table_name") == ["detalle_ventas", "inventario_sucursales"]
+
+
+def test_keys_that_restrict_deletes_still_follow_a_new_key(spark, restored):
+    mapping = frame(spark, "old_key bigint, new_key bigint", (2, 20))
+    vetted = vet_key_changes(DUMP, restored, "inventario", mapping)
+    changed = change_keys(DUMP, restored, "inventario", vetted)
+    assert {name: sorted_values(rows, "inventario_id") for name, rows in changed.items()} == {
+        "inventario": [1, 20],
+        "inventario_sucursales": [20],
+        "detalle_proveedores": [],
+        "detalle_ventas": [20],
+    }
+
+
 def test_a_supplier_takes_its_lines_along_but_not_earlier_orphans(spark, tables, output):
     source = tables(
         purchase_orders=rows_of(

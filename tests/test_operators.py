@@ -132,7 +132,7 @@ def test_itemsets_are_counted_exactly(spark, min_baskets, max_size):
     chance = random.Random(9)
     baskets = [{0, *chance.sample(range(9), chance.randrange(6))} for _ in range(200)]
     baskets += [set(range(12))] * 2
-    members = [(basket, item) for basket, items in enumerate(baskets) for item in items]
+    members = [(basket, item) for basket, items in enumerate(baskets) for item in [0, *items]]
     counts = Counter(
         subset
         for items in baskets
@@ -140,9 +140,8 @@ def test_itemsets_are_counted_exactly(spark, min_baskets, max_size):
         for subset in combinations(sorted(items), size)
     )
     found = frequent_itemsets(frame(spark, "basket int, item int", *members), min_baskets, max_size)
-    assert sorted_values(found) == sorted(
-        (list(s), n) for s, n in counts.items() if n >= min_baskets
-    )
+    expected = [(list(s), n, len(baskets)) for s, n in counts.items() if n >= min_baskets]
+    assert sorted_values(found) == sorted(expected)
 
 
 def test_giant_baskets_are_not_expanded(spark):
@@ -150,4 +149,4 @@ def test_giant_baskets_are_not_expanded(spark):
     giants = spark.range(200_000).selectExpr("id % 2 AS basket", "id div 2 AS item")
     singles = spark.range(100_000).selectExpr("greatest(id, 1) + 10 AS basket", "id AS item")
     pairs = frequent_itemsets(giants.union(singles), min_baskets=3).where("size(items) > 1")
-    assert values(pairs) == [([0, 1], 3)]
+    assert values(pairs, "items baskets") == [([0, 1], 3)]

@@ -127,6 +127,8 @@ def test_overstock_judges_the_rounded_ratio(spark, tables):
         ("3.0", "5.00", "BAJO RIESGO"),
         (None, None, "SIN DATOS"),
     ]
+    labeled = inventory.overstock_by_size(spark, source, label_unsold=True)
+    assert values(labeled, "size") == ["2.0", "3.0", "4.0"]
 
 
 def test_top_attributes_are_ranked_as_text_with_blank_rows_between(spark, tables):
@@ -143,6 +145,8 @@ def test_top_attributes_are_ranked_as_text_with_blank_rows_between(spark, tables
         (5, "", "", "", "", ""),
         (6, "Color", "1", "x", "197", "19.70%"),
     ]
+    by_units = products.top_product_attributes(spark, source, top=1, by_units=True)
+    assert values(by_units, "name") == ["Bota", "", "5.0", "", "x"]
 
 
 def test_a_free_purchase_has_the_lowest_markup_and_not_the_highest(spark, tables):
