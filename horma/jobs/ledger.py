@@ -113,13 +113,12 @@ class StockLedger:
         and `actor`.
         """
         stock = self.stock
-        known = movements.join(stock.withColumnRenamed("quantity", "opening"), "stock_id")
-        entries = number_rows(
-            chain_balances(known, "stock_id", order),
-            "log_id",
-            [*order, "stock_id"],
-            after=self.log.count() if LOG in self.store else 0,
-        )
+        opening = stock.withColumnRenamed("quantity", "opening")
+        known = settle_as_table(movements).join(opening, "stock_id")
+        # The log's ids have no gaps, so its length, which Parquet knows offhand, is its last id.
+        last_id = self.log.count() if LOG in self.store else 0
+        chained = chain_balances(known, "stock_id", order)
+        entries = number_rows(chained, "log_id", [*order, "stock_id"], after=last_id)
         changed_stock = entries.groupBy(*stock.drop("quantity").columns).agg(
             F.max_by("after", "log_id").alias("quantity")
         )

@@ -7,7 +7,7 @@ of passes grows with the logarithm of a chain's length, and the number of edges
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from horma.runtime import settle
+from horma.runtime import settle, settle_as_table
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -26,7 +26,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         hooked = settle(_large_star(links, lowest))
         if _is_stars(hooked):
             return hooked.toDF("node", "component")
-        links = settle(_small_star(hooked, _lowest_neighbors(hooked)))
+        # A checkpoint would pass on its size estimate, which every pass raises to a higher power.
+        links = settle_as_table(_small_star(hooked, _lowest_neighbors(hooked)))
 
 
 def _lowest_neighbors(links: DataFrame) -> DataFrame:

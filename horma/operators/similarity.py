@@ -4,16 +4,18 @@ If two texts are within k edits and the shorter is cut into k + 1 segments, one
 unchanged, at nearly the same place, in the longer (Li et al., "Pass-Join", 2011). What is left of
 the two without that segment is again within k edits. So a crowded bucket is split by segments, and
 any part that is still crowded is split by the segments of the remainders, as often as it takes.
+
+Every text is entered twice: once as the shorter of a pair, and once as the longer.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from horma.operators.rows import stack
-from horma.runtime import settle
+from horma.runtime import settle, settle_as_table
 
-# A bucket is split if comparing within it would take more than this many comparisons per text.
-CROWD = 50
+# A bucket is split if comparing within it would take more than this many comparisons per entry.
+CROWD = 100
 
 
 def near_pairs(texts: DataFrame, max_edits: int, crowd: int = CROWD) -> DataFrame:
@@ -28,31 +30,71 @@ def near_pairs(texts: DataFrame, max_edits: int, crowd: int = CROWD) -> DataFram
         F.col("text").alias("rest"),
         F.explode(F.lit([False, True])).alias("is_longer"),
     )
-    ready = []
-    while not (crowded := settle(_crowded_buckets(entries, max_edits, crowd))).isEmpty():
-        ready.append(entries.join(crowded, "bucket", "left_anti"))
-        entries = settle(_split(entries.join(crowded, "bucket", "left_semi"), max_edits))
-    entries = stack([*ready, entries])
+    found = []
+    while True:
+        buckets = settle_as_table(_shared_buckets(entries, max_edits, crowd))
+        entries = settle(entries.join(buckets, "bucket"))
+        found.append(_compare(entries.where(~F.col("crowded")), max_edits))
+        if buckets.where("crowded").isEmpty():
+            return stack(found).distinct()
+        entries = _split(_without_common_ends(entries.where("crowded")), max_edits)
+
+
+def _shared_buckets(entries: DataFrame, max_edits: int, crowd: int) -> DataFrame:
+    """The buckets in which different texts meet, and whether each is `crowded`.
+
+    Remainders too short to cut are all close to each other, so their bucket is never crowded.
+    """
+    is_shorter = ~F.col("is_longer")
+    longer, shorter = F.count_if("is_longer").cast("double"), F.count_if(is_shorter)
+    can_cut = F.bool_or(is_shorter & (F.length("rest") > max_edits))
+    fingerprint = F.xxhash64("text")
+    return (
+        entries.groupBy("bucket")
+        .agg(
+            ((longer * shorter > 0) & (F.min(fingerprint) < F.max(fingerprint))).alias("shared"),
+            (can_cut & (longer * shorter > crowd * (longer + shorter))).alias("crowded"),
+        )
+        .where("shared")
+        .drop("shared")
+    )
+
 
+def _compare(entries: DataFrame, max_edits: int) -> DataFrame:
     shorter = entries.where(~F.col("is_longer")).select("bucket", "block", "text")
     longer = entries.where("is_longer").select("bucket", "block", F.col("text").alias("other"))
     gap = F.length("other") - F.length("text")
+    in_turn = gap.between(1, max_edits) | ((gap == 0) & (F.col("text") < F.col("other")))
+    distance = F.when(in_turn, F.levenshtein("text", "other", max_edits))
     return (
         shorter.join(longer, ["bucket", "block"])
-        .where(gap.between(1, max_edits) | ((gap == 0) & (F.col("text") < F.col("other"))))
-        .withColumn("distance", F.levenshtein("text", "other", max_edits))
-        .drop("bucket")
+        .select("block", "text", "other", distance.alias("distance"))
         .where(F.col("distance") > 0)
-        .distinct()
     )
 
 
-def _crowded_buckets(entries: DataFrame, max_edits: int, crowd: int) -> DataFrame:
-    """Remainders too short to cut are all within reach of each other, so their bucket stays."""
-    longer, shorter = F.count_if("is_longer").cast("double"), F.count_if(~F.col("is_longer"))
-    can_cut = F.max(F.when(~F.col("is_longer"), F.length("rest"))) > max_edits
-    is_crowded = can_cut & (longer * shorter > crowd * (longer + shorter))
-    return entries.groupBy("bucket").agg(is_crowded.alias("crowded")).where("crowded")
+def _without_common_ends(entries: DataFrame) -> DataFrame:
+    """Cut off the start and the end that a whole bucket has in common: they tell nothing apart."""
+    rest = F.col("rest")
+    extremes = entries.groupBy("bucket").agg(
+        F.array(F.min(rest), F.max(rest)).alias("forward"),
+        F.array(F.min(F.reverse(rest)), F.max(F.reverse(rest))).alias("backward"),
+        F.min(F.length(rest)).alias("shortest"),
+    )
+    ends = extremes.withColumn("head", _common_start("forward")).select(
+        "bucket",
+        "head",
+        F.least(_common_start("backward"), F.col("shortest") - F.col("head")).alias("tail"),
+    )
+    middle = F.substring(rest, F.col("head") + 1, F.length(rest) - F.col("head") - F.col("tail"))
+    return entries.join(settle_as_table(ends), "bucket").withColumn("rest", middle)
+
+
+def _common_start(pair: str) -> Column:
+    """How many leading characters the two texts of an array share."""
+    one, other = (F.split(F.col(pair)[n], "") for n in (0, 1))
+    alike = F.array_append(F.zip_with(one, other, lambda a, b: a.eqNullSafe(b) & (a != "")), False)
+    return (F.array_position(alike, False) - 1).cast("int")
 
 
 def _split(entries: DataFrame, max_edits: int) -> DataFrame:

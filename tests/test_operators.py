@@ -104,6 +104,11 @@ def test_components_of_a_long_chain_a_hub_and_a_loop(spark):
     assert found == dict.fromkeys(range(1, 300), 0) | dict.fromkeys([*range(501, 600), 999], 500)
 
 
+def test_many_passes_do_not_slow_the_planning_down(spark):
+    chain = spark.range(10_000).selectExpr("id", "id + 1 AS next")
+    assert values(connected_components(chain).groupBy("component").count()) == [(0, 10_000)]
+
+
 def edit_distance(one: str, other: str) -> int:
     row = list(range(len(other) + 1))
     for i, a in enumerate(one, start=1):
