@@ -51,11 +51,11 @@ def faults(values: Column, specs: Column) -> Column:
     )
 
 
-def typed(value: Column, field: Field) -> Column:
-    """A fitting value in its column's type; enum values get their listed spelling."""
+def typed(expression: str, field: Field) -> Column:
+    """The fitting value of a SQL expression as its column; enums get their listed spelling."""
     if field.domain.kind in _ENUMS:
-        return listed_spelling(value, _ENUMS[field.domain.kind])
-    return value if field.domain.is_text else value.try_cast(field.domain.sql_type)
+        return listed_spelling(F.expr(expression), _ENUMS[field.domain.kind]).alias(field.name)
+    return F.expr(f"try_cast({expression} AS {field.domain.sql_type}) AS {field.name}")
 
 
 def _specs(fields: Sequence[Field]) -> list[dict]:

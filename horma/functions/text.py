@@ -7,18 +7,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Letters with a built-in accent all lie below the CJK ideographs.
-_LETTER_RANGE = range(0x80, 0x3100)
-
-
-@cache
-def _plain_letters() -> tuple[str, str]:
-    """Every lower-case letter that has a plain form, and those forms in the same order."""
-    plain = {"ς": "σ"}
-    for letter in map(chr, _LETTER_RANGE):
-        base, *marks = unicodedata.normalize("NFD", letter)
-        if marks and letter == letter.lower():
-            plain[letter] = base
-    return "".join(plain), "".join(plain.values())
+_LETTERS = range(0x3100)
+_LAST_LATIN_1 = "\xff"
+_OTHER_CAPITAL = r"[\p{IsUppercase}\p{IsTitlecase}&&[^\x00-\xff]]"
 
 
 def fold(text: Column | str) -> Column:
@@ -26,19 +17,35 @@ def fold(text: Column | str) -> Column:
 
     Unlike a Spark collation, the result also works with LIKE and with edit distances.
     """
-    accented, plain = _plain_letters()
-    lower = F.lower(text)
-    unaccented = F.translate(F.regexp_replace(lower, r"\p{M}", ""), accented, plain)
-    return F.when(F.octet_length(text) == F.length(text), lower).otherwise(unaccented)
+    text = F.col(text) if isinstance(text, str) else text
+    # The table lowers Latin-1 itself, because a JVM's first use of lower() takes seconds.
+    lowered = F.when(text.rlike(_OTHER_CAPITAL), F.lower(text)).otherwise(text)
+    plain = F.translate(F.regexp_replace(lowered, r"\p{M}", ""), *_plain_letters())
+    return F.when(text.rlike(r"[A-Z\P{ASCII}]"), plain).otherwise(text)
 
 
 def fold_sql(expression: str) -> str:
     """`fold` as SQL text, for the bodies of SQL functions."""
-    accented, plain = _plain_letters()
+    written, plain = _plain_letters()
     unmarked = rf"regexp_replace(lower({expression}), r'\p{{M}}', '')"
-    return f"translate({unmarked}, '{accented}', '{plain}')"
+    return f"translate({unmarked}, '{written}', '{plain}')"
+
+
+def fold_constant(text: str) -> str:
+    """`fold` for a Python string."""
+    parts = unicodedata.normalize("NFD", text.lower().replace("ς", "σ"))
+    unmarked = "".join(each for each in parts if not unicodedata.category(each).startswith("M"))
+    return unicodedata.normalize("NFC", unmarked)
 
 
 def full_name() -> Column:
     """A shopper's or seller's first name and both surnames, as stored."""
     return F.concat_ws(" ", "first_name", "surname1", "surname2")
+
+
+@cache
+def _plain_letters() -> tuple[str, str]:
+    """The Latin-1 and lower-case letters that have another plain form, and those forms."""
+    letters = [each for each in map(chr, _LETTERS) if each <= _LAST_LATIN_1 or each == each.lower()]
+    forms = {each: plain for each in letters if (plain := fold_constant(each)) not in ("", each)}
+    return "".join(forms), "".join(forms.values())

@@ -148,12 +148,12 @@ def _load_account(store: TableStore) -> DataFrame:
 
     def measured(name: str) -> DataFrame:
         fields = DUMP[name].fields
-        nulls = [F.col(each.name).isNull().cast("int") for each in fields if each.nullable]
-        lengths = [F.zeroifnull(F.length(each.name)) for each in fields if each.domain.is_text]
-        return store[name].select(
-            F.lit(name).alias("table_name"),
-            sum(nulls, F.lit(0)).alias("nulls"),
-            sum(lengths, F.lit(0)).alias("characters"),
+        nulls = [f"int({each.name} IS NULL)" for each in fields if each.nullable]
+        lengths = [f"zeroifnull(length({each.name}))" for each in fields if each.domain.is_text]
+        return store[name].selectExpr(
+            f"'{name}' AS table_name",
+            f"{' + '.join(nulls) or 0} AS nulls",
+            f"{' + '.join(lengths) or 0} AS characters",
         )
 
     set_aside = store[QUARANTINE].where(F.col("reason").isin(dump.INVALID, dump.DUPLICATE))

@@ -49,7 +49,7 @@ def cancellation_risk(
         F.log1p(F.count("*")).alias("lines"),
         F.log1p(F.abs(F.sum(F.col("quantity") * F.col("unit_cost")))).alias("value"),
     )
-    examples = (
+    examples = settle(
         orders.join(records, "supplier_id", "left")
         .withColumn("supplier_odds", F.log(rate / (1 - rate)))
         .withColumn("supplier_rate", F.coalesce(F.try_divide(cancelled, closed), F.lit(overall)))

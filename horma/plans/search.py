@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from horma.functions.text import fold, fold_sql
+from horma.functions.text import fold, fold_constant, fold_sql
 from horma.plans import facts
 from horma.sources.retail import Source, open_tables
 
@@ -82,13 +82,14 @@ def search_stock(
 
 def _matches(search: Search) -> Column:
     return (
-        contains_pattern(F.col("model_text"), search.model)
-        & contains_pattern(F.col("color_text"), search.color)
-        & contains_pattern(F.col("size_text"), search.size)
+        _contains("model_text", search.model)
+        & _contains("color_text", search.color)
+        & _contains("size_text", search.size)
     )
 
 
-def contains_pattern(folded: Column, wanted: str | None) -> Column:
-    """Whether folded text contains a search text. A backslash in that stands for itself."""
-    pattern = None if wanted is None else "%" + wanted.replace("\\", "\\\\") + "%"
-    return F.like(folded, fold(F.lit(pattern).cast("string")))
+def _contains(folded: str, wanted: str | None) -> Column:
+    """Whether a column of folded text contains a search text. A backslash stands for itself."""
+    if wanted is None:
+        return F.lit(False)
+    return F.col(folded).like("%" + fold_constant(wanted).replace("\\", "\\\\") + "%")

@@ -135,8 +135,7 @@ def not_loaded(checked: DataFrame, loaded: DataFrame) -> DataFrame:
 
 def typed_fields(fields: Sequence[Field]) -> list[Column]:
     """The `fields` array of a valid tuple as named, typed columns."""
-    values = F.col("fields")
-    return [typed(F.get(values, n), field).alias(field.name) for n, field in enumerate(fields)]
+    return [typed(f"get(fields, {place})", field) for place, field in enumerate(fields)]
 
 
 def typed_tables(tuples: DataFrame) -> dict[str, DataFrame]:

@@ -98,9 +98,10 @@ class TableStore(Mapping[str, DataFrame]):
             self._read(table, [layer]).withColumn("_layer", F.lit(age))
             for age, layer in enumerate(table["layers"])
         )
-        newest = layers.groupBy(*table["key"]).agg(F.max("_layer").alias("_layer"))
-        changed = layers.join(newest, newest.columns, "left_semi")
-        return upsert(base, changed.drop("_layer"), table["key"])
+        if len(table["layers"]) > 1:
+            newest = layers.groupBy(*table["key"]).agg(F.max("_layer").alias("_layer"))
+            layers = layers.join(newest, newest.columns)
+        return upsert(base, layers.drop("_layer"), table["key"])
 
     def publish(self, changes: Mapping[str, Change], **notes) -> None:
         """Write all the changes, then make them and the notes visible in one step."""

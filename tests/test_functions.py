@@ -1,5 +1,4 @@
 import random
-import unicodedata
 from datetime import date
 from decimal import Decimal
 from fractions import Fraction
@@ -11,7 +10,7 @@ from horma.functions.dates import completed_years
 from horma.functions.domains import column_specs, faults
 from horma.functions.enums import CANCELLED, order_status, status_is
 from horma.functions.numbers import percent, percent_label, rounded_ratio
-from horma.functions.text import fold, fold_sql
+from horma.functions.text import fold, fold_constant, fold_sql
 from horma.sources import schema
 from tests.support import frame, values
 
@@ -38,16 +37,26 @@ def test_percent_labels(spark):
 
 
 def test_folding_drops_case_and_accents_but_nothing_else(spark):
-    texts = ["ÑANDÚ", " Café ", "Café", "Ωμέγα", "Việt", "Straße", "Øre", "👞", "", "a\tB"]
-    expected = [
-        "".join(
-            c for c in unicodedata.normalize("NFD", text.lower()) if not unicodedata.combining(c)
-        )
-        for text in texts
-    ]
-    rows = frame(spark, "text string", *texts, None)
-    assert values(rows.select(fold("text"))) == [*expected, None]
-    assert values(rows.selectExpr(fold_sql("text"))) == [*expected, None]
+    folded = {
+        "ÑANDÚ": "nandu",
+        " Cafe\u0301 ": " cafe ",
+        "a\tB": "a\tb",
+        "ΟΔΌΣ οδός": "οδοσ οδοσ",
+        "VIỆT việt": "viet viet",
+        "Straße Øre": "straße øre",
+        "👞 신발": "👞 신발",
+        "": "",
+    }
+    rows = frame(spark, "text string", *folded, None)
+    assert values(rows.select(fold("text"))) == [*folded.values(), None]
+    assert values(rows.selectExpr(fold_sql("text"))) == [*folded.values(), None]
+    assert {text: fold_constant(text) for text in folded} == folded
+
+
+def test_spark_and_python_fold_every_european_letter_alike(spark):
+    letters = [chr(n) for n in [*range(0x530), *range(0x1E00, 0x2200)]]
+    folded = frame(spark, "text string", *letters).select(fold("text"))
+    assert values(folded) == [fold_constant(letter) for letter in letters]
 
 
 def test_statuses_ignore_case_but_not_padding(spark):
