@@ -14,15 +14,11 @@ def models_bought_together(
 ) -> DataFrame:
     """Pairs of models found in enough baskets, with the confidence each way and the lift."""
     sets = frequent_itemsets(_basket_members(spark, source), min_baskets, max_size=2)
-    items = F.col("items")
-    singles = sets.where(F.size(items) == 1).select(items[0], "baskets")
-    pairs = sets.where(F.size(items) == 2).select(
-        items[0], F.get(items, 1), "baskets", "all_baskets"
-    )
+    sets = sets.withColumns({"model_a": F.get("items", 0), "model_b": F.get("items", 1)})
+    singles = sets.where(F.col("model_b").isNull()).select("model_a", "baskets")
     together = F.col("baskets")
     return (
-        pairs.toDF("model_a", "model_b", "baskets", "all_baskets")
-        .join(singles.toDF("model_a", "with_a"), "model_a")
+        sets.join(singles.toDF("model_a", "with_a"), "model_a")
         .join(singles.toDF("model_b", "with_b"), "model_b")
         .select(
             "model_a",
