@@ -18,7 +18,8 @@ def models_bought_together(
     singles = sets.where(F.col("model_b").isNull()).select("model_a", "baskets")
     together = F.col("baskets")
     return (
-        sets.join(singles.toDF("model_a", "with_a"), "model_a")
+        sets.where(F.col("model_b").isNotNull())
+        .join(singles.toDF("model_a", "with_a"), "model_a")
         .join(singles.toDF("model_b", "with_b"), "model_b")
         .select(
             "model_a",

@@ -22,14 +22,18 @@ def sales_with_branch(spark: SparkSession, source: Source) -> DataFrame:
     return sales.select("sale_id", "seller_id", "branch_id", "total")
 
 
-def orders_with_their_skus(spark: SparkSession, source: Source) -> DataFrame:
-    """Chained LEFT JOINs: every order, even without lines or with an unknown stock row."""
+def purchase_lines_with_shoes(spark: SparkSession, source: Source) -> DataFrame:
+    """Chained LEFT JOINs: every purchase line, even if its stock row or SKU is unknown.
+
+    Spark can split a hot key only on the left, so a right side with many rows per key should be
+    grouped first.
+    """
     db = open_tables(spark, source)
     return (
-        db["purchase_orders"]
-        .join(db["purchase_lines"], "order_id", "left")
+        db["purchase_lines"]
         .join(db["branch_stock"].select("stock_id", "sku_id"), "stock_id", "left")
-        .select("order_id", "stock_id", "sku_id", "quantity")
+        .join(db["skus"], "sku_id", "left")
+        .select("order_id", "stock_id", "quantity", "sku_id", "size", "color")
     )
 
 

@@ -94,6 +94,7 @@ def unpack(files: DataFrame, root: str | os.PathLike) -> None:
     """Have the executors write a table of `file_name` and `content` as files below `root`.
 
     Names are percent-escaped where they could leave `root` or pass for hidden or compressed files.
+    A file that is already there is left as it is.
     """
     uri = re.sub(r"^s3a:", "s3:", Folder(files.sparkSession, root).uri)
 
@@ -107,6 +108,8 @@ def unpack(files: DataFrame, root: str | os.PathLike) -> None:
             for name, content in zip(*batch.columns):
                 *parents, leaf = map(escape, name.as_py().split("/"))
                 parent = "/".join([base, *parents])
+                if disk.get_file_info(f"{parent}/{leaf}").is_file:
+                    continue
                 draft = f"{parent}/.{uuid.uuid4().hex}.draft"
                 disk.create_dir(parent)
                 with disk.open_output_stream(draft) as out:

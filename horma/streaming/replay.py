@@ -47,7 +47,6 @@ def stream_dump_upsert(
     files = landed(open_tables(spark, source), "dump")
     delivery = _delivery_number(files, F.hash("file_name"), deliveries)
     for number in range(deliveries):
-        # The stream knows files by name, so one that is unpacked again isn't read again.
         unpack(files.where(delivery == number), root.path)
         if not inbox.names():
             inbox.create_text("no-files", "")

@@ -33,7 +33,8 @@ class Pace:
 
     def reader(self, spark: SparkSession) -> DataStreamReader:
         limit = {"maxFilesPerTrigger": self.files_per_batch} if self.files_per_batch else {}
-        return spark.readStream.options(recursiveFileLookup=True, **limit)
+        # By default Spark would pass over a file that is a week older than the newest.
+        return spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d", **limit)
 
 
 CATCH_UP = Pace()

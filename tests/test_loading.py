@@ -42,6 +42,7 @@ def test_a_file_split_among_tasks_keeps_its_line_numbers(spark, tmp_path):
 def test_unpacked_names_come_back_and_stay_inside_the_folder(spark, tmp_path):
     names = ["in/../../out", "in/_hidden", "in/.dot", "in/a b+c%20:é", "in/deep/er.sql", "in/x.gz"]
     unpack(frame(spark, FILES, *[(name, name) for name in names]), tmp_path / "root")
+    unpack(frame(spark, FILES, (names[0], "must not replace the first")), tmp_path / "root")
     assert [path.name for path in tmp_path.iterdir()] == ["root"]
     read = read_lines(spark, tmp_path / "root" / "in")
     assert sorted_values(read) == [(name, 1, name) for name in sorted(names)]

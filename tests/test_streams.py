@@ -1,3 +1,6 @@
+import os
+import time
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -81,8 +84,10 @@ def test_a_dump_file_that_lands_late_does_not_overwrite_a_later_one(spark, tmp_p
     insert = "INSERT INTO `inventario_sucursales` VALUES "
     # The invalid tuple and the cut-off line are made up for the test.
     files = {"b.sql": "(1,1,1,5),(1,1,1,6);", "a.sql": f"(1,1,1,7),(2,1,1,NULL);\n{insert}(3,"}
-    for name, text in files.items():
+    for years_old, (name, text) in enumerate(files.items()):
         (inbox / name).write_text(insert + text)
+        written_at = time.time() - years_old * 365 * 24 * 3600
+        os.utime(inbox / name, (written_at, written_at))
         store = TableStore(spark, output)
         stock.follow_dump_stock(store, inbox).awaitTermination()
     assert values(store[stock.DUMP_STOCK], "quantity file_name versions") == [(6, "dump/b.sql", 3)]
