@@ -26,7 +26,7 @@ from horma.llm.vectors import directions, has_direction, matrix
 from horma.runtime import scratch_scope, settle, settle_as_table
 
 # Sending a vector to one more cell costs about as much as counting this many pairs.
-_PAIRS_PER_TRIP = 256
+PAIRS_PER_TRIP = 256
 _MAX_PLANES = 30
 _QUERIES_AT_ONCE = 128
 
@@ -114,7 +114,7 @@ def _dealt(points: DataFrame, closeness: Closeness) -> DataFrame:
     """The points with their `cells`, one for each deal. A label gets the cheapest number of planes."""
 
     def cost(planes: int) -> Column:
-        return closeness.deals(planes) * (F.col("count") / 2 ** (planes + 1) + _PAIRS_PER_TRIP)
+        return closeness.deals(planes) * (F.col("count") / 2 ** (planes + 1) + PAIRS_PER_TRIP)
 
     costs = F.array([cost(planes) for planes in range(_MAX_PLANES + 1)])
     planes = (F.array_position(costs, F.array_min(costs)) - 1).alias("planes")
