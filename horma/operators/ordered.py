@@ -149,7 +149,7 @@ def _slice(rows: DataFrame, order: Order) -> tuple[DataFrame, int]:
         .sortWithinPartitions(*order)
         .withColumns({_SLICE: F.spark_partition_id(), _PLACE: F.monotonically_increasing_id()})
     )
-    return sliced, sliced.rdd.getNumPartitions()
+    return sliced, sum(last[_SLICE] + 1 for last in sliced.select(_SLICE).tail(1))
 
 
 def _before(window: WindowSpec) -> WindowSpec:

@@ -5,12 +5,13 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
+from functools import partial
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from horma.sources.filesystem import Folder
+from horma.sources.filesystem import Folder, temporary_checkpoint
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 CONCURRENT_JOBS = 8
@@ -61,18 +62,20 @@ def shared_folder(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new folder in the shared one. It ends with its `scratch_scope` or the application."""
     folder = Folder(spark, shared_folder(spark)) / f"horma-{purpose}-{uuid.uuid4().hex}"
-    remove = folder.make_temporary()
-    if scope := _scope.get():
-        scope.callback(remove)
+    _end_with_scope(folder.make_temporary())
     return folder.path
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
-    """Remove at the end the scratch folders that this thread makes in the meantime."""
+def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove at the end the scratch folders and settled rows that are made in the meantime.
+
+    Gives a function that settles a result so that it outlasts this scope.
+    """
+    outside = copy_context()
     with ExitStack() as scope:
         scope.callback(_scope.reset, _scope.set(scope))
-        yield
+        yield partial(outside.run, settle)
 
 
 def settle(rows: DataFrame) -> DataFrame:
@@ -80,9 +83,12 @@ def settle(rows: DataFrame) -> DataFrame:
 
     Besides saving repeated work, this lets Spark split a hot key when an aggregate is joined back
     to detail rows: it does that only for joins whose two sides both come straight from a shuffle.
+    The rows end with their `scratch_scope` or the application.
     """
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    settled, remove = temporary_checkpoint(rows)
+    _end_with_scope(remove)
+    return settled
 
 
 def settle_as_table(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
@@ -100,7 +106,12 @@ def run_together[T](spark: SparkSession, steps: Mapping[str, Callable[[], T]]) -
     """Submit independent Spark jobs side by side, so that small ones don't leave cores idle."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
         running = {
-            name: pool.submit(inheritable_thread_target(spark)(step))
+            name: pool.submit(copy_context().run, inheritable_thread_target(spark)(step))
             for name, step in steps.items()
         }
         return {name: job.result() for name, job in running.items()}
+
+
+def _end_with_scope(remove: Callable[[], None]) -> None:
+    if scope := _scope.get():
+        scope.callback(remove)

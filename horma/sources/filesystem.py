@@ -4,7 +4,7 @@ import os
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Folder:
@@ -44,11 +44,14 @@ class Folder:
     def make_temporary(self) -> Callable[[], None]:
         """Make this folder, which must be new, to last until the application ends.
 
-        Returns a function that removes it sooner. This class can remove no other folder.
+        Returns a function that removes it sooner.
         """
         if self.exists():
             raise FileExistsError(self.path)
         self.make()
+        return self._until_exit()
+
+    def _until_exit(self) -> Callable[[], None]:
         self._files.deleteOnExit(self._location)
 
         def remove() -> None:
@@ -93,3 +96,13 @@ class Folder:
 
     def _child(self, name: str):
         return self._path_class(self._location, name)
+
+
+def temporary_checkpoint(rows: DataFrame) -> tuple[DataFrame, Callable[[], None]]:
+    """Checkpoint rows into a new folder that lasts until the application ends.
+
+    Returns the stored rows, and a function that removes that folder sooner.
+    """
+    stored = rows.checkpoint()
+    written = stored._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get()
+    return stored, Folder(rows.sparkSession, written)._until_exit()
