@@ -60,7 +60,9 @@ def fit_quality(docs: DataFrame, labels: DataFrame, per_label: int = 1000) -> Qu
         examples = sorted(excerpts.collect())
         counts = Counter(row.label for row in examples)
         if len(counts) < 2:
-            return QualityModel(b"", b"", intercept=float(np.log((counts[1] + 1) / (counts[0] + 1))))
+            return QualityModel(
+                b"", b"", intercept=float(np.log((counts[1] + 1) / (counts[0] + 1)))
+            )
 
         if len({(row.label, row.place % 3 == 0) for row in examples}) == 4:
             examples = [row for row in examples if row.place % 3]
@@ -96,14 +98,13 @@ def _saving_function(good: bytes, bad: bytes) -> Callable[[Column], Column]:
 
 
 def _dictionaries(examples: Sequence[Row]) -> tuple[bytes, bytes]:
-    """The good and the bad dictionary. Lines that both classes have would only add noise."""
-    lines = {0: set(), 1: set()}
-    for row in examples:
-        lines[row.label].update(row.text.split("\n"))
-    neutral = lines[0] & lines[1]
+    """The good and the bad dictionary. Lines that different documents share say nothing of them."""
+    holders = Counter(
+        line for text in {row.text for row in examples} for line in {*text.split("\n")}
+    )
     texts = {0: [], 1: []}
     for row in examples:
-        telling = (line for line in row.text.split("\n") if line not in neutral)
+        telling = (line for line in row.text.split("\n") if holders[line] == 1)
         texts[row.label].append("\n".join(telling).encode())
     return _dictionary(texts[1]), _dictionary(texts[0])
 
@@ -117,22 +118,20 @@ def _dictionary(texts: list[bytes]) -> bytes:
 
 
 def _calibrated(model: QualityModel, measured: Sequence[Row]) -> QualityModel:
-    """Platt scaling: Newton's method for a logistic curve through slightly softened labels."""
+    """Platt scaling by Newton's method. A slight ridge keeps the curve finite without overlap."""
     label, labelled, saving, size = np.array(measured, dtype=np.int64).T
-    drawn = np.bincount(label)[label]
-    weight = labelled / drawn
+    weight = labelled / np.bincount(label)[label]
     weight /= weight.mean()
-    target = np.where(label == 1, drawn + 1, 1) / (drawn + 2)
 
     typical = np.average(saving / np.maximum(size, 1), weights=weight)
     model = replace(model, typical_gain=float(typical))
     gain = model.gain(saving, size)
     center, scale = gain.mean(), gain.std() or 1.0
     inputs = np.column_stack([(gain - center) / scale, np.ones_like(gain)])
-    curve, ridge = np.zeros(2), 1e-3
+    curve, ridge = np.zeros(2), 0.02
     for _ in range(100):
         fitted = (1 + np.tanh(inputs @ curve / 2)) / 2
-        gradient = inputs.T @ (weight * (fitted - target)) + ridge * curve
+        gradient = inputs.T @ (weight * (fitted - label)) + ridge * curve
         hessian = (inputs.T * weight * fitted * (1 - fitted)) @ inputs + ridge * np.eye(2)
         step = np.linalg.solve(hessian, gradient)
         curve -= step / max(1.0, np.abs(step).max())
