@@ -41,7 +41,9 @@ def boost(
     """Fit trees to the logistic loss. Each is grown on a draw that favours badly fitted rows."""
     random = np.random.default_rng(0)
     edges = np.array([_edges(column) for column in rows.T])
-    binned = np.column_stack([np.searchsorted(*each).astype(np.uint8) for each in zip(edges, rows.T)])
+    binned = np.column_stack(
+        [np.searchsorted(*each).astype(np.uint8) for each in zip(edges, rows.T)]
+    )
     trees, fitted = [], np.zeros(len(rows))
     for _ in range(rounds):
         chance = 1 / (1 + np.exp(-fitted))
@@ -56,7 +58,7 @@ def boost(
 
 
 def _edges(values: np.ndarray) -> np.ndarray:
-    """The upper bounds of a feature's bins; a value that is rare still gets one if there is room."""
+    """The upper bounds of a feature's bins; a rare value still gets one if there is room."""
     bounds = np.unique(values)
     if len(bounds) >= BINS:
         bounds = np.unique(np.quantile(values, np.arange(BINS - 1) / (BINS - 1), method="lower"))
@@ -73,10 +75,8 @@ def _grow(
     splits, node = [], np.zeros(count, int)
     for level in range(depth):
         where = (slots + node[:, None] * width * BINS).ravel()
-        pull, weight = (
-            np.bincount(where, each, 2**level * width * BINS).reshape(-1, width, BINS).cumsum(axis=2)
-            for each in per_slot
-        )
+        sums = [np.bincount(where, each, 2**level * width * BINS) for each in per_slot]
+        pull, weight = np.reshape(sums, (2, -1, width, BINS)).cumsum(axis=-1)
         right_pull, right_weight = pull[..., -1:] - pull, weight[..., -1:] - weight
         gain = pull**2 / (weight + _DAMPING) + right_pull**2 / (right_weight + _DAMPING)
         feature, last_bin = np.divmod(gain.reshape(2**level, -1).argmax(axis=1), BINS)

@@ -5,8 +5,8 @@ sorted, a window is centred on each vector, and a pair's cosine is computed only
 enough windows (Huang et al., "Query-aware locality-sensitive hashing", 2015).
 
 The counting runs in tiles of bounded size. So that their number doesn't grow with the square of the
-rows, a label's vectors are first dealt into cells by random hyperplanes, several times over, and only
-those in one cell meet. Both steps are calibrated to the wanted recall, at every size.
+rows, a label's vectors are first dealt into cells by random hyperplanes, several times over, and
+only those in one cell meet. Both steps are calibrated to the wanted recall, at every size.
 """
 
 import math
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from horma.llm.frames import lookup_table, spread
 from horma.llm.linking import duplicate_groups, unite
 from horma.llm.vectors import directions, has_direction, matrix
-from horma.runtime import scratch_scope, settle, settle_as_table
+from horma.runtime import scratch_scope, settle_as_table
 
 # Sending a vector to one more cell costs about as much as counting this many pairs.
 PAIRS_PER_TRIP = 256
@@ -59,7 +59,9 @@ class Closeness:
     def deals(self, planes: int) -> int:
         """How many deals by so many hyperplanes lose no more than the other half."""
         together = (1 - math.acos(self.min_cosine) / math.pi) ** planes
-        return math.ceil(math.log((1 - self.recall) / 2) / math.log1p(-together)) if together < 1 else 1
+        if together == 1:
+            return 1
+        return math.ceil(math.log((1 - self.recall) / 2) / math.log1p(-together))
 
 
 def embedding_duplicates(embeddings: DataFrame, closeness: Closeness) -> DataFrame:
@@ -69,15 +71,14 @@ def embedding_duplicates(embeddings: DataFrame, closeness: Closeness) -> DataFra
     least `min_cosine`. `n_links` counts the other rows linked directly, repeated ones included.
     `component_id` is the smallest id that links lead to, and the vector with that id is kept; rows
     that share an id share a component. A row links with nothing if its label is null, or its vector
-    is null or zero or holds a null or a non-finite number. Nor does a row without an id, which has no
-    component and is kept.
+    is null or zero or holds a null or a non-finite number. Nor does a row without an id, which has
+    no component and is kept.
     """
-    takes_part = has_direction("embedding") & F.col("label").isNotNull() & F.col("vec_id").isNotNull()
+    takes_part = has_direction("embedding") & F.expr("label IS NOT NULL AND vec_id IS NOT NULL")
     fingerprint = F.struct(*(F.xxhash64(F.lit(half), "label", "embedding") for half in (0, 1)))
-    rows = embeddings.select(
-        F.col("vec_id").cast("long"), "label", "embedding", F.when(takes_part, fingerprint).alias("copy_of")
-    )
-    with scratch_scope():
+    copy_of = F.when(takes_part, fingerprint).alias("copy_of")
+    rows = embeddings.select(F.col("vec_id").cast("long"), "label", "embedding", copy_of)
+    with scratch_scope() as lasting:
         points = settle_as_table(
             rows.dropna()
             .groupBy("copy_of", "label", F.size("embedding").alias("dimensions"))
@@ -100,7 +101,7 @@ def embedding_duplicates(embeddings: DataFrame, closeness: Closeness) -> DataFra
         copies = counted.where("vec_id != node").select("vec_id", "node")
         groups = duplicate_groups(copies.union(found.select("node", "root")))
         component = F.coalesce("component", "vec_id")
-        return settle(
+        return lasting(
             counted.join(groups.withColumnRenamed("node", "vec_id"), "vec_id", "left").select(
                 "vec_id",
                 F.zeroifnull("links").alias("n_links"),
@@ -111,7 +112,7 @@ def embedding_duplicates(embeddings: DataFrame, closeness: Closeness) -> DataFra
 
 
 def _dealt(points: DataFrame, closeness: Closeness) -> DataFrame:
-    """The points with their `cells`, one for each deal. A label gets the cheapest number of planes."""
+    """The points with their `cells`, one per deal. A label gets the cheapest number of planes."""
 
     def cost(planes: int) -> Column:
         return closeness.deals(planes) * (F.col("count") / 2 ** (planes + 1) + PAIRS_PER_TRIP)
@@ -125,12 +126,16 @@ def _dealt(points: DataFrame, closeness: Closeness) -> DataFrame:
             shapes = pa.table(batch).group_by(["dimensions", "planes"]).aggregate([])
             for dimensions, count in zip(*shapes.to_pydict().values()):
                 alike = batch.filter(
-                    pc.and_(pc.equal(batch["dimensions"], dimensions), pc.equal(batch["planes"], count))
+                    pc.and_(
+                        pc.equal(batch["dimensions"], dimensions), pc.equal(batch["planes"], count)
+                    )
                 )
                 vectors = directions(matrix(alike["embedding"]))
                 random = np.random.default_rng([closeness.seed, 1])
                 normals = random.standard_normal((closeness.deals(count), dimensions, count))
-                cells = np.transpose([(vectors @ each > 0) @ 2 ** np.arange(count) for each in normals])
+                cells = np.transpose(
+                    [(vectors @ each > 0) @ 2 ** np.arange(count) for each in normals]
+                )
                 yield alike.append_column("cells", pa.array(list(cells), pa.list_(pa.int32())))
 
     planned = points.join(lookup_table(labels), ["label", "dimensions"])
@@ -158,7 +163,9 @@ def _search(points: DataFrame, closeness: Closeness) -> DataFrame:
         )
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
     )
-    result = points.select("copy_of", "node", F.col("node").alias("root"), F.col("node").alias("links"))
+    result = points.select(
+        "copy_of", "node", F.col("node").alias("root"), F.col("node").alias("links")
+    )
     return (
         spread(placed, *cell, "low", "high")
         .groupBy(*cell, "low", "high")
@@ -202,7 +209,9 @@ def _candidates(
         order = np.argsort(line[others])
         bounds = [line[queries] - closeness.reach, line[queries] + closeness.reach]
         first, end = np.searchsorted(line[others[order]], bounds).astype(rank_type)
-        windows.append((np.argsort(order).astype(rank_type), first[:, None], (end - first)[:, None]))
+        windows.append(
+            (np.argsort(order).astype(rank_type), first[:, None], (end - first)[:, None])
+        )
 
     for start in range(0, len(queries), _QUERIES_AT_ONCE):
         some = slice(start, start + _QUERIES_AT_ONCE)

@@ -29,7 +29,9 @@ class Coder:
 
     def size(self, text: bytes) -> int:
         step, compress = self._frame_bytes, self._compressor.compress
-        return sum(len(compress(text[at : at + step] + _FILLER)) for at in range(0, len(text), step))
+        return sum(
+            len(compress(text[at : at + step] + _FILLER)) for at in range(0, len(text), step)
+        )
 
 
 def excerpt(text: str, length: int) -> Column:

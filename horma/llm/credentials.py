@@ -40,13 +40,21 @@ _USER = rf"(?i:user(?:_?name|_?id)?|login|(?:client|app|key|account)_?s?id){_SET
 _URL = r"""(?<![\w+.-])[a-z][a-z0-9+.-]{1,20}://[^\s"'<>]++"""
 _HOST = rf"(?i:host(?:_?name)?|server|endpoint){_SET_TO}[\w-]++[.:][\w.:/-]++"
 _MIXED = r"(?=[A-Za-z0-9+/]{32})(?=[A-Za-z+/]*+\d)(?=[a-z0-9+/]*+[A-Z])(?=[A-Z0-9+/]*+[a-z])"
+_RANDOM_KEY = rf"(?<![A-Za-z0-9+/]){_MIXED}[A-Za-z0-9+/]++={{0,2}}"
 
 RULES = (
-    Rule("assign", f"{_ASSIGNMENT}+", SECRET, (IDENTIFIER, ENDPOINT), f"{_ASSIGNMENT}{{12}}", "password"),
+    Rule(
+        "assign",
+        f"{_ASSIGNMENT}+",
+        SECRET,
+        (IDENTIFIER, ENDPOINT),
+        conclusive=f"{_ASSIGNMENT}{{12}}",
+        weak_kind="password",
+    ),
     Rule("access", "AKIA[A-Z0-9]{14,}", IDENTIFIER, (SECRET,), ALWAYS),
     # Next to an address, hexadecimal digits are far more often a checksum than a secret.
     Rule("hex", "[0-9a-f]{16,}", SECRET, (IDENTIFIER,), ALWAYS),
-    Rule("key", rf"(?<![A-Za-z0-9+/]){_MIXED}[A-Za-z0-9+/]++={{0,2}}", SECRET, (IDENTIFIER, ENDPOINT)),
+    Rule("key", _RANDOM_KEY, SECRET, (IDENTIFIER, ENDPOINT)),
     Rule("user", _USER, IDENTIFIER, (SECRET,)),
     Rule("endpoint", f"{_URL}|{_HOST}", ENDPOINT, (SECRET,)),
 )
@@ -83,7 +91,7 @@ def find_credentials(docs: DataFrame, rules: Sequence[Rule] = RULES, reach: int
 
 
 def _matches(rules: Sequence[Rule]) -> Column:
-    """All matches in `text`. Those that only matter beside a secret are sought where there is one."""
+    """All matches in `text`. Those that need a secret are sought only where there is one."""
     scans = {number: _scan(number, rule) for number, rule in enumerate(rules)}
     leading = [
         scans.pop(number)
@@ -102,7 +110,7 @@ def _scan(number: int, rule: Rule) -> Column:
 
     def describe(pair: Column, index: Column) -> Column:
         match = pair["match"]
-        conclusive = F.lit(False) if rule.conclusive is None else match.rlike(f"^(?:{rule.conclusive})")
+        conclusive = F.lit(rule.conclusive is not None and match.rlike(f"^(?:{rule.conclusive})"))
         return F.struct(
             F.lit(number).alias("rule"),
             index.alias("index"),
@@ -113,7 +121,9 @@ def _scan(number: int, rule: Rule) -> Column:
 
     def with_gaps(matches: Column) -> Column:
         gaps = F.slice(F.split("text", rule.pattern), 1, F.size(matches))
-        pairs = F.zip_with(gaps, matches, lambda gap, match: F.struct(gap.alias("gap"), match.alias("match")))
+        pairs = F.zip_with(
+            gaps, matches, lambda gap, match: F.struct(gap.alias("gap"), match.alias("match"))
+        )
         return F.when(F.size(matches) > 0, F.transform(pairs, describe)).otherwise(F.array())
 
     return F.transform(F.array(F.regexp_extract_all("text", F.lit(rule.pattern), 0)), with_gaps)[0]
@@ -130,6 +140,8 @@ def _located(matches: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     kind = F.when(F.col("conclusive"), of_rule([rule.kind for rule in rules])).otherwise(
         of_rule([rule.weak_kind or rule.kind for rule in rules])
     )
+    role = of_rule([rule.role or "" for rule in rules])
+    completed_by = of_rule([list(rule.completed_by) for rule in rules]).cast("array<string>")
     return (
         matches.distinct()
         .repartition(*_ROW)
@@ -137,13 +149,7 @@ def _located(matches: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         .withColumn("start", F.col("end") - F.col("length"))
         .withColumn("scope", F.count_if(is_break).over(Window.partitionBy(_ROW).orderBy("start")))
         .where(~is_break)
-        .withColumns(
-            {
-                "kind": kind,
-                "role": of_rule([rule.role or "" for rule in rules]),
-                "completed_by": of_rule([list(rule.completed_by) for rule in rules]).cast("array<string>"),
-            }
-        )
+        .withColumns({"kind": kind, "role": role, "completed_by": completed_by})
         .drop("index", "gap", "length")
     )
 
@@ -168,7 +174,9 @@ def _reported(parts: DataFrame, reach: int) -> DataFrame:
         "left",
     )
     return (
-        linked.groupBy([f"part.{name}" for name in [*_ROW, "rule", "kind", "start", "end", "conclusive"]])
+        linked.groupBy(
+            [f"part.{name}" for name in [*_ROW, "rule", "kind", "start", "end", "conclusive"]]
+        )
         .agg(F.sort_array(F.collect_set("other.start")).alias("partners"))
         .where(F.col("conclusive") | (F.size("partners") > 0))
     )

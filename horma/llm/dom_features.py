@@ -16,7 +16,9 @@ class NodeTable:
     def __init__(self, pages: Sequence[list[Node]]):
         nodes = [node for page in pages for node in page]
         sizes = np.array([len(page) for page in pages])
-        numbers = map(attrgetter("parent", "end", "depth", "hints", "link_length", "is_marked"), nodes)
+        numbers = map(
+            attrgetter("parent", "end", "depth", "hints", "link_length", "is_marked"), nodes
+        )
         parent, end, self.depth, self.hints, linked, self._marked = np.array(list(numbers)).T
         self.place = np.arange(len(nodes))
         self.page = np.repeat(sizes.cumsum() - sizes, sizes)
@@ -84,7 +86,7 @@ class NodeTable:
                 yield (outer <= self.place) & (self.place < self.end[outer])
 
     def _in_chrome(self) -> np.ndarray:
-        """Whether the node is in an element hinted as not the article, wrappers of the page aside."""
+        """Whether the node is in an element hinted as not the article, page wrappers aside."""
         headlines = self._within(self._is("headline"))
         wraps = (headlines > 0) & (self._within(self._is("run")) > 3)
         return self._nearest((self.hints & CHROME > 0) & ~wraps) != self.page

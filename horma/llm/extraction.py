@@ -2,7 +2,8 @@
 
 The trees give each node the odds that it holds main text. Taken one by one, those choices can
 contradict each other, as when a long paragraph in a rejected sidebar looks like prose. So the page
-is decoded as a whole: the result is the likeliest choice in which every kept node has a kept parent.
+is decoded as a whole: the result is the likeliest choice in which every kept node has a kept
+parent.
 """
 
 from collections.abc import Iterable, Iterator

@@ -27,7 +27,7 @@ def lookup_table(rows: DataFrame, extra_bytes: Column | None = None) -> DataFram
 
 
 def carried(side: str, names: Sequence[str], **results: Column) -> list[Column]:
-    """The columns `names` of the join side aliased `side`, with `results` replacing or following."""
+    """The columns `names` of the alias or struct `side`, with `results` replacing or following."""
     columns = {name.lower(): F.col(f"{side}.`{name.replace('`', '``')}`") for name in names}
     return list((columns | {name: value.alias(name) for name, value in results.items()}).values())
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from horma.llm.frames import carried, lookup_table, shuffle_partitions
-from horma.runtime import scratch_scope, settle, settle_as_table
+from horma.runtime import scratch_scope, settle_as_table
 
 WHITE_SPACE = " \t\n\v\f\r"
 WORD_BITS = 64
@@ -36,9 +36,9 @@ def keep_bitmaps(docs: DataFrame, min_length: int = 20, min_documents: int = 3)
     Returns `doc_id`, `text_hash` and `keep`, a map from w to the 64 bits of lines 64w and up, least
     significant first. Words of all ones are left out, as are documents that have no others.
     """
-    with scratch_scope():
+    with scratch_scope() as lasting:
         occurrences = settle_as_table(_occurrences(docs, min_length))
-        return settle(_bitmaps(_repeats(occurrences, min_documents)))
+        return lasting(_bitmaps(_repeats(occurrences, min_documents)))
 
 
 def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame, with_counts: bool = True) -> DataFrame:

@@ -17,7 +17,9 @@ def duplicate_groups(links: DataFrame) -> DataFrame:
 
     Each task first collapses the chains that it can see, which saves most passes over the links.
     """
-    return connected_components(links.toDF("one", "other").mapInArrow(_stars, "one long, other long"))
+    return connected_components(
+        links.toDF("one", "other").mapInArrow(_stars, "one long, other long")
+    )
 
 
 def unite(root: np.ndarray, one: np.ndarray, other: np.ndarray) -> None:

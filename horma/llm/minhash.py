@@ -27,7 +27,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from horma.llm.frames import lookup_table, spread
 from horma.llm.linking import duplicate_groups
 from horma.llm.shingles import Similarity, difference, folded, least_difference, parity_bitmap
-from horma.runtime import scratch_scope, settle, settle_as_table
+from horma.runtime import scratch_scope, settle_as_table
 
 BLOCK_BYTES = 2**18
 FIRST_QUOTA = 32
@@ -49,12 +49,12 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
 
     Words lie between ASCII white space, with A-Z lowered. `component_id` is the smallest id that
     links lead to, and the document with that id is kept. A pair is missed only if it shares no
-    bucket; see `Similarity.recall`. A null or wordless text links with nothing. Rows that share an id
-    are one document, linked through any of their texts. A row without an id links with nothing, has
-    no component and is kept.
+    bucket; see `Similarity.recall`. A null or wordless text links with nothing. Rows that share an
+    id are one document, linked through any of their texts. A row without an id links with nothing,
+    has no component and is kept.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
-    with scratch_scope():
+    with scratch_scope() as lasting:
         signatures = settle_as_table(_mapped(texts, partial(_sign, similarity), _SIGNATURE))
         sets = settle_as_table(
             signatures.dropna()
@@ -64,10 +64,10 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
                 *(F.any_value(name).alias(name) for name in ("n_shingles", "halves", "parity")),
             )
         )
-        copies = signatures.join(sets, "fingerprint").where("doc_id != node").select("doc_id", "node")
-        groups = _groups(texts, sets, copies, similarity)
+        copies = signatures.join(sets, "fingerprint").select("doc_id", "node")
+        groups = _groups(texts, sets, copies.where("doc_id != node"), similarity)
         component = F.coalesce("component", "doc_id")
-        return settle(
+        return lasting(
             signatures.join(groups, F.col("doc_id") == F.col("node"), "left").select(
                 "doc_id",
                 "n_shingles",
@@ -91,7 +91,9 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return alone.unionByName(once.select("row.*")).to(docs.schema.toNullable())
 
 
-def _groups(texts: DataFrame, sets: DataFrame, copies: DataFrame, similarity: Similarity) -> DataFrame:
+def _groups(
+    texts: DataFrame, sets: DataFrame, copies: DataFrame, similarity: Similarity
+) -> DataFrame:
     """Each linked `node` with its `component`."""
     members = settle_as_table(_bucket_members(sets, similarity))
     sketches = settle_as_table(
@@ -104,14 +106,14 @@ def _groups(texts: DataFrame, sets: DataFrame, copies: DataFrame, similarity: Si
         return duplicate_groups(settle_as_table(links.union(_confirmed(pairs, texts, similarity))))
 
     groups = joined(copies, settle_as_table(_pairs_with_firsts(members, sketches, similarity)))
-    contested, quota = settle_as_table(_with_component(sketches, "node", groups)), FIRST_QUOTA
+    contested, quota = settle_as_table(_with_component(sketches, groups)), FIRST_QUOTA
     while not (prospects := _prospects(members, contested, similarity, quota)).isEmpty():
         groups = joined(groups, prospects)
         ends = prospects.where(F.col("rank") == quota).unpivot(
             ["low", "high"], ["one", "other"], "end", "node"
         )
         undecided = settle_as_table(
-            _with_component(ends, "node", groups)
+            _with_component(ends, groups)
             .groupBy("low", "high")
             .agg(F.collect_set("component").alias("components"))
             .where(F.size("components") > 1)
@@ -119,16 +121,20 @@ def _groups(texts: DataFrame, sets: DataFrame, copies: DataFrame, similarity: Si
         )
         if undecided.isEmpty():
             break
-        contested = _with_component(sketches, "node", groups).join(undecided, "component", "left_semi")
-        contested, quota = settle_as_table(contested), quota * FIRST_QUOTA
+        regrouped = _with_component(sketches, groups)
+        contested = settle_as_table(regrouped.join(undecided, "component", "left_semi"))
+        quota *= FIRST_QUOTA
     return groups
 
 
-def _with_component(rows: DataFrame, node: str, groups: DataFrame) -> DataFrame:
-    return rows.join(groups, node, "left").withColumn("component", F.coalesce("component", node))
+def _with_component(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    component = F.coalesce("component", "node")
+    return rows.join(groups, "node", "left").withColumn("component", component)
 
 
-def _mapped(rows: DataFrame, function: Callable[..., Iterator[tuple]], row: pa.StructType) -> DataFrame:
+def _mapped(
+    rows: DataFrame, function: Callable[..., Iterator[tuple]], row: pa.StructType
+) -> DataFrame:
     """The rows that `function` yields for the values of each input row."""
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -156,7 +162,9 @@ def _bucket_members(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """
     count = similarity.half_keys
     entries = (
-        sets.select("node", "halves", F.posexplode(F.slice("halves", 1, count)).alias("row", "left"))
+        sets.select(
+            "node", "halves", F.posexplode(F.slice("halves", 1, count)).alias("row", "left")
+        )
         .select("*", F.posexplode(F.slice("halves", count + 1, count)).alias("column", "right"))
         .select(F.xxhash64("row", "left", "column", "right").alias("bucket"), "node")
     )
@@ -172,7 +180,9 @@ def _bucket_members(sets: DataFrame, similarity: Similarity) -> DataFrame:
     return in_order.mapInArrow(accompanied, "bucket long, node long")
 
 
-def _pairs_with_firsts(members: DataFrame, sketches: DataFrame, similarity: Similarity) -> DataFrame:
+def _pairs_with_firsts(
+    members: DataFrame, sketches: DataFrame, similarity: Similarity
+) -> DataFrame:
     """Each set with the lowest and the nearest plausible one among its buckets' first members."""
     firsts = (
         members.groupBy("bucket")
@@ -209,7 +219,10 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Da
 
 
 def _compared(
-    pairs: DataFrame, sets: DataFrame, measure: Callable[[bytes, bytes], int], similarity: Similarity
+    pairs: DataFrame,
+    sets: DataFrame,
+    measure: Callable[[bytes, bytes], int],
+    similarity: Similarity,
 ) -> DataFrame:
     """The pairs that `measure` finds close enough, in `sets` of a node, a size and bytes."""
 
@@ -231,7 +244,7 @@ def _compared(
 def _prospects(
     members: DataFrame, sketches: DataFrame, similarity: Similarity, quota: int
 ) -> DataFrame:
-    """For every two components, `low` and `high`, their `quota` nearest pairs that share a bucket."""
+    """For every two components, `low` and `high`, the `quota` nearest pairs in any bucket."""
     found = _mapped(_tiles(members, sketches), partial(_search_tile, similarity, quota), _PROSPECT)
     nearest_first = Window.partitionBy("low", "high").orderBy("differing", "one", "other")
     ranked = found.distinct().withColumn("rank", F.row_number().over(nearest_first))

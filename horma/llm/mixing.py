@@ -25,8 +25,8 @@ class Mix:
     `weights` either maps sources to weights, with 0 for the unlisted, or is dealt out in turn to
     the sources in code point order, null last. They share `budget` times the words of the corpus.
     No source is repeated more than `max_repeats` times; what it can't supply is shared among the
-    others by weight. Each source uses whichever of `draws` seeds, counted from `seed`, lands nearest
-    its target, which matters where a few long documents make up much of it.
+    others by weight. Each source uses whichever of `draws` seeds, counted from `seed`, lands
+    nearest its target, which matters where a few long documents make up much of it.
     """
 
     weights: Mapping[str | None, float] | Sequence[float]
@@ -65,7 +65,9 @@ def plan_mix(docs: DataFrame, mix: Mix) -> DataFrame:
 def _measured(docs: DataFrame) -> DataFrame:
     size = F.zeroifnull(F.regexp_count("text", F.lit(WORD))).cast("long")
     ticket = F.xxhash64("doc_id", "text")
-    return settle_as_table(docs.select("doc_id", "source", size.alias("size"), ticket.alias("ticket")))
+    return settle_as_table(
+        docs.select("doc_id", "source", size.alias("size"), ticket.alias("ticket"))
+    )
 
 
 def _copies(ticket: Column, rate: Column, seed: Column) -> Column:
@@ -105,7 +107,9 @@ def _targets(sizes: DataFrame, mix: Mix) -> DataFrame:
     filling = in_order(
         sources.where(F.col("weight") > 0), [], [F.col("limit") / F.col("weight"), "place"]
     ).with_preceding(filled=total(F.col("limit")), served=total(F.col("weight")))
-    rest = F.try_divide(mix.budget * (words or 0) - F.col("filled"), (weights or 0) - F.col("served"))
+    rest = F.try_divide(
+        mix.budget * (words or 0) - F.col("filled"), (weights or 0) - F.col("served")
+    )
     level = filling.rows.agg(F.max(rest)).first()[0] or 0.0
 
     target = F.least(F.col("limit").cast("double"), level * F.col("weight"))
@@ -115,6 +119,8 @@ def _targets(sizes: DataFrame, mix: Mix) -> DataFrame:
 
 def _weight(weights: Mapping[str | None, float] | Sequence[float]) -> Column:
     if isinstance(weights, Mapping):
-        listed = [F.when(F.col("source").eqNullSafe(name), float(weights[name])) for name in weights]
+        listed = [
+            F.when(F.col("source").eqNullSafe(name), float(weights[name])) for name in weights
+        ]
         return F.coalesce(*listed, F.lit(0.0))
     return F.lit([float(weight) for weight in weights])[(F.col("place") - 1) % len(weights)]

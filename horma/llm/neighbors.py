@@ -40,12 +40,13 @@ class Search:
 
 
 def nearest_neighbors(rows: DataFrame, queries: DataFrame, search: Search) -> DataFrame:
-    """The `rows` with the largest inner product for each of the `queries`; both (vec_id, embedding).
+    """The `rows` of largest inner product for each of the `queries`; both (vec_id, embedding).
 
     Returns `query_id`, `rank` from 1, `vec_id` and `score`, the inner product in double precision.
     Ties go to the smaller id. A query's candidates are all rows of its length but the one with its
-    own id; if there are fewer than `k`, it gets them all. A vector takes no part if it has no id, is
-    null or zero, or holds a null or a non-finite number. Of vectors that share an id, the least counts.
+    own id; if there are fewer than `k`, it gets them all. A vector takes no part if it has no id,
+    is null or zero, or holds a null or a non-finite number. Of vectors that share an id, the least
+    counts.
     """
     rows, queries = _usable(rows), _usable(queries)
     shards = rows.groupBy("dimensions").agg(F.ceil(F.count("*") / search.shard_rows).alias("shard"))
@@ -79,8 +80,8 @@ class Forest:
     """The index of one shard.
 
     One more coordinate brings all rows to the length of the longest, so that a larger inner product
-    is a smaller angle (Neyshabur and Srebro, 2015). The trees lie end to end in one array, told apart
-    by the bits above the hash string.
+    is a smaller angle (Neyshabur and Srebro, 2015). The trees lie end to end in one array, told
+    apart by the bits above the hash string.
     """
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, search: Search):
@@ -98,7 +99,9 @@ class Forest:
     def strings_of(self, queries: np.ndarray) -> np.ndarray:
         return self._strings(directions(queries), np.zeros(len(queries)))
 
-    def candidates(self, own_id: int, query: np.ndarray, strings: np.ndarray) -> tuple[np.ndarray, ...]:
+    def candidates(
+        self, own_id: int, query: np.ndarray, strings: np.ndarray
+    ) -> tuple[np.ndarray, ...]:
         """The ids and scores of all rows that the ascent has met when it may stop."""
         k, limit = self._search.k, self._longest * np.linalg.norm(query)
         seen = self._ids == own_id
@@ -107,7 +110,9 @@ class Forest:
         for depth in range(self._longest_match(strings, first), -1, -1):
             cut = STRING_BITS - depth
             prefixes = strings >> cut
-            wider_first, wider_end = np.searchsorted(self._sorted, [prefixes << cut, prefixes + 1 << cut])
+            wider_first, wider_end = np.searchsorted(
+                self._sorted, [prefixes << cut, prefixes + 1 << cut]
+            )
             met = np.zeros_like(seen)
             met[self._rows_in(np.append(wider_first, end), np.append(first, wider_end))] = True
             first, end = wider_first, wider_end
@@ -166,4 +171,6 @@ def _search_tile(shard: pa.Table, block: pa.Table, search: Search) -> pa.Table:
                 ids, scores = ids[contenders], scores[contenders]
             best = np.lexsort((ids, -scores))[: search.k]
             found.append((np.full(len(best), own_id), ids[best], scores[best]))
-    return pa.table([np.concatenate(parts) for parts in zip(*found)], ["query_id", "vec_id", "score"])
+    return pa.table(
+        [np.concatenate(parts) for parts in zip(*found)], ["query_id", "vec_id", "score"]
+    )

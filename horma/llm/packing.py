@@ -29,13 +29,15 @@ def pack_pieces(pieces: DataFrame, window: int) -> DataFrame:
     """Add to each of the `pieces` its `sequence_id` and `offset`, in place of any such columns.
 
     Only `length` is needed; one that is null or not from 1 to `window` is an error. Sequences are
-    numbered from 0 and filled without gaps from offset 0. Pieces aren't cut again, so those over half
-    a window leave padding if there are too few short ones to go with them. Repeated rows are each
-    placed, reruns agree, and no pieces give no rows.
+    numbered from 0 and filled without gaps from offset 0. Pieces aren't cut again, so those over
+    half a window leave padding if there are too few short ones to go with them. Repeated rows are
+    each placed, reruns agree, and no pieces give no rows.
     """
     row = F.struct("*")
     stored = settle_as_table(
-        pieces.select(row.alias("piece"), F.xxhash64(row).alias("ticket"), F.col("length").cast("long"))
+        pieces.select(
+            row.alias("piece"), F.xxhash64(row).alias("ticket"), F.col("length").cast("long")
+        )
     )
     fitting = F.when(F.col("length").between(1, window), F.col("length"))
     histogram = dict(stored.groupBy(fitting).count().collect())

@@ -13,7 +13,7 @@ type Recipe = tuple[int, ...]
 
 
 def plan_packing(histogram: Mapping[int, int], window: int) -> Counter[Recipe]:
-    """How many sequences to make of each combination of lengths. Every piece is used exactly once."""
+    """How many sequences to make of each combination of lengths, using every piece once."""
     counts = np.zeros(window + 1)
     counts[list(histogram)] = list(histogram.values())
     combinations = exact_fits(counts > 0)
@@ -38,7 +38,8 @@ def exact_fits(present: np.ndarray) -> np.ndarray:
     lengths = np.flatnonzero(usable)
     first, second = (grid.ravel() for grid in np.meshgrid(lengths, lengths[lengths <= window // 2]))
     third = window - first - second
-    fits = np.column_stack([first, second, third])[(first >= second) & (second >= third) & (third >= 0)]
+    descending = (first >= second) & (second >= third) & (third >= 0)
+    fits = np.column_stack([first, second, third])[descending]
     return fits[usable[fits[:, 2]]]
 
 

@@ -57,12 +57,14 @@ class _Layout:
             self._maybe(0.1, self._notice),
         ]
         body = main if self._chance.random() < 0.04 else "".join(parts)
-        return self._chance.choice(["{}"] * 14 + ["<div>{}</div>"] * 5 + ["<form>{}</form>"]).format(body)
+        outermost = ["{}"] * 14 + ["<div>{}</div>"] * 5 + ["<form>{}</form>"]
+        return self._chance.choice(outermost).format(body)
 
     def _article(self) -> str:
         blocks = self._several(self._chance.choice([1, 3, 8, 20]), self._block)
         if self._chance.random() < 0.2:
-            blocks = f"<section>{blocks}</section><section>{self._several(4, self._block)}</section>"
+            blocks = f"<section>{blocks}</section>"
+            blocks += f"<section>{self._several(4, self._block)}</section>"
         if self._chance.random() < 0.25:
             blocks = self._part("content", blocks, tagged=False)
         tag = self._chance.choice(["h1"] * 5 + ["h2"])
@@ -71,7 +73,8 @@ class _Layout:
             title = self._part("header", title)
         inner = title + blocks + self._maybe(0.2, self._aside) + self._maybe(0.1, self._comments)
         if self._chance.random() < 0.15:
-            return self._chance.choice(["{}", "<div>{}</div>", "<div><div>{}</div></div>"]).format(inner)
+            boxes = self._chance.randrange(3)
+            return "<div>" * boxes + inner + "</div>" * boxes
         return self._part("content", inner + self._maybe(0.1, self._footer))
 
     def _block(self) -> str:
@@ -99,7 +102,9 @@ class _Layout:
     def _header(self) -> str:
         name = self._chance.choice(["<h1><a>{}</a></h1>", "<h1>{}</h1>", "<div>{}</div>", "{}"])
         motto = self._maybe(0.4, lambda: self._loose(16))
-        return self._part("header", name.format(self._text(4)) + motto + self._maybe(0.5, self._menu))
+        return self._part(
+            "header", name.format(self._text(4)) + motto + self._maybe(0.5, self._menu)
+        )
 
     def _footer(self) -> str:
         legal = self._loose(40, self._chance.choice(["&copy; ", ""]))
@@ -113,7 +118,9 @@ class _Layout:
         return self._part("side", self._several(2, widget))
 
     def _advert(self) -> str:
-        return self._part("advert", self._chance.choice([self._loose(40), f"<a>{self._text(9)}</a>"]))
+        return self._part(
+            "advert", self._chance.choice([self._loose(40), f"<a>{self._text(9)}</a>"])
+        )
 
     def _notice(self) -> str:
         return self._part("notice", self._loose(40) + self._maybe(0.5, lambda: "<a>OK</a>"))

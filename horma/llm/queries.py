@@ -70,7 +70,9 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of each web page."""
     extracted = extract_main_text(read_table(spark, folder, "pages"), general_extractor())
-    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    return extracted.select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars")
+    )
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,7 +91,7 @@ def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's likeliest language, learned without a held-out fifth.
 
-    `score` is the margin over the runner-up. `language` is "und" where that is too narrow to rely on.
+    `score` is the margin over the runner-up. `language` is "und" where that is too narrow.
     """
     docs, held_out = read_table(spark, folder, "documents"), _in_fold(0, of=5)
     labels = docs.where(~held_out).select("doc_id", F.col("lang").alias("label"))
@@ -103,19 +105,22 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def credential_spans(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's secrets as kind:start:end, with counts and a digest of the conclusive ones."""
+    """Each document's secrets as kind:start:end, and counts and a digest of the sure ones."""
 
     def listed(findings: Column | str) -> Column:
-        spans = F.transform(findings, lambda each: F.concat_ws(":", each.kind, each.start, each.end))
+        spans = F.transform(
+            findings, lambda each: F.concat_ws(":", each.kind, each.start, each.end)
+        )
         return F.array_join(spans, ",")
 
     def count_of(kind: str) -> Column:
         return F.size(F.filter("findings", lambda each: each.kind == kind)).cast("long")
 
+    conclusive = F.filter("findings", lambda each: each.conclusive)
     return find_credentials(read_table(spark, folder, "documents")).select(
         "doc_id",
         *(count_of(kind).alias(f"n_{kind}") for kind in ("assign", "access", "hex")),
-        F.sha2(listed(F.filter("findings", lambda each: each.conclusive)), 256).alias("base_sha256"),
+        F.sha2(listed(conclusive), 256).alias("base_sha256"),
         listed("findings").alias("spans"),
     )
 

@@ -1,9 +1,9 @@
 """A text's set of word shingles, and the two summaries of it that near-duplicate search shuffles.
 
 Half keys, from MinHash, say which sets are worth comparing. The parity bitmap (Sandes et al.,
-"Bitmap filter", 2020) then rules most of those pairs out and never errs in doing so: each bit is the
-parity of the shingles that hash to it, so two bitmaps differ in no more bits than the sets differ in
-shingles.
+"Bitmap filter", 2020) then rules most of those pairs out and never errs in doing so: each bit is
+the parity of the shingles that hash to it, so two bitmaps differ in no more bits than the sets
+differ in shingles.
 """
 
 from dataclasses import dataclass
@@ -22,10 +22,11 @@ _SHINGLES_AT_ONCE = 2048
 class Similarity:
     """When two texts are near duplicates, and how hard to look for them.
 
-    They are if their sets of `shingle_words` consecutive words have a Jaccard similarity of at least
-    `min_percent`. Each set gets two collections of `half_keys` keys, each made of `key_hashes`
-    minhashes, and every pair of one key from each collection is a table's key (Andoni and Indyk 2006,
-    Christiani 2019). The defaults get 196 tables of six hashes from 84 minhashes instead of 1,176.
+    They are if their sets of `shingle_words` consecutive words have a Jaccard similarity of at
+    least `min_percent`. Each set gets two collections of `half_keys` keys, each made of
+    `key_hashes` minhashes, and every pair of one key from each collection is a table's key (Andoni
+    and Indyk 2006, Christiani 2019). The defaults get 196 tables of six hashes from 84 minhashes
+    instead of 1,176.
     """
 
     shingle_words: int = 5

@@ -1,5 +1,6 @@
 WITH split AS (
-    SELECT row_number() OVER () AS row_no, doc_id, string_split(coalesce(text, ''), chr(10)) AS parts
+    SELECT row_number() OVER () AS row_no, doc_id,
+           string_split(coalesce(text, ''), chr(10)) AS parts
     FROM documents
 ), lines AS MATERIALIZED (
     SELECT row_no, doc_id, unnest(parts) AS line, generate_subscripts(parts, 1) AS place

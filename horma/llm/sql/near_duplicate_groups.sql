@@ -22,4 +22,5 @@ WITH RECURSIVE worded AS (
     SELECT doc_id, other FROM reach JOIN links ON one = reached
 )
 SELECT doc_id, len(shingles) AS n_shingles, component_id, doc_id = component_id AS kept
-FROM sets JOIN (SELECT doc_id, min(reached) AS component_id FROM reach GROUP BY doc_id) USING (doc_id)
+FROM sets
+JOIN (SELECT doc_id, min(reached) AS component_id FROM reach GROUP BY doc_id) USING (doc_id)

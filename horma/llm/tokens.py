@@ -4,7 +4,7 @@ import json
 import os
 import re
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import batched, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -39,27 +39,32 @@ def token_pieces(
 ) -> DataFrame:
     """Tokenize each whole `text`, add `end_id`, and cut the ids into full windows and a rest.
 
-    A piece has its `doc_id`, its `start` and `length` among the document's `doc_tokens` ids, and the
-    `ids` as little-endian unsigned 32-bit integers. A null or empty text is only the end id. Every
-    row is a document, also if its id is null or repeated. The file is that of a `tokenizers` model;
-    only the machine that starts the job needs it.
+    A piece has its `doc_id`, its `start` and `length` among the document's `doc_tokens` ids, and
+    the `ids` as little-endian unsigned 32-bit integers. A null or empty text is only the end id.
+    Every row is a document, also if its id is null or repeated. The file is that of a `tokenizers`
+    model; only the machine that starts the job needs it.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     ranks = _merge_ranks(json.loads(definition))
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _Encoder(definition, ranks)
         for batch in batches:
-            for first in range(0, len(batch), _DOCUMENTS_PER_BATCH):
+            for docs in batched(zip(*batch.columns), _DOCUMENTS_PER_BATCH):
                 pieces = []
-                for doc_id, text in zip(*batch.slice(first, _DOCUMENTS_PER_BATCH).columns):
+                for doc_id, text in docs:
                     ids = encoder.encode(text.as_py() or "", end_id)
-                    for start in range(0, len(ids), window):
-                        piece = ids[start : start + window]
-                        pieces.append((doc_id.as_py(), start, len(piece), piece.tobytes(), len(ids)))
+                    pieces += _cut(doc_id.as_py(), ids, window)
                 yield pa.record_batch([list(column) for column in zip(*pieces)], schema=PIECE)
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, from_arrow_schema(PIECE))
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    return texts.mapInArrow(tokenize, from_arrow_schema(PIECE))
+
+
+def _cut(doc_id: int | None, ids: np.ndarray, window: int) -> Iterator[tuple]:
+    for start in range(0, len(ids), window):
+        piece = ids[start : start + window]
+        yield doc_id, start, len(piece), piece.tobytes(), len(ids)
 
 
 class _Encoder:
@@ -79,7 +84,9 @@ class _Encoder:
 
     def encode(self, text: str, end_id: int) -> np.ndarray:
         stretches = _stretches(text) if self._fast else [text]
-        return np.concatenate([*map(self._ids, stretches), np.array([end_id], ID_TYPE)], dtype=ID_TYPE)
+        return np.concatenate(
+            [*map(self._ids, stretches), np.array([end_id], ID_TYPE)], dtype=ID_TYPE
+        )
 
     def _ids(self, text: str) -> np.ndarray:
         is_plain = len(text) < 2 * _STRETCH_LENGTH and not any(each in text for each in self._added)

@@ -22,7 +22,9 @@ SYLLABLES = {
 def prose(seed: int, words: int = 120, language: str = "xa") -> str:
     chance = random.Random(seed)
     syllables = SYLLABLES[language]
-    return " ".join("".join(chance.choices(syllables, k=chance.randint(1, 3))) for _ in range(words))
+    return " ".join(
+        "".join(chance.choices(syllables, k=chance.randint(1, 3))) for _ in range(words)
+    )
 
 
 def documents(spark: SparkSession, *rows: tuple[int | None, str | None]) -> DataFrame:

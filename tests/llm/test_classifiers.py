@@ -88,12 +88,16 @@ def test_languages_of_odd_rows(spark):
     cases[prose(1, 500) + prose(2, 200_000, "xc")] = "xc", "xc"
     cases["日本語"] = "und", "xb"
     cases |= dict.fromkeys([None, "", "12 + 3 😀"], ("und", "und"))
-    docs = with_extras(documents(spark, *((None, text) for text in [*cases] * 2)), "language margin")
+    docs = with_extras(
+        documents(spark, *((None, text) for text in [*cases] * 2)), "language margin"
+    )
     result = identify_languages(docs, dictionaries)
     assert values(result, "language nearest") == [*cases.values()] * 2
 
 
 def test_languages_without_examples(spark):
     dictionaries = fit_languages(documents(spark), frame(spark, "doc_id long, label string"))
-    assert values(identify_languages(documents(spark, (1, "word")), dictionaries), "nearest") == ["und"]
+    assert values(
+        identify_languages(documents(spark, (1, "word")), dictionaries), "nearest"
+    ) == ["und"]
     assert identify_languages(documents(spark), dictionaries).isEmpty()

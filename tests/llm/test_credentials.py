@@ -11,7 +11,9 @@ ACCESS_ID = "AKIA" + "TEST" * 4
 BARE_KEY = "MadeUp0Key" * 4
 
 PATTERNS = {
-    "assign": (r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 2, 12),
+    "assign": (
+        r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 2, 12
+    ),
     "access": ("AKIA[A-Z0-9]+", 0, 18),
     "hex": ("[0-9a-f]+", 0, 16),
 }
@@ -39,7 +41,9 @@ def test_the_corpus_matches_plain_regular_expressions(spark, medium_chain):
 
 
 def test_positions_in_jumbled_and_very_long_texts(spark):
-    bits = ["token", "API_KEY", "toKen", "=", ":", " ", '"', "😀", "\n", "AKIA", "A1B2C3D", "0123abcd"]
+    bits = [
+        "token", "API_KEY", "toKen", "=", ":", " ", '"', "😀", "\n", "AKIA", "A1B2C3D", "0123abcd"
+    ]
     chance = random.Random(0)
     texts = ["".join(chance.choices(bits, k=200)) for _ in range(200)]
     texts += ['token=secret = "abcdefghijklmnop"', f"é {ACCESS_ID} {'0' * 16}" * 5000]

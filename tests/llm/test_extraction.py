@@ -43,7 +43,9 @@ LAYOUTS = {
 
 @pytest.mark.parametrize("layout", LAYOUTS)
 def test_layouts_written_by_hand(layout):
-    assert [*main_texts([LAYOUTS[layout]], general_extractor())] == [f"Title\n\n{FIRST}\n\n{SECOND}"]
+    assert [*main_texts([LAYOUTS[layout]], general_extractor())] == [
+        f"Title\n\n{FIRST}\n\n{SECOND}"
+    ]
 
 
 def test_the_stored_pages_give_their_articles(spark, medium_chain):
@@ -58,12 +60,15 @@ def test_the_stored_pages_give_their_articles(spark, medium_chain):
 
 def test_held_out_layouts():
     pages = marked_pages(300, seed=1)
-    wanted = ["\n\n".join(node.text for node in parse_page(page) if node.is_marked) for page in pages]
+    wanted = [
+        "\n\n".join(node.text for node in parse_page(page) if node.is_marked) for page in pages
+    ]
     assert fmean(a == b for a, b in zip(main_texts(pages, general_extractor()), wanted)) >= 0.88
 
 
 def test_odd_pages(spark):
-    broken = """<title>No</title><article><P title="a>b">x &lt;b&gt; &amp;amp;&nbsp;\n <i>y</b>z<br>1 < 2
+    broken = """<title>No</title>
+        <article><P title="a>b">x &lt;b&gt; &amp;amp;&nbsp;\n <i>y</b>z<br>1 < 2
         <script>"</p>"</script><!-- <p>no --><span hidden>no</span><p>last <a href="""
     cases = {None: "", "": "", "<p> </p>": "", broken: "x <b> &amp; yz 1 < 2\n\nlast"}
     cases[f"<article>{f'<p>{FIRST}' * 5000}"] = "\n\n".join([FIRST] * 5000)
@@ -81,7 +86,11 @@ def test_an_extractor_learns_a_site_from_marked_pages(spark):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.sampled_from("<p> </p> <li> <td> </div> <div> <a> </a> x &#9; < <svg> <br>".split())))
+@given(
+    st.lists(
+        st.sampled_from("<p> </p> <li> <td> </div> <div> <a> </a> x &#9; < <svg> <br>".split())
+    )
+)
 def test_any_markup_gives_a_tree_with_text_in_every_leaf(parts):
     nodes = parse_page("".join(parts))
     for place, node in enumerate(nodes):

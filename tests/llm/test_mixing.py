@@ -28,7 +28,9 @@ def test_the_corpus_comes_near_its_targets(spark, medium_chain):
     targets = reshared(sizes, {name: place % 3 + 1 for place, name in enumerate(sorted(sizes))})
     taken = Counter()
     for row in source_mix(spark, medium_chain).collect():
-        assert (row.source_size, row.target) == pytest.approx((sizes[row.source], targets[row.source]))
+        assert (row.source_size, row.target) == pytest.approx(
+            (sizes[row.source], targets[row.source])
+        )
         assert abs(row.copies - row.target / row.source_size) < 1
         taken[row.source] += row.taken
     assert taken == pytest.approx(targets, rel=0.1)

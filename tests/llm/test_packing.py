@@ -72,11 +72,15 @@ def test_sequences_give_back_the_ids_of_awkward_texts(spark, name):
 
 def test_repeated_rows_and_one_very_common_length(at_scale):
     rows = [(n, 5) for n in range(900)] + [(1, 3)] * 450 + [(None, 3)] * 450
-    pieces = with_extras(frame(at_scale, "doc_id long, length int", *rows), "rank lane offset piece")
+    pieces = with_extras(
+        frame(at_scale, "doc_id long, length int", *rows), "rank lane offset piece"
+    )
     packed = pack_pieces(pieces, 8)
     assert filled(packed.collect()) == dict.fromkeys(range(900), 8)
     places = "doc_id sequence_id offset rank"
-    assert sorted_values(packed, places) == sorted_values(pack_pieces(pieces.repartition(3), 8), places)
+    assert sorted_values(packed, places) == sorted_values(
+        pack_pieces(pieces.repartition(3), 8), places
+    )
 
 
 def test_no_pieces_and_pieces_that_cannot_fit(spark):
