@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences.
 
-Each stage takes the session, what the stage before it kept, and the folder of corpus tables. All but
-the last return the columns that they were given. Null, empty and repeated rows are treated as the
-operators in `horma.llm` say, and no documents give no rows.
+Each stage takes the session, what the stage before it kept, and the folder of corpus tables. All
+but the last return the columns that they were given. Null, empty and repeated rows are treated as
+the operators in `horma.llm` say, and no documents give no rows.
 
     spark-submit corpus_pipeline.py INPUT_FOLDER OUTPUT_FOLDER
 """
@@ -65,8 +65,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply the stages to the folder's documents, writing each result and reading it back.
 
-    A run that is started again with the same `output` goes on after its last finished stage. Without
-    `output`, the results last only as long as the application.
+    A run that is started again with the same `output` goes on after its last finished stage.
+    Without `output`, the results last only as long as the application.
     """
     folder = Folder(spark, output or scratch_folder(spark, "corpus"))
     docs = read_table(spark, sf_dir, "documents")
