@@ -10,7 +10,7 @@ from horma.functions.numbers import sum_or_zero
 from horma.operators.constraints import orphan_rows, unique_key_clashes
 from horma.operators.ordered import number_rows
 from horma.operators.rows import constants, stack
-from horma.runtime import settle, settle_as_table
+from horma.runtime import scratch_scope, settle
 from horma.sources import dump
 from horma.sources.dump_schema import DUMP
 from horma.sources.retail import RETAIL, Source, open_tables
@@ -34,16 +34,21 @@ def restore_dump(
     aren't enforced. Whatever isn't loaded goes to the table `quarantine` with its origin and
     reason. Returns an account of each table.
     """
-    checked = settle(dump.check_tuples(dump.insert_tuples(read_lines(spark, folder))))
-    loaded = settle_as_table(dump.first_per_key(checked), partition_by="table_name")
-    tables = {**dump.typed_tables(loaded), QUARANTINE: dump.not_loaded(checked, loaded)}
     store = TableStore(spark, output)
-    # Orders appended to an earlier restore are gone with it, so their record starts afresh too.
-    tables |= {name: store[name].where("false") for name in _APPEND_RECORD if name in store}
-    store.replace(tables)
+    restore_lines(read_lines(spark, folder), store)
     return _load_account(store)
 
 
+def restore_lines(lines: DataFrame, store: TableStore) -> None:
+    """Publish the tables and the quarantine of a dump's lines."""
+    with scratch_scope():
+        tuples = dump.sort_out(lines)
+        tables = {**tuples.tables(), QUARANTINE: tuples.not_loaded()}
+        # Orders appended to an earlier restore are gone with it, so their record starts afresh too.
+        tables |= {name: store[name].where("false") for name in _APPEND_RECORD if name in store}
+        store.replace(tables)
+
+
 def load_database_dump(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
     """Restore the landed dump as 20 typed tables, and count what was loaded and set aside."""
     return restore_dump(spark, unpack_landed(open_tables(spark, source), "dump"), output)
@@ -52,10 +57,9 @@ def load_database_dump(spark: SparkSession, source: Source, output: Output = Non
 def load_dump_sales(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
     """Publish the landed dump's sales as the table `receipts`, in one folder per month."""
     lines = dump.lines_into(landed_lines(open_tables(spark, source), "dump"), "ventas")
-    checked = settle(dump.check_tuples(dump.insert_tuples(lines)))
-    loaded = dump.first_per_key(checked)
+    tuples = dump.sort_out(lines)
     receipts = (
-        loaded.select(*dump.typed_fields(DUMP["ventas"].fields))
+        tuples.table("ventas")
         .toDF(*RETAIL["receipts"].columns)
         .withColumn("sale_month", month_label("sale_date"))
         # Few, well-sized files per month; a very large month is still written by many tasks.
@@ -65,7 +69,7 @@ def load_dump_sales(spark: SparkSession, source: Source, output: Output = None)
     store.publish(
         {
             "receipts": Replace(receipts, partition_by=["sale_month"]),
-            QUARANTINE: Replace(dump.not_loaded(checked, loaded)),
+            QUARANTINE: Replace(tuples.not_loaded()),
         }
     )
     return store["receipts"]

@@ -6,12 +6,14 @@ A field is bare `NULL`, a bare number, or single-quoted text with backslash esca
 
 from collections import defaultdict
 from collections.abc import Sequence
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from horma.functions.domains import column_specs, faults, specs_by_table, typed
 from horma.functions.text import fold
+from horma.operators.rows import stack
 from horma.runtime import settle_as_table
 from horma.sources.dump_schema import DUMP
 from horma.sources.schema import Field
@@ -26,6 +28,9 @@ BAD_COLUMN_LIST = "bad_column_list"
 INVALID = "invalid"
 DUPLICATE = "duplicate"
 
+# A dump may hold a whole table in one line. So many of its tuples go to a task together.
+TUPLES_PER_RUN = 10_000
+
 # Quantifiers are possessive, so a line of any length is matched in linear time without recursion.
 _NAME = r"`([A-Za-z0-9_]++)`"
 _TEXT = r"'(?:[^'\\]++|\\(?s:.))*+'"
@@ -64,15 +69,15 @@ def insert_tuples(
     is_whole = F.col("broken_line").isNull()
     if table is not None:
         inserts = inserts.where((F.col("table_name") == table) | ~is_whole)
-    tuples = F.transform(
-        F.regexp_extract_all(line, F.lit(_ANY_TUPLE), 0),
-        lambda text: F.transform(F.regexp_extract_all(text, F.lit(_ANY_FIELD), 0), _value),
-    )
+    tuples = F.when(is_whole, F.regexp_extract_all(line, F.lit(_ANY_TUPLE), 0))
+    fields = F.transform(F.regexp_extract_all("tuple", F.lit(_ANY_FIELD), 0), _value)
+    tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        inserts.select("*", F.posexplode_outer(F.when(is_whole, tuples)).alias("pos", "fields"))
+        inserts.select("*", F.posexplode_outer(tuples).alias("pos", "tuple"))
         .withColumn("tuple_no", F.zeroifnull(F.col("pos") + 1))
         .withColumn("table_name", F.when(is_whole, F.col("table_name")))
-        .select(*ORIGIN, *heading, "fields", "broken_line")
+        .repartition(tasks, "file_name", "line_no", F.floor(F.col("tuple_no") / TUPLES_PER_RUN))
+        .select(*ORIGIN, *heading, fields.alias("fields"), "broken_line")
     )
 
 
@@ -115,22 +120,49 @@ def check_named_tuples(tuples: DataFrame, fields: Sequence[Field]) -> DataFrame:
     ).withColumn("reason", _reason(F.col("faults").isNull(), BAD_COLUMN_LIST))
 
 
-def first_per_key(checked: DataFrame) -> DataFrame:
-    """Of each table's valid tuples with equal primary keys, the first in file order."""
-    same_key = Window.partitionBy("table_name", _primary_key()).orderBy(*ORIGIN)
-    return (
-        checked.where(F.col("reason").isNull())
-        .select(*ORIGIN, "table_name", "fields")
-        # The filter on the number lets every task drop its own later copies before the shuffle.
-        .withColumn("copy", F.row_number().over(same_key))
-        .where(F.col("copy") == 1)
-        .drop("copy")
-    )
+class SortedTuples:
+    """Checked tuples, stored once by table, told apart into those that load and those that don't.
 
+    Of a table's valid tuples with equal primary keys, the first in file order loads. Only the keys
+    are shuffled to find the others.
+    """
 
-def not_loaded(checked: DataFrame, loaded: DataFrame) -> DataFrame:
-    """Every checked line and tuple that isn't among `loaded`, each with its `reason`."""
-    return checked.join(loaded.select(*ORIGIN), ORIGIN, "left_anti").fillna({"reason": DUPLICATE})
+    def __init__(self, checked: DataFrame):
+        shelf = F.when(F.col("reason").isNull(), F.col("table_name")).otherwise(INVALID)
+        shelved = checked.withColumns({"shelf": shelf, "key": _primary_key()})
+        self._tuples = settle_as_table(shelved, partition_by="shelf")
+        self._columns = checked.columns
+
+        valid, origin = self._tuples.where(F.col("shelf") != INVALID), F.struct(*ORIGIN)
+        repeated = (
+            valid.groupBy("shelf", "key")
+            .agg(F.min(origin).alias("first"), F.count("*").alias("copies"))
+            .where("copies > 1")
+        )
+        later = valid.join(settle_as_table(repeated), ["shelf", "key"]).where(
+            origin > F.col("first")
+        )
+        self._duplicates = settle_as_table(later.withColumn("reason", F.lit(DUPLICATE)))
+
+    def table(self, name: str) -> DataFrame:
+        """The loaded rows of one table, with its columns and types."""
+        on_shelf = F.col("shelf") == name
+        rows = self._tuples.where(on_shelf)
+        if name in self._tables_with_duplicates:
+            rows = rows.join(self._duplicates.where(on_shelf).select(ORIGIN), ORIGIN, "left_anti")
+        return rows.select(typed_fields(DUMP[name].fields))
+
+    def tables(self) -> dict[str, DataFrame]:
+        return {name: self.table(name) for name in DUMP}
+
+    def not_loaded(self) -> DataFrame:
+        """Every other line and tuple, each with its `reason`."""
+        barred = self._tuples.where(F.col("shelf") == INVALID)
+        return stack(rows.select(self._columns) for rows in (barred, self._duplicates))
+
+    @cached_property
+    def _tables_with_duplicates(self) -> list[str]:
+        return self._duplicates.agg(F.collect_set("shelf")).first()[0]
 
 
 def typed_fields(fields: Sequence[Field]) -> list[Column]:
@@ -138,24 +170,18 @@ def typed_fields(fields: Sequence[Field]) -> list[Column]:
     return [typed(f"get(fields, {place})", field) for place, field in enumerate(fields)]
 
 
-def typed_tables(tuples: DataFrame) -> dict[str, DataFrame]:
-    """Valid tuples as the 20 typed tables. Keep them by `table_name`, so each reads its own."""
-    return {
-        name: tuples.where(F.col("table_name") == name).select(*typed_fields(table.fields))
-        for name, table in DUMP.items()
-    }
+def sort_out(lines: DataFrame) -> SortedTuples:
+    return SortedTuples(check_tuples(insert_tuples(lines)))
 
 
 def read_table(lines: DataFrame, table: str) -> DataFrame:
     """One table as restoring these dump lines would give it. Other tables' lines aren't parsed."""
-    loaded = first_per_key(check_tuples(insert_tuples(lines_into(lines, table))))
-    return loaded.select(*typed_fields(DUMP[table].fields))
+    return sort_out(lines_into(lines, table)).table(table)
 
 
 def load_tables(lines: DataFrame) -> dict[str, DataFrame]:
     """The tables that restoring these dump lines would give, without publishing them."""
-    loaded = first_per_key(check_tuples(insert_tuples(lines)))
-    return typed_tables(settle_as_table(loaded, partition_by="table_name"))
+    return sort_out(lines).tables()
 
 
 def _reason(condition: Column, reason: str) -> Column:

@@ -1,7 +1,7 @@
 """Text files as numbered lines: `file_name`, `line_no` from 1, and `line` without its LF or CRLF.
 
 A file's name starts with the folder that was read, as in `dump/data_01.sql`. Percent-escapes in
-names on disk are decoded.
+names on disk are decoded. A byte order mark is part of the first line, however a file is read.
 """
 
 import os
@@ -14,13 +14,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from horma.operators.rows import stack
-from horma.runtime import scratch_folder, settle
+from horma.runtime import scratch_folder, settle, settle_as_table
 from horma.sources.filesystem import Folder
 from horma.sources.schema import Tables
 
-# A file up to this size is read in one piece. Larger ones are split among tasks.
-WHOLE_FILE_BYTES = 4 * 2**20
+BYTE_ORDER_MARK = "\ufeff"
 
 _BY_LINE = {"lineSep": "\n", "recursiveFileLookup": True}
 
@@ -32,18 +30,17 @@ def split_lines(files: DataFrame) -> DataFrame:
     )
 
 
-def read_lines(
-    spark: SparkSession, folder: str | os.PathLike, whole_file_bytes: int = WHOLE_FILE_BYTES
-) -> DataFrame:
-    """The lines of all files in and below a folder, whatever their size."""
-    place = Folder(spark, folder)
-    is_large = F.col("_metadata.file_size") > whole_file_bytes
-    small = spark.read.text(place.path, wholetext=True, recursiveFileLookup=True).where(~is_large)
-    lines = split_lines(
-        small.select(_file_name("_metadata.file_path", place), F.col("value").alias("content"))
-    )
-    large = spark.read.text(place.path, **_BY_LINE).where(is_large)
-    return lines if large.isEmpty() else stack([lines, number_lines(_with_block(large), folder)])
+def read_lines(spark: SparkSession, folder: str | os.PathLike) -> DataFrame:
+    """The lines of all files in and below a folder. Spark splits large ones among tasks."""
+    blocks = _with_block(spark.read.text(Folder(spark, folder).path, **_BY_LINE))
+    return number_lines(blocks, folder)
+
+
+def folder_fingerprint(spark: SparkSession, folder: str | os.PathLike) -> str:
+    """A short name for the paths, sizes and times of all files in and below a folder."""
+    files = spark.read.load(Folder(spark, folder).path, "binaryFile", recursiveFileLookup=True)
+    state = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+    return files.agg(F.hex(F.zeroifnull(state))).first()[0].lower()
 
 
 def stream_blocks(reader: DataStreamReader, folder: str | os.PathLike) -> DataFrame:
@@ -52,23 +49,36 @@ def stream_blocks(reader: DataStreamReader, folder: str | os.PathLike) -> DataFr
 
 
 def number_lines(blocks: DataFrame, folder: str | os.PathLike) -> DataFrame:
-    """Number lines that were read block by block: by place in the block, after earlier blocks."""
+    """Number lines that were read block by block: by place in the block, after earlier blocks.
+
+    Spark's line reader swallows a byte order mark. It is put back where a file is longer than its
+    lines by just that much, with or without a line feed after the last.
+    """
     lines = settle(blocks.withColumn("place", F.monotonically_increasing_id()))
-    earlier = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    in_file = Window.partitionBy("path")
+    earlier = in_file.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    unread = F.col("file_size") - F.sum("bytes").over(in_file) - len(BYTE_ORDER_MARK.encode())
     shifts = (
-        lines.groupBy("path", "block")
-        .agg(F.min("place").alias("first"), F.count("*").alias("lines"))
+        lines.groupBy("path", "file_size", "block")
+        .agg(
+            F.min("place").alias("first"),
+            F.count("*").alias("lines"),
+            F.sum(F.octet_length("value") + 1).alias("bytes"),
+        )
         .select(
             "path",
             "block",
             _file_name("path", Folder(blocks.sparkSession, folder)),
             (F.zeroifnull(F.sum("lines").over(earlier)) + 1 - F.col("first")).alias("shift"),
+            unread.isin(0, -1).alias("is_marked"),
         )
     )
-    return lines.join(shifts, ["path", "block"]).select(
-        "file_name",
-        (F.col("place") + F.col("shift")).cast("int").alias("line_no"),
-        _without_carriage_return("value"),
+    line_no = (F.col("place") + F.col("shift")).cast("int")
+    mark = F.when(F.col("is_marked") & (line_no == 1), BYTE_ORDER_MARK).otherwise("")
+    return (
+        lines.join(settle_as_table(shifts), ["path", "block"])
+        .withColumn("value", F.concat(mark, "value"))
+        .select("file_name", line_no.alias("line_no"), _without_carriage_return("value"))
     )
 
 
@@ -130,6 +140,7 @@ def _on_all_cores(rows: DataFrame, *key: str) -> DataFrame:
 def _with_block(lines: DataFrame) -> DataFrame:
     return lines.select(
         F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_size"),
         F.col("_metadata.file_block_start").alias("block"),
         "value",
     )

@@ -37,13 +37,20 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def small_chain() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def data_folder() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01.", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def medium_chain() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def small_chain(data_folder) -> str:
+    return os.path.join(data_folder, "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def medium_chain(data_folder) -> str:
+    return os.path.join(data_folder, "sf0.01")
 
 
 @pytest.fixture(scope="session")

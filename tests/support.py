@@ -3,7 +3,7 @@
 import json
 import math
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
@@ -13,10 +13,11 @@ from unittest import mock
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
+from horma import runtime
 from horma.definitions import definition
 from horma.sources.filesystem import Folder
 from horma.sources.retail import DECLARED
@@ -131,6 +132,26 @@ def executed_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def before_storing(look: Callable[[DataFrame], None]) -> Iterator[None]:
+    """Show `look` every frame that is about to be written or checkpointed."""
+    write, checkpoint = DataFrameWriter.parquet, runtime.temporary_checkpoint
+
+    def look_and_write(writer: DataFrameWriter, *arguments, **options) -> None:
+        look(writer._df)
+        write(writer, *arguments, **options)
+
+    def look_and_checkpoint(rows: DataFrame) -> tuple:
+        look(rows)
+        return checkpoint(rows)
+
+    with (
+        mock.patch.object(DataFrameWriter, "parquet", look_and_write),
+        mock.patch.object(runtime, "temporary_checkpoint", look_and_checkpoint),
+    ):
+        yield
+
+
 @contextmanager
 def settings(spark: SparkSession, changed: dict[str, str]) -> Iterator[None]:
     before = {name: spark.conf.get(name) for name in changed}

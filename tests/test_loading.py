@@ -2,6 +2,8 @@
 
 from pathlib import Path
 
+import pytest
+
 from horma.jobs.census import load_census
 from horma.jobs.restore import (
     append_new_orders,
@@ -14,6 +16,7 @@ from horma.sources.dump import insert_tuples
 from horma.sources.dump_schema import DUMP
 from horma.sources.store import TableStore
 from horma.sources.text_files import read_lines, split_lines, unpack
+from horma.streaming.stock import DUMP_STOCK, follow_dump_stock
 from tests.support import frame, rows_of, settings, sorted_values, values
 
 FILES = "file_name string, content string"
@@ -34,11 +37,30 @@ def test_a_file_split_among_tasks_keeps_its_line_numbers(spark, tmp_path):
     (tmp_path / "in" / "large.txt").write_bytes("\r\n".join(lines).encode())
     (tmp_path / "in" / "small 100%.txt").write_bytes(b"only")
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
-        read = sorted_values(read_lines(spark, tmp_path / "in", whole_file_bytes=100))
+        read = sorted_values(read_lines(spark, tmp_path / "in"))
     expected = [("in/large.txt", n, line) for n, line in enumerate(lines, start=1)]
     assert read == [*expected, ("in/small 100%.txt", 1, "only")]
 
 
+@pytest.mark.parametrize("padding", [0, 5 * 2**20], ids=["small", "large"])
+def test_a_byte_order_mark_is_the_same_to_every_reader(spark, tmp_path, output, padding):
+    insert = "INSERT INTO `inventario_sucursales` VALUES ({},1,1,1);".format
+    comment = "-- " + "é" * padding
+    contents = {
+        "dump/ended.sql": f"\ufeff{insert(1)}\r\n{comment}\r\n{insert(2)}\r\n",
+        "dump/open.sql": f"\ufeff{insert(3)}\n{comment}\n{insert(4)}",
+        "dump/plain.sql": f"{insert(5)}\r\n{comment}\n\n\n",
+    }
+    files = frame(spark, FILES, *contents.items())
+    unpack(files, tmp_path)
+    store = TableStore(spark, output)
+    follow_dump_stock(store, tmp_path / "dump").awaitTermination()
+    assert sorted_values(store[DUMP_STOCK], "stock_id line_no") == [(2, 3), (4, 3), (5, 1)]
+    for lines in (read_lines(spark, tmp_path / "dump"), split_lines(files)):
+        tuples = insert_tuples(lines).selectExpr("int(fields[0])", "line_no")
+        assert sorted_values(tuples) == [(2, 3), (4, 3), (5, 1)]
+
+
 def test_unpacked_names_come_back_and_stay_inside_the_folder(spark, tmp_path):
     names = ["in/../../out", "in/_hidden", "in/.dot", "in/a b+c%20:é", "in/deep/er.sql", "in/x.gz"]
     unpack(frame(spark, FILES, *[(name, name) for name in names]), tmp_path / "root")
