@@ -3,6 +3,7 @@
 Two rules tie them together. An order that goes from pending straight to confirmed adds its lines
 to stock. Every update of a stock row is logged, even one that leaves the quantity as it was.
 The batch jobs and the streams all go through this one ledger, so they can share an output folder.
+Additions can be posted in any order, but a count can't: the ledger refuses to post one out of turn.
 """
 
 from collections.abc import Sequence
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from horma.operators.balances import chain_balances
 from horma.operators.ordered import number_rows
 from horma.operators.rows import stack
+from horma.operators.updates import update_where
 from horma.plans.order_status import (
     is_accepted,
     rejected,
@@ -20,15 +22,16 @@ from horma.plans.order_status import (
     screen_status_updates,
     with_last_seq,
 )
-from horma.runtime import settle, settle_as_table
+from horma.runtime import settle_as_table
 from horma.sources.retail import Source, open_tables
-from horma.sources.store import Append, Change, Output, TableStore, Upsert
+from horma.sources.store import Append, Change, Output, Section, TableStore
 
 ORDERS = "purchase_orders"
 STOCK = "branch_stock"
 LOG = "stock_audit"
 REJECTS = "rejected_updates"
 HANDLED = "handled_updates"
+COUNTED = "posted_counts"
 
 # Why a stock row changed.
 RESTOCK, COUNT, REPAIR = "restock", "count", "repair"
@@ -42,12 +45,20 @@ LOGGED_TABLE = "inventario_sucursales"
 LOG_SENTENCE = "Inventario actualizado. Cantidad cambió de%s a %s en sucursal %s"
 
 
+class LedgerConflict(RuntimeError):
+    """Going on in this output folder would leave the stock wrong. Nothing has been published."""
+
+
 class StockLedger:
     """The ledger in `output`. Until something is published there, it stands as `source` has it."""
 
     def __init__(self, spark: SparkSession, source: Source, output: Output = None):
         self.source = open_tables(spark, source)
         self.store = TableStore(spark, output)
+        if REJECTS in self.store and LOG not in self.store:
+            raise LedgerConflict(
+                f"The orders in {self.store.folder.path} took updates without being restocked."
+            )
 
     @property
     def orders(self) -> DataFrame:
@@ -55,12 +66,17 @@ class StockLedger:
 
     @property
     def stock(self) -> DataFrame:
-        return self._current(STOCK).withColumn("quantity", F.col("quantity").cast("bigint"))
+        return _widened(self._current(STOCK))
 
     @property
     def log(self) -> DataFrame:
         return self.store[LOG]
 
+    @property
+    def last_log_id(self) -> int:
+        """The log's ids have no gaps, so this is its length, which Parquet knows offhand."""
+        return self.log.count() if LOG in self.store else 0
+
     def effects_of(
         self, updates: DataFrame, order: Sequence[str], with_counts: bool = False
     ) -> dict[str, Change]:
@@ -68,41 +84,48 @@ class StockLedger:
 
         Every `seq` is handled once, so a repeated row, a rerun or an overlapping feed is harmless.
         """
-        orders = self.orders
-        # A feed touches few orders. Picking them out first keeps all others out of the shuffles.
-        named = updates.select("order_id").distinct()
-        touched = settle(orders.join(named, "order_id", "left_semi"))
+        touched = self._section(ORDERS, updates.select("order_id"))
+        orders = with_last_seq(touched.rows)
         fresh = self._unhandled(updates)
-        judged = replay(screen_status_updates(fresh, touched), order)
+        judged = replay(screen_status_updates(fresh, orders), order)
         if with_counts:
             judged = stack([judged, self._screen_counts(fresh)])
         judged = settle_as_table(judged)
 
         movements = self.restocks(judged.where("confirms"))
         accepted = judged.where(is_accepted())
+        changes = {REJECTS: Append(rejected(judged)), HANDLED: Append(judged.select("seq"))}
         if with_counts:
             counts = accepted.where(F.col("order_id").isNull()).select(
                 "stock_id", *_occasion(COUNT), F.col("new_quantity").alias("set_to")
             )
             movements = stack([movements, counts])
-        last_updates = (
-            accepted.where(F.col("order_id").isNotNull())
-            .groupBy("order_id")
-            .agg(F.max_by("status", "seq").alias("status"), F.max("seq").alias("last_seq"))
+            changes[COUNTED] = Append(counts.select("stock_id", "seq"))
+            if LOG in self.store:
+                _refuse_overtaken(counts, self.log.withColumnRenamed("record_id", "stock_id"))
+        if COUNTED in self.store:
+            _refuse_overtaken(movements, self.store[COUNTED])
+
+        last_updates = accepted.groupBy("order_id").agg(
+            F.max_by("status", "seq").alias("new_status"), F.max("seq").alias("seq")
+        )
+        updated = update_where(
+            orders.join(last_updates, "order_id", "left"),
+            F.col("seq").isNotNull(),
+            status=F.col("new_status"),
+            last_seq=F.col("seq"),
         )
-        changed_orders = touched.drop("status", "last_seq").join(last_updates, "order_id")
-        return {
-            ORDERS: Upsert(changed_orders, ["order_id"], initial=orders),
-            REJECTS: Append(rejected(judged)),
-            HANDLED: Append(judged.select("seq")),
-            **self.postings(movements, order),
-        }
+        changes[ORDERS] = touched.holding(updated.select(orders.columns))
+        return changes | self.postings(movements, order)
 
     def restocks(self, confirmations: DataFrame) -> DataFrame:
         """The stock movements that confirmations cause: one for each line of their orders."""
+        # The bounds let the scan skip the files of all other orders.
+        first, last = confirmations.agg(F.min("order_id"), F.max("order_id")).first()
+        lines = self.source["purchase_lines"].where(F.col("order_id").between(first, last))
         return (
             confirmations.select("order_id", *_occasion(RESTOCK))
-            .join(self.source["purchase_lines"].drop("unit_cost"), "order_id")
+            .join(lines.drop("unit_cost"), "order_id")
             .withColumnRenamed("quantity", "delta")
         )
 
@@ -112,15 +135,16 @@ class StockLedger:
         A movement has `stock_id`, `delta` or `set_to`, `cause`, `seq`, `order_id`, `changed_at`
         and `actor`.
         """
-        stock = self.stock
-        opening = stock.withColumnRenamed("quantity", "opening")
-        known = settle_as_table(movements).join(opening, "stock_id")
-        # The log's ids have no gaps, so its length, which Parquet knows offhand, is its last id.
-        last_id = self.log.count() if LOG in self.store else 0
-        chained = chain_balances(known, "stock_id", order)
-        entries = number_rows(chained, "log_id", [*order, "stock_id"], after=last_id)
-        changed_stock = entries.groupBy(*stock.drop("quantity").columns).agg(
-            F.max_by("after", "log_id").alias("quantity")
+        touched = self._section(STOCK, movements.select("stock_id"))
+        stock = _widened(touched.rows)
+        opening = stock.select("stock_id", "branch_id", F.col("quantity").alias("opening"))
+        chained = chain_balances(movements.join(opening, "stock_id"), "stock_id", order)
+        entries = number_rows(chained, "log_id", [*order, "stock_id"], after=self.last_log_id)
+        closing = entries.groupBy("stock_id").agg(F.max_by("after", "log_id").alias("closing"))
+        updated = (
+            stock.join(closing, "stock_id", "left")
+            .withColumn("quantity", F.coalesce("closing", "quantity"))
+            .select(stock.columns)
         )
         log = entries.select(
             "seq",
@@ -135,7 +159,7 @@ class StockLedger:
             F.format_string(LOG_SENTENCE, "before", "after", "branch_id").alias("description"),
             "actor",
         )
-        return {STOCK: Upsert(changed_stock, ["stock_id"], initial=stock), LOG: Append(log)}
+        return {STOCK: touched.holding(updated), LOG: Append(log)}
 
     def restock_account(self) -> DataFrame:
         """Every published stock row with the number and sum of the additions logged for it."""
@@ -163,6 +187,9 @@ class StockLedger:
     def _current(self, name: str) -> DataFrame:
         return self.store[name] if name in self.store else self.source[name]
 
+    def _section(self, name: str, keys: DataFrame) -> Section:
+        return self.store.section(name, keys, None if name in self.store else self.source[name])
+
     def _unhandled(self, updates: DataFrame) -> DataFrame:
         """The distinct updates that no earlier run or batch has applied or rejected."""
         distinct = updates.dropDuplicates(["seq"])
@@ -175,7 +202,8 @@ class StockLedger:
 
     def _screen_counts(self, updates: DataFrame) -> DataFrame:
         """The stock counts among `updates`, each with a `reason` if it is invalid."""
-        known = self.stock.select("stock_id", F.lit(True).alias("known"))
+        stock = self._section(STOCK, updates.select("stock_id")).rows
+        known = stock.select("stock_id", F.lit(True).alias("known"))
         reason = F.when(F.col("known").isNull(), UNKNOWN_STOCK).when(
             F.col("new_quantity").isNull(), NO_QUANTITY
         )
@@ -187,6 +215,24 @@ class StockLedger:
         )
 
 
+def _refuse_overtaken(movements: DataFrame, posted: DataFrame) -> None:
+    """Raise if one of the movements was made before something posted to the same stock row."""
+    (oldest,) = movements.agg(F.min("seq")).first()
+    newer = posted.where(F.col("seq") > oldest).groupBy("stock_id").agg(
+        F.max("seq").alias("newest")
+    )
+    if late := movements.join(newer, "stock_id").where("seq < newest").first():
+        raise LedgerConflict(
+            f"Update {late.seq} of stock row {late.stock_id} belongs before update {late.newest}, "
+            "which is already posted, and one of them is a count. Replay the whole feed, with its "
+            "counts, into a new folder."
+        )
+
+
+def _widened(stock: DataFrame) -> DataFrame:
+    return stock.withColumn("quantity", F.col("quantity").cast("bigint"))
+
+
 def _occasion(cause: str) -> list[Column | str]:
     """The columns that a movement takes over from its update."""
     return [F.lit(cause).alias("cause"), "seq", "changed_at", "arrived_at", "actor"]

@@ -9,7 +9,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from horma.functions.enums import CONFIRMED, PENDING, order_status, status_is
-from horma.jobs.ledger import ORDERS, REJECTS, REPAIR, RESTOCK, StockLedger
+from horma.jobs.ledger import (
+    COUNTED,
+    LOG,
+    ORDERS,
+    REJECTS,
+    REPAIR,
+    RESTOCK,
+    LedgerConflict,
+    StockLedger,
+)
 from horma.operators.rows import stack
 from horma.operators.updates import update_where
 from horma.plans.order_status import (
@@ -22,7 +31,6 @@ from horma.plans.order_status import (
     status_periods,
     with_last_seq,
 )
-from horma.plans.purchasing import purchase_order_stock
 from horma.runtime import settle, settle_as_table
 from horma.sources.retail import Source, open_tables
 from horma.sources.store import Output, Replace, TableStore, Upsert
@@ -39,39 +47,49 @@ def confirm_pending_orders(
 ) -> DataFrame:
     """Confirm all pending orders, or one, and show their lines with the stock before and after.
 
-    The log records `at` and `actor`, by default the current time and user.
+    Only what this run confirms is shown, so a rerun gives no rows. The log records `at` and
+    `actor`, by default the current time and user.
     """
     ledger = StockLedger(spark, source, output)
     chosen = status_is(PENDING)
     if order_id is not None:
         chosen &= F.col("order_id") == order_id
-    confirmations = ledger.orders.where(chosen).withColumns(_by_hand(at, actor))
+    orders, stock, logged_before = ledger.orders, ledger.stock, ledger.last_log_id
+    confirmations = orders.where(chosen).withColumns(_by_hand(at, actor))
     ledger.store.publish(
         {
-            ORDERS: Replace(update_where(ledger.orders, chosen, status=F.lit(CONFIRMED))),
+            ORDERS: Replace(update_where(orders, chosen, status=F.lit(CONFIRMED))),
             **ledger.postings(ledger.restocks(confirmations), ["order_id"]),
         }
     )
-    before = purchase_order_stock(spark, ledger.source).where(chosen).drop("status")
+    ordered = (F.col("new_quantity") - F.col("old_quantity")).cast("int").alias("ordered")
     return (
-        before.join(ledger.orders.select("order_id", "status"), "order_id")
-        .join(ledger.stock, "stock_id")
+        ledger.log.where(F.col("log_id") > logged_before)
+        .withColumnRenamed("record_id", "stock_id")
+        .join(ledger.orders, "order_id")
+        .join(stock.select("stock_id", F.col("quantity").alias("on_hand_before")), "stock_id")
+        .join(ledger.stock.select("stock_id", F.col("quantity").alias("on_hand_after")), "stock_id")
         .select(
             "order_id",
             "stock_id",
             "order_date",
             "status",
-            "ordered",
-            F.col("on_hand").cast("bigint").alias("on_hand_before"),
-            F.col("quantity").alias("on_hand_after"),
+            ordered,
+            "on_hand_before",
+            "on_hand_after",
         )
     )
 
 
 def apply_order_statuses(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
-    """Give every order the status of its last valid update. Stock is not touched."""
+    """Give every order the status of its last valid update.
+
+    Stock is not touched, so this job and the stock ledger refuse each other's output folders.
+    """
     db = open_tables(spark, source)
     store = TableStore(spark, output)
+    if LOG in store:
+        raise LedgerConflict(f"The orders in {store.folder.path} change only along with the stock.")
     orders = with_last_seq(store[ORDERS] if ORDERS in store else db[ORDERS])
     updates = db["row_updates"].dropDuplicates(["seq"])
     feed = settle(
@@ -127,8 +145,13 @@ def late_update_repair(spark: SparkSession, source: Source, output: Output = Non
     `source` holds the whole feed and the tables from before it. `output` is the live ledger, which
     is first brought up to date. Only the orders with a stale update are then replayed as they were
     made, and what they should have added is set against what they, and earlier repairs, did add.
+    A ledger with stock counts is refused, since a count may already include what was missed.
     """
     ledger = StockLedger(spark, source, output)
+    if COUNTED in ledger.store:
+        raise LedgerConflict(
+            f"{ledger.store.folder.path} holds stock counts and can't be repaired."
+        )
     updates = ledger.source["row_updates"]
     ledger.store.publish(ledger.effects_of(updates, AS_ARRIVED))
 

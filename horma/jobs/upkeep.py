@@ -9,11 +9,13 @@ from horma.functions.dates import CLOSING_DATE
 from horma.operators.updates import merge_summaries
 from horma.plans import facts
 from horma.plans.products import MERGED_MEASURES, sales_measures
+from horma.runtime import settle_as_table
 from horma.sources.retail import Source, open_tables
 from horma.sources.schema import MONEY
-from horma.sources.store import Output, TableStore, Upsert
+from horma.sources.store import Output, Replace, TableStore
 
 SUMMARY = "product_summary"
+INCREMENT = "new_sale_lines"
 
 
 def backfill_sale_totals(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
@@ -25,16 +27,17 @@ def backfill_sale_totals(spark: SparkSession, source: Source, output: Output = N
     receipts = db["receipts"]
     has_total = F.col("total").isNotNull()
     # Only the few receipts without a total meet the lines; the others are copied straight through.
+    lacking = settle_as_table(receipts.where(~has_total))
+    their_lines = db["receipt_lines"].join(lacking, "sale_id", "left_semi")
     filled = (
-        receipts.where(~has_total)
-        .join(facts.line_totals(db), "sale_id", "left")
+        lacking.join(facts.line_totals({"receipt_lines": their_lines}), "sale_id", "left")
         .withColumn("total", F.col("line_total").try_cast(MONEY.sql_type))
         .select(*receipts.columns)
     )
     store = TableStore(spark, output)
     store.replace({"receipts": receipts.where(has_total).unionByName(filled)})
 
-    gaps = receipts.where(~has_total).select("sale_id", F.lit(True).alias("was_missing"))
+    gaps = lacking.select("sale_id", F.lit(True).alias("was_missing"))
     origin = F.when(~has_total, "missing").when(F.col("was_missing"), "filled").otherwise("stored")
     return (
         store["receipts"]
@@ -43,26 +46,26 @@ def backfill_sale_totals(spark: SparkSession, source: Source, output: Output = N
     )
 
 
-def merge_sales(store: TableStore, label: str, receipts: DataFrame, lines: DataFrame) -> None:
-    """Add the lines of `receipts` to the stored summary per SKU, unless `label` was merged before.
+def merge_sales(store: TableStore, label: str, lines: DataFrame, **beside: DataFrame) -> None:
+    """Add lines with their `sale_date` to the summary per SKU, unless `label` was merged before.
 
-    Each summary row names the first and the last increment that touched it.
+    Each summary row names the first and the last increment that touched it. Any tables `beside` are
+    published in the same step.
     """
     merged = store.notes.get("increments", [])
     if label in merged:
         return
-    # Lines carry no date, but the range of the new sale ids lets the scan skip the older files.
-    lowest, highest = receipts.agg(F.min("sale_id"), F.max("sale_id")).first()
     increment = (
-        lines.where(F.col("sale_id").between(F.lit(lowest), F.lit(highest)))
-        .join(receipts, "sale_id")
-        .groupBy("sku_id")
+        lines.groupBy("sku_id")
         .agg(*sales_measures())
         .withColumns(dict.fromkeys(["first_increment", "last_increment"], F.lit(len(merged))))
     )
     measures = {**MERGED_MEASURES, "first_increment": F.min, "last_increment": F.max}
-    changed = merge_summaries(store.get(SUMMARY), increment, ["sku_id"], measures)
-    store.publish({SUMMARY: Upsert(changed, ["sku_id"])}, increments=[*merged, label])
+    stored = store.section(SUMMARY, lines.select("sku_id"))
+    changed = merge_summaries(stored.rows, increment, ["sku_id"], measures)
+    changes = {name: Replace(rows) for name, rows in beside.items()}
+    changes[SUMMARY] = stored.upsert(changed, ["sku_id"])
+    store.publish(changes, increments=[*merged, label])
 
 
 def refresh_product_stats(
@@ -74,16 +77,17 @@ def refresh_product_stats(
 ) -> DataFrame:
     """Summarize the sales before `since` per SKU, then merge in the later ones as one increment.
 
-    `action` says whether the increment inserted, updated or kept a row.
+    The first step lands the later lines as a table of their own, and the merge reads nothing else
+    of the sales. `action` says whether the increment inserted, updated or kept a row.
     """
-    db = open_tables(spark, source)
     store = TableStore(spark, output)
-    is_new = F.col("sale_date") >= F.lit(since)
-    steps = {f"before {since}": ~is_new, f"since {since}": is_new}
-    if not set(store.notes.get("increments", [])) <= set(steps):
+    first, second = f"before {since}", f"since {since}"
+    if not set(store.notes.get("increments", [])) <= {first, second}:
         raise ValueError("The stored summary holds other increments; add to it with merge_sales.")
-    for label, period in steps.items():
-        merge_sales(store, label, db["receipts"].where(period), db["receipt_lines"])
+    if INCREMENT not in store:
+        lines, is_new = facts.dated_lines(open_tables(spark, source)), F.col("sale_date") >= since
+        merge_sales(store, first, lines.where(~is_new), **{INCREMENT: lines.where(is_new)})
+    merge_sales(store, second, store[INCREMENT])
     action = (
         F.when(F.col("first_increment") > 0, "inserted")
         .when(F.col("last_increment") > 0, "updated")

@@ -3,6 +3,9 @@
 Every write goes to a new subfolder, and a numbered manifest that lists the current subfolders is
 created last. Readers follow the newest manifest, so they never see a half-written table, and a job
 may read the very table that it replaces. Nothing is overwritten or deleted. One job at a time.
+
+A table that changes by key has a subfolder for each range of keys. A change reads and rewrites only
+the ranges that it touches.
 """
 
 import json
@@ -10,20 +13,22 @@ import os
 import threading
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from horma.operators.rows import stack
 from horma.operators.updates import upsert
 from horma.runtime import run_together, scratch_folder
 from horma.sources.filesystem import Folder
 
-# Upserts are kept as small layers over a table until there are this many; then it is rewritten.
-MAX_LAYERS = 12
+# A range has about a million consecutive ids. Those beyond 32 bits share the ranges of lower ones.
+RANGE_BITS = 20
+MAX_RANGES = 4096
+
+_RANGE = "key_range"
 
 Output = str | os.PathLike | None
 
@@ -52,7 +57,25 @@ class Upsert:
     initial: DataFrame | None = None
 
 
-Change = Replace | Append | Upsert
+@dataclass(frozen=True)
+class Section:
+    """A table's rows in some `ranges` of the integer column `key`, or in all if those are None.
+
+    Get one from `TableStore.section`. Published, its rows replace what those ranges held.
+    """
+
+    rows: DataFrame | None
+    key: str
+    ranges: frozenset[str] | None = None
+
+    def holding(self, rows: DataFrame) -> "Section":
+        return replace(self, rows=rows)
+
+    def upsert(self, rows: DataFrame, key: Sequence[str]) -> "Section":
+        return self.holding(rows if self.rows is None else upsert(self.rows, rows, key))
+
+
+Change = Replace | Append | Upsert | Section
 
 
 class TableStore(Mapping[str, DataFrame]):
@@ -91,17 +114,19 @@ class TableStore(Mapping[str, DataFrame]):
 
     def __getitem__(self, name: str) -> DataFrame:
         table = self._current["tables"][name]
-        base = self._read(table, table["parts"])
-        if not table["layers"]:
-            return base
-        layers = stack(
-            self._read(table, [layer]).withColumn("_layer", F.lit(age))
-            for age, layer in enumerate(table["layers"])
-        )
-        if len(table["layers"]) > 1:
-            newest = layers.groupBy(*table["key"]).agg(F.max("_layer").alias("_layer"))
-            layers = layers.join(newest, newest.columns)
-        return upsert(base, layers.drop("_layer"), table["key"])
+        return self._read(table, [*table["parts"], *table["ranges"].values()])
+
+    def section(self, name: str, keys: DataFrame, initial: DataFrame | None = None) -> Section:
+        """The part of a table in which the values of the one column of `keys` lie.
+
+        A table that isn't kept by ranges of that column yet comes whole; a new one is `initial`.
+        """
+        (key,), table = keys.columns, self._current["tables"].get(name)
+        if table is None or table.get("ranged_by") != [key, RANGE_BITS]:
+            return Section(self.get(name, initial), key)
+        ranges = frozenset(map(str, keys.agg(F.collect_set(_range_of(key))).first()[0]))
+        parts = [part for each, part in table["ranges"].items() if each in ranges]
+        return Section(self._read(table, parts), key, ranges)
 
     def publish(self, changes: Mapping[str, Change], **notes) -> None:
         """Write all the changes, then make them and the notes visible in one step."""
@@ -126,25 +151,36 @@ class TableStore(Mapping[str, DataFrame]):
         match change:
             case Replace(rows, partition_by):
                 return self._rewrite(name, rows, partition_by)
-            case Upsert(rows, key, initial) if table is None and initial is not None:
-                return self._rewrite(name, upsert(initial, rows, key))
-            case Append(rows) | Upsert(rows) if table is None:
+            case Append(rows) if table is None:
                 return self._rewrite(name, rows)
-            case Append(rows) if table["layers"]:
-                return self._rewrite(name, self[name].unionByName(rows))
             case Append(rows):
                 part = self._write(name, _conform(rows, table))
-                return {**table, "parts": [*table["parts"], part]}
-            case Upsert(rows, key) if _takes_layer(table, key):
-                layer = self._write(name, _conform(rows, table))
-                return {**table, "key": list(key), "layers": [*table["layers"], layer]}
-            case Upsert(rows, key):
-                return self._rewrite(name, upsert(self[name], _conform(rows, table), key))
-        raise TypeError(f"{name}: expected Replace, Append or Upsert, got {change!r}")
+                return {**table, "parts": [*table["parts"], part], "ranged_by": None}
+            case Upsert(rows, key, initial):
+                section = self.section(name, rows.select(key[0]), initial)
+                return self._apply(name, section.upsert(rows, key))
+            case Section():
+                return self._rewrite_section(name, change, table)
+        raise TypeError(f"{name}: expected Replace, Append, Upsert or Section, got {change!r}")
 
     def _rewrite(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> dict:
-        part = self._write(name, rows, partition_by)
-        return {"schema": rows.schema.toNullable().jsonValue(), "parts": [part], "layers": []}
+        return _entry(rows, parts=[self._write(name, rows, partition_by)], ranges={})
+
+    def _rewrite_section(self, name: str, section: Section, table: dict | None) -> dict:
+        rows, kept = section.rows, {}
+        if section.ranges is not None:
+            rows = _conform(rows, table)
+            kept = {n: part for n, part in table["ranges"].items() if n not in section.ranges}
+        ranged = rows.withColumn(_RANGE, _range_of(section.key)).hint("rebalance", _RANGE)
+        part = self._write(name, ranged, [_RANGE])
+        written = {
+            entry.removeprefix(f"{_RANGE}="): f"{part}/{entry}"
+            for entry in (self.folder / part).names()
+            if entry.startswith(_RANGE)
+        }
+        if written.keys() & kept.keys():
+            raise ValueError(f"{name}: some rows have a {section.key} outside their section")
+        return _entry(rows, parts=[], ranges=kept | written, ranged_by=[section.key, RANGE_BITS])
 
     def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
         part = f"{name}/v{self.version + 1}-{uuid.uuid4().hex[:12]}"
@@ -165,5 +201,9 @@ def _conform(rows: DataFrame, table: dict) -> DataFrame:
     return rows.to(schema)
 
 
-def _takes_layer(table: dict, key: Sequence[str]) -> bool:
-    return len(table["layers"]) < MAX_LAYERS and table.get("key", list(key)) == list(key)
+def _entry(rows: DataFrame, **layout) -> dict:
+    return {"schema": rows.schema.toNullable().jsonValue(), **layout}
+
+
+def _range_of(key: str) -> Column:
+    return F.pmod(F.shiftright(key, RANGE_BITS), F.lit(MAX_RANGES))

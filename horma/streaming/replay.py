@@ -92,7 +92,7 @@ def stream_customer_lapses(
     db, store = open_tables(spark, source), TableStore(spark, output)
     receipts = _Backlog(store, "receipts", db["receipts"], F.col("sale_id"), deliveries)
     _work_off([receipts], lambda: sales.follow_customer_spells(store, receipts.inbox, as_of))
-    return store[sales.SPELLS]
+    return sales.customer_spells(store, as_of)
 
 
 class _Backlog:

@@ -50,8 +50,9 @@ def keep_current(
     store: TableStore,
     effects_of: Callable[[DataFrame], Mapping[str, Change]],
     pace: Pace,
+    **notes: str,
 ) -> StreamingQuery:
-    """Start publishing the effects of each batch, resuming where an earlier run stopped."""
+    """Start publishing each batch's effects and `notes`, resuming where an earlier run stopped."""
     if "last_batch" in store.notes and not store.folder.holds(CHECKPOINT):
         raise RuntimeError(f"{store.folder.path} has lost its {CHECKPOINT} and can't resume.")
 
@@ -59,7 +60,7 @@ def keep_current(
         # Spark repeats a batch if it was stopped before noting that the batch was done.
         if batch_id > store.notes.get("last_batch", -1):
             with scratch_scope():
-                store.publish(effects_of(batch), last_batch=batch_id)
+                store.publish(effects_of(batch), last_batch=batch_id, **notes)
 
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     return (

@@ -13,7 +13,7 @@ from horma.operators.updates import merge_summaries
 from horma.plans.products import MERGED_MEASURES, sales_measures
 from horma.runtime import settle_as_table
 from horma.sources.retail import RETAIL
-from horma.sources.store import Append, Change, Replace, TableStore, Upsert
+from horma.sources.store import Append, Change, Section, TableStore
 from horma.streaming.runner import CATCH_UP, Inbox, Pace, keep_current, read_inbox
 
 DAILY_REVENUE = "branch_daily_revenue"
@@ -43,9 +43,10 @@ def follow_daily_revenue(
                 F.max("total").alias("largest_sale"),
             )
         )
-        changed = merge_summaries(store.get(DAILY_REVENUE), increment, key, measures)
+        stored = store.section(DAILY_REVENUE, branches.select("branch_id"))
+        changed = merge_summaries(stored.rows, increment, key, measures)
         return {
-            DAILY_REVENUE: Upsert(changed, key),
+            DAILY_REVENUE: stored.upsert(changed, key),
             UNKNOWN_SELLERS: Append(receipts.join(branches, "seller_id", "left_anti")),
         }
 
@@ -61,27 +62,30 @@ def follow_product_sales(
     join of two streams without a watermark would have to keep every line for ever.
     """
 
-    def with_stored(name: str, rows: DataFrame) -> DataFrame:
-        return stack([store[name], rows]) if name in store else rows
+    def with_stored(name: str, rows: DataFrame, sales: DataFrame) -> Section:
+        stored = store.section(name, sales, initial=rows.limit(0))
+        return stored.holding(stack([stored.rows, rows]))
 
     def effects_of(batch: DataFrame) -> dict[str, Change]:
         receipts = batch.where("is_receipt").select("sale_id", "sale_date")
         arrived = batch.where(~F.col("is_receipt")).select(*RETAIL["receipt_lines"].columns)
-        lines = with_stored(WAITING_LINES, arrived)
+        seen = with_stored(SEEN_RECEIPTS, receipts, batch.select("sale_id"))
+        waiting = with_stored(WAITING_LINES, arrived, batch.select("sale_id"))
+        lines = waiting.rows
         wanted = lines.select("sale_id").distinct()
-        seen = with_stored(SEEN_RECEIPTS, receipts)
-        found = settle_as_table(seen.join(wanted, "sale_id", "left_semi"))
+        found = settle_as_table(seen.rows.join(wanted, "sale_id", "left_semi"))
         increment = (
             lines.join(found, "sale_id")
             .groupBy("sku_id")
             .agg(*sales_measures(), F.sum("subtotal").alias("revenue"))
         )
         measures = {**MERGED_MEASURES, "revenue": F.sum}
-        changed = merge_summaries(store.get(PRODUCT_STATS), increment, ["sku_id"], measures)
+        stats = store.section(PRODUCT_STATS, lines.select("sku_id"))
+        changed = merge_summaries(stats.rows, increment, ["sku_id"], measures)
         return {
-            PRODUCT_STATS: Upsert(changed, ["sku_id"]),
-            SEEN_RECEIPTS: Append(receipts),
-            WAITING_LINES: Replace(lines.join(found, "sale_id", "left_anti")),
+            PRODUCT_STATS: stats.upsert(changed, ["sku_id"]),
+            SEEN_RECEIPTS: seen,
+            WAITING_LINES: waiting.holding(lines.join(found, "sale_id", "left_anti")),
         }
 
     receipts = read_inbox(store.spark, receipt_inbox, "receipts", pace)
@@ -100,36 +104,53 @@ def follow_customer_spells(
 ) -> StreamingQuery:
     """Keep each customer's spells of buying current: runs of sales at most `days` days apart.
 
-    A late receipt can bridge two spells. Receipts dated after `as_of` are ignored.
+    A late receipt can bridge two spells. A day after `as_of` is stored as a stretch of its own, and
+    joins a spell once the stream or a reader has reached it. Read them with `customer_spells`.
     """
+    reached = max(as_of, _joined_up_to(store))
 
     def effects_of(receipts: DataFrame) -> dict[str, Change]:
         stretches = (
-            receipts.where(up_to("sale_date", as_of))
-            .groupBy("customer_id", F.col("sale_date").alias("first_sale"))
+            receipts.groupBy("customer_id", F.col("sale_date").alias("first_sale"))
             .agg(F.count("*").alias("sales"), F.sum("total").alias("spend"))
             .withColumn("last_sale", F.col("first_sale"))
         )
-        if SPELLS in store:
-            buyers = receipts.select("customer_id").distinct()
-            stretches = stack([stretches, store[SPELLS].join(buyers, "customer_id", "left_semi")])
-        return {SPELLS: Upsert(_join_up(stretches, as_of, days), ["customer_id"])}
+        buyers = receipts.select("customer_id")
+        stored = store.section(SPELLS, buyers)
+        if stored.rows is not None:
+            earlier = stored.rows.join(buyers.distinct(), "customer_id", "left_semi")
+            stretches = stack([stretches, earlier])
+        return {SPELLS: stored.upsert(_join_up(stretches, reached, days), ["customer_id"])}
+
+    receipts = read_inbox(store.spark, inbox, "receipts", pace).drop("sale_time")
+    return keep_current(receipts, store, effects_of, pace, as_of=reached.isoformat())
+
+
+def customer_spells(store: TableStore, as_of: date, days: int = LAPSE_DAYS) -> DataFrame:
+    """The stored spells as they stand on a day, each with its outcome; later sales are ignored."""
+    if as_of < _joined_up_to(store):
+        raise ValueError(f"The spells already include sales up to {_joined_up_to(store)}.")
+    history = Window.partitionBy("customer_id").orderBy("first_sale")
+    outcome = (
+        F.when(F.lead("first_sale").over(history).isNotNull(), "returned")
+        .when(F.datediff(F.lit(as_of), "last_sale") > days, "lapsed")
+        .otherwise("active")
+    )
+    spells = _join_up(store[SPELLS].where(up_to("first_sale", as_of)), as_of, days)
+    return spells.withColumn("outcome", outcome)
+
 
-    receipts = read_inbox(store.spark, inbox, "receipts", pace)
-    return keep_current(receipts.drop("sale_time"), store, effects_of, pace)
+def _joined_up_to(store: TableStore) -> date:
+    return date.fromisoformat(store.notes.get("as_of", date.min.isoformat()))
 
 
 def _join_up(stretches: DataFrame, as_of: date, days: int) -> DataFrame:
-    """Merge stretches of days into spells. The calendar bounds a customer's stretches."""
+    """Merge the stretches of days up to `as_of` into spells. The calendar bounds a customer's."""
     history = Window.partitionBy("customer_id").orderBy("first_sale", "last_sale")
     reached = F.max("last_sale").over(history.rowsBetween(Window.unboundedPreceding, -1))
-    outcome = (
-        F.when(F.lead("first_sale").over(history).isNotNull(), "returned")
-        .when(F.datediff(F.lit(as_of), "last_sale") > days, "lapsed")
-        .otherwise("active")
-    )
+    longest_gap = F.when(up_to("first_sale", as_of), days).otherwise(0)
     return (
-        stretches.withColumn("after_gap", F.datediff("first_sale", reached) > days)
+        stretches.withColumn("after_gap", F.datediff("first_sale", reached) > longest_gap)
         .withColumn("spell", F.count_if("after_gap").over(history))
         .groupBy("customer_id", "spell")
         .agg(
@@ -138,6 +159,5 @@ def _join_up(stretches: DataFrame, as_of: date, days: int) -> DataFrame:
             F.sum("sales").alias("sales"),
             sum_or_zero("spend").cast(MONEY_TOTAL).alias("spend"),
         )
-        .withColumn("outcome", outcome)
         .drop("spell")
     )

@@ -12,7 +12,7 @@ from horma.plans.order_status import AS_ARRIVED
 from horma.runtime import settle
 from horma.sources import dump
 from horma.sources.dump_schema import DUMP
-from horma.sources.store import Append, Change, TableStore, Upsert
+from horma.sources.store import Append, Change, TableStore
 from horma.sources.text_files import number_lines, stream_blocks
 from horma.streaming.runner import CATCH_UP, Inbox, Pace, keep_current, read_inbox
 
@@ -57,9 +57,10 @@ def follow_dump_stock(store: TableStore, inbox: Inbox, pace: Pace = CATCH_UP) ->
             .groupBy("stock_id")
             .agg(*[combine(name).alias(name) for name, combine in measures.items()])
         )
-        changed = merge_summaries(store.get(DUMP_STOCK), increment, ["stock_id"], measures)
+        stored = store.section(DUMP_STOCK, increment.select("stock_id"))
+        changed = merge_summaries(stored.rows, increment, ["stock_id"], measures)
         return {
-            DUMP_STOCK: Upsert(changed, ["stock_id"]),
+            DUMP_STOCK: stored.upsert(changed, ["stock_id"]),
             QUARANTINE: Append(checked.where(F.col("reason").isNotNull())),
         }
 

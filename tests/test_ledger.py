@@ -1,15 +1,24 @@
 """Orders, stock and the audit log under batch jobs and the stream."""
 
 from datetime import datetime
+from itertools import permutations
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from horma.jobs import restock
-from horma.jobs.ledger import REJECTS, StockLedger
+from horma.jobs.ledger import REJECTS, LedgerConflict, StockLedger
 from horma.sources.store import TableStore
 from horma.streaming.stock import follow_status_updates
-from tests.support import deliver, forget_last_commit, rows_of, sorted_values, stopping_at, values
+from tests.support import (
+    before_storing,
+    deliver,
+    forget_last_commit,
+    rows_of,
+    sorted_values,
+    stopping_at,
+    values,
+)
 
 ENTRY = "log_id cause old_quantity new_quantity"
 
@@ -39,8 +48,9 @@ def test_confirming_logs_chained_entries_and_only_once(spark, shop, output):
     assert values(first, "order_id status on_hand_before on_hand_after") == [
         (2, "Confirmado", 2, 7)
     ]
-    for _ in range(2):
-        restock.confirm_pending_orders(spark, source, output)
+    second = restock.confirm_pending_orders(spark, source, output)
+    assert values(second, "order_id ordered on_hand_before on_hand_after") == [(1, 3, 7, 10)]
+    assert values(restock.confirm_pending_orders(spark, source, output)) == []
 
     ledger = StockLedger(spark, source, output)
     assert values(ledger.stock, "quantity") == [10]
@@ -50,6 +60,72 @@ def test_confirming_logs_chained_entries_and_only_once(spark, shop, output):
     ]
 
 
+def test_an_order_cancelled_in_the_ledger_is_not_confirmed(spark, shop, output):
+    source = shop(statuses((1, 1, "Cancelado")))
+    restock.restock_on_confirm(spark, source, output)
+    confirmed = restock.confirm_pending_orders(spark, source, output)
+    assert values(confirmed, "order_id ordered on_hand_before on_hand_after") == [(2, 5, 2, 7)]
+
+
+@pytest.mark.parametrize("jobs", [*permutations(["statuses", "restocks", "counts"])], ids="-".join)
+def test_jobs_that_share_a_folder_agree_or_refuse(spark, shop, output, jobs):
+    feed = statuses((1, 1, "Confirmado"), (3, 9, "Confirmado"), (4, 2, "Confirmado"))
+    source = shop(feed + rows_of("seq stock_id new_quantity", (2, 1, 0)))
+    run = {
+        "statuses": restock.apply_order_statuses,
+        "restocks": restock.restock_on_confirm,
+        "counts": restock.stock_count_audit,
+    }
+    first, *later = jobs
+    run[first](spark, source, output)
+    for job in later:
+        if (first, job) == ("counts", "restocks"):
+            run[job](spark, source, output)
+        else:
+            with pytest.raises(LedgerConflict):
+                run[job](spark, source, output)
+
+    store = TableStore(spark, output)
+    assert values(store[REJECTS], "seq") == [3]
+    assert values(store["purchase_orders"], "status") == ["Confirmado"] * 2
+    if first != "statuses":
+        log = {"restocks": [(1, 5), (4, 10)], "counts": [(1, 5), (2, 0), (4, 5)]}[first]
+        assert values(store["stock_audit"].orderBy("log_id"), "seq new_quantity") == log
+        assert values(store["branch_stock"], "quantity") == [log[-1][1]]
+
+
+def test_counts_are_posted_only_in_their_turn(spark, shop, output):
+    restock.restock_on_confirm(spark, shop(statuses((1, 1, "Confirmado"))), output)
+    count = rows_of("seq stock_id new_quantity", (5, 1, 9))
+    log = restock.stock_count_audit(spark, shop(count), output)
+    assert sorted_values(log, "seq old_quantity new_quantity") == [(1, 2, 5), (5, 5, 9)]
+    with pytest.raises(LedgerConflict, match="Update 4 of stock row 1 belongs before update 5"):
+        restock.restock_on_confirm(spark, shop(statuses((4, 2, "Confirmado"))), output)
+
+
+def test_a_batch_reads_and_rewrites_only_its_own_ranges(spark, tables, tmp_path, output):
+    far = 2**30
+    source = tables(
+        branch_stock=rows_of("stock_id", 1, far),
+        purchase_orders=rows_of("order_id", 1, far),
+        purchase_lines=rows_of("order_id stock_id", (1, 1), (far, far)),
+    )
+    ledger, read = StockLedger(spark, source, output), set()
+
+    def files_after(*update) -> set[str]:
+        deliver(tmp_path / "inbox", "row_updates", statuses(update))
+        follow_status_updates(ledger, tmp_path / "inbox").awaitTermination()
+        return {*ledger.orders.inputFiles(), *ledger.stock.inputFiles()}
+
+    before = files_after(1, far, "Confirmado")
+    with before_storing(lambda rows: read.update(rows.inputFiles())):
+        after = files_after(2, 1, "Confirmado")
+    own = {path for path in before if "=0/" in path}
+    assert len(before) == 4 and len(own) == 2
+    assert read & before == before - after == own
+    assert values(ledger.stock, "quantity") == [2, 2]
+
+
 def test_only_a_step_from_pending_to_confirmed_restocks(spark, shop):
     feed = statuses(
         (1, 1, "Confirmado"),

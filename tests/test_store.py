@@ -4,7 +4,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from horma.runtime import CHECKPOINT_SETTING, scratch_folder, scratch_scope, shared_folder
+from horma.runtime import CHECKPOINT_SETTING, scratch_folder, scratch_scope, settle, shared_folder
 from horma.sources import store as store_module
 from horma.sources.filesystem import Folder
 from horma.sources.store import Append, Replace, TableStore, Upsert
@@ -49,8 +49,8 @@ def test_appends_match_columns_by_name(spark, output):
         store.publish({"t": Append(frame(spark, "key int", 3))})
 
 
-def test_upserts_replace_all_rows_of_a_key_before_and_after_a_rewrite(spark, output, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_LAYERS", 2)
+def test_upserts_replace_all_rows_of_a_key_in_old_and_new_ranges(spark, output, monkeypatch):
+    monkeypatch.setattr(store_module, "RANGE_BITS", 1)
     store = TableStore(spark, output)
     expected = [(1, "a"), (2, "a"), (3, "a")]
     initial = frame(spark, PAIR, *expected)
@@ -60,6 +60,18 @@ def test_upserts_replace_all_rows_of_a_key_before_and_after_a_rewrite(spark, out
         assert sorted_values(TableStore(spark, output)["t"]) == expected
 
 
+def test_a_section_can_be_emptied_but_not_overstepped(spark, output, monkeypatch):
+    monkeypatch.setattr(store_module, "RANGE_BITS", 1)
+    store = TableStore(spark, output)
+    store.publish({"t": Upsert(frame(spark, PAIR, (0, "a"), (1, "b"), (2, "c")), ["key"])})
+    section = store.section("t", frame(spark, "key int", 1))
+    assert sorted_values(section.rows) == [(0, "a"), (1, "b")]
+    with pytest.raises(ValueError, match="outside"):
+        store.publish({"t": section.holding(frame(spark, PAIR, (3, "d")))})
+    store.publish({"t": section.holding(frame(spark, PAIR))})
+    assert sorted_values(store["t"]) == [(2, "c")]
+
+
 def test_partition_columns_keep_their_place_and_type(spark, output):
     store = TableStore(spark, output)
     store.publish({"t": Replace(frame(spark, "code string, n int", ("007", 1)), ["code"])})
@@ -91,6 +103,19 @@ def test_a_scope_removes_only_the_scratch_folders_made_inside_it(spark):
     assert [Folder(spark, path).exists() for path in (before, inside, after)] == [True, False, True]
 
 
+def test_a_scope_releases_its_checkpoints_but_not_its_result(spark):
+    def checkpoints() -> set[str]:
+        return set(Folder(spark, spark.sparkContext.getCheckpointDir()).names())
+
+    outside = settle(spark.range(3))
+    before = checkpoints()
+    with scratch_scope():
+        with scratch_scope() as lasting:
+            result = lasting(settle(outside.where("id > 0")).where("id < 2"))
+        assert len(checkpoints() - before) == 1 and sorted_values(result) == [1]
+    assert not checkpoints() - before and outside.count() == 3
+
+
 def test_a_cluster_never_gets_a_local_temporary_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):

@@ -1,5 +1,6 @@
 import os
 import time
+from datetime import date
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -69,7 +70,8 @@ def test_a_late_receipt_unites_two_spells(spark, tmp_path, output):
         deliver(tmp_path / "inbox", "receipts", rows_of("sale_date", *days))
         store = TableStore(spark, output)
         sales.follow_customer_spells(store, tmp_path / "inbox", CLOSING_DATE).awaitTermination()
-        return sorted_values(store[sales.SPELLS], "first_sale last_sale sales outcome")
+        spells = sales.customer_spells(store, CLOSING_DATE)
+        return sorted_values(spells, "first_sale last_sale sales outcome")
 
     assert after("2025-01-01", "2025-04-02", "2026-01-01") == [
         ("2025-01-01", "2025-01-01", 1, "returned"),
@@ -78,6 +80,20 @@ def test_a_late_receipt_unites_two_spells(spark, tmp_path, output):
     assert after("2025-04-01") == [("2025-01-01", "2025-04-02", 3, "lapsed")]
 
 
+def test_a_restart_on_a_later_day_equals_a_fresh_run(spark, tables, output):
+    days = [(1, "2025-12-01"), (2, "2025-12-01"), (2, "2026-01-02"), (2, "2026-04-02")]
+    source = tables(receipts=rows_of("customer_id sale_date", *days, (2, "2026-07-01")))
+    replay.stream_customer_lapses(spark, source, output)
+    for folder in (output, None):
+        spells = replay.stream_customer_lapses(spark, source, folder, as_of=date(2026, 6, 30))
+        assert sorted_values(spells, "customer_id last_sale sales outcome") == [
+            (1, "2025-12-01", 1, "lapsed"),
+            (2, "2026-04-02", 3, "active"),
+        ]
+    with pytest.raises(ValueError, match="up to 2025-12-31"):
+        sales.customer_spells(TableStore(spark, output), date(2025, 6, 30))
+
+
 def test_a_dump_file_that_lands_late_does_not_overwrite_a_later_one(spark, tmp_path, output):
     inbox = tmp_path / "dump"
     inbox.mkdir()
