@@ -1,8 +1,8 @@
 """Each model's monthly demand in the coming quarter.
 
 The chain's yearly rhythm is taken out of every model's history. One regression, shared by all
-models and fitted on earlier quarters, then blends a model's recent level with its own season a year
-before, and the rhythm is put back. Models too small to fit alone thus borrow from all the others.
+models and fitted on every earlier quarter, then blends a model's recent level with its own season a
+year before, and the rhythm is put back. Models too small to fit alone thus borrow from the others.
 """
 
 import calendar
@@ -24,10 +24,6 @@ from horma.sources.store import Output, TableStore
 
 QUARTER_END = date(2025, 9, 30)
 HORIZON_MONTHS = 3
-HISTORY_MONTHS = 36
-
-# The regression learns from forecasts made this many months before the cutoff.
-TRAINING_LAGS = (3, 6, 9, 12)
 
 # The blend that the regression falls back on without history: last quarter's mean, for
 # established and for young models. The order is that of `_with_features`.
@@ -64,10 +60,9 @@ def forecast_units(sold: DataFrame, cutoff: date) -> DataFrame:
     last_month = F.lit(cutoff.replace(day=1))
     months_ago = F.months_between(last_month, "month").cast("int")
     past = sold.withColumn("ago", months_ago).where("ago >= 0")
-    is_remembered = F.col("ago") < HISTORY_MONTHS
-    rhythm = F.lit(_yearly_rhythm(past.where(is_remembered)))[F.month("month") - 1]
+    rhythm = F.lit(_yearly_rhythm(past))[F.month("month") - 1]
 
-    level = F.when(is_remembered, F.struct("ago", F.col("units") / rhythm))
+    level = F.struct("ago", F.col("units") / rhythm)
     cases = (
         past.groupBy("model_id")
         .agg(
@@ -75,8 +70,7 @@ def forecast_units(sold: DataFrame, cutoff: date) -> DataFrame:
             F.max("ago").alias("launched"),
             (sum_where(F.col("ago") < 3, F.col("units")) / 3).alias("last_quarter_mean"),
         )
-        .withColumn("lag", F.explode(F.lit([0, *TRAINING_LAGS])))
-        .where(F.col("launched") >= F.col("lag"))
+        .withColumn("lag", F.explode(F.sequence(F.lit(0), "launched", F.lit(HORIZON_MONTHS))))
         .withColumn("ahead", F.explode(F.sequence(F.lit(1), F.lit(HORIZON_MONTHS))))
     )
     cases = settle(_with_features(cases).drop("levels"))

@@ -6,6 +6,7 @@ A shopper gets the best of their group's list that they don't own. No step pairs
 every model, or the models of one shopper with each other, so the work is linear in the purchases.
 """
 
+import math
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -19,7 +20,12 @@ from horma.runtime import run_together, settle
 from horma.sources.retail import Source, open_tables
 
 TASTES = [f"taste_{n}" for n in range(8)]
-PASSES = 5
+
+# Fitting ends when a pass adds less than this share to what the groups say about the models.
+TOLERANCE = 0.1
+
+# Nearly every shopper is served from so many first places of their group's list.
+HEAD_PLACES = 50
 
 # Every group is topped up with this many purchases that follow the overall popularity.
 PRIOR_PURCHASES = 200
@@ -50,17 +56,42 @@ def model_recommendations(
         .select("taste", "model_id", (F.col("demand") * F.exp("liking")).alias("score"))
     )
     lists = in_order(scored, ["taste"], [F.desc("score"), "model_id"]).with_rank("place").rows
-    # Whatever a shopper owns, their best others lie within that many places plus `top`.
     weights = F.array(*TASTES)
-    wanted = shoppers.select(
-        "customer_id",
-        (F.array_position(weights, F.array_max(weights)) - 1).cast("int").alias("taste"),
-        F.explode(F.sequence(F.lit(1), F.col("owns") + top)).alias("place"),
+    taste = (F.array_position(weights, F.array_max(weights)) - 1).cast("int").alias("taste")
+    return best_unowned(shoppers.select("customer_id", taste, "owns"), settle(lists), owned, top)
+
+
+def best_unowned(shoppers: DataFrame, lists: DataFrame, owned: DataFrame, top: int) -> DataFrame:
+    """Each shopper's first `top` models on the list of their `taste` that they don't own.
+
+    Those lie within `top` places more than the shopper `owns`. The heads of the lists are
+    broadcast, and only shoppers who find too few there go on to the rest, a stretch of places at a
+    time.
+    """
+    last_place, first = F.col("owns") + top, F.col("first")
+    places = F.explode(F.sequence(first, F.least(first + HEAD_PLACES - 1, last_place)))
+
+    def unowned(stretches: DataFrame, entries: DataFrame) -> DataFrame:
+        return (
+            stretches.withColumn("place", places)
+            .join(entries, ["taste", "place"])
+            .join(owned, ["customer_id", "model_id"], "left_anti")
+            .select("customer_id", "place", "model_id", "score")
+        )
+
+    heads = F.broadcast(lists.where(F.col("place") <= HEAD_PLACES))
+    near = settle(unowned(shoppers.withColumn("first", F.lit(1)), heads))
+    served = near.groupBy("customer_id").count().where(F.col("count") >= top)
+    further = (
+        shoppers.where(last_place > HEAD_PLACES)
+        .join(served, "customer_id", "left_anti")
+        .withColumn(
+            "first", F.explode(F.sequence(F.lit(HEAD_PLACES + 1), last_place, F.lit(HEAD_PLACES)))
+        )
     )
     position = F.row_number().over(Window.partitionBy("customer_id").orderBy("place"))
     return (
-        wanted.join(lists, ["taste", "place"])
-        .join(owned, ["customer_id", "model_id"], "left_anti")
+        near.union(unowned(further, lists))
         .select("customer_id", position.alias("position"), "model_id", "score")
         .where(F.col("position") <= top)
     )
@@ -77,24 +108,34 @@ def _fit_tastes(owned: DataFrame) -> tuple[DataFrame, DataFrame]:
     start = F.pmod(F.hash("customer_id"), F.lit(len(TASTES)))
     first_weights = {name: (start == n).cast("double") for n, name in enumerate(TASTES)}
     weighted = owned.withColumns(first_weights)
-    for _ in range(PASSES):
-        likings = _likings(weighted)
+    explained = 0.0
+    while True:
+        likings, information = _likings(weighted)
         shoppers = settle(_memberships(owned, likings))
-        weighted = owned.join(shoppers, "customer_id")
-    return shoppers, likings
+        if information <= explained * (1 + TOLERANCE) + 1e-9:
+            return shoppers, likings
+        weighted, explained = owned.join(shoppers, "customer_id"), information
 
 
-def _likings(weighted: DataFrame) -> DataFrame:
-    """Per model and group, the logarithm of how much more the group buys it than everyone does."""
+def _likings(weighted: DataFrame) -> tuple[DataFrame, float]:
+    """Per model and group, the logarithm of how much more the group buys it than everyone does.
+
+    Also returns the mutual information of models and groups, which the number of groups bounds.
+    """
     counts = settle(weighted.groupBy("model_id").agg(*[F.sum(name).alias(name) for name in TASTES]))
-    totals = counts.agg(*[F.zeroifnull(F.sum(name)) for name in TASTES]).first()
-    popularity = sum(map(F.col, TASTES)) / F.lit(sum(totals) or 1.0)
-    return counts.withColumns(
-        {
-            name: F.log((F.col(name) / popularity + PRIOR_PURCHASES) / (total + PRIOR_PURCHASES))
-            for name, total in zip(TASTES, totals)
-        }
-    )
+    buyers = sum(map(F.col, TASTES))
+    certainty = sum(F.zeroifnull(F.col(name) * F.log(F.col(name) / buyers)) for name in TASTES)
+    given_model, *totals = counts.agg(
+        *[F.zeroifnull(F.sum(x)) for x in [certainty, *TASTES]]
+    ).first()
+    purchases = sum(totals) or 1.0
+    overall = sum(total * math.log(total / purchases) for total in totals if total)
+    popularity = buyers / purchases
+    likings = {
+        name: F.log((F.col(name) / popularity + PRIOR_PURCHASES) / (total + PRIOR_PURCHASES))
+        for name, total in zip(TASTES, totals)
+    }
+    return counts.withColumns(likings), (given_model - overall) / purchases
 
 
 def _memberships(owned: DataFrame, likings: DataFrame) -> DataFrame:

@@ -16,10 +16,6 @@ from horma.sources.store import Output, TableStore
 
 HABITS = ["recency_days", "frequency", "spend"]
 
-# With few buyers one unlucky start can spoil k-means, and more starts cost next to nothing.
-FEW_BUYERS = 200
-RESTARTS = 8
-
 
 def customer_segments(
     spark: SparkSession,
@@ -28,15 +24,16 @@ def customer_segments(
     *,
     as_of: date = CLOSING_DATE,
     segments: int = 5,
+    starts: int = 4,
 ) -> DataFrame:
     """Put every buyer in a segment, by k-means on the standardized logarithms of their habits.
 
-    A table `segments` holds each segment's size and center.
+    One unlucky start can spoil k-means, so the best of `starts` fits counts. A table `segments`
+    holds each segment's size and center.
     """
     habits = settle(facts.buying_habits(open_tables(spark, source), as_of))
     logs = [F.log1p(F.greatest(F.col(name).cast("double"), F.lit(0.0))) for name in HABITS]
-    buyers, kinds, *moments = habits.agg(
-        F.count("*"),
+    kinds, *moments = habits.agg(
         F.approx_count_distinct(F.array(*logs)),
         *[F.struct(F.avg(each), F.stddev_pop(each)) for each in logs],
     ).first()
@@ -53,7 +50,7 @@ def customer_segments(
         assigned = points.withColumn("segment", place - 1)
     else:
         points = points.withColumn("features", array_to_vector("point"))
-        assigned = _best_clustering(points, segments, buyers).transform(points)
+        assigned = _best_clustering(points, segments, starts).transform(points)
 
     center = [F.avg(value).alias(f"{name}_center") for name, value in zip(HABITS, point)]
     described = assigned.groupBy("segment").agg(F.count("*").alias("customers"), *center)
@@ -61,17 +58,14 @@ def customer_segments(
     return assigned.select("customer_id", *HABITS, "segment")
 
 
-def _best_clustering(points: DataFrame, segments: int, buyers: int) -> KMeansModel:
-    def fit(seed: int, init_steps: int) -> KMeansModel:
-        settings = {"seed": seed, "initSteps": init_steps, "maxIter": 100, "tol": 0.01}
+def _best_clustering(points: DataFrame, segments: int, starts: int) -> KMeansModel:
+    def fit(seed: int) -> KMeansModel:
+        settings = {"seed": seed, "initSteps": segments, "maxIter": 100, "tol": 0.01}
         return KMeans(k=segments, predictionCol="segment", **settings).fit(points)
 
     def unused(model: KMeansModel) -> int:
         return segments - sum(size > 0 for size in model.summary.clusterSizes)
 
-    first = fit(seed=0, init_steps=2)
-    if buyers > FEW_BUYERS and not unused(first):
-        return first
-    starts = {str(seed): partial(fit, seed, segments) for seed in range(1, RESTARTS + 1)}
-    models = [first, *run_together(points.sparkSession, starts).values()]
+    fits = {str(seed): partial(fit, seed) for seed in range(starts)}
+    models = run_together(points.sparkSession, fits).values()
     return min(models, key=lambda model: (unused(model), model.summary.trainingCost))

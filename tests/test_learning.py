@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from horma.learning.cancellations import cancellation_risk
 from horma.learning.churn import churn_prediction
-from horma.learning.forecast import demand_forecast
-from horma.learning.recommendations import model_recommendations
+from horma.learning.forecast import QUARTER_END, demand_forecast, forecast_units
+from horma.learning.recommendations import best_unowned, model_recommendations
 from horma.learning.segments import HABITS, customer_segments
 from horma.sources.retail import open_tables
 from horma.sources.store import TableStore
-from tests.support import assert_as_defined, rows_of, run_sql, values
+from tests.support import assert_as_defined, frame, rows_of, run_sql, sorted_values, values
 
 PURCHASES = """
     SELECT DISTINCT customer_id, model_id, sale_date > DATE '2025-09-30' AS later
@@ -198,3 +198,33 @@ def test_no_history_to_learn_from(spark, empty_chain, tables, query, rows):
     found = local(query(spark, tables(receipts=rows_of("sale_date", "2025-09-30"), **one_of_each)))
     assert len(found) == rows
     assert np.isfinite(found.select_dtypes("number")).all(axis=None)
+
+
+def test_the_forecast_learns_from_all_years(spark):
+    def december_forecast(in_first_decembers: int) -> float:
+        sold = spark.range(72).selectExpr(
+            "1L AS model_id",
+            "add_months(DATE '2019-10-01', int(id)) AS month",
+            f"if(id % 12 = 2 AND id < 36, {in_first_decembers}, 10) AS units",
+        )
+        return dict(values(forecast_units(sold, QUARTER_END), "month forecast_units"))["2025-12-01"]
+
+    assert december_forecast(10) == pytest.approx(10, rel=0.05)
+    assert december_forecast(500) > 50
+
+
+def test_a_shopper_who_owns_most_models_still_gets_a_full_list(spark):
+    owns = {1: 2, 2: 45, 3: 280, 4: 297}
+    shoppers = frame(spark, "customer_id int, owns long", *owns.items()).withColumn(
+        "taste", F.lit(0)
+    )
+    lists = spark.range(1, 301).selectExpr(
+        "0 AS taste", "id AS place", "id AS model_id", "-id AS score"
+    )
+    owned = shoppers.selectExpr("customer_id", "explode(sequence(1, owns)) AS model_id")
+    result = best_unowned(shoppers, lists, owned, 10)
+    assert sorted_values(result, "customer_id position model_id") == [
+        (shopper, position, count + position)
+        for shopper, count in owns.items()
+        for position in range(1, min(10, 300 - count) + 1)
+    ]
