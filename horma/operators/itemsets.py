@@ -4,7 +4,8 @@ A basket only extends a set by items that are themselves frequent with that set'
 extensions are counted before they are shuffled. The very widest baskets are never expanded at all:
 a set found in n baskets occurs in at least one that isn't among the n - 1 widest, so those only add
 to the counts of sets found elsewhere, through one bit each. A single sale that holds a third of all
-lines therefore costs no more than its lines.
+lines therefore costs no more than its lines. Other wide baskets are cut into blocks, and each two
+blocks are expanded by a task of their own.
 """
 
 from pyspark.sql import DataFrame
@@ -13,6 +14,8 @@ from pyspark.sql import functions as F
 from horma.operators.rows import stack
 from horma.runtime import settle, settle_as_table
 
+BLOCK_ITEMS = 256
+
 _MASK_BITS = 63
 
 
@@ -30,9 +33,16 @@ def frequent_itemsets(
     singles = settle_as_table(_frequent_items(members, widest, min_baskets))
 
     found = [singles]
-    occurrences = members.where(~F.col("basket").isin(widest)).join(singles, "item")
+    blocks = F.ceil(F.col("count") / BLOCK_ITEMS).alias("blocks")
+    wide = settle_as_table(sizes.select("basket", blocks).where("blocks > 1"))
+    occurrences = (
+        members.where(~F.col("basket").isin(widest))
+        .join(singles, "item")
+        .join(wide, "basket", "left")
+        .fillna({"blocks": 1})
+    )
     while len(found) != max_size and not found[-1].isEmpty():
-        grown = _grow(occurrences)
+        grown = grow(occurrences)
         frequent = settle_as_table(
             grown.groupBy("prefix", "item", "mask")
             .agg((F.count("*") + F.bit_count("mask")).alias("baskets"))
@@ -60,19 +70,27 @@ def _frequent_items(members: DataFrame, widest: list, min_baskets: int) -> DataF
     )
 
 
-def _grow(occurrences: DataFrame) -> DataFrame:
+def grow(occurrences: DataFrame) -> DataFrame:
     """From a basket's sets that differ only in their last item, the sets with one item more."""
+    block = F.pmod(F.xxhash64("item"), "blocks").alias("block")
     branches = settle(
-        occurrences.groupBy("basket", "prefix")
-        .agg(F.sort_array(F.collect_set(F.struct("item", "mask"))).alias("ends"))
-        .where(F.size("ends") > 1)
+        occurrences.groupBy("basket", "blocks", "prefix", block)
+        .agg(F.collect_set(F.struct("item", "mask")).alias("ends"))
+        .where((F.size("ends") > 1) | (F.col("blocks") > 1))
     )
-    later = F.slice("ends", F.col("place") + 2, F.size("ends"))
+    wide, tile = branches.where("blocks > 1"), ["basket", "blocks", "prefix", "block", "partner"]
+    tasks = int(occurrences.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sent = wide.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    met = sent.withColumns({"block": F.col("partner"), "partner": F.col("block")})
+    tiles = sent.repartition(tasks, *tile).join(met.withColumnRenamed("ends", "others"), tile)
     return (
-        branches.select("*", F.posexplode("ends").alias("place", "end"))
-        .select("basket", "prefix", "end", F.explode(later).alias("next"))
+        stack([branches.where("blocks = 1").withColumn("others", F.col("ends")), tiles])
+        .select("*", F.explode("ends").alias("end"))
+        .select("basket", "blocks", "prefix", "end", F.explode("others").alias("next"))
+        .where(F.col("end.item") < F.col("next.item"))
         .select(
             "basket",
+            "blocks",
             F.concat("prefix", F.array("end.item")).alias("prefix"),
             F.col("next.item").alias("item"),
             F.col("end.mask").bitwiseAND(F.col("next.mask")).alias("mask"),

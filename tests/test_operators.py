@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from horma.operators.asof import with_value_in_force
 from horma.operators.balances import chain_balances
 from horma.operators.components import connected_components
-from horma.operators.itemsets import frequent_itemsets
+from horma.operators.itemsets import frequent_itemsets, grow
 from horma.operators.ordered import highest, in_order, latest, number_rows, total
 from horma.operators.similarity import near_pairs
-from horma.operators.updates import update_where
-from tests.support import frame, sorted_values, values
+from horma.operators.updates import remap, update_where
+from tests.support import executed_plan, frame, settings, sorted_values, values
 
 
 def events(count: int) -> list[tuple]:
@@ -133,7 +133,8 @@ def test_splitting_crowded_buckets_loses_no_pair(spark, max_edits, crowd):
 
 
 @pytest.mark.parametrize(("min_baskets", "max_size"), [(12, None), (1, 2), (70, None)])
-def test_itemsets_are_counted_exactly(spark, min_baskets, max_size):
+def test_itemsets_are_counted_exactly(spark, monkeypatch, min_baskets, max_size):
+    monkeypatch.setattr("horma.operators.itemsets.BLOCK_ITEMS", 4)
     chance = random.Random(9)
     baskets = [{0, *chance.sample(range(9), chance.randrange(6))} for _ in range(200)]
     baskets += [set(range(12))] * 2
@@ -155,3 +156,27 @@ def test_giant_baskets_are_not_expanded(spark):
     singles = spark.range(100_000).selectExpr("greatest(id, 1) + 10 AS basket", "id AS item")
     pairs = frequent_itemsets(giants.union(singles), min_baskets=3).where("size(items) > 1")
     assert values(pairs, "items baskets") == [([0, 1], 3)]
+
+
+def test_wide_baskets_are_expanded_by_many_tasks(spark):
+    occurrences = spark.range(40_000).selectExpr(
+        "id % 10 AS basket", "16 AS blocks", "array(0L) AS prefix", "id AS item", "0L AS mask"
+    )
+    with settings(spark, {"spark.sql.shuffle.partitions": "50"}):
+        pairs = values(grow(occurrences).groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(pairs) == 10 * 4000 * 3999 // 2
+    assert max(pairs) < sum(pairs) / 30
+
+
+def test_spark_splits_a_hot_key_in_a_lookup(at_scale):
+    rows = at_scale.range(90_000).selectExpr("if(id % 3 = 0, 0, id) AS key", "hash(id) AS payload")
+    mapping = at_scale.range(90_000).selectExpr("id + 0 AS old_key", "-id AS new_key")
+    to_scale = {
+        "spark.sql.shuffle.partitions": "20",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+    }
+    with settings(at_scale, to_scale):
+        remapped = remap(rows, "key", mapping)
+        assert len(remapped.collect()) == 90_000
+    assert "skew=true" in executed_plan(remapped)
