@@ -10,8 +10,11 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from horma.catalog import queries
+from horma.jobs import edits
 from horma.jobs.census import load_census
 from horma.jobs.ledger import StockLedger
+from horma.jobs.repair import repair_dump
+from horma.jobs.reporting import publish_dump_reports
 from horma.jobs.restore import append_orders, restore_dump
 from horma.plans.geography import register_address_lookup
 from horma.plans.products import register_product_stats
@@ -53,7 +56,7 @@ def open_inputs(spark: SparkSession, folders: Sequence[str]) -> Tables:
         store = TableStore(spark, folder)
         if not store.version:
             return ParquetTables(spark, folder)
-        return as_retail_tables(store) if set(DUMP) <= set(store) else store
+        return {**store, **as_retail_tables(store)} if set(DUMP) <= set(store) else store
 
     layers = [tables_in(folder) for folder in reversed(folders)]
     return layers[0] if len(layers) == 1 else ChainMap(*layers)
@@ -69,6 +72,32 @@ def _append_orders(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return append_orders(read_lines(spark, args.folder), TableStore(spark, args.output))
 
 
+def _repair(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Restore a folder of SQL dump files with clashing rows merged and orphans set aside."""
+    return repair_dump(spark, args.folder, args.output)
+
+
+def _delete(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Restore a folder of SQL dump files without some rows, and show what blocks any of them."""
+    requests = _requests(spark, args.requests, edits.DELETE_REQUEST)
+    return edits.delete_from_dump(spark, args.folder, requests, args.output)[edits.BLOCKING_ROWS]
+
+
+def _rekey(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Restore a folder of SQL dump files with new ids for some rows, and show those refused."""
+    requests = _requests(spark, args.requests, edits.REKEY_REQUEST)
+    return edits.rekey_dump(spark, args.folder, requests, args.output)[edits.REFUSED_REQUESTS]
+
+
+def _requests(spark: SparkSession, path: str, columns: str) -> DataFrame:
+    return spark.read.csv(path, columns, header=True, enforceSchema=False, mode="FAILFAST")
+
+
+def _report_dump(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish all business reports on a folder of SQL dump files."""
+    print(publish_dump_reports(spark, args.folder, args.output, args.as_of).folder.path)
+
+
 def _load_census(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load a folder of census files."""
     return load_census(spark, args.folder, args.output)
@@ -115,11 +144,19 @@ def _parser() -> argparse.ArgumentParser:
     for name, command in {
         "restore": _restore,
         "append-orders": _append_orders,
+        "repair": _repair,
+        "delete": _delete,
+        "rekey": _rekey,
+        "report-dump": _report_dump,
         "load-census": _load_census,
     }.items():
         load = _add_command(commands, name, command)
         load.add_argument("folder", help="folder of text files")
         load.add_argument("--output", required=True, help="folder to publish the tables in")
+        if columns := {_delete: edits.DELETE_REQUEST, _rekey: edits.REKEY_REQUEST}.get(command):
+            load.add_argument("requests", help=f"CSV file with a header and the columns {columns}")
+        if command is _report_dump:
+            load.add_argument("--as-of", type=date.fromisoformat, help="default: today")
 
     sql = _add_command(commands, "sql", _sql)
     sql.add_argument("statement")

@@ -21,7 +21,7 @@ _FORMATS = {
     "time": ("time", r"([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"),
     **{kind: ("enum", f"(?i:{'|'.join(listed)})") for kind, listed in _ENUMS.items()},
 }
-_HIGHEST_ID = 4294967295
+HIGHEST_ID = 4294967295
 
 _SPECS_TYPE = "array<struct<name: string, kind: string, max_length: int, nullable: boolean>>"
 
@@ -76,7 +76,7 @@ def _fault(column_name: Column, rule: Column, value: Column) -> Column:
 
 def _broken_rule(value: Column, spec: Column) -> Column:
     in_range = {
-        "id": value.try_cast("bigint") <= _HIGHEST_ID,
+        "id": value.try_cast("bigint") <= HIGHEST_ID,
         "quantity": value.try_cast("smallint").isNotNull(),
         "date": value.try_cast("date").isNotNull(),
     }

@@ -13,10 +13,18 @@ from horma.plans import facts
 from horma.plans.purchasing import order_counts
 from horma.runtime import settle_as_table
 from horma.sources.retail import RETAIL, Source, Tables, open_tables
+from horma.sources.schema import Action, Field, Table
 from horma.sources.store import Output, TableStore
 
 BLOCKING_ROWS = "blocking_rows"
 
+# Which supplier offers which SKU, under the retail tables' column names. Only dumps have it.
+_OFFERS = Table(
+    "detalle_proveedores",
+    (Field("supplier_id"), Field("sku_id", parent="skus", action=Action.RESTRICT)),
+    primary_key=("supplier_id", "sku_id"),
+)
+
 
 def delete_supplier_cascade(
     spark: SparkSession, source: Source, output: Output = None, *, max_cancelled_pct: int = 25
@@ -62,8 +70,9 @@ def delete_model_restrict(
 ) -> DataFrame:
     """Delete the models that are on no receipt of the last `days` days, with their SKUs.
 
-    Any stock row or sale line of one of its SKUs keeps a model whole; such rows are published as
-    `blocking_rows`. Returns the outcome for every model that was to go.
+    Any stock row or sale line of one of its SKUs keeps a model whole, and in a restored dump so
+    does a supplier's offer. Such rows are published as `blocking_rows`. Returns the outcome for
+    every model that was to go.
     """
     db = open_tables(spark, source)
     recent = facts.dated_lines(db).where(newer_than("sale_date", days, as_of))
@@ -73,8 +82,12 @@ def delete_model_restrict(
         .join(selling.select("model_id").distinct(), "model_id", "left_anti")
         .select("model_id")
     )
-    trace = trace_deletes(RETAIL, db, "shoe_models", idle.withColumn(REQUEST, F.col("model_id")))
-    surviving, blocking = apply_deletes(RETAIL, db, trace)
+    schema = RETAIL
+    if _OFFERS.name in db:
+        schema = {**RETAIL, _OFFERS.name: _OFFERS}
+        db = {**db, _OFFERS.name: db[_OFFERS.name].toDF(*_OFFERS.columns)}
+    trace = trace_deletes(schema, db, "shoe_models", idle.withColumn(REQUEST, F.col("model_id")))
+    surviving, blocking = apply_deletes(schema, db, trace)
     store = TableStore(spark, output)
     store.replace({**surviving, BLOCKING_ROWS: blocking.withColumnRenamed(REQUEST, "model_id")})
 
@@ -93,7 +106,7 @@ def delete_model_restrict(
             rows_in("skus").alias("sku_count"),
             rows_in("branch_stock").alias("blocking_stock_rows"),
             rows_in("receipt_lines").alias("blocking_sale_lines"),
-            (rows_in("branch_stock") + rows_in("receipt_lines") == 0).alias("deleted"),
+            F.bool_and(F.col("table_name").isin(*counted)).alias("deleted"),
             rows_in("skus_left").alias("skus_left"),
         )
         .where("requested")

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from horma.functions.numbers import sum_or_zero
@@ -13,6 +13,7 @@ from horma.operators.updates import remap
 from horma.plans.geography import HOME_STATE
 from horma.runtime import settle_as_table
 from horma.sources.retail import RETAIL, Source, Tables, open_tables
+from horma.sources.schema import MONEY
 from horma.sources.store import Output, TableStore
 
 
@@ -80,8 +81,9 @@ def update_key_restrict(
 
 
 def merge_duplicate_skus(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
-    """Merge SKUs of one model, size and color into the lowest id, and add up their stock and sales.
+    """Merge SKUs of one model, size and color into the lowest id, with all that refers to them.
 
+    Stock rows, sale lines and purchase lines that then coincide are added up.
     `sku_map` and `stock_map` are published too, and lead from each removed id to its survivor.
     Returns every surviving stock row.
     """
@@ -95,22 +97,28 @@ def merge_duplicate_skus(spark: SparkSession, source: Source, output: Output = N
         F.min_by("branch", "stock_id").alias("branch"),
         F.sum("quantity").alias("quantity"),
     )
+    stock_map = settle_as_table(_into_lowest_id(stock, "stock_id", ["branch_id", "sku_id"]))
+    subtotal = F.sum("subtotal").alias("subtotal")
     store = TableStore(spark, output)
     store.replace(
         {
             "skus": skus,
             "branch_stock": merged_stock.select(*stock.columns),
-            "receipt_lines": _merge_lines(db["receipt_lines"], sku_map),
+            "receipt_lines": _merge_lines(db, "receipt_lines", sku_map, subtotal),
+            "purchase_lines": _merge_lines(db, "purchase_lines", stock_map, _mean_unit_cost()),
             "sku_map": sku_map,
-            "stock_map": _into_lowest_id(stock, "stock_id", ["branch_id", "sku_id"]),
+            "stock_map": stock_map,
         }
     )
 
     absorbed = store["stock_map"].groupBy(F.col("new_key").alias("stock_id")).count()
     lines = store["receipt_lines"].groupBy("sku_id").agg(F.count("*").alias("lines"))
+    purchases = store["purchase_lines"].groupBy("stock_id")
+    purchases = purchases.agg(F.count("*").alias("orders"), F.sum("quantity").alias("pairs"))
     return (
         store["branch_stock"]
         .join(absorbed, "stock_id", "left")
+        .join(purchases, "stock_id", "left")
         .join(lines, "sku_id", "left")
         .select(
             "stock_id",
@@ -119,20 +127,30 @@ def merge_duplicate_skus(spark: SparkSession, source: Source, output: Output = N
             "quantity",
             (F.zeroifnull("count") + 1).alias("merged_rows"),
             F.zeroifnull("lines").alias("sku_lines"),
+            F.zeroifnull("orders").alias("order_lines"),
+            F.zeroifnull("pairs").alias("ordered"),
         )
     )
 
 
-def _merge_lines(lines: DataFrame, sku_map: DataFrame) -> DataFrame:
-    """Only the lines of SKUs that take part in a merge are regrouped; the rest are just copied."""
-    both_ids = F.explode(F.array("old_key", "new_key")).alias("sku_id")
-    involved = settle_as_table(sku_map.select(both_ids, "new_key").distinct())
+def _merge_lines(db: Tables, name: str, mapping: DataFrame, amount: Column) -> DataFrame:
+    """Only the lines of items that take part in a merge are regrouped; the rest are just copied."""
+    lines, (head, item) = db[name], RETAIL[name].primary_key
+    both_ids = F.explode(F.array("old_key", "new_key")).alias(item)
+    involved = settle_as_table(mapping.select(both_ids, "new_key").distinct())
     merged = (
-        lines.join(involved, "sku_id")
-        .groupBy("sale_id", F.col("new_key").alias("sku_id"))
-        .agg(F.sum("quantity").alias("quantity"), F.sum("subtotal").alias("subtotal"))
+        lines.join(involved, item)
+        .groupBy(head, F.col("new_key").alias(item))
+        .agg(F.sum("quantity").alias("quantity"), amount)
     )
-    return stack([merged, lines.join(involved, "sku_id", "left_anti")])
+    return stack([merged, lines.join(involved, item, "left_anti")])
+
+
+def _mean_unit_cost() -> Column:
+    """Weighted by the pairs that moved either way, so it stays within the range of the costs."""
+    pairs = F.abs(F.col("quantity").cast("bigint"))
+    mean = F.try_divide(F.sum(pairs * F.col("unit_cost")), F.sum(pairs))
+    return F.coalesce(mean, F.avg("unit_cost")).cast(MONEY.sql_type).alias("unit_cost")
 
 
 def _highest_id(db: Tables, tables: Sequence[str], column: str) -> int:

@@ -1,5 +1,6 @@
 """The thirteen business reports, made from one state of the tables and published as a set."""
 
+import os
 from collections.abc import Callable
 from datetime import date
 from functools import partial
@@ -8,11 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from horma.functions.dates import CLOSING_DATE
+from horma.jobs.restore import restore_lines
 from horma.operators.rows import constants, stack
 from horma.plans import customers, geography, inventory, margins, products, purchasing, sales
 from horma.runtime import run_together
-from horma.sources.retail import RETAIL, Source, fingerprint, open_tables, schema_problems
+from horma.sources.dump_views import as_retail_tables, seen_by_report
+from horma.sources.retail import RETAIL, Source, Tables, fingerprint, open_tables, schema_problems
 from horma.sources.store import Output, TableStore
+from horma.sources.text_files import folder_fingerprint, read_lines, unpack_landed
 
 Report = Callable[[SparkSession, Source], DataFrame]
 
@@ -50,22 +54,10 @@ def publish_reports(
     if problems := schema_problems(spark, db, RETAIL):
         raise ValueError("The input tables aren't as declared:\n" + "\n".join(problems))
 
-    index = TableStore(spark, output)
-    run_name = f"{as_of}-{fingerprint(db, RETAIL)}"
-    run = TableStore(spark, (index.folder / run_name).path)
-
-    def write(name: str, report: Report) -> None:
-        run.replace({name: report(spark, db)})
-
-    reports = business_reports(as_of)
-    unfinished = [name for name in reports if name not in run]
-    run_together(spark, {name: partial(write, name, reports[name]) for name in unfinished})
-    if index.notes.get(str(as_of)) != run_name:
-        index.publish({}, **{str(as_of): run_name})
-
+    run = _complete_run(TableStore(spark, output), as_of, fingerprint(db, RETAIL), lambda _: db)
     rows = [run[name].select(F.lit(name).alias("report"), F.lit(1).alias("row")) for name in run]
     return (
-        stack([constants(spark, "report", reports), stack(rows)])
+        stack([constants(spark, "report", run), stack(rows)])
         .groupBy("report")
         .agg(F.lit(as_of).alias("as_of"), F.count("row").alias("row_count"))
     )
@@ -84,3 +76,59 @@ def business_report_run(
 ) -> DataFrame:
     """Publish all business reports as of the close of the business year."""
     return publish_reports(spark, source, output, as_of=as_of)
+
+
+def publish_dump_reports(
+    spark: SparkSession, folder: str | os.PathLike, output: Output = None, as_of: date | None = None
+) -> TableStore:
+    """Restore a folder of dump files, and publish all business reports on it, by default for today.
+
+    The restored tables and their `quarantine` stay in a subfolder of `output` named for the state
+    of the files. As with `publish_reports`, a restart keeps what is finished.
+    """
+    state = folder_fingerprint(spark, folder)
+    return _dump_run(TableStore(spark, output), as_of or date.today(), state, lambda: folder)
+
+
+def dump_report_run(
+    spark: SparkSession, source: Source, output: Output = None, *, as_of: date = CLOSING_DATE
+) -> DataFrame:
+    """Publish all business reports on the landed dump, and list their rows as text."""
+    db = open_tables(spark, source)
+    state = fingerprint(db, ["landing_files"])
+    run = _dump_run(TableStore(spark, output), as_of, state, lambda: unpack_landed(db, "dump"))
+
+    def printed(name: str) -> DataFrame:
+        rows = run[name].drop("variants", "variants_json")
+        cells = F.array([F.col(column).cast("string") for column in rows.columns])
+        return rows.select(F.lit(name).alias("report"), cells.alias("cells"))
+
+    return stack(map(printed, run))
+
+
+def _dump_run(
+    index: TableStore, as_of: date, state: str, folder: Callable[[], str | os.PathLike]
+) -> TableStore:
+    restored = TableStore(index.spark, (index.folder / f"restored-{state}").path)
+    if not restored.version:
+        restore_lines(read_lines(index.spark, folder()), restored)
+    retail = as_retail_tables(restored)
+    return _complete_run(index, as_of, state, lambda report: seen_by_report(report, retail))
+
+
+def _complete_run(
+    index: TableStore, as_of: date, state: str, input_of: Callable[[str], Tables]
+) -> TableStore:
+    """Write the reports that the run for this day and state still lacks, then enter it."""
+    spark, run_name = index.spark, f"{as_of}-{state}"
+    run = TableStore(spark, (index.folder / run_name).path)
+
+    def write(name: str, report: Report) -> None:
+        run.replace({name: report(spark, input_of(name))})
+
+    reports = business_reports(as_of)
+    unfinished = [name for name in reports if name not in run]
+    run_together(spark, {name: partial(write, name, reports[name]) for name in unfinished})
+    if index.notes.get(str(as_of)) != run_name:
+        index.publish({}, **{str(as_of): run_name})
+    return run

@@ -10,7 +10,7 @@ from horma.operators.constraints import comparable
 from horma.operators.rows import stack
 from horma.operators.updates import remap
 from horma.runtime import settle, settle_as_table
-from horma.sources.schema import Action, Field, Schema, Table, Tables
+from horma.sources.schema import Action, Field, Schema, Table, Tables, parents_of
 
 REQUEST = "request"
 
@@ -30,9 +30,16 @@ def trace_deletes(schema: Schema, tables: Tables, table: str, requests: DataFram
     row are removed too if their key cascades. Otherwise they block the request, even if it would
     also remove them by another path. A row counts once per request.
     """
-    trace = DeleteTrace({table: requests.select(REQUEST, *schema[table].primary_key)}, {})
-    parents = {name: {key.parent for key in each.foreign_keys} for name, each in schema.items()}
-    for name in TopologicalSorter(parents).static_order():
+    return trace_requests(schema, tables, {table: requests})
+
+
+def trace_requests(schema: Schema, tables: Tables, requests: Tables) -> DeleteTrace:
+    """`trace_deletes` for requests to several tables at once, given by table."""
+    starts = {
+        name: rows.select(REQUEST, *schema[name].primary_key) for name, rows in requests.items()
+    }
+    trace = DeleteTrace(starts, {})
+    for name in TopologicalSorter(parents_of(schema)).static_order():
         reached = [key for key in schema[name].foreign_keys if key.parent in trace.removed]
         for outcome, cascades in ((trace.removed, True), (trace.blockers, False)):
             paths = [
@@ -41,7 +48,11 @@ def trace_deletes(schema: Schema, tables: Tables, table: str, requests: DataFram
                 if (key.action is Action.CASCADE) == cascades
             ]
             if paths:
-                outcome[name] = paths[0] if len(paths) == 1 else stack(paths).distinct()
+                found = paths[0] if len(paths) == 1 else stack(paths).distinct()
+                outcome[name] = stack([outcome[name], found]) if name in outcome else found
+                if cascades and _keys_into(schema, name):
+                    # Otherwise every table further down would repeat the whole way here.
+                    outcome[name] = settle_as_table(outcome[name])
     return trace
 
 
@@ -72,7 +83,7 @@ def vet_key_changes(schema: Schema, tables: Tables, table: str, mapping: DataFra
     pinned = [
         tables[child].select(F.col(key.name).alias("old_key"))
         for child, key in _keys_into(schema, table)
-        if key.action is Action.NO_ACTION
+        if key.pins
     ]
     if not pinned:
         return mapping.withColumn("blockers", F.lit(0).cast("bigint"))
@@ -87,7 +98,7 @@ def change_keys(
     allowed = vetted.where(F.col("blockers") == 0)
     changed = {table: remap(tables[table], schema[table].id_column, allowed)}
     for child, key in _keys_into(schema, table):
-        if key.action is not Action.NO_ACTION:
+        if not key.pins:
             changed[child] = remap(changed.get(child, tables[child]), key.name, allowed)
     return changed
 

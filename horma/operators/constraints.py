@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from horma.functions.text import fold
 from horma.operators.rows import stack
-from horma.runtime import settle_as_table
+from horma.runtime import run_together, settle_as_table
 from horma.sources.schema import Field, Schema, Table, Tables
 
 
@@ -14,6 +14,28 @@ def comparable(field: Field) -> Column:
     return fold(field.name) if field.domain.is_text else F.col(field.name)
 
 
+def row_key(table: Table) -> Column:
+    """A row's primary key values, printed plainly and joined by commas."""
+    return F.concat_ws(",", *table.primary_key)
+
+
+def verify_keys(schema: Schema, tables: Tables) -> None:
+    """Raise unless the tables keep all their primary, unique and foreign keys."""
+    primary_keys = stack(
+        tables[name].select(F.lit(name).alias("table_name"), row_key(table).alias("row_id"))
+        for name, table in schema.items()
+    )
+    repeated = primary_keys.groupBy("table_name", fold("row_id").alias("row_id")).count()
+    checks = {
+        "primary": repeated.where("count > 1").first,
+        "unique": lambda: unique_key_clashes(schema, tables).first(),
+        "foreign": lambda: orphan_rows(schema, tables).first(),
+    }
+    for kind, row in run_together(primary_keys.sparkSession, checks).items():
+        if row:
+            raise ValueError(f"Row {row.row_id} of {row.table_name} breaks a {kind} key.")
+
+
 def unique_key_clashes(schema: Schema, tables: Tables) -> DataFrame:
     """One row per row whose unique key equals another's. A key that holds a null equals none.
 
@@ -76,7 +98,7 @@ def orphan_rows(schema: Schema, tables: Tables) -> DataFrame:
         ]
         return tables[table.name].select(
             F.lit(table.name).alias("table_name"),
-            F.concat_ws(",", *table.primary_key).alias("row_id"),
+            row_key(table).alias("row_id"),
             F.inline(F.array(*entries)).alias("column_name", "parent", "value"),
         )
 

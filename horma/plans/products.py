@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from horma.functions.numbers import percent, percent_label, rounded_ratio
 from horma.operators.rows import constants, first_places, number_short_list, stack
 from horma.plans import facts
-from horma.sources.retail import Source, open_tables
+from horma.sources.retail import Source, Tables, open_tables
 
 STATS_VIEW = "product_sales_stats"
 
@@ -76,29 +76,9 @@ def top_product_attributes(
     By the report's established rule the shares are ranked as text, so `9.50%` comes before
     `10.20%`. With `by_units`, they are ranked by the number of pairs.
     """
-    db = open_tables(spark, source)
-    sold = facts.units_per(db, "sku_id")
-    category = F.col("category")
-    name = (
-        F.when(category == MODEL, F.min("model"))
-        .when(category == SIZE, F.min("size").cast("string"))
-        .otherwise(F.min("color"))
-    )
-    share = percent_label(percent(F.col("units"), sold.agg(F.sum("units")).scalar()))
     best_first = F.desc("units" if by_units else "share")
-    # The filter on the place lets every task drop all but its own leaders before the shuffle.
-    place = F.row_number().over(Window.partitionBy("block").orderBy(best_first, "id"))
-    leaders = (
-        facts.catalog(db, "left")
-        .join(sold, "sku_id", "left")
-        .select("*", _one_row_per_attribute())
-        .groupBy("block", "category", "id")
-        .agg(name.alias("name"), F.sum("units").alias("units"))
-        .dropna(subset=["name", "units"])
-        .withColumn("share", share)
-        .withColumn("place", place)
-        .where(F.col("place") <= top)
-    )
+    leaders = _leading_attributes(open_tables(spark, source), top, best_first)
+    category = F.col("category")
     blank_rows = constants(spark, "block", range(1, len(ATTRIBUTES))).withColumn("place", F.lit(0))
     printed = [
         F.when(category.isNull(), "").otherwise(F.col(column).cast("string")).alias(column)
@@ -108,6 +88,12 @@ def top_product_attributes(
     return report.select("position", *printed)
 
 
+def leading_product_attributes(spark: SparkSession, source: Source, *, top: int = 5) -> DataFrame:
+    """The chain's leading models, sizes and colors by pairs sold, then id, as typed rows."""
+    leaders = _leading_attributes(open_tables(spark, source), top, F.desc("units"))
+    return leaders.select("category", "place", "id", "name", "units", "share_pct")
+
+
 def product_attribute_shares(spark: SparkSession, source: Source, *, top: int = 5) -> DataFrame:
     """Each branch's leading models, sizes and colors by pairs sold, ties included."""
     db = open_tables(spark, source)
@@ -134,6 +120,30 @@ def product_attribute_shares(spark: SparkSession, source: Source, *, top: int =
     )
 
 
+def _leading_attributes(db: Tables, top: int, best_first: Column) -> DataFrame:
+    sold = facts.units_per(db, "sku_id")
+    category = F.col("category")
+    name = (
+        F.when(category == MODEL, F.min("model"))
+        .when(category == SIZE, F.min("size").cast("string"))
+        .otherwise(F.min("color"))
+    )
+    # The filter on the place lets every task drop all but its own leaders before the shuffle.
+    place = F.row_number().over(Window.partitionBy("block").orderBy(best_first, "id"))
+    return (
+        facts.catalog(db, "left")
+        .join(sold, "sku_id", "left")
+        .select("*", _one_row_per_attribute())
+        .groupBy("block", "category", "id")
+        .agg(name.alias("name"), F.sum("units").alias("units"))
+        .dropna(subset=["name", "units"])
+        .withColumn("share_pct", percent(F.col("units"), sold.agg(F.sum("units")).scalar()))
+        .withColumn("share", percent_label(F.col("share_pct")))
+        .withColumn("place", place)
+        .where(F.col("place") <= top)
+    )
+
+
 def _one_row_per_attribute() -> Column:
     """Turn a SKU into three rows of `block`, `category` and `id`."""
     rows = [

@@ -7,6 +7,17 @@ from horma.functions.text import fold
 from horma.sources.retail import RETAIL
 from horma.sources.schema import Tables
 
+# The labels without which a report leaves a row out, since it reaches them by inner joins.
+_NEEDED_LABELS = {
+    "above_average_customers": {"neighborhoods": ["municipality", "state"]},
+    "supplier_cancellations": {"purchase_orders": ["supplier"]},
+    "dead_stock": {"skus": ["size", "color"]},
+    "multi_branch_customers": {"sellers": ["branch"]},
+    "overstock_by_size": {"skus": ["size"]},
+    "customers_by_municipality": {"neighborhoods": ["municipality"]},
+    "customers_outside_branch_areas": {"neighborhoods": ["municipality"]},
+}
+
 
 def as_retail_tables(restored: Tables) -> dict[str, DataFrame]:
     """The ten retail tables, from the 20 of a dump. A missing lookup row gives null labels."""
@@ -15,8 +26,9 @@ def as_retail_tables(restored: Tables) -> dict[str, DataFrame]:
         return restored[table].select(*[F.col(old).alias(new) for new, old in columns.items()])
 
     def with_code(rows: DataFrame, lookup: DataFrame, code: str) -> DataFrame:
-        labels = lookup.withColumn("_code", fold(code)).drop(code)
-        return rows.withColumn("_code", fold(code)).join(labels, "_code", "left").drop("_code")
+        labels = lookup.withColumnRenamed(code, "listed")
+        matched = rows.join(labels, fold(code) == fold("listed"), "left")
+        return matched.withColumn(code, F.coalesce("listed", code)).drop("listed")
 
     person = {
         "first_name": "nombre",
@@ -74,3 +86,16 @@ def as_retail_tables(restored: Tables) -> dict[str, DataFrame]:
         "receipt_lines": restored["detalle_ventas"].toDF(*RETAIL["receipt_lines"].columns),
     }
     return {name: rows.select(*RETAIL[name].columns) for name, rows in tables.items()}
+
+
+def seen_by_report(report: str, retail: Tables) -> dict[str, DataFrame]:
+    """The result of `as_retail_tables` without the rows whose missing lookups a report depends on.
+
+    A neighborhood whose state is missing counts toward no state.
+    """
+    state_code = F.when(F.col("state").isNotNull(), F.col("state_code"))
+    tables = {
+        **retail, "neighborhoods": retail["neighborhoods"].withColumn("state_code", state_code)
+    }
+    needed = _NEEDED_LABELS.get(report, {})
+    return tables | {name: tables[name].dropna(subset=labels) for name, labels in needed.items()}

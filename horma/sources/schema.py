@@ -55,6 +55,11 @@ class Field:
     parent: str | None = None
     action: Action = Action.CASCADE
 
+    @property
+    def pins(self) -> bool:
+        """Whether it keeps its parent row from getting a new key."""
+        return self.action is Action.NO_ACTION
+
 
 @dataclass(frozen=True)
 class Table:
@@ -91,3 +96,7 @@ Tables = Mapping[str, DataFrame]
 
 def schema_of(*tables: Table) -> Schema:
     return {table.name: table for table in tables}
+
+
+def parents_of(schema: Schema) -> dict[str, set[str]]:
+    return {name: {key.parent for key in table.foreign_keys} for name, table in schema.items()}

@@ -4,7 +4,7 @@ from collections import ChainMap
 
 import pytest
 
-from horma.jobs import deletes, keys, upkeep
+from horma.jobs import deletes, keys, mart, upkeep
 from horma.operators.cascade import apply_deletes, change_keys, trace_deletes, vet_key_changes
 from horma.plans.integrity import check_foreign_keys
 from horma.sources.dump import load_tables
@@ -12,7 +12,15 @@ from horma.sources.dump_schema import DUMP
 from horma.sources.retail import RETAIL, open_tables, schema_problems
 from horma.sources.store import TableStore
 from horma.sources.text_files import split_lines
-from tests.support import assert_as_defined, frame, rows_of, sorted_values, stopping_at, values
+from tests.support import (
+    assert_as_defined,
+    before_storing,
+    frame,
+    rows_of,
+    sorted_values,
+    stopping_at,
+    values,
+)
 
 
 def changed_tables(spark, job, source, output) -> ChainMap:
@@ -111,11 +119,13 @@ def test_merging_skus_adds_up_lines_and_maps_the_removed_ids(spark, tables, outp
         skus=rows_of("sku_id", 1, 2),
         branch_stock=rows_of("stock_id sku_id quantity", (5, 2, 4), (6, 1, -1)),
         receipt_lines=rows_of("sku_id quantity subtotal", (1, 1, 10), (2, 2, 25), (9, 1, 1)),
+        purchase_lines=rows_of("stock_id quantity unit_cost", (5, 3, 10), (6, -1, 30), (9, 1, 1)),
     )
     after = changed_tables(spark, keys.merge_duplicate_skus, source, output)
     assert values(after["skus"], "sku_id") == [1]
     assert values(after["branch_stock"], "stock_id sku_id quantity") == [(5, 1, 3)]
     assert sorted_values(after["receipt_lines"]) == [(1, 1, 3, "35.00"), (1, 9, 1, "1.00")]
+    assert sorted_values(after["purchase_lines"]) == [(1, 5, 2, "15.00"), (1, 9, 1, "1.00")]
     assert (values(after["sku_map"]), values(after["stock_map"])) == ([(2, 1)], [(6, 5)])
 
 
@@ -127,6 +137,24 @@ def test_a_stopped_merge_keeps_the_summary_and_an_increment_counts_once(spark, t
     with stopping_at(2), pytest.raises(InterruptedError):
         upkeep.refresh_product_stats(spark, source, output)
     assert values(TableStore(spark, output)[upkeep.SUMMARY], "sku_id units") == [(1, 3)]
-    for _ in range(2):
-        summary = upkeep.refresh_product_stats(spark, source, output)
+    read = set()
+    with before_storing(lambda rows: read.update(rows.inputFiles())):
+        for _ in range(2):
+            summary = upkeep.refresh_product_stats(spark, source, output)
+    assert read and not [path for path in read if source in path]
     assert_as_defined(summary, "refresh_product_stats", source)
+
+
+def test_the_mart_is_replaced_whole_or_not_at_all(spark, tables, output):
+    def build(day: str):
+        source = tables(receipts=rows_of("sale_date", day), receipt_lines=rows_of("sale_id", 1, 9))
+        return mart.build_sales_mart(spark, source, output)
+
+    build("2025-01-31")
+    with stopping_at(2), pytest.raises(InterruptedError):
+        build("2025-02-01")
+    assert values(TableStore(spark, output)[mart.MART], "sale_month") == ["2025-01"]
+    rebuilt = build("2025-03-01")
+    assert values(rebuilt, "sku_id model branch state sale_month") == [(1, *[None] * 3, "2025-03")]
+    assert all("/sale_month=2025-03/" in path for path in rebuilt.inputFiles())
+    assert values(TableStore(spark, output)[mart.LINES_WITHOUT_RECEIPT], "sale_id") == [9]
