@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from horma.functions.dates import month_label
-from horma.functions.numbers import sum_or_zero
+from horma.functions.domains import specs_by_table
+from horma.functions.numbers import sum_where
 from horma.operators.constraints import orphan_rows, unique_key_clashes
 from horma.operators.ordered import number_rows
 from horma.operators.rows import constants, stack
@@ -18,6 +19,7 @@ from horma.sources.store import Append, Output, Replace, TableStore
 from horma.sources.text_files import landed_lines, read_lines, unpack_landed
 
 QUARANTINE = "quarantine"
+ACCOUNT = "load_account"
 ORDERS = "pedidos"
 APPENDED_ORDERS = "appended_orders"
 REJECTED_ORDERS = "rejected_orders"
@@ -36,14 +38,15 @@ def restore_dump(
     """
     store = TableStore(spark, output)
     restore_lines(read_lines(spark, folder), store)
-    return _load_account(store)
+    return store[ACCOUNT]
 
 
 def restore_lines(lines: DataFrame, store: TableStore) -> None:
-    """Publish the tables and the quarantine of a dump's lines."""
+    """Publish the tables, the quarantine and the account of a dump's lines."""
     with scratch_scope():
         tuples = dump.sort_out(lines)
-        tables = {**tuples.tables(), QUARANTINE: tuples.not_loaded()}
+        tables = {ACCOUNT: _load_account(tuples), QUARANTINE: dump.not_loaded(tuples)}
+        tables |= {name: dump.loaded_table(tuples, name) for name in DUMP}
         # Orders appended to an earlier restore are gone with it, so their record starts afresh too.
         tables |= {name: store[name].where("false") for name in _APPEND_RECORD if name in store}
         store.replace(tables)
@@ -59,7 +62,7 @@ def load_dump_sales(spark: SparkSession, source: Source, output: Output = None)
     lines = dump.lines_into(landed_lines(open_tables(spark, source), "dump"), "ventas")
     tuples = dump.sort_out(lines)
     receipts = (
-        tuples.table("ventas")
+        dump.loaded_table(tuples, "ventas")
         .toDF(*RETAIL["receipts"].columns)
         .withColumn("sale_month", month_label("sale_date"))
         # Few, well-sized files per month; a very large month is still written by many tasks.
@@ -69,7 +72,7 @@ def load_dump_sales(spark: SparkSession, source: Source, output: Output = None)
     store.publish(
         {
             "receipts": Replace(receipts, partition_by=["sale_month"]),
-            QUARANTINE: Replace(tuples.not_loaded()),
+            QUARANTINE: Replace(dump.not_loaded(tuples)),
         }
     )
     return store["receipts"]
@@ -147,30 +150,24 @@ def _declared_keys(spark: SparkSession) -> DataFrame:
     return constants(spark, "key", keys).select(*[F.col("key")[n].alias(name) for n, name in parts])
 
 
-def _load_account(store: TableStore) -> DataFrame:
-    """Per table, the tuples set aside and the rows, nulls and characters as published."""
-
-    def measured(name: str) -> DataFrame:
-        fields = DUMP[name].fields
-        nulls = [f"int({each.name} IS NULL)" for each in fields if each.nullable]
-        lengths = [f"zeroifnull(length({each.name}))" for each in fields if each.domain.is_text]
-        return store[name].selectExpr(
-            f"'{name}' AS table_name",
-            f"{' + '.join(nulls) or 0} AS nulls",
-            f"{' + '.join(lengths) or 0} AS characters",
-        )
-
-    set_aside = store[QUARANTINE].where(F.col("reason").isin(dump.INVALID, dump.DUPLICATE))
-    every_table = constants(store.spark, "table_name", DUMP)
+def _load_account(tuples: DataFrame) -> DataFrame:
+    """Per table, the tuples set aside and the rows, nulls and characters that are loaded."""
+    reason, loads = F.col("reason"), F.col("shelf") == F.col("table_name")
+    lengths = F.zip_with(
+        "fields",
+        F.try_element_at(specs_by_table(DUMP), "table_name"),
+        lambda value, spec: F.zeroifnull(F.when(spec["kind"] == "text", F.length(value))),
+    )
+    every_table = constants(tuples.sparkSession, "table_name", DUMP)
     return (
-        stack([every_table, set_aside.select("table_name", "reason"), stack(map(measured, DUMP))])
+        stack([every_table, tuples.where(F.col("table_name").isin(*DUMP))])
         .groupBy("table_name")
         .agg(
-            (F.count("reason") + F.count("nulls")).alias("tuples"),
-            F.count_if(F.col("reason") == dump.INVALID).alias("invalid"),
-            F.count_if(F.col("reason") == dump.DUPLICATE).alias("duplicates"),
-            F.count("nulls").alias("loaded"),
-            sum_or_zero("nulls").alias("null_values"),
-            sum_or_zero("characters").alias("text_chars"),
+            F.count("shelf").alias("tuples"),
+            F.count_if(reason == dump.INVALID).alias("invalid"),
+            F.count_if(reason == dump.DUPLICATE).alias("duplicates"),
+            F.count_if(loads).alias("loaded"),
+            sum_where(loads, F.size(F.filter("fields", F.isnull))).alias("null_values"),
+            sum_where(loads, F.aggregate(lengths, F.lit(0), F.try_add)).alias("text_chars"),
         )
     )

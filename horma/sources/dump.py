@@ -6,15 +6,13 @@ A field is bare `NULL`, a bare number, or single-quoted text with backslash esca
 
 from collections import defaultdict
 from collections.abc import Sequence
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from horma.functions.domains import column_specs, faults, specs_by_table, typed
 from horma.functions.text import fold
-from horma.operators.rows import stack
-from horma.runtime import settle_as_table
+from horma.runtime import settle, settle_as_table
 from horma.sources.dump_schema import DUMP
 from horma.sources.schema import Field
 
@@ -120,49 +118,36 @@ def check_named_tuples(tuples: DataFrame, fields: Sequence[Field]) -> DataFrame:
     ).withColumn("reason", _reason(F.col("faults").isNull(), BAD_COLUMN_LIST))
 
 
-class SortedTuples:
-    """Checked tuples, stored once by table, told apart into those that load and those that don't.
+def sort_out(lines: DataFrame) -> DataFrame:
+    """The checked tuples of a dump, stored by `shelf`: their table's name, or why they don't load.
 
-    Of a table's valid tuples with equal primary keys, the first in file order loads. Only the keys
-    are shuffled to find the others.
+    Of a table's valid tuples with equal primary keys, the first in file order loads. One aggregate
+    over the keys finds those that repeat.
     """
+    is_valid, origin = F.col("reason").isNull(), F.struct(*ORIGIN)
+    checked = settle(check_tuples(insert_tuples(lines)).withColumn("key", _primary_key()))
+    repeated = (
+        checked.where(is_valid)
+        .groupBy("table_name", "key")
+        .agg(F.min(origin).alias("first"), F.count("*").alias("copies"))
+        .where("copies > 1")
+    )
+    marked = (
+        checked.join(settle_as_table(repeated), ["table_name", "key"], "left")
+        .withColumn("reason", F.coalesce("reason", F.when(origin > F.col("first"), DUPLICATE)))
+        .select(*checked.drop("key").columns, F.coalesce("reason", "table_name").alias("shelf"))
+    )
+    return settle_as_table(marked, partition_by="shelf")
+
+
+def loaded_table(tuples: DataFrame, name: str) -> DataFrame:
+    """One table, with its columns and types, from the result of `sort_out`."""
+    return tuples.where(f"shelf = '{name}'").select(typed_fields(DUMP[name].fields))
 
-    def __init__(self, checked: DataFrame):
-        shelf = F.when(F.col("reason").isNull(), F.col("table_name")).otherwise(INVALID)
-        shelved = checked.withColumns({"shelf": shelf, "key": _primary_key()})
-        self._tuples = settle_as_table(shelved, partition_by="shelf")
-        self._columns = checked.columns
-
-        valid, origin = self._tuples.where(F.col("shelf") != INVALID), F.struct(*ORIGIN)
-        repeated = (
-            valid.groupBy("shelf", "key")
-            .agg(F.min(origin).alias("first"), F.count("*").alias("copies"))
-            .where("copies > 1")
-        )
-        later = valid.join(settle_as_table(repeated), ["shelf", "key"]).where(
-            origin > F.col("first")
-        )
-        self._duplicates = settle_as_table(later.withColumn("reason", F.lit(DUPLICATE)))
-
-    def table(self, name: str) -> DataFrame:
-        """The loaded rows of one table, with its columns and types."""
-        on_shelf = F.col("shelf") == name
-        rows = self._tuples.where(on_shelf)
-        if name in self._tables_with_duplicates:
-            rows = rows.join(self._duplicates.where(on_shelf).select(ORIGIN), ORIGIN, "left_anti")
-        return rows.select(typed_fields(DUMP[name].fields))
-
-    def tables(self) -> dict[str, DataFrame]:
-        return {name: self.table(name) for name in DUMP}
-
-    def not_loaded(self) -> DataFrame:
-        """Every other line and tuple, each with its `reason`."""
-        barred = self._tuples.where(F.col("shelf") == INVALID)
-        return stack(rows.select(self._columns) for rows in (barred, self._duplicates))
-
-    @cached_property
-    def _tables_with_duplicates(self) -> list[str]:
-        return self._duplicates.agg(F.collect_set("shelf")).first()[0]
+
+def not_loaded(tuples: DataFrame) -> DataFrame:
+    """Every other line and tuple in the result of `sort_out`, each with its `reason`."""
+    return tuples.where(~F.col("shelf").isin(*DUMP)).drop("shelf")
 
 
 def typed_fields(fields: Sequence[Field]) -> list[Column]:
@@ -170,18 +155,15 @@ def typed_fields(fields: Sequence[Field]) -> list[Column]:
     return [typed(f"get(fields, {place})", field) for place, field in enumerate(fields)]
 
 
-def sort_out(lines: DataFrame) -> SortedTuples:
-    return SortedTuples(check_tuples(insert_tuples(lines)))
-
-
 def read_table(lines: DataFrame, table: str) -> DataFrame:
     """One table as restoring these dump lines would give it. Other tables' lines aren't parsed."""
-    return sort_out(lines_into(lines, table)).table(table)
+    return loaded_table(sort_out(lines_into(lines, table)), table)
 
 
 def load_tables(lines: DataFrame) -> dict[str, DataFrame]:
     """The tables that restoring these dump lines would give, without publishing them."""
-    return sort_out(lines).tables()
+    tuples = sort_out(lines)
+    return {name: loaded_table(tuples, name) for name in DUMP}
 
 
 def _reason(condition: Column, reason: str) -> Column:

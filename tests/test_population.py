@@ -1,7 +1,5 @@
 """The census analyses against rows worked out by hand, on files made up for the tests."""
 
-import pytest
-
 from horma.jobs.census import census_harmonize
 from horma.plans import population
 from tests.support import rows_of, sorted_values, values
