@@ -1,6 +1,7 @@
 """The thirteen business reports, made from one state of the tables and published as a set."""
 
 import os
+from collections import ChainMap
 from collections.abc import Callable
 from datetime import date
 from functools import partial
@@ -12,7 +13,7 @@ from horma.functions.dates import CLOSING_DATE
 from horma.jobs.restore import restore_lines
 from horma.operators.rows import constants, stack
 from horma.plans import customers, geography, inventory, margins, products, purchasing, sales
-from horma.runtime import run_together
+from horma.runtime import run_together, settle
 from horma.sources.dump_views import as_retail_tables, seen_by_report
 from horma.sources.retail import RETAIL, Source, Tables, fingerprint, open_tables, schema_problems
 from horma.sources.store import Output, TableStore
@@ -122,12 +123,16 @@ def _complete_run(
     """Write the reports that the run for this day and state still lacks, then enter it."""
     spark, run_name = index.spark, f"{as_of}-{state}"
     run = TableStore(spark, (index.folder / run_name).path)
+    reports = business_reports(as_of)
+    unfinished = [name for name in reports if name not in run]
+    shared = {}
+    if {"highest_markup", "lowest_markup"} <= set(unfinished):
+        candidates = margins.markup_candidates(input_of("highest_markup"))
+        shared[margins.MARKUP_CANDIDATES] = settle(candidates)
 
     def write(name: str, report: Report) -> None:
-        run.replace({name: report(spark, input_of(name))})
+        run.replace({name: report(spark, ChainMap(shared, input_of(name)))})
 
-    reports = business_reports(as_of)
-    unfinished = [name for name in reports if name not in run]
     run_together(spark, {name: partial(write, name, reports[name]) for name in unfinished})
     if index.notes.get(str(as_of)) != run_name:
         index.publish({}, **{str(as_of): run_name})

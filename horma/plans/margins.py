@@ -11,6 +11,9 @@ from horma.plans import facts
 from horma.runtime import settle
 from horma.sources.retail import Source, Tables, open_tables
 
+# A source may hold the result of `markup_candidates` under this name, for both reports to share.
+MARKUP_CANDIDATES = "markup_candidates"
+
 
 def highest_markup(spark: SparkSession, source: Source, *, top: int = 10) -> DataFrame:
     """The purchase lines with the highest markup, with their model's share of all pairs sold.
@@ -67,7 +70,8 @@ def model_gross_margin(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def _markup_report(db: Tables, top: int, *order: Column) -> DataFrame:
+def markup_candidates(db: Tables) -> DataFrame:
+    """The purchase lines of sold models, with their markup and the model's share of all pairs."""
     # Unknown SKUs and models stay in as rows with nulls, because they count in the total.
     sold_models = settle(
         facts.units_per(db, "sku_id")
@@ -86,8 +90,10 @@ def _markup_report(db: Tables, top: int, *order: Column) -> DataFrame:
         .withColumn("markup_pct", percent(F.col("list_price") - cost, cost, 6))
     )
     share = percent(F.col("units"), sold_models.agg(F.sum("units")).scalar())
-    return (
-        first_places(candidates, top, *order, "order_id", "stock_id")
-        .withColumn("sales_share", percent_label(share))
-        .drop("units")
-    )
+    return candidates.withColumn("sales_share", share).drop("units")
+
+
+def _markup_report(db: Tables, top: int, *order: Column) -> DataFrame:
+    candidates = db[MARKUP_CANDIDATES] if MARKUP_CANDIDATES in db else markup_candidates(db)
+    leaders = first_places(candidates, top, *order, "order_id", "stock_id")
+    return leaders.withColumn("sales_share", percent_label(F.col("sales_share")))
