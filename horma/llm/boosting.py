@@ -33,7 +33,7 @@ def log_odds(trees: list[Tree], rows: np.ndarray) -> np.ndarray:
 def boost(
     rows: np.ndarray,
     labels: np.ndarray,
-    rounds: int = 80,
+    tree_count: int = 80,
     depth: int = 6,
     rate: float = 0.3,
     rows_per_tree: int = 4000,
@@ -45,7 +45,7 @@ def boost(
         [np.searchsorted(*each).astype(np.uint8) for each in zip(edges, rows.T)]
     )
     trees, fitted = [], np.zeros(len(rows))
-    for _ in range(rounds):
+    for _ in range(tree_count):
         chance = 1 / (1 + np.exp(-fitted))
         gradient, hessian = labels - chance, chance * (1 - chance)
         share = np.minimum(1, np.abs(gradient) * rows_per_tree / np.abs(gradient).sum())

@@ -49,11 +49,15 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: int) -> DataF
     texts are passed over, and an id counts once for each label that it has.
     """
     known = labels.select("doc_id", "label").dropna().distinct()
-    draw = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id")
+    counts = lookup_table(known.groupBy("label").agg(F.count("*").alias("labelled")))
+    lot = F.pmod(F.xxhash64("doc_id"), "labelled")
+    draw = Window.partitionBy("label").orderBy(lot, "doc_id")
     chosen = (
-        known.withColumn("place", F.row_number().over(draw))
+        known.join(counts, "label")
+        # Only these lots have a chance, so no label brings many more rows than that to its task.
+        .where(lot < 2 * per_label + 100)
+        .withColumn("place", F.row_number().over(draw))
         .where(F.col("place") <= per_label)
-        .join(known.groupBy("label").agg(F.count("*").alias("labelled")), "label")
     )
     return (
         docs.select("doc_id", "text")

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from horma.llm.frames import carried, lookup_table
+from horma.llm.frames import lookup_table
 from horma.operators.ordered import in_order, number_rows, total
 from horma.runtime import settle_as_table
 

@@ -97,7 +97,6 @@ def test_languages_of_odd_rows(spark):
 
 def test_languages_without_examples(spark):
     dictionaries = fit_languages(documents(spark), frame(spark, "doc_id long, label string"))
-    assert values(
-        identify_languages(documents(spark, (1, "word")), dictionaries), "nearest"
-    ) == ["und"]
+    result = identify_languages(documents(spark, (1, "word")), dictionaries)
+    assert values(result, "nearest") == ["und"]
     assert identify_languages(documents(spark), dictionaries).isEmpty()
