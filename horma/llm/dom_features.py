@@ -73,15 +73,20 @@ class NodeTable:
     def _position(self) -> Iterator[np.ndarray]:
         """Where the node lies from the page's headline, and from the box with the most prose."""
         unlinked = (self.length - self.linked) * np.where(self._in_chrome(), 1, 1000)
-        box = self._nearest(self._is("box", "landmark", "cell"))
+        is_wrapper = (self._within(self._is("run")) == 1) & (self.hints == 0)
+        box = self._nearest(self._is("box") & ~is_wrapper | self._is("landmark", "cell"))
         prose = np.bincount(box, unlinked, len(self.place))
         all_prose = self._within(unlinked) + 1.0
         yield from (all_prose / all_prose[self.page], prose[box] / all_prose[self.page])
+        in_paragraphs = self._within(self.length * self._is("paragraph")[self.parent])
+        yield from (prose[box] / all_prose[box], (in_paragraphs / self._within(self.length))[box])
+        yield from (self.kind.take(box + 1), in_paragraphs[self.page] > 0)
         for anchor in (prose, np.where(self._is("headline"), all_prose * all_prose[box], 0)):
             best = np.lexsort((-anchor, self.page))[self.page]
             around = box[best]
             yield from (np.sign(self.place - best), self.depth - self.depth[around])
             yield (self.place <= best) & (best < self.end)
+            yield (self.kind[box] == self.kind[around]) & (self.parent[box] == self.parent[around])
             for outer in (around, self.parent[around]):
                 yield (outer <= self.place) & (self.place < self.end[outer])
 

@@ -22,14 +22,14 @@ from horma.llm.page_layouts import marked_pages
 _PAGES_AT_ONCE = 128
 
 
-def fit_extractor(marked: DataFrame, max_pages: int = 1500) -> list[Tree]:
+def fit_extractor(marked: DataFrame, max_pages: int = 2000) -> list[Tree]:
     """Learn from at most `max_pages` pages whose `html` has `data-main` on the wanted elements."""
     drawn = marked.select("html").dropna().orderBy(F.xxhash64("html")).limit(max_pages)
     return _fit(row.html for row in drawn.collect())
 
 
 @cache
-def general_extractor(pages: int = 1500) -> list[Tree]:
+def general_extractor(pages: int = 2000) -> list[Tree]:
     """An extractor for any site, learned from so many made-up pages in common layouts."""
     return _fit(marked_pages(pages))
 

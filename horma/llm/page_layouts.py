@@ -27,23 +27,25 @@ def marked_pages(count: int, seed: int = 0) -> list[str]:
 class _Layout:
     def __init__(self, chance: random.Random):
         self._chance = chance
-        self._tagging, self._naming = chance.choice(
-            [(1, 0), (1, 0), (1, 0.8), (0, 1), (0, 1), (0.5, 0.7), (0, 0)]
+        # How often parts with a semantic tag use it, how often they have a name, and if others do.
+        self._tagging, self._naming, self._names_others = chance.choice(
+            [(1, 0, 1), (1, 0, 0), (1, 0.8, 1), (0, 1, 1), (0, 1, 1), (0.5, 0.7, 1), (0, 0, 0)]
         )
         self._paragraph = chance.choice(["p"] * 6 + ["div"])
-        self._longest = chance.choice([3, 12, 40, 90, 90, 400] if self._is_hinted() else [60, 120])
+        self._around_block = chance.choice(["{}"] * 7 + ["<div>{}</div>"])
+        self._longest = chance.choice([3, 12, 40, 90, 400] if self._names_others else [60, 120])
 
     def page(self) -> str:
         main = self._article() + self._maybe(0.2, self._comments)
         if self._chance.random() < 0.3:
             main = self._part("content", self._maybe(0.3, self._menu) + main + self._aside())
-        middle = [main, self._maybe(0.5, self._sidebar)]
+        middle = [main, self._maybe(0.5, self._sidebar), self._maybe(0.2, self._advert)]
         self._chance.shuffle(middle)
         wrappers = [
-            *["{}{}"] * 6,
-            "<div>{}{}</div>",
-            '<div class="with-sidebar">{}{}</div>',
-            "<table><tr><td>{}</td><td>{}</td></tr></table>",
+            *["{}{}{}"] * 5,
+            "<div>{}{}{}</div>",
+            '<div class="with-sidebar">{}{}{}</div>',
+            "<table><tr><td>{}</td><td>{}</td><td>{}</td></tr></table>",
         ]
         parts = [
             self._maybe(0.2, self._notice),
@@ -63,12 +65,14 @@ class _Layout:
     def _article(self) -> str:
         blocks = self._several(self._chance.choice([1, 3, 8, 20]), self._block)
         if self._chance.random() < 0.2:
-            blocks = f"<section>{blocks}</section>"
-            blocks += f"<section>{self._several(4, self._block)}</section>"
+            chapter = self._chance.choice(["<section>{}</section>", "<div>{}</div>"]).format
+            blocks = chapter(blocks) + self._maybe(0.4, self._advert)
+            blocks += self._several(2, lambda: chapter(self._several(9, self._block)))
         if self._chance.random() < 0.25:
             blocks = self._part("content", blocks, tagged=False)
         tag = self._chance.choice(["h1"] * 5 + ["h2"])
-        title = self._maybe(0.85, lambda: _wanted(tag, self._text(14)))
+        words = self._chance.choice(["{}"] * 5 + ["<a>{}</a>"]).format(self._text(14))
+        title = self._maybe(0.8, lambda: _wanted(tag, words))
         if title and self._chance.random() < 0.15:
             title = self._part("header", title)
         inner = title + blocks + self._maybe(0.2, self._aside) + self._maybe(0.1, self._comments)
@@ -89,9 +93,10 @@ class _Layout:
             lambda: _wanted("figure", f"<figcaption>{self._text(12)}</figcaption>"): 0.5,
             lambda: _wanted("span", self._prose(self._longest)): 1,
             lambda: _wanted("table", self._several(3, lambda: f"<tr>{items('td')}</tr>")): 0.5,
-            self._aside: 1.5 * self._is_hinted(),
+            self._aside: 1.5 * self._names_others,
         }
-        return self._chance.choices(list(makers), list(makers.values()))[0]()
+        (make,) = self._chance.choices(list(makers), list(makers.values()))
+        return self._around_block.format(make())
 
     def _aside(self) -> str:
         return self._chance.choice([self._advert, self._form, self._sidebar, self._notice])()
@@ -130,7 +135,7 @@ class _Layout:
 
     def _comments(self) -> str:
         tag = self._chance.choice(["div", "div", "li", "article"])
-        named = self._chance.choice(['class="comment"', ""]) if self._is_hinted() else ""
+        named = self._chance.choice(['class="comment"', ""]) if self._names_others else ""
         body = self._chance.choice(["{}", "{}", '<div class="content">{}</div>' if named else "{}"])
         author = self._chance.choice(["<div><a>{}</a></div>", "<b>{}</b>", ""])
 
@@ -153,7 +158,7 @@ class _Layout:
         tag = self._chance.choice(tags) if tags and self._chance.random() < self._tagging else "div"
         if tag == "div" and "<" not in inner:
             tag = self._chance.choice(["div", "div", "p"])
-        if self._chance.random() < (self._naming if tags else self._is_hinted()):
+        if self._chance.random() < (self._naming if tags else self._names_others):
             name = self._chance.choice(HINT_WORDS[hint].split())
             name = self._chance.choice(["{}"] * 5 + ["site-{}", "main-{}"]).format(name)
             return f'<{tag} class="{name}">{inner}</{tag}>'
@@ -175,9 +180,6 @@ class _Layout:
     def _maybe(self, share: float, make: Callable[[], str]) -> str:
         return make() if self._chance.random() < share else ""
 
-    def _is_hinted(self) -> bool:
-        return bool(self._tagging or self._naming)
-
 
 def _wanted(tag: str, inner: str) -> str:
     return f"<{tag} {MAIN_MARK}>{inner}</{tag}>"

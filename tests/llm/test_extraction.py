@@ -37,6 +37,10 @@ LAYOUTS = {
     "interrupted": f"""<article><h1>Title</h1><p>{FIRST}</p><div class="ad-slot">{OTHER}</div>
         <form><p>Get our letters</p><input><button>Send</button></form><p>{SECOND}</p></article>""",
     "inside a form": f"<form><nav>{LINKS}</nav><div id=content>{BODY}</div></form>",
+    "boxed paragraphs": f"""<div id=menu>{LINKS}</div><div><h1><a href="/">Title</a></h1>
+        <div><p>{FIRST}</p></div><div><p>{SECOND}</p></div></div><div id=footer>{OTHER}</div>""",
+    "unnamed comments": f"""<nav>{LINKS}</nav><main><article>{BODY}</article>
+        <div><h3>Replies</h3><div><b>Ana</b><p>{OTHER}</p></div></div></main>""",
     "bare": BODY,
 }
 
