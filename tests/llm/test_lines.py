@@ -1,3 +1,4 @@
+from horma.llm.__main__ import main
 from horma.llm.lines import dedup_lines, keep_bitmaps
 from horma.llm.queries import deduplicated_lines
 from tests.llm.corpus import as_defined, documents, with_extras
@@ -11,6 +12,11 @@ def test_the_corpus_matches_its_definition(spark, medium_chain):
     assert_same(deduplicated_lines(spark, medium_chain), expected)
 
 
+def test_the_command_line_writes_the_result(spark, small_chain, output):
+    main(["deduplicated_lines", small_chain, output])
+    assert_same(spark.read.parquet(output), as_defined("deduplicated_lines", small_chain))
+
+
 def test_boundaries_and_odd_rows(spark):
     short, accented, twice = "é" * 19, "é" * 20, "only two documents hold this"
     docs = documents(
