@@ -1,7 +1,7 @@
 """Text files as numbered lines: `file_name`, `line_no` from 1, and `line` without its LF or CRLF.
 
 A file's name starts with the folder that was read, as in `dump/data_01.sql`. Percent-escapes in
-names on disk are decoded. A byte order mark is part of the first line, however a file is read.
+names on disk are decoded. A byte order mark is part of the first line, unless a file is compressed.
 """
 
 import os
