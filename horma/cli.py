@@ -132,6 +132,11 @@ def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
     query.awaitTermination()
 
 
+def _spells(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Show the spells that `follow customer-spells` keeps, with their outcomes on a day."""
+    return sales.customer_spells(TableStore(spark, args.folder), args.as_of)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="horma", description="Retail analytics on Apache Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -162,6 +167,10 @@ def _parser() -> argparse.ArgumentParser:
     sql.add_argument("statement")
     _add_input(sql)
 
+    outcomes = _add_command(commands, "spells", _spells)
+    outcomes.add_argument("folder", help="the stream's output folder")
+    outcomes.add_argument("--as-of", type=date.fromisoformat, default=date.today())
+
     follow = commands.add_parser("follow", help=_summary(_follow))
     follow.set_defaults(command=_follow)
     streams = follow.add_subparsers(dest="stream", required=True)

@@ -5,7 +5,6 @@ import pytest
 from horma.catalog import queries
 from horma.cli import main
 from horma.recipes.scalars import stamped_stock_totals
-from horma.sources.store import TableStore
 from tests.support import deliver, rows_of, values
 
 
@@ -47,7 +46,9 @@ def test_following_an_inbox(spark, tmp_path, output):
     inbox = tmp_path / "inbox"
     deliver(inbox, "receipts", [{}])
     main(["follow", "customer-spells", str(inbox), "--output", output, "--as-of", "2026-06-01"])
-    assert values(TableStore(spark, output)["customer_spells"], "outcome") == ["lapsed"]
+    saved = str(tmp_path / "saved")
+    main(["spells", output, "--as-of", "2026-06-01", "--save", saved])
+    assert values(spark.read.parquet(saved), "outcome") == ["lapsed"]
 
 
 def test_stock_totals_are_stamped_with_the_session(spark, tables):

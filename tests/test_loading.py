@@ -106,7 +106,7 @@ def test_restoring_sets_bad_rows_aside_and_replaces_the_earlier_tables(spark, tm
 
     assert values(account.where("tuples > 0")) == [("marcas", 4, 2, 1, 1, 0, 3)]
     store = TableStore(spark, output)
-    assert set(store) == {*DUMP, "quarantine"}
+    assert set(store) == {*DUMP, "quarantine", "load_account"}
     assert values(store["marcas"]) == [(1, "Sol")]
     assert sorted_values(store["quarantine"], "file_name line_no tuple_no reason") == [
         ("dump/a.sql", 1, 1, "invalid"),
