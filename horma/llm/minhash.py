@@ -3,9 +3,11 @@
 No bucket is expanded into its pairs, and none is cut short:
 
 1. Documents with the same shingle set go on as one.
-2. Each set is linked to the best of the first members of its buckets. That joins nearly every group
-   of copies, however large, with two comparisons per set.
-3. Buckets that still hold several groups are searched in tiles of bounded size, by parity bitmaps.
+2. Buckets with the same first member are merged into a circle. Copies meet in most of their
+   buckets, but in only a few circles.
+3. Each set is linked to the best of its circles' first members. That joins nearly every group of
+   copies, however large, with two comparisons per set.
+4. Circles that still hold several groups are searched in tiles of bounded size, by parity bitmaps.
    For two groups, only the most promising pairs are checked at first, and more until one links them
    or none is left.
 
@@ -30,7 +32,7 @@ from horma.llm.shingles import Similarity, difference, folded, least_difference,
 from horma.runtime import scratch_scope, settle_as_table
 
 BLOCK_BYTES = 2**18
-FIRST_QUOTA = 32
+FIRST_QUOTA = 128
 
 _SIGNATURE = pa.struct(
     {
@@ -95,7 +97,7 @@ def _groups(
     texts: DataFrame, sets: DataFrame, copies: DataFrame, similarity: Similarity
 ) -> DataFrame:
     """Each linked `node` with its `component`."""
-    members = settle_as_table(_bucket_members(sets, similarity))
+    members = settle_as_table(_circles(settle_as_table(_bucket_members(sets, similarity))))
     sketches = settle_as_table(
         sets.select("node", "n_shingles", "parity").join(
             lookup_table(members.select("node").distinct()), "node", "left_semi"
@@ -180,21 +182,21 @@ def _bucket_members(sets: DataFrame, similarity: Similarity) -> DataFrame:
     return in_order.mapInArrow(accompanied, "bucket long, node long")
 
 
-def _pairs_with_firsts(
-    members: DataFrame, sketches: DataFrame, similarity: Similarity
-) -> DataFrame:
-    """Each set with the lowest and the nearest plausible one among its buckets' first members."""
+def _circles(entries: DataFrame) -> DataFrame:
+    """Each `node` with the `first` members of its shared buckets, which may include itself."""
     firsts = (
-        members.groupBy("bucket")
-        .agg(F.min("node").alias("other"), F.count("*").alias("size"))
+        entries.groupBy("bucket")
+        .agg(F.min("node").alias("first"), F.count("*").alias("size"))
         .where("size > 1")
     )
-    pairs = (
-        members.join(settle_as_table(firsts), "bucket")
-        .select(F.col("node").alias("one"), "other")
-        .where("one != other")
-        .distinct()
-    )
+    return entries.join(settle_as_table(firsts), "bucket").select("node", "first").distinct()
+
+
+def _pairs_with_firsts(
+    members: DataFrame, sketches: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """Each set with the lowest and the nearest plausible one among its circles' first members."""
+    pairs = members.where("node != first").withColumnsRenamed({"node": "one", "first": "other"})
     nearest = F.min_by("other", F.struct("differing", "other"))
     return (
         _compared(pairs, sketches, least_difference, similarity)
@@ -244,7 +246,7 @@ def _compared(
 def _prospects(
     members: DataFrame, sketches: DataFrame, similarity: Similarity, quota: int
 ) -> DataFrame:
-    """For every two components, `low` and `high`, the `quota` nearest pairs in any bucket."""
+    """For every two components, `low` and `high`, the `quota` nearest pairs in any circle."""
     found = _mapped(_tiles(members, sketches), partial(_search_tile, similarity, quota), _PROSPECT)
     nearest_first = Window.partitionBy("low", "high").orderBy("differing", "one", "other")
     ranked = found.distinct().withColumn("rank", F.row_number().over(nearest_first))
@@ -252,9 +254,9 @@ def _prospects(
 
 
 def _tiles(members: DataFrame, sketches: DataFrame) -> DataFrame:
-    """Cut the buckets that hold several components into blocks, and bring together every two.
+    """Cut the circles that hold several components into blocks, and bring together every two.
 
-    The blocks of a crowded bucket's largest component come last, and don't meet one another.
+    The blocks of a crowded circle's largest component come last, and don't meet one another.
     """
 
     def blocks_for(size: Column) -> Column:
@@ -264,9 +266,9 @@ def _tiles(members: DataFrame, sketches: DataFrame) -> DataFrame:
     apart = F.when(F.sum("size") > BLOCK_BYTES, F.max("size")).otherwise(0)
     layouts = (
         members.join(sizes, "node")
-        .groupBy("bucket", "component")
+        .groupBy("first", "component")
         .agg(F.sum("size").alias("size"))
-        .groupBy("bucket")
+        .groupBy("first")
         .agg(
             F.count("*").alias("components"),
             F.when(apart > 0, F.max_by("component", "size")).alias("largest"),
@@ -280,15 +282,15 @@ def _tiles(members: DataFrame, sketches: DataFrame) -> DataFrame:
     block = F.when(in_largest, mixed + F.pmod(ticket, uniform)).otherwise(F.pmod(ticket, mixed))
     partners = F.sequence(F.lit(0), F.when(in_largest, mixed).otherwise(mixed + uniform) - 1)
     placed = (
-        members.join(settle_as_table(layouts), "bucket")
+        members.join(settle_as_table(layouts), "first")
         .join(sketches, "node")
         .withColumns({"block": block, "partner": F.explode(partners)})
         .withColumn("tile", F.sort_array(F.array("block", "partner")))
     )
     member = F.struct("n_shingles", "node", "component", "block", "parity")
     return (
-        spread(placed, "bucket", "tile")
-        .groupBy("bucket", "tile")
+        spread(placed, "first", "tile")
+        .groupBy("first", "tile")
         .agg(F.sort_array(F.collect_list(member)).alias("members"))
         .select("tile", "members")
     )
