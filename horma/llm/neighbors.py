@@ -6,11 +6,14 @@ in any tree, and ascends all trees together. It stops once a row nearer than tho
 turned up with the wanted probability (Aumüller et al., "PUFFINN", 2019), so hard queries get more
 candidates than easy ones.
 
-The rows are cut into shards with a forest each, and the queries visit every shard in blocks.
+The rows are cut into shards with a forest each, which the queries visit in blocks, twice. A shallow
+visit gives each query a score to beat. With that, the ascent stops at the same depth in all shards,
+also in those that hold nothing near the query.
 """
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +25,7 @@ from horma.llm.vectors import directions, has_direction, matrix
 from horma.runtime import settle_as_table
 
 STRING_BITS = 32
+SHALLOW_RECALL = 0.2
 
 _ROWS_AT_ONCE = 1024
 _TILE = ["dimensions", "shard", "block"]
@@ -34,11 +38,18 @@ class Search:
     k: int
     recall: float = 0.95
     trees: int = 64
-    shard_rows: int = 16_384
+    shard_rows: int = 32_768
     block_queries: int = 1024
     seed: int = 0
 
 
+class Query(NamedTuple):
+    id: int
+    vector: np.ndarray
+    strings: np.ndarray
+    floor: float = -math.inf
+
+
 def nearest_neighbors(rows: DataFrame, queries: DataFrame, search: Search) -> DataFrame:
     """The `rows` of largest inner product for each of the `queries`; both (vec_id, embedding).
 
@@ -62,18 +73,27 @@ def nearest_neighbors(rows: DataFrame, queries: DataFrame, search: Search) -> Da
         }
         return spread(vectors.join(counts, "dimensions").withColumns(places), *_TILE)
 
-    found = (
-        placed(rows, one_of="shard", all_of="block")
-        .groupBy(_TILE)
-        .cogroup(placed(queries, one_of="block", all_of="shard").groupBy(_TILE))
-        .applyInArrow(
-            lambda shard, block: _search_tile(shard, block, search),
-            "query_id long, vec_id long, score double",
+    def visit(asking: DataFrame, how: Search) -> DataFrame:
+        return (
+            placed(rows, one_of="shard", all_of="block")
+            .groupBy(_TILE)
+            .cogroup(placed(asking, one_of="block", all_of="shard").groupBy(_TILE))
+            .applyInArrow(
+                lambda shard, block: _search_tile(shard, block, how),
+                "query_id long, vec_id long, score double",
+            )
         )
-    )
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    ranked = found.select("query_id", rank.alias("rank"), "vec_id", "score")
-    return ranked.where(F.col("rank") <= search.k)
+
+    def best(found: DataFrame) -> DataFrame:
+        nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        rank = F.row_number().over(nearest_first).alias("rank")
+        return found.select("query_id", rank, "vec_id", "score").where(F.col("rank") <= search.k)
+
+    shallow = replace(search, recall=SHALLOW_RECALL)
+    first = settle_as_table(best(visit(queries.withColumn("floor", F.lit(-math.inf)), shallow)))
+    floors = first.where(F.col("rank") == search.k).selectExpr("query_id vec_id", "score floor")
+    informed = queries.join(floors, "vec_id", "left").fillna({"floor": -math.inf})
+    return best(visit(informed, search).union(first.drop("rank")).distinct())
 
 
 class Forest:
@@ -91,6 +111,7 @@ class Forest:
             (vectors.shape[1] + 1, search.trees * STRING_BITS), np.float32
         )
         scaled = vectors / self._longest
+        self._rough = scaled.astype(np.float32)
         strings = self._strings(scaled, np.sqrt(np.maximum(0, 1 - (scaled**2).sum(axis=1))))
         order = np.argsort(strings.T, axis=1)
         self._sorted = np.take_along_axis(strings.T, order, axis=1).ravel()
@@ -99,32 +120,40 @@ class Forest:
     def strings_of(self, queries: np.ndarray) -> np.ndarray:
         return self._strings(directions(queries), np.zeros(len(queries)))
 
-    def candidates(
-        self, own_id: int, query: np.ndarray, strings: np.ndarray
-    ) -> tuple[np.ndarray, ...]:
-        """The ids and scores of all rows that the ascent has met when it may stop."""
-        k, limit = self._search.k, self._longest * np.linalg.norm(query)
-        seen = self._ids == own_id
-        rows, scores = np.zeros(0, int), np.zeros(0)
-        first = end = np.searchsorted(self._sorted, strings)
-        for depth in range(self._longest_match(strings, first), -1, -1):
-            cut = STRING_BITS - depth
-            prefixes = strings >> cut
-            wider_first, wider_end = np.searchsorted(
-                self._sorted, [prefixes << cut, prefixes + 1 << cut]
-            )
-            met = np.zeros_like(seen)
-            met[self._rows_in(np.append(wider_first, end), np.append(first, wider_end))] = True
+    def nearest(self, query: Query) -> tuple[np.ndarray, np.ndarray]:
+        """The ids and exact scores of the best candidates that reach the query's floor."""
+        rows, cosines = self.candidates(query)
+        rounding = 2 * (len(query.vector) + 2) * np.finfo(np.float32).eps
+        rows = rows[cosines >= self._kth_best(cosines) - rounding]
+        # Unlike a matrix product, this sums every row in the same order, so equal rows tie.
+        ids, scores = self._ids[rows], np.einsum("ij,j->i", self._vectors[rows], query.vector)
+        best = np.lexsort((ids, -scores))[: self._search.k]
+        best = best[scores[best] >= query.floor]
+        return ids[best], scores[best]
+
+    def candidates(self, query: Query) -> tuple[np.ndarray, np.ndarray]:
+        """The rows that the ascent has met when it may stop, and their single-precision cosines."""
+        length = np.linalg.norm(query.vector)
+        direction = (query.vector / length).astype(np.float32)
+        unseen = self._ids != query.id
+        rows, cosines = np.zeros(0, int), np.zeros(0, np.float32)
+        first = end = self._sorted.searchsorted(query.strings)
+        for depth in range(self._descend(query.strings, first), -1, -1):
+            span = 1 << (STRING_BITS - depth)
+            lowest = query.strings // span * span
+            wider_first, wider_end = self._sorted.searchsorted([lowest, lowest + span])
+            met = np.zeros(len(unseen), bool)
+            met[self._rows_in(np.hstack([wider_first, end]), np.hstack([first, wider_end]))] = True
             first, end = wider_first, wider_end
 
-            new = np.flatnonzero(met & ~seen)
-            seen |= met
-            rows = np.append(rows, new)
-            # Unlike a matrix product, this sums every row in the same order, so equal rows tie.
-            scores = np.append(scores, np.einsum("ij,j->i", self._vectors[new], query))
-            if len(scores) >= k and self._is_sure(np.partition(scores, -k)[-k] / limit, depth):
+            (new,) = (met & unseen).nonzero()
+            unseen[new] = False
+            rows = np.concatenate([rows, new])
+            cosines = np.concatenate([cosines, self._rough.take(new, axis=0) @ direction])
+            to_beat = max(self._kth_best(cosines), query.floor / length / self._longest)
+            if self._is_sure(to_beat, depth):
                 break
-        return self._ids[rows], scores
+        return rows, cosines
 
     def _strings(self, vectors: np.ndarray, lift: np.ndarray) -> np.ndarray:
         lifted = np.column_stack([vectors, lift]).astype(np.float32)
@@ -135,10 +164,19 @@ class Forest:
         trees = np.arange(self._search.trees, dtype=np.uint64)
         return trees << STRING_BITS | np.concatenate(bits).view(f">u{STRING_BITS // 8}")
 
-    def _longest_match(self, strings: np.ndarray, places: np.ndarray) -> int:
-        """The descent: a string's longest match lies right beside its place in the sorted array."""
-        beside = self._sorted.take([places - 1, places], mode="clip")
-        return STRING_BITS - int((beside ^ strings).min()).bit_length()
+    def _descend(self, strings: np.ndarray, places: np.ndarray) -> int:
+        """The longest prefix that `k` entries share with the strings, besides the query's own.
+
+        A string's longest matches lie right beside its place in the sorted array.
+        """
+        k, needed = self._search.k, self._search.k + self._search.trees
+        beside = self._sorted.take(places + np.arange(-k - 1, k + 1)[:, None], mode="clip")
+        differences = np.partition(beside ^ strings, needed - 1, axis=None)
+        return max(0, STRING_BITS - int(differences[needed - 1]).bit_length())
+
+    def _kth_best(self, cosines: np.ndarray) -> float:
+        k = self._search.k
+        return np.partition(cosines, -k)[-k] if len(cosines) >= k else -math.inf
 
     def _rows_in(self, firsts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         sizes = ends - firsts
@@ -163,14 +201,11 @@ def _search_tile(shard: pa.Table, block: pa.Table, search: Search) -> pa.Table:
     found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
     if len(shard) and len(block):
         forest = Forest(shard["vec_id"].to_numpy(), matrix(shard["embedding"]), search)
-        queries = matrix(block["embedding"])
-        for own_id, *query in zip(block["vec_id"].to_numpy(), queries, forest.strings_of(queries)):
-            ids, scores = forest.candidates(own_id, *query)
-            if len(ids) > search.k:
-                contenders = scores >= np.partition(scores, -search.k)[-search.k]
-                ids, scores = ids[contenders], scores[contenders]
-            best = np.lexsort((ids, -scores))[: search.k]
-            found.append((np.full(len(best), own_id), ids[best], scores[best]))
+        vectors = matrix(block["embedding"])
+        ids, floors = block["vec_id"].to_numpy(), block["floor"].to_numpy()
+        for query in map(Query, ids, vectors, forest.strings_of(vectors), floors):
+            neighbors, scores = forest.nearest(query)
+            found.append((np.full(len(neighbors), query.id), neighbors, scores))
     return pa.table(
         [np.concatenate(parts) for parts in zip(*found)], ["query_id", "vec_id", "score"]
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from horma.llm import collisions
 from horma.llm.collisions import Closeness, embedding_duplicates
-from horma.llm.neighbors import Forest, Search, nearest_neighbors
+from horma.llm.neighbors import Forest, Query, Search, nearest_neighbors
 from horma.llm.queries import embedding_duplicate_groups, embedding_neighbors
 from tests.llm.corpus import lowest_reachable, stored, with_extras
 from tests.support import frame, sorted_values, values
@@ -90,8 +90,17 @@ def test_an_easy_query_stops_after_few_candidates():
     vectors = clustered(5000, 100, 0.2)
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
     forest = Forest(np.arange(5000), vectors, Search(k=10))
-    ids, _ = forest.candidates(0, vectors[0], forest.strings_of(vectors[:1])[0])
-    assert 10 <= len(ids) < 100
+    rows, _ = forest.candidates(Query(0, vectors[0], forest.strings_of(vectors[:1])[0]))
+    assert 10 <= len(rows) < 100
+
+
+def test_a_shard_without_near_rows_stops_at_the_floor():
+    vectors = clustered(5001, 5001, 0)
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    forest = Forest(np.arange(5000), vectors[1:], Search(k=10))
+    query = Query(-1, vectors[0], forest.strings_of(vectors[:1])[0], floor=0.9)
+    assert len(forest.candidates(query)[0]) < 250
+    assert not len(forest.nearest(query)[0])
 
 
 def test_neighbors_among_odd_rows(spark):
