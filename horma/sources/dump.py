@@ -137,7 +137,8 @@ def sort_out(lines: DataFrame) -> DataFrame:
         .withColumn("reason", F.coalesce("reason", F.when(origin > F.col("first"), DUPLICATE)))
         .select(*checked.drop("key").columns, F.coalesce("reason", "table_name").alias("shelf"))
     )
-    return settle_as_table(marked, partition_by="shelf")
+    # Otherwise every task would write a file for every table, here and again when publishing.
+    return settle_as_table(marked.hint("rebalance", "shelf"), partition_by="shelf")
 
 
 def loaded_table(tuples: DataFrame, name: str) -> DataFrame:
