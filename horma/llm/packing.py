@@ -5,8 +5,9 @@ finds its place in the plan by its rank among the pieces of its length.
 """
 
 from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping
 from math import ceil
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from horma.llm.frames import carried
-from horma.llm.packing_plan import Recipe, plan_packing
+from horma.llm.packing_plan import Recipe, fullest, plan_packing
 from horma.llm.tokens import ID_TYPE
 from horma.runtime import settle_as_table
 
@@ -22,40 +23,66 @@ from horma.runtime import settle_as_table
 MAX_LANES = 250_000
 MIN_LANE_ROWS = 64
 
-_SLOT = ["length", "first_rank", "pieces", "first_sequence", "sequences", "offset"]
 
+class _Slot(NamedTuple):
+    """The same `room`, at `offset`, in each of some consecutive sequences.
 
-def pack_pieces(pieces: DataFrame, window: int) -> DataFrame:
+    The pieces of `length` lie end to end by rank, and fill the rooms in turn with their tokens from
+    `first_token` on. Those below `first_rank` have their place elsewhere.
+    """
+
+    length: int
+    first_rank: int
+    first_token: int
+    first_sequence: int
+    sequences: int
+    offset: int
+    room: int
+
+
+def pack_pieces(
+    pieces: DataFrame,
+    window: int,
+    max_padding: float = 1.0,
+    summary: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """Add to each of the `pieces` its `sequence_id` and `offset`, in place of any such columns.
 
-    Only `length` is needed; one that is null or not from 1 to `window` is an error. Sequences are
-    numbered from 0 and filled without gaps from offset 0. Pieces aren't cut again, so those over
-    half a window leave padding if there are too few short ones to go with them. Repeated rows are
-    each placed, reruns agree, and no pieces give no rows.
+    A `length` that is null or not from 1 to `window` is an error. Sequences are numbered from 0 and
+    filled without gaps from offset 0. Repeated rows are each placed, reruns agree, and no pieces
+    give no rows.
+
+    Pieces over half a window leave room if there are too few short ones to go with them. Where that
+    would exceed the share `max_padding`, the emptiest sequences are given up, and their pieces are
+    cut to fill the others. Each part gets its own `start`, `length` and `ids`.
+
+    `summary` turns pieces, row by row, into what the result should say of them, and keeps `length`.
+    If nothing is cut, only that is stored and shuffled; otherwise `pieces` are computed twice.
     """
-    row = F.struct("*")
-    stored = settle_as_table(
-        pieces.select(
-            row.alias("piece"), F.xxhash64(row).alias("ticket"), F.col("length").cast("long")
-        )
-    )
+    summarized = summary(pieces) if summary else pieces
+    stored = _stored(summarized)
     fitting = F.when(F.col("length").between(1, window), F.col("length"))
     histogram = dict(stored.groupBy(fitting).count().collect())
     if None in histogram:
         raise ValueError(f"{histogram[None]} pieces have no length from 1 to {window}.")
 
-    # The plan has a few recipes per length at most, whatever the number of pieces.
-    slots = pieces.sparkSession.createDataFrame(_slots(plan_packing(histogram, window)))
-    turn = F.col("rank") - F.col("first_rank")
-    placed = _ranked(stored, histogram).join(F.broadcast(slots), "length")
-    return placed.where((turn >= 0) & (turn < F.col("pieces"))).select(
-        carried(
-            "piece",
-            pieces.columns,
-            sequence_id=F.col("first_sequence") + turn % F.col("sequences"),
-            offset=F.col("offset") + F.floor(turn / F.col("sequences")) * F.col("length"),
-        )
-    )
+    uncut = plan_packing(histogram, window)
+    plan = fullest(uncut, window, max_padding)
+    slots = list(_slots(plan, histogram, window))
+    place = {name: F.col(name) for name in ("sequence_id", "offset")}
+    if plan == uncut:
+        whole = _parts(stored, histogram, slots)
+        return whole.select(carried("piece", summarized.columns, **place))
+
+    skipped, length, width = F.col("skipped"), F.col("length"), ID_TYPE.itemsize
+    cut = {
+        "start": F.col("piece.start") + skipped,
+        "length": length,
+        "ids": F.substring("piece.ids", skipped * width + 1, length * width),
+    }
+    parts = _parts(_stored(pieces) if summary else stored, histogram, slots)
+    packed = parts.select(carried("piece", pieces.columns, **cut, **place))
+    return summary(packed) if summary else packed
 
 
 def assemble_sequences(packed: DataFrame, window: int, pad_id: int = 0) -> DataFrame:
@@ -74,6 +101,39 @@ def assemble_sequences(packed: DataFrame, window: int, pad_id: int = 0) -> DataF
     )
 
 
+def _stored(pieces: DataFrame) -> DataFrame:
+    row = F.struct("*")
+    return settle_as_table(
+        pieces.select(
+            row.alias("piece"), F.xxhash64(row).alias("ticket"), F.col("length").cast("long")
+        )
+    )
+
+
+def _parts(stored: DataFrame, histogram: Mapping[int, int], slots: list[_Slot]) -> DataFrame:
+    """Each `piece` once for each room that it reaches, with its tokens `skipped` before that."""
+    # There are a few slots per length at most, whatever the number of pieces.
+    schema = pa.schema(dict.fromkeys(_Slot._fields, pa.int64()))
+    table = pa.Table.from_pylist([slot._asdict() for slot in slots], schema)
+    rooms = "sequence(greatest(head DIV room, 0), least((tail - 1) DIV room, sequences - 1))"
+    return (
+        _ranked(stored, histogram)
+        .join(F.broadcast(stored.sparkSession.createDataFrame(table)), "length")
+        .withColumn("head", F.expr("rank * length - first_token"))
+        .withColumn("tail", F.expr("head + length"))
+        .where("rank >= first_rank AND tail > 0 AND head < room * sequences")
+        .withColumn("turn", F.explode(F.expr(rooms)))
+        .withColumn("begin", F.expr("greatest(head, turn * room)"))
+        .selectExpr(
+            "piece",
+            "begin - head AS skipped",
+            "least(tail, (turn + 1) * room) - begin AS length",
+            "first_sequence + turn AS sequence_id",
+            "offset + begin - turn * room AS offset",
+        )
+    )
+
+
 def _ranked(stored: DataFrame, histogram: Mapping[int, int]) -> DataFrame:
     """Number the pieces of each length from 0: within their lane, after those of earlier lanes."""
     lane_rows = max(MIN_LANE_ROWS, ceil(sum(histogram.values()) / MAX_LANES))
@@ -90,15 +150,31 @@ def _ranked(stored: DataFrame, histogram: Mapping[int, int]) -> DataFrame:
     )
 
 
-def _slots(plan: Mapping[Recipe, int]) -> pa.Table:
-    """For each length in each recipe, the ranks of the pieces that fill it and where they go."""
-    slots, ranks_taken, first_sequence = [], Counter(), 0
+def _slots(
+    plan: Mapping[Recipe, int], histogram: Mapping[int, int], window: int
+) -> Iterator[_Slot]:
+    """A slot for each length in each recipe. Pieces left over get the spare room, largest first."""
+    placed, spare, first_sequence = Counter(), [], 0
     for recipe, sequences in sorted(plan.items()):
         offset = 0
         for length, each in Counter(recipe).items():
-            slot = length, ranks_taken[length], each * sequences, first_sequence, sequences, offset
-            slots.append(dict(zip(_SLOT, slot)))
-            ranks_taken[length] += each * sequences
-            offset += each * length
+            rank, room = placed[length], each * length
+            yield _Slot(length, rank, rank * length, first_sequence, sequences, offset, room)
+            placed[length] += each * sequences
+            offset += room
+        spare.append((window - offset, first_sequence, sequences))
         first_sequence += sequences
-    return pa.Table.from_pylist(slots, pa.schema(dict.fromkeys(_SLOT, pa.int64())))
+
+    spare.sort()
+    filled = 0
+    for length, left_over in sorted((Counter(histogram) - placed).items(), reverse=True):
+        rank = placed[length]
+        token, end = rank * length - filled, (rank + left_over) * length
+        while token < end:
+            room, first_sequence, sequences = spare[-1]
+            yield _Slot(length, rank, token, first_sequence, sequences, window - room, room)
+            if token + room * sequences > end:
+                break
+            token += room * sequences
+            spare.pop()
+        filled = end - token

@@ -31,6 +31,22 @@ def plan_packing(histogram: Mapping[int, int], window: int) -> Counter[Recipe]:
     return plan + best_fit(+left, window)
 
 
+def fullest(plan: Counter[Recipe], window: int, max_padding: float) -> Counter[Recipe]:
+    """The plan's fullest sequences: as many as all its tokens fill with at most `max_padding`.
+
+    They are never too few to hold those tokens, so a short plan may keep more padding than that.
+    """
+    tokens = sum(sum(recipe) * times for recipe, times in plan.items())
+    if tokens >= (1 - max_padding) * window * plan.total():
+        return plan
+    wanted = max(-(-tokens // window), int(tokens / window / (1 - max_padding)))
+    kept = Counter()
+    for recipe in sorted(plan, key=lambda recipe: (-sum(recipe), recipe)):
+        kept[recipe] = min(plan[recipe], wanted)
+        wanted -= kept[recipe]
+    return +kept
+
+
 def exact_fits(present: np.ndarray) -> np.ndarray:
     """All ways to fill the window with up to three of the `present` lengths; 0 stands for none."""
     window = len(present) - 1

@@ -27,6 +27,7 @@ from horma.llm.tokens import token_pieces
 
 MIX = Mix(weights=(1, 2, 3), budget=1.0, max_repeats=3)
 WINDOW = 1024
+MAX_PADDING = 0.01
 END_ID = 0
 TOKENIZER = "byte_bpe_50k.json"
 
@@ -38,9 +39,12 @@ def embedding_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in sequences of 1,024 tokens, and its ids' CRC-32."""
+
+    def checked(pieces: DataFrame) -> DataFrame:
+        return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
+
     pieces = document_pieces(read_table(spark, folder, "documents"), tokenizer_dir)
-    checked = pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
-    return pack_pieces(checked, WINDOW)
+    return pack_pieces(pieces, WINDOW, MAX_PADDING, summary=checked)
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

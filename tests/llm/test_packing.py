@@ -9,9 +9,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from horma.llm.frames import read_table
 from horma.llm.packing import assemble_sequences, pack_pieces
 from horma.llm.packing_plan import exact_fits, plan_packing, solve_repeats
-from horma.llm.queries import TOKENIZER, packed_pieces
+from horma.llm.queries import TOKENIZER, document_pieces, packed_pieces
 from horma.llm.tokens import token_pieces
 from tests.llm.corpus import documents, prose, stored, with_extras
 from tests.support import frame, sorted_values
@@ -40,15 +41,40 @@ def filled(pieces: list) -> dict[int, int]:
     return ends
 
 
-def test_the_corpus_is_packed_whole_and_tightly(spark, medium_chain):
+def assert_whole_and_tight(pieces: list, texts: dict[int, str | None]) -> None:
+    """Every id of every text lies in exactly one piece, and padding is 1% at most."""
     tokenizer = Tokenizer.from_file(tokenizer_file())
+    ids = {
+        doc_id: np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 0], "<u4")
+        for doc_id, text in texts.items()
+    }
+    reached = Counter()
+    for doc_id, start, length, checksum, doc_tokens, *_ in sorted(pieces):
+        assert (start, doc_tokens) == (reached[doc_id], len(ids[doc_id]))
+        assert checksum == zlib.crc32(ids[doc_id][start : start + length])
+        reached[doc_id] += length
+    assert reached == {doc_id: len(each) for doc_id, each in ids.items()}
+    sizes = filled(pieces).values()
+    assert max(sizes) == 1024 and sum(sizes) >= 0.99 * 1024 * len(sizes)
+
+
+def test_the_corpus_is_packed_whole_and_tightly(spark, medium_chain):
     pieces = packed_pieces(spark, medium_chain).collect()
+    docs = stored(medium_chain, "documents")
+    assert_whole_and_tight(pieces, {doc["doc_id"]: doc["text"] for doc in docs})
+    assert sum(piece.start % 1024 > 0 for piece in pieces) < 0.01 * len(pieces)
+
+
+def test_the_corpus_is_packed_well_without_further_cuts(spark, medium_chain):
+    tokenizer = Tokenizer.from_file(tokenizer_file())
+    docs = read_table(spark, medium_chain, "documents")
+    pieces = pack_pieces(document_pieces(docs), 1024).collect()
     expected = []
     for doc in stored(medium_chain, "documents"):
         ids = np.array([*tokenizer.encode(doc["text"], add_special_tokens=False).ids, 0], "<u4")
         for start in range(0, len(ids), 1024):
             part = ids[start : start + 1024]
-            expected.append((doc["doc_id"], start, len(part), zlib.crc32(part), len(ids)))
+            expected.append((doc["doc_id"], start, len(part), part.tobytes(), len(ids)))
     assert sorted(piece[:5] for piece in pieces) == sorted(expected)
     sizes = filled(pieces).values()
     assert max(sizes) == 1024 and sum(sizes) > 0.98 * 1024 * len(sizes)
@@ -70,6 +96,31 @@ def test_sequences_give_back_the_ids_of_awkward_texts(spark, name):
         assert sorted(found[doc_id]) == list(enumerate([*ids, 7]))
 
 
+def test_copies_of_over_half_a_window_are_cut_to_fill_the_sequences(spark, tmp_path):
+    texts = [None, *[prose(0, 300)] * 150, *(prose(n, 250 + 9 * n) for n in range(50))]
+    documents(spark, *enumerate(texts)).write.parquet(f"{tmp_path}/documents.parquet")
+    pieces = packed_pieces(spark, str(tmp_path)).collect()
+    assert all(512 < piece.doc_tokens < 900 for piece in pieces if piece.doc_id == 1)
+    assert_whole_and_tight(pieces, dict(enumerate(texts)))
+
+
+@pytest.mark.parametrize("seed", range(4))
+def test_without_any_padding_allowed_the_sequences_are_fewest(at_scale, seed):
+    lengths = np.random.default_rng(seed).integers(5 + 3 * seed, 16, 200).tolist()
+    ids = [np.arange(n * 16, n * 16 + length, dtype="<u4") for n, length in enumerate(lengths)]
+    rows = [(n, 100, len(each), each.tobytes()) for n, each in enumerate(ids)]
+    pieces = frame(at_scale, "doc_id long, start long, length long, ids binary", *rows)
+    parts = pack_pieces(with_extras(pieces, "head turn room"), 16, max_padding=0).collect()
+    joined = [b""] * len(ids)
+    for part in sorted(parts):
+        assert (part.start - 100) * 4 == len(joined[part.doc_id])
+        assert 0 < part.length * 4 == len(part.ids)
+        joined[part.doc_id] += part.ids
+    assert joined == [each.tobytes() for each in ids]
+    sizes = filled(parts).values()
+    assert max(sizes) == 16 and len(sizes) == -(-sum(lengths) // 16)
+
+
 def test_repeated_rows_and_one_very_common_length(at_scale):
     rows = [(n, 5) for n in range(900)] + [(1, 3)] * 450 + [(None, 3)] * 450
     pieces = with_extras(
