@@ -18,7 +18,7 @@ from horma.llm.minhash import drop_near_duplicates
 from horma.llm.mixing import mix_sources
 from horma.llm.packing import pack_pieces
 from horma.llm.quality import keep_good
-from horma.llm.queries import MIX, WINDOW, document_pieces, quality_model
+from horma.llm.queries import MAX_PADDING, MIX, WINDOW, document_pieces, quality_model
 from horma.llm.shingles import Similarity
 from horma.runtime import build_session, scratch_folder, scratch_scope
 from horma.sources.filesystem import Folder
@@ -50,7 +50,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token pieces of every row, repeats included, with their checksums and places."""
-    return pack_pieces(document_pieces(docs), WINDOW).withColumn("ids_crc32", F.crc32("ids"))
+    packed = pack_pieces(document_pieces(docs), WINDOW, MAX_PADDING)
+    return packed.withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
