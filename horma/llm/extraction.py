@@ -7,33 +7,19 @@ parent.
 """
 
 from collections.abc import Iterable, Iterator
-from functools import cache
 from itertools import batched, islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from horma.llm.boosting import Tree, boost, log_odds
+from horma.llm.boosting import Tree, log_odds
 from horma.llm.dom import Node, parse_page
 from horma.llm.dom_features import NodeTable
-from horma.llm.page_layouts import marked_pages
 
 _PAGES_AT_ONCE = 128
 
 
-def fit_extractor(marked: DataFrame, max_pages: int = 2000) -> list[Tree]:
-    """Learn from at most `max_pages` pages whose `html` has `data-main` on the wanted elements."""
-    drawn = marked.select("html").dropna().orderBy(F.xxhash64("html")).limit(max_pages)
-    return _fit(row.html for row in drawn.collect())
-
-
-@cache
-def general_extractor(pages: int = 2000) -> list[Tree]:
-    """An extractor for any site, learned from so many made-up pages in common layouts."""
-    return _fit(marked_pages(pages))
-
-
 def extract_main_text(pages: DataFrame, extractor: list[Tree]) -> DataFrame:
     """Add `text`, the main text of the whole `html`, in place of any such column.
 
@@ -78,11 +64,3 @@ def decode(nodes: list[Node], odds: list[float]) -> list[bool]:
     for place, node in enumerate(nodes[1:], 1):
         kept.append(kept[node.parent] and (worth[place] > 0 or best_child[node.parent] == place))
     return kept
-
-
-def _fit(htmls: Iterable[str]) -> list[Tree]:
-    pages = [parse_page(html) for html in htmls]
-    if not any(pages):
-        raise ValueError("There is no page with text to learn from.")
-    nodes = NodeTable(pages)
-    return boost(nodes.features(), nodes.labels())

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from horma.llm.collisions import Closeness, embedding_duplicates
 from horma.llm.credentials import find_credentials
-from horma.llm.extraction import extract_main_text, general_extractor
+from horma.llm.extraction import extract_main_text
+from horma.llm.extractor_training import corpus_extractor
 from horma.llm.frames import read_table
 from horma.llm.language import fit_languages, identify_languages
 from horma.llm.lines import dedup_lines
@@ -72,9 +73,9 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
-    """The main text of each web page."""
-    extracted = extract_main_text(read_table(spark, folder, "pages"), general_extractor())
-    return extracted.select(
+    """The main text of each web page, by trees that learn from the pages' own markup."""
+    pages = read_table(spark, folder, "pages")
+    return extract_main_text(pages, corpus_extractor(pages)).select(
         "page_id", "url", "text", F.length("text").cast("long").alias("n_chars")
     )
 

@@ -9,13 +9,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from horma.llm.dom import parse_page
-from horma.llm.extraction import (
-    decode,
-    extract_main_text,
-    fit_extractor,
-    general_extractor,
-    main_texts,
-)
+from horma.llm.extraction import decode, extract_main_text, main_texts
+from horma.llm.extractor_training import corpus_extractor, fit_extractor, general_extractor
 from horma.llm.page_layouts import marked_pages
 from horma.llm.queries import page_texts
 from tests.llm.corpus import prose, stored, with_extras
@@ -89,6 +84,25 @@ def test_an_extractor_learns_a_site_from_marked_pages(spark):
     assert [*main_texts([site.format(FIRST, "", "wanted")], extractor)] == ["wanted"]
 
 
+def test_a_corpus_teaches_how_to_read_its_pages_that_have_no_hints(spark):
+    def page(number: int, main: str, side: str) -> str:
+        terms = "".join(f"<p>{prose(-number - n, 80)}.</p>" for n in range(3))
+        return f"<{main}><p>{prose(number, 12)}</p></{main}><{side}>{terms}</{side}>"
+
+    telling = [page(n, "article", "footer") for n in range(60)]
+    pages = with_extras(frame(spark, "html string", None, "", *telling * 2), "label features")
+    silent = [page(n, "div", "div") for n in range(100, 120)]
+    wanted = [prose(n, 12) for n in range(100, 120)]
+    assert [*main_texts(silent, corpus_extractor(pages))] == wanted
+    assert [*main_texts(silent, general_extractor())] != wanted
+
+
+@pytest.mark.parametrize("names", [[], ["semantic", "interrupted", "named"]])
+def test_nothing_is_learned_from_pages_without_one_plain_article(spark, names):
+    learned = corpus_extractor(frame(spark, "html string", *map(LAYOUTS.get, names)), layouts=30)
+    assert [[*tree.values] for tree in learned] == [[*t.values] for t in general_extractor(30)]
+
+
 @settings(deadline=None, database=None)
 @given(
     st.lists(
