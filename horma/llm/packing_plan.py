@@ -11,6 +11,8 @@ import numpy as np
 
 type Recipe = tuple[int, ...]
 
+_CHANGES_AT_ONCE = 64
+
 
 def plan_packing(histogram: Mapping[int, int], window: int) -> Counter[Recipe]:
     """How many sequences to make of each combination of lengths, using every piece once."""
@@ -68,7 +70,7 @@ def solve_repeats(combinations: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """
     repeats = np.zeros(len(combinations))
     used = np.zeros(0, int)
-    inverse = np.zeros((len(counts), len(counts)))
+    inverse = _Symmetric(len(counts))
     first, second, third = np.ascontiguousarray(combinations.T)
 
     def pieces(which: np.ndarray, times: np.ndarray) -> np.ndarray:
@@ -83,14 +85,13 @@ def solve_repeats(combinations: np.ndarray, counts: np.ndarray) -> np.ndarray:
         column, size = pieces(entering, np.ones(1)), len(used)
         overlap = column[combinations[used]].sum(axis=1)
         touching = np.flatnonzero(overlap)
-        lean = overlap[touching] @ inverse[touching, :size]
+        lean = overlap[touching] @ inverse.rows(touching)[:, :size]
         novelty = column @ column - overlap @ lean
         # Less than half a piece can be gained, which rounding would undo.
         if descent[entering] < 0.5 or novelty < 1e-9:
             break
         used, lean = np.append(used, entering), np.append(lean, -1)
-        inverse[size], inverse[:, size] = 0, 0
-        inverse[: size + 1, : size + 1] += np.outer(lean, lean / novelty)
+        inverse.add(lean, 1 / novelty)
 
         step = -lean * descent[entering] / novelty
         while (blocked := repeats[used] + step < 0).any():
@@ -98,11 +99,11 @@ def solve_repeats(combinations: np.ndarray, counts: np.ndarray) -> np.ndarray:
             leaving, last = room.argmin(), len(used) - 1
             repeats[used] += room[leaving] * step
             repeats[used[leaving]] = 0
-            pull = inverse[leaving, : last + 1].copy()
+            pull = inverse.rows(leaving)[: last + 1]
             step = (1 - room[leaving]) * (step - pull * step[leaving] / pull[leaving])
-            inverse[: last + 1, : last + 1] -= np.outer(pull, pull / pull[leaving])
-            for values in (used, step, inverse, inverse.T):
-                values[leaving] = values[last]
+            inverse.add(pull, -1 / pull[leaving])
+            inverse.move(last, leaving)
+            used[leaving], step[leaving] = used[last], step[last]
             used, step = used[:last], step[:last]
         repeats[used] += step
     return repeats
@@ -122,3 +123,30 @@ def best_fit(histogram: Mapping[int, int], window: int) -> Counter[Recipe]:
             with_room[room - each * length][recipe + (length,) * each] += filled
             count -= filled * each
     return Counter({recipe: n for recipes in with_room.values() for recipe, n in recipes.items()})
+
+
+class _Symmetric:
+    """A symmetric matrix whose rank-one changes wait, to be applied together in one product."""
+
+    def __init__(self, size: int):
+        self._matrix = np.zeros((size, size))
+        self._vectors = np.zeros((_CHANGES_AT_ONCE, size))
+        self._scales: list[float] = []
+
+    def rows(self, which: int | slice | np.ndarray) -> np.ndarray:
+        waiting = self._vectors[: len(self._scales)]
+        return self._matrix[which] + (waiting[:, which].T * self._scales) @ waiting
+
+    def add(self, vector: np.ndarray, scale: float) -> None:
+        """Add `scale` times the outer product of `vector` with itself, at the top left."""
+        if len(self._scales) == _CHANGES_AT_ONCE:
+            self._matrix, self._scales = self.rows(slice(None)), []
+            self._vectors[:] = 0
+        self._vectors[len(self._scales), : len(vector)] = vector
+        self._scales.append(scale)
+
+    def move(self, source: int, target: int) -> None:
+        """Put one row and column in place of another, and leave zeros behind."""
+        for values in (self._matrix, self._matrix.T, self._vectors.T):
+            values[target] = values[source]
+            values[source] = 0
