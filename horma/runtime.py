@@ -91,17 +91,34 @@ def settle(rows: DataFrame) -> DataFrame:
     return settled
 
 
-def settle_as_table(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+def settle_as_table(rows: DataFrame, partition_by: str | None = None, **options) -> DataFrame:
     """`settle` into Parquet, whose real size Spark sees, for rows that meet a much larger table.
 
     If they turn out small, Spark broadcasts them and the large table isn't shuffled at all.
+    `options` go to the Parquet writer.
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, 'table')}/rows"
-    rows.write.parquet(path, partitionBy=partition_by)
+    rows.write.options(**options).parquet(path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def rolling_table() -> Callable[[DataFrame], DataFrame]:
+    """A `settle_as_table` for the state of a loop: storing a state removes the one before it."""
+    held = ExitStack()
+    _end_with_scope(held.close)
+
+    def advance(rows: DataFrame) -> DataFrame:
+        own, context = ExitStack(), copy_context()
+        context.run(_scope.set, own)
+        table = context.run(settle_as_table, rows)
+        held.close()
+        held.push(own)
+        return table
+
+    return advance
+
+
 def run_together[T](spark: SparkSession, steps: Mapping[str, Callable[[], T]]) -> dict[str, T]:
     """Submit independent Spark jobs side by side, so that small ones don't leave cores idle."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
