@@ -1,6 +1,7 @@
 """DataFrame steps that several corpus operators share."""
 
-from collections.abc import Sequence
+import string
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -41,6 +42,23 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows), *keys)
 
 
+def lower_ascii(text: Column) -> Column:
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
+def in_lots[T](items: Iterable[T], size: Callable[[T], int], limit: int) -> Iterator[list[T]]:
+    """Consecutive items in lists that end as soon as their sizes reach `limit`."""
+    lot, total = [], 0
+    for item in items:
+        lot.append(item)
+        total += size(item)
+        if total >= limit:
+            yield lot
+            lot, total = [], 0
+    if lot:
+        yield lot
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: int) -> DataFrame:
     """Up to `per_label` documents for each value in `labels` (doc_id, label), chosen by hash.
 

@@ -45,10 +45,10 @@ def token_pieces(
     model; only the machine that starts the job needs it.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    ranks = _merge_ranks(json.loads(definition))
+    ranks = merge_ranks(json.loads(definition))
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _Encoder(definition, ranks)
+        encoder = Encoder(definition, ranks)
         for batch in batches:
             for docs in batched(zip(*batch.columns), _DOCUMENTS_PER_BATCH):
                 pieces = []
@@ -67,25 +67,29 @@ def _cut(doc_id: int | None, ids: np.ndarray, window: int) -> Iterator[tuple]:
         yield doc_id, start, len(piece), piece.tobytes(), len(ids)
 
 
-class _Encoder:
+class Encoder:
     """Gives the ids of a `tokenizers` model, through the faster tiktoken where that gives the same.
 
-    tiktoken doesn't know the added tokens, and can't take very long words.
+    tiktoken doesn't know the added tokens, and can't take very long words. With `plain_specials`,
+    the string of a special token is text like any other.
     """
 
-    def __init__(self, definition: str, ranks: dict[bytes, int] | None):
+    def __init__(
+        self, definition: str, ranks: dict[bytes, int] | None, plain_specials: bool = False
+    ):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._tokenizer.encode_special_tokens = plain_specials
         self._added = [each.content for each in self._tokenizer.get_added_tokens_decoder().values()]
         self._fast = ranks and tiktoken.Encoding(
             "byte-level", pat_str=_BYTE_LEVEL_WORD, mergeable_ranks=ranks, special_tokens={}
         )
 
-    def encode(self, text: str, end_id: int) -> np.ndarray:
+    def encode(self, text: str, *end_ids: int) -> np.ndarray:
         stretches = _stretches(text) if self._fast else [text]
         return np.concatenate(
-            [*map(self._ids, stretches), np.array([end_id], ID_TYPE)], dtype=ID_TYPE
+            [*map(self._ids, stretches), np.array(end_ids, ID_TYPE)], dtype=ID_TYPE
         )
 
     def _ids(self, text: str) -> np.ndarray:
@@ -103,7 +107,7 @@ def _stretches(text: str) -> Iterator[str]:
     yield text[start:]
 
 
-def _merge_ranks(definition: dict) -> dict[bytes, int] | None:
+def merge_ranks(definition: dict) -> dict[bytes, int] | None:
     """The vocabulary as bytes, if it is plain byte-level BPE whose ids follow its merges."""
     model, splitter = definition["model"], definition["pre_tokenizer"] or {}
     added = definition["added_tokens"]
