@@ -15,6 +15,9 @@ QUERIES = (
     queries.near_duplicate_groups,
     queries.embedding_duplicate_groups,
     queries.embedding_neighbors,
+    queries.benchmark_overlap,
+    queries.top_collocations,
+    queries.token_alignments,
     queries.source_mix,
     queries.packed_pieces,
 )

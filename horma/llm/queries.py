@@ -1,8 +1,9 @@
 """The corpus operators with their production settings, over a folder of corpus tables.
 
 The folder holds `documents` (doc_id, text, lang, source, n_chars), `labels` (doc_id, quality),
-`embeddings` (vec_id, embedding, label) and `pages` (page_id, url, html), each as `<name>.parquet`.
-Where an operator gives long texts or ids, the result here has their digest.
+`embeddings` (vec_id, embedding, label), `pages` (page_id, url, html) and `benchmark` (item_id,
+text), each as `<name>.parquet`. Where an operator gives long texts or ids, the result here has
+their digest. A `tokenizer_dir` defaults to $TOKENIZER_DIR.
 """
 
 import os
@@ -11,10 +12,14 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from horma.llm.alignment import align_tokens
 from horma.llm.collisions import Closeness, embedding_duplicates
+from horma.llm.collocations import best_collocations, score_collocations
 from horma.llm.credentials import find_credentials
+from horma.llm.decontamination import benchmark_windows, find_contamination
 from horma.llm.extraction import extract_main_text
 from horma.llm.extractor_training import corpus_extractor
+from horma.llm.fragments import TokenizerPair
 from horma.llm.frames import read_table
 from horma.llm.language import fit_languages, identify_languages
 from horma.llm.lines import dedup_lines
@@ -22,8 +27,10 @@ from horma.llm.minhash import near_duplicates
 from horma.llm.mixing import Mix, plan_mix
 from horma.llm.neighbors import Search, nearest_neighbors
 from horma.llm.packing import pack_pieces
+from horma.llm.phrases import Mining, frequent_phrases
 from horma.llm.quality import QualityModel, fit_quality, score_quality
 from horma.llm.shingles import Similarity
+from horma.llm.token_links import summarize_links
 from horma.llm.tokens import token_pieces
 
 MIX = Mix(weights=(1, 2, 3), budget=1.0, max_repeats=3)
@@ -31,6 +38,7 @@ WINDOW = 1024
 MAX_PADDING = 0.01
 END_ID = 0
 TOKENIZER = "byte_bpe_50k.json"
+OTHER_TOKENIZER = "piece_bpe_32k.model"
 
 
 def embedding_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
@@ -130,6 +138,35 @@ def credential_spans(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def token_alignments(
+    spark: SparkSession, folder: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """How each document's byte-level and SentencePiece tokens align, and how usual its links are."""
+    pair = TokenizerPair(*(_file(name, tokenizer_dir) for name in (TOKENIZER, OTHER_TOKENIZER)))
+    return summarize_links(align_tokens(read_table(spark, folder, "documents"), pair))
+
+
+def top_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's 2,000 closest-knit phrases of two or three words that occur ten times."""
+    docs = read_table(spark, folder, "documents")
+    phrases = frequent_phrases(docs, Mining(max_words=3, min_count=10))
+    return best_collocations(score_collocations(phrases, subsumed_percent=50), top=2000)
+
+
+def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of each document's words lie in runs of ten from a benchmark item, and from which."""
+    windows = benchmark_windows(read_table(spark, folder, "benchmark"), words=10)
+    hit = F.aggregate("passages.words", F.lit(0).cast("long"), lambda total, words: total + words)
+    return find_contamination(read_table(spark, folder, "documents"), windows).select(
+        "doc_id",
+        "n_words",
+        hit.alias("n_hit"),
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        (hit > 0).alias("contaminated"),
+    )
+
+
 def quality_model(spark: SparkSession, docs: DataFrame, folder: str) -> QualityModel:
     """A model of the folder's quality labels, apart from those of the held-out third."""
     labels = read_table(spark, folder, "labels").where(~_in_fold(1, of=3))
@@ -137,9 +174,12 @@ def quality_model(spark: SparkSession, docs: DataFrame, folder: str) -> QualityM
 
 
 def document_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Token pieces by the tokenizer in `tokenizer_dir`, which defaults to $TOKENIZER_DIR."""
-    tokenizer = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER)
-    return token_pieces(docs, tokenizer, WINDOW, END_ID)
+    """The documents as pieces of byte-level tokens that fit a sequence."""
+    return token_pieces(docs, _file(TOKENIZER, tokenizer_dir), WINDOW, END_ID)
+
+
+def _file(tokenizer: str, folder: str | None) -> Path:
+    return Path(folder or os.environ["TOKENIZER_DIR"], tokenizer)
 
 
 def _in_fold(fold: int, of: int) -> Column:

@@ -42,7 +42,8 @@ def stored(folder: str, table: str) -> list[dict]:
 
 def as_defined(name: str, folder: str) -> pa.Table:
     with duckdb.connect() as connection:
-        connection.read_parquet(f"{folder}/documents.parquet").create_view("documents")
+        for table in ("documents", "benchmark"):
+            connection.read_parquet(f"{folder}/{table}.parquet").create_view(table)
         return connection.sql(definition(name)).to_arrow_table()
 
 
