@@ -1,41 +1,68 @@
-"""Text as a store database compares it: case and accents don't count, white space does."""
+"""Text as a store database compares it: case and accents don't count, white space does.
 
+`fold` is the one key for unique keys, joins and groups. On Latin, Greek and Cyrillic letters, two
+texts have the same key exactly if Spark's collation UNICODE_CI_AI calls them equal. Unlike there,
+kinds of white space, control characters and symbols stay distinct.
+
+`fold_letters` is the same, letter for letter, for LIKE and edit distances, where lengths matter.
+The only difference is that a letter that stands for several, such as ß or æ, stays one.
+"""
+
+import json
 import unicodedata
 from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Letters with a built-in accent all lie below the CJK ideographs.
-_LETTERS = range(0x3100)
-_LAST_LATIN_1 = "\xff"
+# Letters with a built-in accent all lie below the CJK ideographs. Then come the Latin ligatures
+# and the full-width letters.
+_CHARACTERS = "".join(map(chr, [*range(0x3100), *range(0xFB00, 0xFB07), *range(0xFF41, 0xFF5B)]))
+_ALPHABETS = ("LATIN", "GREEK", "CYRILLIC", "MODIFIER", "FULLWIDTH", "FEMININE", "MASCULINE", "MICRO")
 _OTHER_CAPITAL = r"[\p{IsUppercase}\p{IsTitlecase}&&[^\x00-\xff]]"
 
+# What the Unicode collation makes of letters that Unicode doesn't decompose that way.
+_COLLATED = {
+    **{"ð": "d", "đ": "d", "ħ": "h", "ŀ": "l", "ł": "l", "ø": "o", "ͺ": "ι", "ґ": "г", "й": "й"},
+    **{"æ": "ae", "œ": "oe", "ƍ": "zw", "ƾ": "ts", "ȸ": "db", "ȹ": "qp", "ϗ": "και"},
+    **{"ʣ": "dz", "ʤ": "dʒ", "ʥ": "dʑ", "ʦ": "ts", "ʧ": "tʃ", "ʨ": "tɕ"},
+    **{"ʩ": "fŋ", "ʪ": "ls", "ʫ": "lz"},
+}
+# The one accent that makes another letter.
+_SHORT_I = ("и\u0306", "й")
+
 
 def fold(text: Column | str) -> Column:
-    """Lower-case text without accents, whether they were composed or not; ñ becomes n.
+    """Lower-case text without accents, composed or not: ñ becomes n, ø becomes o and ß ss."""
+    letters, several = _plain_letters(_column(text)), _several_letters()
+    entries = F.from_json(F.lit(json.dumps([*several.items()])), "array<array<string>>")
+    spelled_out = F.aggregate(entries, letters, lambda so_far, e: F.replace(so_far, e[0], e[1]))
+    return (
+        F.when(_is_plain(text), _column(text))
+        .when(_column(text).rlike(_may_stand_for_several()), spelled_out)
+        .otherwise(letters)
+    )
 
-    Unlike a Spark collation, the result also works with LIKE and with edit distances.
-    """
-    text = F.col(text) if isinstance(text, str) else text
-    # The table lowers Latin-1 itself, because a JVM's first use of lower() takes seconds.
-    lowered = F.when(text.rlike(_OTHER_CAPITAL), F.lower(text)).otherwise(text)
-    plain = F.translate(F.regexp_replace(lowered, r"\p{M}", ""), *_plain_letters())
-    return F.when(text.rlike(r"[A-Z\P{ASCII}]"), plain).otherwise(text)
+
+def fold_letters(text: Column | str) -> Column:
+    """`fold` with exactly one character for each letter."""
+    return F.when(_is_plain(text), _column(text)).otherwise(_plain_letters(_column(text)))
 
 
-def fold_sql(expression: str) -> str:
-    """`fold` as SQL text, for the bodies of SQL functions."""
-    written, plain = _plain_letters()
-    unmarked = rf"regexp_replace(lower({expression}), r'\p{{M}}', '')"
-    return f"translate({unmarked}, '{written}', '{plain}')"
+def fold_letters_sql(expression: str) -> str:
+    """`fold_letters` as SQL text, for the bodies of SQL functions."""
+    lowered = "replace(lower({}), '{}', '{}')".format(expression, *_SHORT_I)
+    return r"translate(regexp_replace({}, r'\p{{M}}', ''), '{}', '{}')".format(lowered, *_table())
 
 
 def fold_constant(text: str) -> str:
     """`fold` for a Python string."""
-    parts = unicodedata.normalize("NFD", text.lower().replace("ς", "σ"))
-    unmarked = "".join(each for each in parts if not unicodedata.category(each).startswith("M"))
-    return unicodedata.normalize("NFC", unmarked)
+    return "".join(map(_spelled_out, fold_letters_constant(text)))
+
+
+def fold_letters_constant(text: str) -> str:
+    """`fold_letters` for a Python string."""
+    return "".join(map(_plain_letter, text.lower().replace(*_SHORT_I)))
 
 
 def full_name() -> Column:
@@ -43,9 +70,54 @@ def full_name() -> Column:
     return F.concat_ws(" ", "first_name", "surname1", "surname2")
 
 
+def _column(text: Column | str) -> Column:
+    return F.col(text) if isinstance(text, str) else text
+
+
+def _is_plain(text: Column | str) -> Column:
+    return ~_column(text).rlike(r"[A-Z\P{ASCII}]")
+
+
+def _plain_letters(text: Column) -> Column:
+    # The table lowers Latin-1 itself, because a JVM's first use of lower() takes seconds.
+    lowered = F.when(text.rlike(_OTHER_CAPITAL), F.lower(text)).otherwise(text)
+    composed = F.replace(lowered, *map(F.lit, _SHORT_I))
+    return F.translate(F.regexp_replace(composed, r"\p{M}", ""), *_table())
+
+
+def _spelled_out(letter: str) -> str:
+    """The plain letters that a lower-case one stands for."""
+    if letter in _COLLATED:
+        return _COLLATED[letter]
+    is_alphabetic = letter.isalpha() and unicodedata.name(letter, "").startswith(_ALPHABETS)
+    if not (is_alphabetic and letter in _CHARACTERS):
+        return _unmarked(letter, "NFD")
+    return "".join(_COLLATED.get(each, each) for each in _unmarked(letter, "NFKD").casefold())
+
+
+def _plain_letter(letter: str) -> str:
+    return plain if len(plain := _spelled_out(letter)) < 2 else _unmarked(letter, "NFD")
+
+
+def _unmarked(text: str, form: str) -> str:
+    parts = unicodedata.normalize(form, text)
+    return unicodedata.normalize("NFC", "".join(c for c in parts if unicodedata.category(c)[0] != "M"))
+
+
 @cache
-def _plain_letters() -> tuple[str, str]:
+def _table() -> tuple[str, str]:
     """The Latin-1 and lower-case letters that have another plain form, and those forms."""
-    letters = [each for each in map(chr, _LETTERS) if each <= _LAST_LATIN_1 or each == each.lower()]
-    forms = {each: plain for each in letters if (plain := fold_constant(each)) not in ("", each)}
+    letters = [each for each in _CHARACTERS if each <= "\xff" or each == each.lower()]
+    forms = {c: plain for c in letters if (plain := fold_letters_constant(c)) not in ("", c)}
     return "".join(forms), "".join(forms.values())
+
+
+@cache
+def _several_letters() -> dict[str, str]:
+    letters = dict.fromkeys(fold_letters_constant(_CHARACTERS))
+    return {each: spelled for each in letters if len(spelled := _spelled_out(each)) > 1}
+
+
+@cache
+def _may_stand_for_several() -> str:
+    return f"[{''.join(c for c in _CHARACTERS if len(fold_constant(c)) > 1)}]"

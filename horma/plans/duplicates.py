@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from horma.functions.text import fold
+from horma.functions.text import fold, fold_letters
 from horma.operators.components import connected_components
 from horma.operators.similarity import near_pairs
 from horma.runtime import settle, settle_as_table
@@ -58,7 +58,8 @@ def fuzzy_customer_matching(
         open_tables(spark, source)["shoppers"]
         .where(F.col("birth_date") != F.lit(NO_BIRTH_DATE))
         .withColumn("name", F.concat_ws(" ", *parts))
-        .select("customer_id", F.col("birth_date").alias("block"), fold("name").alias("text"))
+        .select("customer_id", "birth_date", fold_letters("name"))
+        .toDF("customer_id", "block", "text")
     ).where(F.col("text") != "")
     # Namesakes born on one day are matched as one name, and only then told apart again.
     names = settle(people.groupBy("block", "text").count())

@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from horma.functions.text import fold, fold_constant, fold_sql
+from horma.functions.text import fold_letters, fold_letters_constant, fold_letters_sql
 from horma.plans import facts
 from horma.sources.retail import Source, open_tables
 
@@ -38,15 +38,16 @@ def register_stock_search(spark: SparkSession, source: Source) -> None:
     """Let SQL call `SELECT * FROM search_stock(model, color, size)`."""
     db = open_tables(spark, source)
     searchable = {
-        "model_text": fold("model"),
-        "color_text": fold("color"),
+        "model_text": fold_letters("model"),
+        "color_text": fold_letters("color"),
         "size_text": F.col("size").cast("string"),
     }
     facts.catalog(db).withColumns(searchable).createOrReplaceTempView(SHOES_VIEW)
     db["branch_stock"].createOrReplaceTempView(STOCK_VIEW)
+    wanted = {part: fold_letters_sql(f"wanted_{part}") for part in Search._fields}
     conditions = [
-        rf"{part}_text LIKE '%' || replace({fold_sql(f'wanted_{part}')}, '\\', '\\\\') || '%'"
-        for part in Search._fields
+        rf"{part}_text LIKE '%' || replace({text}, '\\', '\\\\') || '%'"
+        for part, text in wanted.items()
     ]
     spark.sql(
         f"""
@@ -92,4 +93,4 @@ def _contains(folded: str, wanted: str | None) -> Column:
     """Whether a column of folded text contains a search text. A backslash stands for itself."""
     if wanted is None:
         return F.lit(False)
-    return F.col(folded).like("%" + fold_constant(wanted).replace("\\", "\\\\") + "%")
+    return F.col(folded).like("%" + fold_letters_constant(wanted).replace("\\", "\\\\") + "%")

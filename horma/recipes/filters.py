@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from horma.functions.dates import CLOSING_DATE, HALF_YEAR_DAYS, newer_than, up_to
 from horma.functions.numbers import percent
-from horma.functions.text import fold
+from horma.functions.text import fold_letters
 from horma.plans import facts
 from horma.plans.geography import FIRST_BRANCH_AREAS
 from horma.sources.retail import Source, open_tables
@@ -52,8 +52,8 @@ def shoppers_beyond_branch_areas(
 
 def emails_without_surname(spark: SparkSession, source: Source) -> DataFrame:
     """LIKE with a pattern built per row: shoppers whose email may be somebody else's."""
-    surname = F.regexp_replace(fold(F.trim("surname1")), r"[\\%_]", r"\\$0")
-    names_owner = F.like(fold("email"), F.concat(F.lit("%"), surname, F.lit("%")))
+    surname = F.regexp_replace(fold_letters(F.trim("surname1")), r"[\\%_]", r"\\$0")
+    names_owner = F.like(fold_letters("email"), F.concat(F.lit("%"), surname, F.lit("%")))
     shoppers = open_tables(spark, source)["shoppers"]
     return shoppers.where(~names_owner).select("customer_id", "surname1", "email")
 

@@ -1,7 +1,10 @@
 import random
+import string
+import unicodedata
 from datetime import date
 from decimal import Decimal
 from fractions import Fraction
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,9 +13,15 @@ from horma.functions.dates import completed_years
 from horma.functions.domains import column_specs, faults
 from horma.functions.enums import CANCELLED, order_status, status_is
 from horma.functions.numbers import percent, percent_label, rounded_ratio
-from horma.functions.text import fold, fold_constant, fold_sql
+from horma.functions.text import (
+    fold,
+    fold_constant,
+    fold_letters,
+    fold_letters_constant,
+    fold_letters_sql,
+)
 from horma.sources import schema
-from tests.support import frame, values
+from tests.support import frame, sorted_values, values
 
 
 def half_away_from_zero(value: Fraction, scale: int) -> Decimal:
@@ -43,15 +52,33 @@ def test_folding_drops_case_and_accents_but_nothing_else(spark):
         "a\tB": "a\tb",
         "ΟΔΌΣ οδός": "οδοσ οδοσ",
         "VIỆT việt": "viet viet",
-        "Straße Øre": "straße øre",
+        "Straße Øre": "strasse ore",
+        "ŁUCJA Ǽ ﬁ И\u0306": "lucja ae fi й",
         "👞 신발": "👞 신발",
         "": "",
     }
     rows = frame(spark, "text string", *folded, None)
     assert values(rows.select(fold("text"))) == [*folded.values(), None]
-    assert values(rows.selectExpr(fold_sql("text"))) == [*folded.values(), None]
     assert {text: fold_constant(text) for text in folded} == folded
 
+    folded |= {"Straße Øre": "straße ore", "ŁUCJA Ǽ ﬁ И\u0306": "lucja æ ﬁ й"}
+    for letter_for_letter in (fold_letters("text"), F.expr(fold_letters_sql("text"))):
+        assert values(rows.select(letter_for_letter)) == [*folded.values(), None]
+    assert {text: fold_letters_constant(text) for text in folded} == folded
+
+
+def test_european_letters_have_one_key_exactly_if_the_collation_calls_them_equal(spark):
+    blocks = [*range(0x530), *range(0x1E00, 0x1EFA), *range(0x1F00, 0x2000), *range(0xFB00, 0xFB07)]
+    letters = [chr(n) for n in blocks if chr(n).isalpha()]
+    spellings = [unicodedata.normalize("NFD", each) for each in letters]
+    pairs = map("".join, product(string.ascii_lowercase, repeat=2))
+    rows = frame(spark, "text string", *{*letters, *spellings, *map(fold_constant, letters), *pairs})
+    by_key, by_collation = (
+        sorted_values(rows.groupBy(key).agg(F.sort_array(F.collect_list("text")).alias("all")), "all")
+        for key in (fold("text").alias("key"), F.collate("text", "UNICODE_CI_AI"))
+    )
+    assert by_key == by_collation
+
 
 def test_spark_and_python_fold_every_european_letter_alike(spark):
     letters = [chr(n) for n in [*range(0x530), *range(0x1E00, 0x2200)]]
