@@ -4,17 +4,23 @@ Two rules tie them together. An order that goes from pending straight to confirm
 to stock. Every update of a stock row is logged, even one that leaves the quantity as it was.
 The batch jobs and the streams all go through this one ledger, so they can share an output folder.
 Additions can be posted in any order, but a count can't: the ledger refuses to post one out of turn.
+
+After the first, a change writes only the orders and stock rows that it touches. Every change has a
+`turn`, by which `jobs.history` reads the ledger as of an earlier day: the `seq` of its update, or
+for a change made by hand, a place after all that the ledger had handled by then.
 """
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from horma.functions.enums import CONFIRMED
 from horma.operators.balances import chain_balances
 from horma.operators.ordered import number_rows
+from horma.operators.pruning import Keys
 from horma.operators.rows import stack
-from horma.operators.updates import update_where
 from horma.plans.order_status import (
     is_accepted,
     rejected,
@@ -23,8 +29,8 @@ from horma.plans.order_status import (
     with_last_seq,
 )
 from horma.runtime import settle_as_table
-from horma.sources.retail import Source, open_tables
-from horma.sources.store import Append, Change, Output, Section, TableStore
+from horma.sources.retail import RETAIL, Source, open_tables
+from horma.sources.store import Append, Change, Output, TableStore, Upsert
 
 ORDERS = "purchase_orders"
 STOCK = "branch_stock"
@@ -33,6 +39,10 @@ REJECTS = "rejected_updates"
 HANDLED = "handled_updates"
 COUNTED = "posted_counts"
 
+# The highest values of these are kept for each part of a log, so that a batch can skip old parts.
+TURN, DAY = "turn.seq", "unix_date(day)"
+BEFORE_ALL, AFTER_ALL = -(2**63), 2**63 - 1
+
 # Why a stock row changed.
 RESTOCK, COUNT, REPAIR = "restock", "count", "repair"
 
@@ -74,8 +84,12 @@ class StockLedger:
 
     @property
     def last_log_id(self) -> int:
-        """The log's ids have no gaps, so this is its length, which Parquet knows offhand."""
-        return self.log.count() if LOG in self.store else 0
+        return self.store.highest(LOG, "log_id") or 0
+
+    def rows_for(self, name: str, keys: DataFrame) -> DataFrame:
+        """The orders or the stock rows with these ids; all of them while none are published."""
+        rows = self.store.lookup(name, keys) if name in self.store else self.source[name]
+        return with_last_seq(rows) if name == ORDERS else _widened(rows)
 
     def effects_of(
         self, updates: DataFrame, order: Sequence[str], with_counts: bool = False
@@ -84,9 +98,8 @@ class StockLedger:
 
         Every `seq` is handled once, so a repeated row, a rerun or an overlapping feed is harmless.
         """
-        touched = self._section(ORDERS, updates.select("order_id"))
-        orders = with_last_seq(touched.rows)
-        fresh = self._unhandled(updates)
+        orders = self.rows_for(ORDERS, updates.select("order_id"))
+        fresh = self._unhandled(updates).withColumn("turn", turn(F.col("seq")))
         judged = replay(screen_status_updates(fresh, orders), order)
         if with_counts:
             judged = stack([judged, self._screen_counts(fresh)])
@@ -94,35 +107,63 @@ class StockLedger:
 
         movements = self.restocks(judged.where("confirms"))
         accepted = judged.where(is_accepted())
-        changes = {REJECTS: Append(rejected(judged)), HANDLED: Append(judged.select("seq"))}
+        before = F.when(is_accepted(), F.coalesce("previous", "stored_spelling"))
+        changes = {
+            REJECTS: Append(rejected(judged)),
+            HANDLED: _journal(judged, F.to_date("changed_at"), before, F.col("status")),
+        }
         if with_counts:
             counts = accepted.where(F.col("order_id").isNull()).select(
                 "stock_id", *_occasion(COUNT), F.col("new_quantity").alias("set_to")
             )
             movements = stack([movements, counts])
-            changes[COUNTED] = Append(counts.select("stock_id", "seq"))
-            if LOG in self.store:
-                _refuse_overtaken(counts, self.log.withColumnRenamed("record_id", "stock_id"))
-        if COUNTED in self.store:
-            _refuse_overtaken(movements, self.store[COUNTED])
+            changes[COUNTED] = Append(counts.select("stock_id", "seq"), marks=["seq"])
+            self._refuse_overtaken(counts, LOG)
+        self._refuse_overtaken(movements, COUNTED)
 
         last_updates = accepted.groupBy("order_id").agg(
-            F.max_by("status", "seq").alias("new_status"), F.max("seq").alias("seq")
+            F.max_by("status", "seq").alias("status"), F.max("seq").alias("last_seq")
         )
-        updated = update_where(
-            orders.join(last_updates, "order_id", "left"),
-            F.col("seq").isNotNull(),
-            status=F.col("new_status"),
-            last_seq=F.col("seq"),
+        updated = orders.drop("status", "last_seq").join(last_updates, "order_id")
+        return changes | self._updating(ORDERS, updated) | self.postings(movements, order)
+
+    def confirming(
+        self, pending: DataFrame, at: datetime | None = None, actor: str | None = None
+    ) -> dict[str, Change]:
+        """What to publish for confirming these pending orders of the ledger by hand."""
+        stamped = settle_as_table(pending.withColumns(self.by_hand(at, actor)))
+        confirmed = stamped.select(pending.columns).withColumn("status", F.lit(CONFIRMED))
+        return {
+            HANDLED: _journal(stamped, self._open_day(), F.col("status"), F.lit(CONFIRMED)),
+            **self._updating(ORDERS, confirmed),
+            **self.postings(self.restocks(stamped), ["order_id"]),
+        }
+
+    def correcting(self, corrections: DataFrame) -> dict[str, Change]:
+        """What to publish for adding a `delta` to each `stock_id` as a repair."""
+        no_order, no_status = F.lit(None).cast("bigint"), F.lit(None).cast("string")
+        stamped = settle_as_table(
+            corrections.withColumns({"cause": F.lit(REPAIR), "order_id": no_order, **self.by_hand()})
         )
-        changes[ORDERS] = touched.holding(updated.select(orders.columns))
-        return changes | self.postings(movements, order)
+        journal = _journal(stamped, self._open_day(), no_status, no_status)
+        return {HANDLED: journal, **self.postings(stamped, order=[])}
+
+    def by_hand(self, at: datetime | None = None, actor: str | None = None) -> dict[str, Column]:
+        """The stamp of the next change that no update of the feed stands behind."""
+        time = F.localtimestamp() if at is None else F.lit(at.isoformat()).cast("timestamp_ntz")
+        reached = self.store.highest(HANDLED, TURN)
+        return {
+            "seq": F.lit(None).cast("bigint"),
+            "turn": turn(F.lit(BEFORE_ALL if reached is None else reached), self.store.version + 1),
+            "changed_at": time,
+            "arrived_at": time,
+            "actor": F.current_user() if actor is None else F.lit(actor),
+        }
 
     def restocks(self, confirmations: DataFrame) -> DataFrame:
         """The stock movements that confirmations cause: one for each line of their orders."""
-        # The bounds let the scan skip the files of all other orders.
-        first, last = confirmations.agg(F.min("order_id"), F.max("order_id")).first()
-        lines = self.source["purchase_lines"].where(F.col("order_id").between(first, last))
+        orders = Keys.of(confirmations.select("order_id"))
+        lines = self.source["purchase_lines"].where(orders.in_spans)
         return (
             confirmations.select("order_id", *_occasion(RESTOCK))
             .join(lines.drop("unit_cost"), "order_id")
@@ -132,20 +173,17 @@ class StockLedger:
     def postings(self, movements: DataFrame, order: Sequence[str]) -> dict[str, Change]:
         """What to publish for stock movements taken in `order`; unknown stock rows are skipped.
 
-        A movement has `stock_id`, `delta` or `set_to`, `cause`, `seq`, `order_id`, `changed_at`
-        and `actor`.
+        A movement has `stock_id`, `delta` or `set_to`, `cause`, `seq`, `turn`, `order_id`,
+        `changed_at` and `actor`.
         """
-        touched = self._section(STOCK, movements.select("stock_id"))
-        stock = _widened(touched.rows)
-        opening = stock.select("stock_id", "branch_id", F.col("quantity").alias("opening"))
+        if STOCK in self.store:
+            movements = settle_as_table(movements)
+        stock = self.rows_for(STOCK, movements.select("stock_id"))
+        opening = stock.selectExpr("stock_id", "quantity AS opening", "struct(*) AS row")
         chained = chain_balances(movements.join(opening, "stock_id"), "stock_id", order)
         entries = number_rows(chained, "log_id", [*order, "stock_id"], after=self.last_log_id)
-        closing = entries.groupBy("stock_id").agg(F.max_by("after", "log_id").alias("closing"))
-        updated = (
-            stock.join(closing, "stock_id", "left")
-            .withColumn("quantity", F.coalesce("closing", "quantity"))
-            .select(stock.columns)
-        )
+        unchanging = [F.col("row")[name].alias(name) for name in stock.drop("quantity").columns]
+        updated = entries.groupBy(unchanging).agg(F.max_by("after", "log_id").alias("quantity"))
         log = entries.select(
             "seq",
             F.col("stock_id").alias("record_id"),
@@ -156,10 +194,11 @@ class StockLedger:
             F.col("changed_at").alias("event_time"),
             F.col("before").alias("old_quantity"),
             F.col("after").alias("new_quantity"),
-            F.format_string(LOG_SENTENCE, "before", "after", "branch_id").alias("description"),
+            F.format_string(LOG_SENTENCE, "before", "after", "row.branch_id").alias("description"),
             "actor",
+            "turn",
         )
-        return {STOCK: touched.holding(updated), LOG: Append(log)}
+        return {**self._updating(STOCK, updated), LOG: Append(log, marks=["log_id", TURN, "seq"])}
 
     def restock_account(self) -> DataFrame:
         """Every published stock row with the number and sum of the additions logged for it."""
@@ -182,27 +221,51 @@ class StockLedger:
 
     def restock_entries(self) -> DataFrame:
         """The log entries that confirmations caused."""
-        return self.log.where(F.col("cause") == RESTOCK).drop("cause", "order_id")
+        return self.log.where(F.col("cause") == RESTOCK).drop("cause", "order_id", "turn")
 
     def _current(self, name: str) -> DataFrame:
         return self.store[name] if name in self.store else self.source[name]
 
-    def _section(self, name: str, keys: DataFrame) -> Section:
-        return self.store.section(name, keys, None if name in self.store else self.source[name])
+    def _updating(self, name: str, rows: DataFrame) -> dict[str, Change]:
+        """The first change of the orders or the stock also takes over the rest from the source."""
+        initial = None
+        if name not in self.store:
+            initial = self.orders if name == ORDERS else self.stock
+        return {name: Upsert(rows, RETAIL[name].primary_key, initial)}
 
     def _unhandled(self, updates: DataFrame) -> DataFrame:
         """The distinct updates that no earlier run or batch has applied or rejected."""
         distinct = updates.dropDuplicates(["seq"])
         if HANDLED not in self.store:
             return distinct
-        # The bound lets the scan skip all files but those of the latest batches.
-        (oldest,) = updates.agg(F.min("seq")).first()
-        recent = self.store[HANDLED].where(F.col("seq") >= F.lit(oldest))
-        return distinct.join(recent, "seq", "left_anti")
+        return distinct.join(self._not_before(updates, HANDLED), "seq", "left_anti")
+
+    def _not_before(self, changes: DataFrame, log: str) -> DataFrame:
+        """The entries of a log that were made no sooner than the first of these changes."""
+        (oldest,) = changes.agg(F.min("seq")).first()
+        return self.store.since(log, "seq", AFTER_ALL if oldest is None else oldest)
+
+    def _refuse_overtaken(self, movements: DataFrame, log: str) -> None:
+        """Raise if one of the movements was made before an entry for the same stock row."""
+        if log not in self.store:
+            return
+        posted = self._not_before(movements, log).withColumnRenamed("record_id", "stock_id")
+        newer = posted.groupBy("stock_id").agg(F.max("seq").alias("newest"))
+        if late := movements.join(newer, "stock_id").where("seq < newest").first():
+            raise LedgerConflict(
+                f"Update {late.seq} of stock row {late.stock_id} belongs before update "
+                f"{late.newest}, which is already posted, and one of them is a count. Replay the "
+                "whole feed, with its counts, into a new folder."
+            )
+
+    def _open_day(self) -> Column:
+        """The day of a change made by hand. It can't be dated back into days that are closed."""
+        last_day = F.date_from_unix_date(F.lit(self.store.highest(HANDLED, DAY)))
+        return F.greatest(F.to_date("changed_at"), last_day)
 
     def _screen_counts(self, updates: DataFrame) -> DataFrame:
         """The stock counts among `updates`, each with a `reason` if it is invalid."""
-        stock = self._section(STOCK, updates.select("stock_id")).rows
+        stock = self.rows_for(STOCK, updates.select("stock_id"))
         known = stock.select("stock_id", F.lit(True).alias("known"))
         reason = F.when(F.col("known").isNull(), UNKNOWN_STOCK).when(
             F.col("new_quantity").isNull(), NO_QUANTITY
@@ -215,18 +278,22 @@ class StockLedger:
         )
 
 
-def _refuse_overtaken(movements: DataFrame, posted: DataFrame) -> None:
-    """Raise if one of the movements was made before something posted to the same stock row."""
-    (oldest,) = movements.agg(F.min("seq")).first()
-    newer = posted.where(F.col("seq") > oldest).groupBy("stock_id").agg(
-        F.max("seq").alias("newest")
+def turn(seq: Column, by_hand: int = 0) -> Column:
+    """A change's place in the ledger: at an update, or the later the higher `by_hand` is."""
+    return F.struct(seq.cast("bigint").alias("seq"), F.lit(by_hand).alias("by_hand"))
+
+
+def _journal(changes: DataFrame, day: Column, before: Column, after: Column) -> Append:
+    """Note what was handled on which day, with its order's two statuses if it had one `before`."""
+    entries = changes.select(
+        "seq",
+        "turn",
+        day.alias("day"),
+        "order_id",
+        before.alias("old_status"),
+        F.when(before.isNotNull(), after).alias("new_status"),
     )
-    if late := movements.join(newer, "stock_id").where("seq < newest").first():
-        raise LedgerConflict(
-            f"Update {late.seq} of stock row {late.stock_id} belongs before update {late.newest}, "
-            "which is already posted, and one of them is a count. Replay the whole feed, with its "
-            "counts, into a new folder."
-        )
+    return Append(entries, marks=["seq", TURN, DAY])
 
 
 def _widened(stock: DataFrame) -> DataFrame:
@@ -235,4 +302,4 @@ def _widened(stock: DataFrame) -> DataFrame:
 
 def _occasion(cause: str) -> list[Column | str]:
     """The columns that a movement takes over from its update."""
-    return [F.lit(cause).alias("cause"), "seq", "changed_at", "arrived_at", "actor"]
+    return [F.lit(cause).alias("cause"), "seq", "turn", "changed_at", "arrived_at", "actor"]

@@ -5,10 +5,10 @@ Each publishes all its tables in one step, and running it again on the same outp
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from horma.functions.enums import CONFIRMED, PENDING, order_status, status_is
+from horma.functions.enums import PENDING, order_status, status_is
 from horma.jobs.ledger import (
     COUNTED,
     LOG,
@@ -16,10 +16,12 @@ from horma.jobs.ledger import (
     REJECTS,
     REPAIR,
     RESTOCK,
+    STOCK,
     LedgerConflict,
     StockLedger,
+    turn,
 )
-from horma.operators.rows import stack
+from horma.operators.rows import constants, stack
 from horma.operators.updates import update_where
 from horma.plans.order_status import (
     AS_ARRIVED,
@@ -31,7 +33,7 @@ from horma.plans.order_status import (
     status_periods,
     with_last_seq,
 )
-from horma.runtime import settle, settle_as_table
+from horma.runtime import scratch_scope, settle, settle_as_table
 from horma.sources.retail import Source, open_tables
 from horma.sources.store import Output, Replace, TableStore, Upsert
 
@@ -51,36 +53,41 @@ def confirm_pending_orders(
     `actor`, by default the current time and user.
     """
     ledger = StockLedger(spark, source, output)
-    chosen = status_is(PENDING)
-    if order_id is not None:
-        chosen &= F.col("order_id") == order_id
-    orders, stock, logged_before = ledger.orders, ledger.stock, ledger.last_log_id
-    confirmations = orders.where(chosen).withColumns(_by_hand(at, actor))
-    ledger.store.publish(
-        {
-            ORDERS: Replace(update_where(orders, chosen, status=F.lit(CONFIRMED))),
-            **ledger.postings(ledger.restocks(confirmations), ["order_id"]),
-        }
-    )
-    ordered = (F.col("new_quantity") - F.col("old_quantity")).cast("int").alias("ordered")
+    logged_before = ledger.last_log_id
+    confirm_in(ledger, order_id, at, actor)
+
+    entries = ledger.store.since(LOG, "log_id", logged_before + 1)
+    entries = entries.withColumnRenamed("record_id", "stock_id")
+    opening = entries.groupBy("stock_id").agg(F.min_by("old_quantity", "log_id").alias("opening"))
+    stock = ledger.rows_for(STOCK, entries.select("stock_id")).join(opening, "stock_id")
     return (
-        ledger.log.where(F.col("log_id") > logged_before)
-        .withColumnRenamed("record_id", "stock_id")
-        .join(ledger.orders, "order_id")
-        .join(stock.select("stock_id", F.col("quantity").alias("on_hand_before")), "stock_id")
-        .join(ledger.stock.select("stock_id", F.col("quantity").alias("on_hand_after")), "stock_id")
+        entries.join(ledger.rows_for(ORDERS, entries.select("order_id")), "order_id")
+        .join(stock, "stock_id")
         .select(
             "order_id",
             "stock_id",
             "order_date",
             "status",
-            ordered,
-            "on_hand_before",
-            "on_hand_after",
+            (F.col("new_quantity") - F.col("old_quantity")).cast("int").alias("ordered"),
+            F.col("opening").alias("on_hand_before"),
+            F.col("quantity").alias("on_hand_after"),
         )
     )
 
 
+def confirm_in(
+    ledger: StockLedger, order_id: int | None, at: datetime | None, actor: str | None
+) -> None:
+    """Publish the confirmation of one order if it is pending, or without an id, of all that are."""
+    if order_id is None:
+        orders = ledger.orders
+    else:
+        wanted = constants(ledger.store.spark, "order_id", [order_id])
+        orders = ledger.rows_for(ORDERS, wanted).where(F.col("order_id") == order_id)
+    with scratch_scope():
+        ledger.store.publish(ledger.confirming(orders.where(status_is(PENDING)), at, actor))
+
+
 def apply_order_statuses(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
     """Give every order the status of its last valid update.
 
@@ -136,7 +143,7 @@ def stock_audit_log(spark: SparkSession, source: Source, output: Output = None)
 def stock_count_audit(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
     """Replay status updates and stock counts together, and show the log of the stock changes."""
     ledger = _replayed(spark, source, output, with_counts=True)
-    return ledger.log.drop("log_id", "table_name", "order_id")
+    return ledger.log.drop("log_id", "table_name", "order_id", "turn")
 
 
 def late_update_repair(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
@@ -158,6 +165,7 @@ def late_update_repair(spark: SparkSession, source: Source, output: Output = Non
     affected = ledger.store[REJECTS].where(F.col("reason") == STALE).select("order_id")
     affected = settle_as_table(affected.distinct())
     history = updates.dropDuplicates(["seq"]).join(affected, "order_id", "left_semi")
+    history = history.withColumn("turn", turn(F.col("seq")))
     as_made = replay(screen_status_updates(history, ledger.source[ORDERS]), AS_MADE)
     from_feed = ledger.log.where((F.col("cause") == RESTOCK) & F.col("seq").isNotNull())
     logged = stack([from_feed.join(affected, "order_id", "left_semi"), _repairs(ledger)]).select(
@@ -169,9 +177,8 @@ def late_update_repair(spark: SparkSession, source: Source, output: Output = Non
         .groupBy("stock_id")
         .agg(F.sum("delta").alias("delta"))
         .where(F.col("delta") != 0)
-        .withColumns({"cause": F.lit(REPAIR), "order_id": F.lit(None).cast("bigint"), **_by_hand()})
     )
-    ledger.store.publish(ledger.postings(corrections, order=[]))
+    ledger.store.publish(ledger.correcting(corrections))
 
     correction = F.sum(F.col("new_quantity") - F.col("old_quantity"))
     true_quantity = F.max_by("new_quantity", "log_id")
@@ -205,14 +212,3 @@ def _replayed(
 
 def _repairs(ledger: StockLedger) -> DataFrame:
     return ledger.log.where(F.col("cause") == REPAIR)
-
-
-def _by_hand(at: datetime | None = None, actor: str | None = None) -> dict[str, Column]:
-    """The stamp of a change that no update of the feed stands behind."""
-    time = F.localtimestamp() if at is None else F.lit(at.isoformat()).cast("timestamp_ntz")
-    return {
-        "seq": F.lit(None).cast("bigint"),
-        "changed_at": time,
-        "arrived_at": time,
-        "actor": F.current_user() if actor is None else F.lit(actor),
-    }

@@ -6,13 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from horma.functions.dates import CLOSING_DATE
-from horma.operators.updates import merge_summaries
 from horma.plans import facts
 from horma.plans.products import MERGED_MEASURES, sales_measures
 from horma.runtime import settle_as_table
 from horma.sources.retail import Source, open_tables
 from horma.sources.schema import MONEY
-from horma.sources.store import Output, Replace, TableStore
+from horma.sources.store import Accumulate, Output, Replace, TableStore
 
 SUMMARY = "product_summary"
 INCREMENT = "new_sale_lines"
@@ -61,10 +60,8 @@ def merge_sales(store: TableStore, label: str, lines: DataFrame, **beside: DataF
         .withColumns(dict.fromkeys(["first_increment", "last_increment"], F.lit(len(merged))))
     )
     measures = {**MERGED_MEASURES, "first_increment": F.min, "last_increment": F.max}
-    stored = store.section(SUMMARY, lines.select("sku_id"))
-    changed = merge_summaries(stored.rows, increment, ["sku_id"], measures)
     changes = {name: Replace(rows) for name, rows in beside.items()}
-    changes[SUMMARY] = stored.upsert(changed, ["sku_id"])
+    changes[SUMMARY] = Accumulate(increment, ["sku_id"], measures)
     store.publish(changes, increments=[*merged, label])
 
 

@@ -5,8 +5,6 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from horma.runtime import settle_as_table
-
 
 def update_where(rows: DataFrame, condition: Column, **assignments: Column) -> DataFrame:
     """Set columns on the rows that meet `condition`. All expressions see the old values."""
@@ -28,10 +26,14 @@ def add_from(target: DataFrame, deltas: DataFrame, key: str, column: str) -> Dat
     )
 
 
-def upsert(target: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The target with `rows` in place of all its rows that have one of their keys."""
-    kept = target.join(rows.select(*key), list(key), "left_anti")
-    return kept.select(*target.columns).unionByName(rows)
+def upsert(
+    target: DataFrame, rows: DataFrame, key: Sequence[str], removed: DataFrame | None = None
+) -> DataFrame:
+    """The target with `rows` in place of all its rows that have their keys, or `removed` ones."""
+    displaced = rows.select(*key)
+    if removed is not None:
+        displaced = displaced.union(removed.select(*key))
+    return target.join(displaced, list(key), "left_anti").select(*target.columns).unionByName(rows)
 
 
 def remap(rows: DataFrame, column: str, mapping: DataFrame) -> DataFrame:
@@ -45,21 +47,14 @@ def remap(rows: DataFrame, column: str, mapping: DataFrame) -> DataFrame:
 
 
 def merge_summaries(
-    stored: DataFrame | None,
+    stored: DataFrame,
     increment: DataFrame,
     key: Sequence[str],
     measures: Mapping[str, Callable[[str], Column]],
 ) -> DataFrame:
-    """The rows of a stored summary that an increment changes or adds, with their new values.
-
-    `measures` names the aggregate that combines two values of each column, such as `F.sum`.
-    """
-    if stored is None:
-        return increment
-    increment = settle_as_table(increment)
-    touched = stored.join(increment.select(*key), list(key), "left_semi")
+    """One summary out of two. `measures` names the aggregate that combines each column's values."""
     return (
-        increment.unionByName(touched.select(*increment.columns))
+        increment.unionByName(stored.select(*increment.columns))
         .groupBy(*key)
         .agg(*[combine(name).alias(name) for name, combine in measures.items()])
     )

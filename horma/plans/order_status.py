@@ -31,10 +31,15 @@ def with_last_seq(orders: DataFrame) -> DataFrame:
 def screen_status_updates(updates: DataFrame, orders: DataFrame) -> DataFrame:
     """The status updates among distinct `updates`, each with a `reason` if it is invalid.
 
-    Adds the new `status` in its listed spelling, and the order's `stored_status` and `last_seq`.
+    Adds the new `status` and the order's `stored_status`, both in their listed spelling, and the
+    order's `stored_spelling` and `last_seq`.
     """
     stored = with_last_seq(orders).select(
-        "order_id", order_status().alias("stored_status"), "last_seq", F.lit(True).alias("known")
+        "order_id",
+        order_status().alias("stored_status"),
+        F.col("status").alias("stored_spelling"),
+        "last_seq",
+        F.lit(True).alias("known"),
     )
     reason = F.when(F.col("known").isNull(), UNKNOWN_ORDER).when(
         F.col("status").isNull(), UNLISTED_STATUS

@@ -4,31 +4,26 @@ Every write goes to a new subfolder, and a numbered manifest that lists the curr
 created last. Readers follow the newest manifest, so they never see a half-written table, and a job
 may read the very table that it replaces. Nothing is overwritten or deleted. One job at a time.
 
-A table that changes by key has a subfolder for each range of keys. A change reads and rewrites only
-the ranges that it touches.
+`layouts` says which subfolders a change writes.
 """
 
 import json
 import os
 import threading
-import uuid
-from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from horma.operators.updates import upsert
-from horma.runtime import run_together, scratch_folder
+from horma.operators.pruning import Keys
+from horma.operators.updates import merge_summaries, upsert
+from horma.runtime import run_together, scratch_folder, scratch_scope, settle_as_table
+from horma.sources.buckets import Buckets
 from horma.sources.filesystem import Folder
+from horma.sources.layouts import Files, Keyed, Layout, Part, Plain, from_json, to_json
 
-# A range has about a million consecutive ids. Those beyond 32 bits share the ranges of lower ones.
-RANGE_BITS = 20
-MAX_RANGES = 4096
-
-_RANGE = "key_range"
+MANIFEST_FORMAT = 2
 
 Output = str | os.PathLike | None
 
@@ -41,169 +36,169 @@ class Replace:
     partition_by: Sequence[str] = ()
 
 
+@dataclass(frozen=True)
+class ReplaceBucketed:
+    """The table is to hold just these rows, in buckets. `TableStore.name_table` makes use of them."""
+
+    rows: DataFrame
+    buckets: Buckets
+
+
 @dataclass(frozen=True)
 class Append:
-    """These rows are added to the table, their columns matched by name."""
+    """These rows are added to the table, their columns matched by name.
+
+    `marks` are integer SQL expressions whose highest values the manifest is to keep.
+    """
 
     rows: DataFrame
+    marks: Sequence[str] = ()
 
 
 @dataclass(frozen=True)
 class Upsert:
-    """These rows displace all rows with the same key; a new table starts from `initial`."""
+    """These rows displace all rows with the same `key`, or with a key among those `removed`.
+
+    The key starts with an integer and holds no null. A new table starts from `initial`.
+    """
 
     rows: DataFrame
     key: Sequence[str]
     initial: DataFrame | None = None
+    removed: DataFrame | None = None
 
 
 @dataclass(frozen=True)
-class Section:
-    """A table's rows in some `ranges` of the integer column `key`, or in all if those are None.
-
-    Get one from `TableStore.section`. Published, its rows replace what those ranges held.
-    """
+class Accumulate:
+    """These rows, one per `key`, are combined with the stored ones by `measures` such as `F.sum`."""
 
-    rows: DataFrame | None
-    key: str
-    ranges: frozenset[str] | None = None
+    rows: DataFrame
+    key: Sequence[str]
+    measures: Mapping[str, Callable[[str], Column]]
 
-    def holding(self, rows: DataFrame) -> "Section":
-        return replace(self, rows=rows)
 
-    def upsert(self, rows: DataFrame, key: Sequence[str]) -> "Section":
-        return self.holding(rows if self.rows is None else upsert(self.rows, rows, key))
+@dataclass(frozen=True)
+class Compact:
+    """The table keeps its rows, with all deltas folded in and all small subfolders merged."""
 
 
-Change = Replace | Append | Upsert | Section
+Change = Replace | ReplaceBucketed | Append | Upsert | Accumulate | Compact
 
 
 class TableStore(Mapping[str, DataFrame]):
-    """The tables published in `folder`, by name. Without a folder, a scratch one is used."""
+    """The tables published in `folder`, by name, as they are or as they were at a `version`.
 
-    def __init__(self, spark: SparkSession, folder: Output = None):
+    Without a folder, a scratch one is used.
+    """
+
+    def __init__(self, spark: SparkSession, folder: Output = None, version: int | None = None):
         self.spark = spark
         self.folder = Folder(spark, folder or scratch_folder(spark, "output"))
         self._manifests = self.folder / "_manifests"
         self._publishing = threading.Lock()
-        published = [name for name in self._manifests.names() if name.endswith(".json")]
-        self._current = (
-            json.loads(self._manifests.read_text(published[-1]))
-            if published
-            else {"version": 0, "tables": {}, "notes": {}}
-        )
-
-    @property
-    def version(self) -> int:
-        """The number of publications so far."""
-        return self._current["version"]
-
-    @property
-    def notes(self) -> Mapping:
-        """What jobs have recorded along with the tables, such as the last batch applied."""
-        return self._current["notes"]
+        self._tables: dict[str, Layout] = {}
+        # The number of publications so far, and what jobs have recorded along with their tables.
+        self.version: int = self._newest_version() if version is None else version
+        self.notes: Mapping = {}
+        if self.version:
+            manifest = json.loads(self._manifests.read_text(_manifest_name(self.version)))
+            if manifest.get("format") != MANIFEST_FORMAT:
+                raise ValueError(f"{self.folder.path} was written in another format.")
+            self._tables = {name: from_json(each) for name, each in manifest["tables"].items()}
+            self.notes = manifest["notes"]
 
     def __contains__(self, name: object) -> bool:
-        return name in self._current["tables"]
+        return name in self._tables
 
     def __iter__(self) -> Iterator[str]:
-        return iter(self._current["tables"])
+        return iter(self._tables)
 
     def __len__(self) -> int:
-        return len(self._current["tables"])
+        return len(self._tables)
 
     def __getitem__(self, name: str) -> DataFrame:
-        table = self._current["tables"][name]
-        return self._read(table, [*table["parts"], *table["ranges"].values()])
-
-    def section(self, name: str, keys: DataFrame, initial: DataFrame | None = None) -> Section:
-        """The part of a table in which the values of the one column of `keys` lie.
-
-        A table that isn't kept by ranges of that column yet comes whole; a new one is `initial`.
-        """
-        (key,), table = keys.columns, self._current["tables"].get(name)
-        if table is None or table.get("ranged_by") != [key, RANGE_BITS]:
-            return Section(self.get(name, initial), key)
-        ranges = frozenset(map(str, keys.agg(F.collect_set(_range_of(key))).first()[0]))
-        parts = [part for each, part in table["ranges"].items() if each in ranges]
-        return Section(self._read(table, parts), key, ranges)
+        return self._tables[name].read(self._files(name))
+
+    def lookup(self, name: str, keys: DataFrame | Keys) -> DataFrame:
+        """The rows that match a row of `keys`, from only the files and pages where they can lie."""
+        keys = keys if isinstance(keys, Keys) else Keys.of(keys)
+        return self._tables[name].lookup(self._files(name), keys)
+
+    def since(self, name: str, mark: str, lowest: int) -> DataFrame:
+        """The appended rows whose `mark` is at least `lowest`. Older subfolders aren't opened."""
+        return self._tables[name].since(self._files(name), mark, lowest)
+
+    def highest(self, name: str, mark: str) -> int | None:
+        """The highest value of one of the marks of an appended table, without opening any file."""
+        found = (part.highest[mark] for part in self._tables[name].parts) if name in self else ()
+        return max((value for value in found if value is not None), default=None)
+
+    def name_table(self, name: str, catalog_name: str) -> DataFrame:
+        """Let SQL read a bucketed table by a name, through which Spark knows of its buckets."""
+        match self._tables[name]:
+            case Plain(schema, [part], Buckets() as buckets):
+                path = f"{self.folder.path}/{part.path}"
+                return buckets.name(self.spark, catalog_name, schema, path)
+        raise ValueError(f"{name} is not kept in buckets.")
 
     def publish(self, changes: Mapping[str, Change], **notes) -> None:
         """Write all the changes, then make them and the notes visible in one step."""
         writes = {name: partial(self._apply, name, change) for name, change in changes.items()}
         written = run_together(self.spark, writes)
         with self._publishing:
+            version, tables, notes = self.version + 1, self._tables | written, {**self.notes, **notes}
             manifest = {
-                "version": self.version + 1,
-                "tables": {**self._current["tables"], **written},
-                "notes": {**self.notes, **notes},
+                "format": MANIFEST_FORMAT,
+                "version": version,
+                "tables": {name: to_json(layout) for name, layout in tables.items()},
+                "notes": notes,
             }
-            self._manifests.create_text(f"{manifest['version']:012d}.json", json.dumps(manifest))
-            self._current = manifest
+            self._manifests.create_text(_manifest_name(version), json.dumps(manifest))
+            self.version, self._tables, self.notes = version, tables, notes
 
-    def replace(self, tables: Mapping[str, DataFrame]) -> None:
+    def replace(self, tables: Mapping[str, DataFrame], **notes) -> None:
         """Publish new contents for all these tables together."""
-        self.publish({name: Replace(rows) for name, rows in tables.items()})
-
-    def _apply(self, name: str, change: Change) -> dict:
-        """Write one change and return the table's new manifest entry."""
-        table = self._current["tables"].get(name)
-        match change:
-            case Replace(rows, partition_by):
-                return self._rewrite(name, rows, partition_by)
-            case Append(rows) if table is None:
-                return self._rewrite(name, rows)
-            case Append(rows):
-                part = self._write(name, _conform(rows, table))
-                return {**table, "parts": [*table["parts"], part], "ranged_by": None}
-            case Upsert(rows, key, initial):
-                section = self.section(name, rows.select(key[0]), initial)
-                return self._apply(name, section.upsert(rows, key))
-            case Section():
-                return self._rewrite_section(name, change, table)
-        raise TypeError(f"{name}: expected Replace, Append, Upsert or Section, got {change!r}")
-
-    def _rewrite(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> dict:
-        return _entry(rows, parts=[self._write(name, rows, partition_by)], ranges={})
-
-    def _rewrite_section(self, name: str, section: Section, table: dict | None) -> dict:
-        rows, kept = section.rows, {}
-        if section.ranges is not None:
-            rows = _conform(rows, table)
-            kept = {n: part for n, part in table["ranges"].items() if n not in section.ranges}
-        ranged = rows.withColumn(_RANGE, _range_of(section.key)).hint("rebalance", _RANGE)
-        part = self._write(name, ranged, [_RANGE])
-        written = {
-            entry.removeprefix(f"{_RANGE}="): f"{part}/{entry}"
-            for entry in (self.folder / part).names()
-            if entry.startswith(_RANGE)
-        }
-        if written.keys() & kept.keys():
-            raise ValueError(f"{name}: some rows have a {section.key} outside their section")
-        return _entry(rows, parts=[], ranges=kept | written, ranged_by=[section.key, RANGE_BITS])
-
-    def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
-        part = f"{name}/v{self.version + 1}-{uuid.uuid4().hex[:12]}"
-        rows.write.parquet(f"{self.folder.path}/{part}", partitionBy=list(partition_by) or None)
-        return part
-
-    def _read(self, table: dict, parts: Sequence[str]) -> DataFrame:
-        schema = StructType.fromJson(table["schema"])
-        paths = [f"{self.folder.path}/{part}" for part in parts]
-        return self.spark.read.schema(schema).parquet(*paths).select(*schema.names)
-
-
-def _conform(rows: DataFrame, table: dict) -> DataFrame:
-    """Give rows the stored table's column order and types; other columns are an error."""
-    schema = StructType.fromJson(table["schema"])
-    if set(rows.columns) != set(schema.names):
-        raise ValueError(f"Expected the columns {schema.names}, got {rows.columns}")
-    return rows.to(schema)
-
-
-def _entry(rows: DataFrame, **layout) -> dict:
-    return {"schema": rows.schema.toNullable().jsonValue(), **layout}
-
-
-def _range_of(key: str) -> Column:
-    return F.pmod(F.shiftright(key, RANGE_BITS), F.lit(MAX_RANGES))
+        self.publish({name: Replace(rows) for name, rows in tables.items()}, **notes)
+
+    def compact(self) -> None:
+        """Publish every table with the same rows in fewer files. Changes also do that when due."""
+        self.publish(dict.fromkeys(self, Compact()))
+
+    def _apply(self, name: str, change: Change) -> Layout:
+        """Write one change and return the table's new layout."""
+        table, files = self._tables.get(name), self._files(name)
+        match change, table:
+            case Replace(rows, partition_by), _:
+                return Plain(rows.schema.toNullable(), [Part(files.write(rows, partition_by))])
+            case ReplaceBucketed(rows, buckets), _:
+                buckets.write(rows, f"{files.root}/{(path := files.new_path())}")
+                return Plain(rows.schema.toNullable(), [Part(path)], buckets)
+            case Append(rows, marks), Plain() | None:
+                return (table or Plain(rows.schema.toNullable())).appended(files, rows, marks)
+            case Upsert(rows, key, _, removed), Keyed() if list(key) == table.key:
+                return table.changed(files, rows, removed)
+            case Upsert(rows, key, initial, removed), _:
+                if (before := self.get(name, initial)) is not None:
+                    rows = upsert(before, rows, key, removed)
+                return Keyed(rows.schema.toNullable(), list(key)).changed(files, rows, None)
+            case Accumulate(rows, key, _), None:
+                return self._apply(name, Upsert(rows, key))
+            case Accumulate(rows, key, measures), _:
+                with scratch_scope():
+                    rows = settle_as_table(rows)
+                    stored = self.lookup(name, rows.select(*key))
+                    return self._apply(name, Upsert(merge_summaries(stored, rows, key, measures), key))
+            case Compact(), Plain() | Keyed():
+                return table.compacted(files)
+        raise TypeError(f"{name} can't take a change of the kind {type(change).__name__}.")
+
+    def _files(self, name: str) -> Files:
+        return Files(self.spark, self.folder.path, name, self.version + 1)
+
+    def _newest_version(self) -> int:
+        published = [name for name in self._manifests.names() if name.endswith(".json")]
+        return int(published[-1].removesuffix(".json")) if published else 0
+
+
+def _manifest_name(version: int) -> str:
+    return f"{version:012d}.json"

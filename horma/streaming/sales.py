@@ -9,11 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 from horma.functions.dates import LAPSE_DAYS, up_to
 from horma.functions.numbers import MONEY_TOTAL, sum_or_zero
 from horma.operators.rows import stack
-from horma.operators.updates import merge_summaries
 from horma.plans.products import MERGED_MEASURES, sales_measures
 from horma.runtime import settle_as_table
 from horma.sources.retail import RETAIL
-from horma.sources.store import Append, Change, Section, TableStore
+from horma.sources.store import Accumulate, Append, Change, TableStore, Upsert
 from horma.streaming.runner import CATCH_UP, Inbox, Pace, keep_current, read_inbox
 
 DAILY_REVENUE = "branch_daily_revenue"
@@ -43,10 +42,8 @@ def follow_daily_revenue(
                 F.max("total").alias("largest_sale"),
             )
         )
-        stored = store.section(DAILY_REVENUE, branches.select("branch_id"))
-        changed = merge_summaries(stored.rows, increment, key, measures)
         return {
-            DAILY_REVENUE: stored.upsert(changed, key),
+            DAILY_REVENUE: Accumulate(increment, key, measures),
             UNKNOWN_SELLERS: Append(receipts.join(branches, "seller_id", "left_anti")),
         }
 
@@ -62,30 +59,29 @@ def follow_product_sales(
     join of two streams without a watermark would have to keep every line for ever.
     """
 
-    def with_stored(name: str, rows: DataFrame, sales: DataFrame) -> Section:
-        stored = store.section(name, sales, initial=rows.limit(0))
-        return stored.holding(stack([stored.rows, rows]))
-
     def effects_of(batch: DataFrame) -> dict[str, Change]:
         receipts = batch.where("is_receipt").select("sale_id", "sale_date")
         arrived = batch.where(~F.col("is_receipt")).select(*RETAIL["receipt_lines"].columns)
-        seen = with_stored(SEEN_RECEIPTS, receipts, batch.select("sale_id"))
-        waiting = with_stored(WAITING_LINES, arrived, batch.select("sale_id"))
-        lines = waiting.rows
-        wanted = lines.select("sale_id").distinct()
-        found = settle_as_table(seen.rows.join(wanted, "sale_id", "left_semi"))
+        lines, dates = arrived.withColumn("waited", F.lit(False)), receipts
+        if SEEN_RECEIPTS in store:
+            released = store.lookup(WAITING_LINES, receipts.select("sale_id"))
+            lines = stack([lines, released.withColumn("waited", F.lit(True))])
+            dates = stack([receipts, store.lookup(SEEN_RECEIPTS, arrived.select("sale_id"))])
+        lines = settle_as_table(lines.join(dates, "sale_id", "left"))
+        has_receipt = F.col("sale_date").isNotNull()
         increment = (
-            lines.join(found, "sale_id")
+            lines.where(has_receipt)
             .groupBy("sku_id")
             .agg(*sales_measures(), F.sum("subtotal").alias("revenue"))
         )
-        measures = {**MERGED_MEASURES, "revenue": F.sum}
-        stats = store.section(PRODUCT_STATS, lines.select("sku_id"))
-        changed = merge_summaries(stats.rows, increment, ["sku_id"], measures)
         return {
-            PRODUCT_STATS: stats.upsert(changed, ["sku_id"]),
-            SEEN_RECEIPTS: seen,
-            WAITING_LINES: waiting.holding(lines.join(found, "sale_id", "left_anti")),
+            PRODUCT_STATS: Accumulate(increment, ["sku_id"], {**MERGED_MEASURES, "revenue": F.sum}),
+            SEEN_RECEIPTS: Upsert(receipts, ["sale_id"]),
+            WAITING_LINES: Upsert(
+                lines.where(~has_receipt).select(arrived.columns),
+                RETAIL["receipt_lines"].primary_key,
+                removed=lines.where("waited"),
+            ),
         }
 
     receipts = read_inbox(store.spark, receipt_inbox, "receipts", pace)
@@ -115,12 +111,9 @@ def follow_customer_spells(
             .agg(F.count("*").alias("sales"), F.sum("total").alias("spend"))
             .withColumn("last_sale", F.col("first_sale"))
         )
-        buyers = receipts.select("customer_id")
-        stored = store.section(SPELLS, buyers)
-        if stored.rows is not None:
-            earlier = stored.rows.join(buyers.distinct(), "customer_id", "left_semi")
-            stretches = stack([stretches, earlier])
-        return {SPELLS: stored.upsert(_join_up(stretches, reached, days), ["customer_id"])}
+        if SPELLS in store:
+            stretches = stack([stretches, store.lookup(SPELLS, receipts.select("customer_id"))])
+        return {SPELLS: Upsert(_join_up(stretches, reached, days), ["customer_id"])}
 
     receipts = read_inbox(store.spark, inbox, "receipts", pace).drop("sale_time")
     return keep_current(receipts, store, effects_of, pace, as_of=reached.isoformat())

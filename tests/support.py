@@ -31,6 +31,8 @@ AT_SCALE = {
     "spark.sql.shuffle.partitions": "5",
 }
 
+UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
@@ -132,6 +134,31 @@ def executed_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def assert_scalable(rows: DataFrame) -> None:
+    plan = executed_plan(rows)
+    assert not [step for step in UNSCALABLE_STEPS if step in plan]
+
+
+def rows_scanned(rows: DataFrame) -> int:
+    """How many rows the file scans gave when `rows` was collected."""
+
+    def below(step) -> int:
+        if step.nodeName() == "AdaptiveSparkPlan":
+            return below(step.executedPlan())
+        if step.nodeName().endswith("QueryStage"):
+            return below(step.plan())
+        if step.nodeName().startswith("Scan parquet"):
+            return step.metrics().apply("numOutputRows").value()
+        return sum(below(step.children().apply(n)) for n in range(step.children().size()))
+
+    return below(rows._jdf.queryExecution().executedPlan())
+
+
+def rows_on_disk(output: str, table: str) -> int:
+    """How many rows have ever been written for a table of a store."""
+    return sum(pq.read_metadata(path).num_rows for path in Path(output, table).rglob("*.parquet"))
+
+
 @contextmanager
 def before_storing(look: Callable[[DataFrame], None]) -> Iterator[None]:
     """Show `look` every frame that is about to be written or checkpointed."""

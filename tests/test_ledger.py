@@ -3,18 +3,23 @@
 from datetime import datetime
 from itertools import permutations
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from horma.jobs import restock
-from horma.jobs.ledger import REJECTS, LedgerConflict, StockLedger
+from horma.jobs.ledger import HANDLED, LOG, ORDERS, REJECTS, STOCK, LedgerConflict, StockLedger
+from horma.sources import layouts
 from horma.sources.store import TableStore
 from horma.streaming.stock import follow_status_updates
 from tests.support import (
     before_storing,
     deliver,
     forget_last_commit,
+    frame,
     rows_of,
+    rows_on_disk,
+    rows_scanned,
     sorted_values,
     stopping_at,
     values,
@@ -126,6 +131,56 @@ def test_a_batch_reads_and_rewrites_only_its_own_ranges(spark, tables, tmp_path,
     assert values(ledger.stock, "quantity") == [2, 2]
 
 
+@pytest.fixture
+def large_shop(tables, monkeypatch):
+    """4,096 stock rows in eight ranges, and as many pending orders, each for a pair of its row."""
+    monkeypatch.setattr(layouts, "RANGE_BITS", 9)
+    ids = range(4096)
+    return tables(
+        branch_stock=rows_of("stock_id", *ids),
+        purchase_orders=rows_of("order_id", *ids),
+        purchase_lines=rows_of("order_id stock_id", *zip(ids, ids)),
+    )
+
+
+def test_batches_in_every_range_cost_what_they_change(spark, large_shop, tmp_path, output):
+    ledger, opened, logs = StockLedger(spark, large_shop, output), [], []
+    for batch in range(9):
+        feed = [(batch * 100 + n, batch + n * 100, "Confirmado") for n in range(40)]
+        deliver(tmp_path / "inbox", "row_updates", statuses(*feed))
+        read, written = set(), rows_on_disk(output, STOCK) + rows_on_disk(output, ORDERS)
+        with before_storing(lambda rows: read.update(rows.inputFiles())):
+            follow_status_updates(ledger, tmp_path / "inbox").awaitTermination()
+        written = rows_on_disk(output, STOCK) + rows_on_disk(output, ORDERS) - written
+        assert written == 2 * 4096 if batch == 0 else 2 * 40 <= written <= 2 * 40 * (batch + 1)
+        assert not [path for path in read if f"/{LOG}/" in path or f"/{HANDLED}/" in path]
+        opened.append(sum(output in path for path in read))
+        logs.append(sorted_values(ledger.log, "log_id seq record_id description"))
+
+    assert rows_on_disk(output, STOCK) <= 4096 + 3 * 8 * 40
+    assert max(opened[5:]) <= max(opened[:5]) and len(ledger.log.inputFiles()) <= 4
+    assert all(log == logs[-1][: 40 * (batch + 1)] for batch, log in enumerate(logs))
+    assert dict(values(ledger.stock.groupBy("quantity").count())) == {1: 4096 - 360, 2: 360}
+
+
+def test_confirming_one_order_writes_one_order(spark, large_shop, output):
+    restock.confirm_pending_orders(spark, large_shop, output, order_id=1)
+    shown = restock.confirm_pending_orders(spark, large_shop, output, order_id=4000)
+    assert values(shown, "order_id status on_hand_before on_hand_after") == [
+        (4000, "Confirmado", 1, 2)
+    ]
+    assert [rows_on_disk(output, name) for name in (ORDERS, STOCK, LOG)] == [4097, 4097, 2]
+
+
+def test_confirming_the_lowest_and_highest_order_reads_only_their_lines(spark, large_shop):
+    path = f"{large_shop}/purchase_lines.parquet"
+    pq.write_table(pq.read_table(path), path, row_group_size=16)
+    ledger = StockLedger(spark, large_shop)
+    movements = ledger.restocks(frame(spark, "order_id long", 0, 4095).withColumns(ledger.by_hand()))
+    assert sorted(row.stock_id for row in movements.collect()) == [0, 4095]
+    assert rows_scanned(movements) == 2 * 16
+
+
 def test_only_a_step_from_pending_to_confirmed_restocks(spark, shop):
     feed = statuses(
         (1, 1, "Confirmado"),

@@ -1,14 +1,24 @@
+import random
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from horma.runtime import CHECKPOINT_SETTING, scratch_folder, scratch_scope, settle, shared_folder
-from horma.sources import store as store_module
+from horma.operators import pruning
+from horma.operators.pruning import Keys
+from horma.runtime import (
+    CHECKPOINT_SETTING,
+    rolling_table,
+    scratch_folder,
+    scratch_scope,
+    settle,
+    shared_folder,
+)
+from horma.sources import layouts
 from horma.sources.filesystem import Folder
 from horma.sources.store import Append, Replace, TableStore, Upsert
-from tests.support import frame, sorted_values
+from tests.support import frame, rows_on_disk, rows_scanned, sorted_values
 
 PAIR = "key int, value string"
 
@@ -50,7 +60,7 @@ def test_appends_match_columns_by_name(spark, output):
 
 
 def test_upserts_replace_all_rows_of_a_key_in_old_and_new_ranges(spark, output, monkeypatch):
-    monkeypatch.setattr(store_module, "RANGE_BITS", 1)
+    monkeypatch.setattr(layouts, "RANGE_BITS", 1)
     store = TableStore(spark, output)
     expected = [(1, "a"), (2, "a"), (3, "a")]
     initial = frame(spark, PAIR, *expected)
@@ -60,16 +70,72 @@ def test_upserts_replace_all_rows_of_a_key_in_old_and_new_ranges(spark, output,
         assert sorted_values(TableStore(spark, output)["t"]) == expected
 
 
-def test_a_section_can_be_emptied_but_not_overstepped(spark, output, monkeypatch):
-    monkeypatch.setattr(store_module, "RANGE_BITS", 1)
+def test_a_range_can_be_emptied_and_a_row_needs_its_key(spark, output, monkeypatch):
+    monkeypatch.setattr(layouts, "RANGE_BITS", 1)
     store = TableStore(spark, output)
     store.publish({"t": Upsert(frame(spark, PAIR, (0, "a"), (1, "b"), (2, "c")), ["key"])})
-    section = store.section("t", frame(spark, "key int", 1))
-    assert sorted_values(section.rows) == [(0, "a"), (1, "b")]
-    with pytest.raises(ValueError, match="outside"):
-        store.publish({"t": section.holding(frame(spark, PAIR, (3, "d")))})
-    store.publish({"t": section.holding(frame(spark, PAIR))})
+    with pytest.raises(ValueError, match="no key"):
+        store.publish({"t": Upsert(frame(spark, PAIR, (None, "d")), ["key"])})
+    store.publish({"t": Upsert(frame(spark, PAIR), ["key"], removed=frame(spark, "key int", 0, 1, 8))})
     assert sorted_values(store["t"]) == [(2, "c")]
+    assert sorted_values(TableStore(spark, output, version=1)["t"], "key") == [0, 1, 2]
+
+
+def test_deltas_merges_and_folds_equal_a_dictionary(spark, output, monkeypatch):
+    monkeypatch.setattr(layouts, "RANGE_BITS", 7)
+    chance, expected = random.Random(2), dict.fromkeys(range(-128, 128), "first")
+    store, most_files = TableStore(spark, output), 0
+    store.publish({"t": Upsert(frame(spark, PAIR, *expected.items()), ["key"])})
+    for step in range(10):
+        keys = chance.sample(range(-30, 30), 24)
+        rows, removed = [(key, str(step)) for key in keys[:14]], keys[12:]
+        change = Upsert(frame(spark, PAIR, *rows), ["key"], removed=frame(spark, "key int", *removed))
+        store.publish({"t": change})
+        expected = {key: expected[key] for key in expected.keys() - removed} | dict(rows)
+        reader = TableStore(spark, output)
+        assert sorted_values(reader["t"]) == sorted(expected.items())
+        found = reader.lookup("t", frame(spark, "key int", None, 5, *range(-20, 40)))
+        assert sorted_values(found) == sorted(row for row in expected.items() if -20 <= row[0] < 40)
+        most_files = max(most_files, len(reader["t"].inputFiles()))
+    assert 4 < most_files <= 2 * (layouts.MERGE_PARTS + 1)
+    store.compact()
+    assert len(store["t"].inputFiles()) == 2
+    assert sorted_values(store["t"]) == sorted(expected.items())
+
+
+def test_appended_parts_are_merged_and_old_ones_are_not_opened(spark, output, monkeypatch):
+    monkeypatch.setattr(layouts, "FULL_PART_ROWS", 70)
+    store = TableStore(spark, output)
+    assert store.highest("t", "id") is None
+    for start in range(0, 180, 10):
+        store.publish({"t": Append(spark.range(start, start + 10, 1, 1), marks=["id"])})
+        assert len(store.since("t", "id", start - 5).inputFiles()) <= 2
+    store.publish({"t": Append(spark.range(0), marks=["id"])})
+    assert len(store["t"].inputFiles()) <= 5 and rows_on_disk(output, "t") <= 3 * 180
+    reader = TableStore(spark, output)
+    assert sorted_values(reader["t"]) == list(range(180)) and reader.highest("t", "id") == 179
+    assert sorted_values(reader.since("t", "id", 165)) == list(range(165, 180))
+
+
+def test_scattered_keys_are_picked_without_reading_what_lies_between(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(pruning, "MAX_CELLS", 20)
+    spark.range(0, 100_000, 1, 100).write.parquet(f"{tmp_path}/t")
+    table = spark.read.parquet(f"{tmp_path}/t")
+    few = Keys.of(frame(spark, "id long", 0, 50_500, 50_500, 99_999, -(2**63), None)).pick(table)
+    assert sorted_values(few) == [0, 50_500, 99_999] and rows_scanned(few) == 3000
+    many = Keys.of(spark.range(2**52, 2**62, 2**52).union(spark.range(7, 100_000, 70)))
+    assert len(many.spans) <= 20 and sorted_values(many.pick(table)) == [*range(7, 100_000, 70)]
+    assert Keys.of(spark.range(0)).pick(table).count() == 0
+
+
+def test_a_rolling_table_keeps_only_its_latest_state(spark):
+    with scratch_scope():
+        advance = rolling_table()
+        first = advance(spark.range(3))
+        second = advance(first.where("id > 0"))
+        files = [Folder(spark, rows.inputFiles()[0]) for rows in (first, second)]
+        assert [each.exists() for each in files] == [False, True] and second.count() == 2
+    assert not files[1].exists()
 
 
 def test_partition_columns_keep_their_place_and_type(spark, output):
