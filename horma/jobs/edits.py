@@ -16,11 +16,12 @@ from horma.operators.cascade import REQUEST, change_keys, trace_requests
 from horma.operators.constraints import row_key
 from horma.operators.rows import stack
 from horma.runtime import scratch_scope, settle_as_table
+from horma.sources.counters import NUMBERED, Counters, furthest, next_ids, seeded
 from horma.sources.dump import load_tables
+from horma.sources.dump_files import read_dump
 from horma.sources.dump_schema import DUMP
 from horma.sources.schema import ID, Tables
 from horma.sources.store import Output, TableStore
-from horma.sources.text_files import read_lines
 
 BLOCKING_ROWS = "blocking_rows"
 DELETED_ROWS = "deleted_rows"
@@ -31,13 +32,6 @@ REFUSED_REQUESTS = "refused_requests"
 DELETE_REQUEST = "table_name string, row_key string"
 REKEY_REQUEST = "table_name string, old_id bigint, new_id bigint"
 
-# The tables whose primary key is one id.
-NUMBERED = [
-    name
-    for name, table in DUMP.items()
-    if [table.field(column).domain for column in table.primary_key] == [ID]
-]
-
 Requests = DataFrame | Iterable[tuple]
 
 _ROW = ["table_name", "row_key"]
@@ -47,25 +41,29 @@ def delete_from_dump(
     spark: SparkSession, folder: str | os.PathLike, requests: Requests, output: Output = None
 ) -> TableStore:
     """`delete_rows` on the database in a folder of dump files."""
-    tables = load_tables(read_lines(spark, folder))
-    return delete_rows(tables, _as_frame(spark, requests, DELETE_REQUEST), output)
+    tables = load_tables(lines := read_dump(spark, folder))
+    requests = _as_frame(spark, requests, DELETE_REQUEST)
+    return delete_rows(tables, requests, output, seeded(tables, lines))
 
 
 def rekey_dump(
     spark: SparkSession, folder: str | os.PathLike, requests: Requests, output: Output = None
 ) -> TableStore:
     """`rekey_rows` on the database in a folder of dump files."""
-    tables = load_tables(read_lines(spark, folder))
-    return rekey_rows(tables, _as_frame(spark, requests, REKEY_REQUEST), output)
+    tables = load_tables(lines := read_dump(spark, folder))
+    requests = _as_frame(spark, requests, REKEY_REQUEST)
+    return rekey_rows(tables, requests, output, seeded(tables, lines))
 
 
-def delete_rows(tables: Tables, requests: DataFrame, output: Output = None) -> TableStore:
+def delete_rows(
+    tables: Tables, requests: DataFrame, output: Output = None, counters: Counters | None = None
+) -> TableStore:
     """Publish the tables without the requested rows and all that cascade from them.
 
     A request is a `table_name` and a `row_key`, the primary key's values joined by commas. If any
     row refers to something that it reaches through a key that doesn't cascade, it deletes nothing.
     Also publishes `deleted_rows`, `blocking_rows` with the `request` that each blocks, and
-    `unknown_requests`.
+    `unknown_requests`. The id `counters`, by default those of `tables`, stay as they were.
     """
     store = TableStore(requests.sparkSession, output)
     with scratch_scope():
@@ -91,12 +89,15 @@ def delete_rows(tables: Tables, requests: DataFrame, output: Output = None) -> T
                 DELETED_ROWS: deleted.select(_ROW),
                 BLOCKING_ROWS: blocking,
                 UNKNOWN_REQUESTS: matched.where(F.col("stored").isNull()).select(_ROW),
-            }
+            },
+            next_ids=counters or next_ids(tables),
         )
     return store
 
 
-def rekey_rows(tables: Tables, requests: DataFrame, output: Output = None) -> TableStore:
+def rekey_rows(
+    tables: Tables, requests: DataFrame, output: Output = None, counters: Counters | None = None
+) -> TableStore:
     """Publish the tables with new ids for the requested rows, in all that refers to them too.
 
     A request is a `table_name`, an `old_id` and a `new_id`. Those carried out are published as
@@ -118,7 +119,11 @@ def rekey_rows(tables: Tables, requests: DataFrame, output: Output = None) -> Ta
             vetted = own.selectExpr("old_id AS old_key", "new_id AS new_key", "0 AS blockers")
             changed |= change_keys(DUMP, changed, name, vetted)
         refused = judged.where(F.col("reason").isNotNull())
-        store.replace({**changed, CHANGED_IDS: allowed, REFUSED_REQUESTS: refused})
+        beyond_new = dict(allowed.groupBy("table_name").agg(F.max("new_id") + 1).collect())
+        store.replace(
+            {**changed, CHANGED_IDS: allowed, REFUSED_REQUESTS: refused},
+            next_ids=furthest(counters or next_ids(tables), beyond_new),
+        )
     return store
 
 

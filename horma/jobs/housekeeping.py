@@ -10,6 +10,7 @@ from horma.operators.constraints import row_key
 from horma.operators.ordered import in_order
 from horma.operators.rows import stack
 from horma.runtime import settle_as_table
+from horma.sources.counters import NUMBERED, seeded
 from horma.sources.dump import load_tables
 from horma.sources.dump_schema import DUMP
 from horma.sources.retail import Source, open_tables
@@ -25,7 +26,7 @@ def dump_delete_rows(
     Asks to delete those without a sale or order after `since`, their addresses, and all models; the
     foreign keys hold on to whatever is still needed. Returns every requested or deleted row.
     """
-    tables = load_tables(landed_lines(open_tables(spark, source), "dump"))
+    tables = load_tables(lines := landed_lines(open_tables(spark, source), "dump"))
     sales = tables["ventas"].where(F.col("fecha") > since)
     orders = tables["pedidos"].where(F.col("fecha_pedido") > since)
     idle = {
@@ -42,7 +43,7 @@ def dump_delete_rows(
             for name, rows in idle.items()
         )
     )
-    store = edits.delete_rows(tables, requests, output)
+    store = edits.delete_rows(tables, requests, output, seeded(tables, lines))
 
     evidence = {
         "requested": requests,
@@ -65,13 +66,14 @@ def dump_rekey_rows(spark: SparkSession, source: Source, output: Output = None)
 
     Returns every such request with its outcome, and the row as it was published.
     """
-    tables = load_tables(landed_lines(open_tables(spark, source), "dump"))
+    tables = load_tables(lines := landed_lines(open_tables(spark, source), "dump"))
     ids = stack(
         tables[name].select(F.lit(name), DUMP[name].id_column).toDF("table_name", "old_id")
-        for name in edits.NUMBERED
+        for name in NUMBERED
     )
     ranked = in_order(ids, ["table_name"], ["old_id"]).with_rank("new_id").rows
-    store = edits.rekey_rows(tables, ranked.where("old_id != new_id"), output)
+    requests = ranked.where("old_id != new_id")
+    store = edits.rekey_rows(tables, requests, output, seeded(tables, lines))
 
     moved = F.col("reason").isNull()
     return (

@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 from horma.operators.constraints import comparable, row_key, verify_keys
 from horma.operators.rows import stack
 from horma.runtime import run_together, scratch_scope, settle_as_table
+from horma.sources.counters import Counters, next_ids, seeded
 from horma.sources.dump import load_tables
+from horma.sources.dump_files import read_dump
 from horma.sources.dump_schema import DUMP
 from horma.sources.retail import Source, open_tables
 from horma.sources.schema import Table, Tables, parents_of
 from horma.sources.store import Output, TableStore
-from horma.sources.text_files import landed_lines, read_lines
+from horma.sources.text_files import landed_lines
 
 REPAIRS = "repairs"
 REMOVED_ROWS = "removed_rows"
@@ -25,18 +27,19 @@ ORPHAN, MERGED, REPOINTED = "orphan", "merged", "repointed"
 
 def repair_dump(spark: SparkSession, folder: str | os.PathLike, output: Output = None) -> DataFrame:
     """`repair_tables` on the database in a folder of dump files."""
-    return repair_tables(load_tables(read_lines(spark, folder)), TableStore(spark, output))
+    tables = load_tables(lines := read_dump(spark, folder))
+    return repair_tables(tables, TableStore(spark, output), seeded(tables, lines))
 
 
 def dump_repair_constraints(
     spark: SparkSession, source: Source, output: Output = None
 ) -> DataFrame:
     """Publish the landed database with clashes merged and orphans set aside, and list both."""
-    tables = load_tables(landed_lines(open_tables(spark, source), "dump"))
-    return repair_tables(tables, TableStore(spark, output))
+    tables = load_tables(lines := landed_lines(open_tables(spark, source), "dump"))
+    return repair_tables(tables, TableStore(spark, output), seeded(tables, lines))
 
 
-def repair_tables(tables: Tables, store: TableStore) -> DataFrame:
+def repair_tables(tables: Tables, store: TableStore, counters: Counters | None = None) -> DataFrame:
     """Repair each table after its parents, verify all keys, and publish the 20 tables together.
 
     References to a merged parent go to its survivor. Rows that refer to no remaining parent are
@@ -65,7 +68,10 @@ def repair_tables(tables: Tables, store: TableStore) -> DataFrame:
             ).where(F.col("action").isNotNull())
         )
         listed = changes.select("table_name", "row_key", "action", "survivor_key")
-        store.replace({**repaired, REPAIRS: listed, REMOVED_ROWS: changes.where(removed)})
+        store.replace(
+            {**repaired, REPAIRS: listed, REMOVED_ROWS: changes.where(removed)},
+            next_ids=counters or next_ids(tables),
+        )
     return store[REPAIRS]
 
 

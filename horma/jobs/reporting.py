@@ -14,10 +14,11 @@ from horma.jobs.restore import restore_lines
 from horma.operators.rows import constants, stack
 from horma.plans import customers, geography, inventory, margins, products, purchasing, sales
 from horma.runtime import run_together, settle
+from horma.sources.dump_files import read_dump
 from horma.sources.dump_views import as_retail_tables, seen_by_report
 from horma.sources.retail import RETAIL, Source, Tables, fingerprint, open_tables, schema_problems
 from horma.sources.store import Output, TableStore
-from horma.sources.text_files import folder_fingerprint, read_lines, unpack_landed
+from horma.sources.text_files import folder_fingerprint, unpack_landed
 
 Report = Callable[[SparkSession, Source], DataFrame]
 
@@ -112,7 +113,7 @@ def _dump_run(
 ) -> TableStore:
     restored = TableStore(index.spark, (index.folder / f"restored-{state}").path)
     if not restored.version:
-        restore_lines(read_lines(index.spark, folder()), restored)
+        restore_lines(read_dump(index.spark, folder()), restored)
     retail = as_retail_tables(restored)
     return _complete_run(index, as_of, state, lambda report: seen_by_report(report, retail))
 

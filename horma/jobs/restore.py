@@ -13,18 +13,23 @@ from horma.operators.ordered import number_rows
 from horma.operators.rows import constants, stack
 from horma.runtime import scratch_scope, settle
 from horma.sources import dump
+from horma.sources.counters import furthest, next_ids, seeded
+from horma.sources.dump_files import read_dump
 from horma.sources.dump_schema import DUMP
 from horma.sources.retail import RETAIL, Source, open_tables
 from horma.sources.store import Append, Output, Replace, TableStore
-from horma.sources.text_files import landed_lines, read_lines, unpack_landed
+from horma.sources.text_files import landed_lines, unpack_landed
 
 QUARANTINE = "quarantine"
 ACCOUNT = "load_account"
 ORDERS = "pedidos"
 APPENDED_ORDERS = "appended_orders"
 REJECTED_ORDERS = "rejected_orders"
+IMPORTED_CUSTOMERS = "imported_customers"
+REFUSED_CUSTOMERS = "refused_customers"
 
 _APPEND_RECORD = (APPENDED_ORDERS, REJECTED_ORDERS)
+_ADDITIONS = (*_APPEND_RECORD, IMPORTED_CUSTOMERS, REFUSED_CUSTOMERS)
 
 
 def restore_dump(
@@ -37,19 +42,19 @@ def restore_dump(
     reason. Returns an account of each table.
     """
     store = TableStore(spark, output)
-    restore_lines(read_lines(spark, folder), store)
+    restore_lines(read_dump(spark, folder), store)
     return store[ACCOUNT]
 
 
 def restore_lines(lines: DataFrame, store: TableStore) -> None:
-    """Publish the tables, the quarantine and the account of a dump's lines."""
+    """Publish the tables, id counters, quarantine and account of a dump's lines."""
     with scratch_scope():
         tuples = dump.sort_out(lines)
         tables = {ACCOUNT: _load_account(tuples), QUARANTINE: dump.not_loaded(tuples)}
         tables |= {name: dump.loaded_table(tuples, name) for name in DUMP}
-        # Orders appended to an earlier restore are gone with it, so their record starts afresh too.
-        tables |= {name: store[name].where("false") for name in _APPEND_RECORD if name in store}
-        store.replace(tables)
+        # Rows added to an earlier restore are gone with it, so their record starts afresh too.
+        tables |= {name: store[name].where("false") for name in _ADDITIONS if name in store}
+        store.replace(tables, next_ids=seeded(tables, lines))
 
 
 def load_database_dump(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
@@ -78,11 +83,13 @@ def load_dump_sales(spark: SparkSession, source: Source, output: Output = None)
     return store["receipts"]
 
 
-def append_orders(lines: DataFrame, store: TableStore) -> DataFrame:
+def append_orders(lines: DataFrame, store: TableStore, by_counter: bool = False) -> DataFrame:
     """Append the orders that `lines` insert by column name to a restored database.
 
-    They get consecutive ids in file order. A tuple that an earlier run accepted or rejected is
-    skipped, so no order is appended twice. Returns all orders appended so far, with their origin.
+    They get consecutive ids in file order, after the highest one present. With `by_counter`, they
+    start at the stored counter instead, so the id of a deleted order is never used again. A tuple
+    that an earlier run accepted or rejected is skipped, so no order is appended twice. Returns all
+    orders appended so far, with their origin.
     """
     table = DUMP[ORDERS]
     given = [field for field in table.fields if field.name != table.id_column]
@@ -93,25 +100,30 @@ def append_orders(lines: DataFrame, store: TableStore) -> DataFrame:
     checked = settle(dump.check_named_tuples(tuples, given))
     is_valid = F.col("reason").isNull()
     accepted = checked.where(is_valid).select(*dump.typed_fields(given), *dump.ORIGIN)
-    (last_id,) = store[ORDERS].agg(F.zeroifnull(F.max(table.id_column))).first()
-    orders = number_rows(accepted, table.id_column, dump.ORIGIN, after=last_id)
+    counters = next_ids(store)
+    first_id = (counters if by_counter else seeded({ORDERS: store[ORDERS]}))[ORDERS]
+    orders = number_rows(accepted, table.id_column, dump.ORIGIN, after=first_id - 1)
     store.publish(
         {
             ORDERS: Append(orders.drop(*dump.ORIGIN)),
             APPENDED_ORDERS: Append(orders.select(table.id_column, *dump.ORIGIN)),
             REJECTED_ORDERS: Append(checked.where(~is_valid)),
-        }
+        },
+        next_ids=furthest(counters, seeded({ORDERS: orders})),
     )
     appended = store[ORDERS].join(store[APPENDED_ORDERS], table.id_column)
     return appended.toDF("order_id", "supplier_id", "order_date", "status", *dump.ORIGIN)
 
 
-def append_new_orders(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
+def append_new_orders(
+    spark: SparkSession, source: Source, output: Output = None, *, by_counter: bool = False
+) -> DataFrame:
     """Append the landed new orders to those of the landed dump, with defaults and fresh ids."""
     db, store = open_tables(spark, source), TableStore(spark, output)
     if ORDERS not in store:
-        store.replace({ORDERS: dump.read_table(landed_lines(db, "dump"), ORDERS)})
-    return append_orders(landed_lines(db, "append"), store)
+        loaded = {ORDERS: dump.read_table(lines := landed_lines(db, "dump"), ORDERS)}
+        store.replace(loaded, next_ids=seeded(loaded, lines))
+    return append_orders(landed_lines(db, "append"), store, by_counter)
 
 
 def dump_constraint_audit(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:

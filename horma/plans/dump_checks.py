@@ -7,16 +7,17 @@ from horma.operators.cascade import REQUEST, trace_deletes
 from horma.operators.rows import stack
 from horma.plans.customers import above_average_customers
 from horma.sources.dump import ORIGIN, check_tuples, insert_tuples, load_tables
+from horma.sources.dump_files import read_dump
 from horma.sources.dump_schema import DUMP
 from horma.sources.dump_views import as_retail_tables
 from horma.sources.retail import Source, open_tables
-from horma.sources.text_files import landed_lines, read_lines, unpack_landed
+from horma.sources.text_files import landed_lines, unpack_landed
 
 
 def ingest_dump_tuples(spark: SparkSession, source: Source) -> DataFrame:
     """Every tuple of the landed dump as text fields with its origin, and a row per broken line."""
-    lines = read_lines(spark, unpack_landed(open_tables(spark, source), "dump"))
-    return insert_tuples(lines).drop("broken_line")
+    lines = read_dump(spark, unpack_landed(open_tables(spark, source), "dump"))
+    return insert_tuples(lines).withColumn("tuple_no", F.expr("int(tuple_no)")).drop("broken_line")
 
 
 def check_domains(spark: SparkSession, source: Source) -> DataFrame:

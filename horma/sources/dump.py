@@ -26,20 +26,22 @@ BAD_COLUMN_LIST = "bad_column_list"
 INVALID = "invalid"
 DUPLICATE = "duplicate"
 
-# A dump may hold a whole table in one line. So many of its tuples go to a task together.
+# Of a long line that came as one value, so many tuples go to a task together.
 TUPLES_PER_RUN = 10_000
 
+INSERT = "INSERT INTO "
+
 # Quantifiers are possessive, so a line of any length is matched in linear time without recursion.
-_NAME = r"`([A-Za-z0-9_]++)`"
-_TEXT = r"'(?:[^'\\]++|\\(?s:.))*+'"
-_FIELD = rf"(?:-?[0-9]++(?:\.[0-9]++)?+|{_TEXT}|NULL)"
-_TUPLE = rf"\({_FIELD}(?:,{_FIELD})*+\)"
-_VALUES = rf"VALUES {_TUPLE}(?:,{_TUPLE})*+;"
-_COLUMN_LIST = rf"\({_NAME}(?:,{_NAME})*+\) "
+NAME = r"`([A-Za-z0-9_]++)`"
+TEXT = r"'(?:[^'\\]++|\\(?s:.))*+'"
+_FIELD = rf"(?:-?[0-9]++(?:\.[0-9]++)?+|{TEXT}|NULL)"
+TUPLE = rf"\({_FIELD}(?:,{_FIELD})*+\)"
+_VALUES = rf"VALUES {TUPLE}(?:,{TUPLE})*+;"
+_COLUMN_LIST = rf"\({NAME}(?:,{NAME})*+\) "
 
 # Cheaper patterns that take a line apart once it is known to be well formed.
-_ANY_TUPLE = rf"\((?:[^'`)]++|{_TEXT})++\)"
-_ANY_FIELD = rf"[^'(,)]++|{_TEXT}"
+_ANY_TUPLE = rf"\((?:[^'`)]++|{TEXT})++\)"
+_ANY_FIELD = rf"[^'(,)]++|{TEXT}"
 
 # The escapes that stand for another character. Any other escaped character stands for itself.
 _ESCAPES = {r"\n": "\n", r"\r": "\r", r"\0": "\x00", r"\Z": "\x1a"}
@@ -52,16 +54,18 @@ def insert_tuples(
 
     A broken insert line gives a single row with `tuple_no` 0 and its text as `broken_line`.
     With `table`, the tuples of other tables are skipped. With `named_columns`, lines must list
-    their columns, which come as `columns`.
+    their columns, which come as `columns`. The lines may also be those of `dump_files.read_dump`.
     """
-    line = F.col("line")
+    line, are_short = F.col("line"), "tuples_before" in lines.columns
+    if not are_short:
+        lines = lines.withColumns({"tuples_before": F.lit(0), "is_broken": F.lit(False)})
     column_list = _COLUMN_LIST if named_columns else ""
-    well_formed = line.rlike(rf"\AINSERT INTO {_NAME} {column_list}{_VALUES}\z")
-    heading = {"table_name": F.regexp_extract(line, rf"\AINSERT INTO {_NAME}", 1)}
+    well_formed = line.rlike(rf"\A{INSERT}{NAME} {column_list}{_VALUES}\z") & ~F.col("is_broken")
+    heading = {"table_name": F.regexp_extract(line, rf"\A{INSERT}{NAME}", 1)}
     if named_columns:
         listed = F.regexp_extract(line, _COLUMN_LIST, 0)
-        heading["columns"] = F.regexp_extract_all(listed, F.lit(_NAME), 1)
-    inserts = lines.where(line.startswith("INSERT INTO ")).withColumns(
+        heading["columns"] = F.regexp_extract_all(listed, F.lit(NAME), 1)
+    inserts = lines.where(line.startswith(INSERT)).withColumns(
         {**heading, "broken_line": F.when(~well_formed, line)}
     )
     is_whole = F.col("broken_line").isNull()
@@ -69,19 +73,31 @@ def insert_tuples(
         inserts = inserts.where((F.col("table_name") == table) | ~is_whole)
     tuples = F.when(is_whole, F.regexp_extract_all(line, F.lit(_ANY_TUPLE), 0))
     fields = F.transform(F.regexp_extract_all("tuple", F.lit(_ANY_FIELD), 0), _value)
-    tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (
+    numbered = (
         inserts.select("*", F.posexplode_outer(tuples).alias("pos", "tuple"))
-        .withColumn("tuple_no", F.zeroifnull(F.col("pos") + 1))
+        .withColumn("tuple_no", F.col("tuples_before") + F.zeroifnull(F.col("pos") + 1))
         .withColumn("table_name", F.when(is_whole, F.col("table_name")))
-        .repartition(tasks, "file_name", "line_no", F.floor(F.col("tuple_no") / TUPLES_PER_RUN))
-        .select(*ORIGIN, *heading, fields.alias("fields"), "broken_line")
     )
+    if not are_short:
+        tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        run = F.floor(F.col("tuple_no") / TUPLES_PER_RUN)
+        numbered = numbered.repartition(tasks, "file_name", "line_no", run)
+    return numbered.select(*ORIGIN, *heading, fields.alias("fields"), "broken_line")
+
+
+def printed_field(field: Field) -> Column:
+    """A column as a dump writes it: a bare number, quoted and escaped text, or NULL."""
+    text = F.col(field.name).cast("string")
+    if not field.domain.sql_type.startswith(("int", "bigint", "decimal")):
+        for escape, character in {"\\\\": "\\", "\\'": "'", **_ESCAPES}.items():
+            text = F.replace(text, F.lit(character), F.lit(escape))
+        text = F.concat(F.lit("'"), text, F.lit("'"))
+    return F.ifnull(text, F.lit("NULL"))
 
 
 def lines_into(lines: DataFrame, table: str) -> DataFrame:
     """The insert lines of one table, broken or not."""
-    return lines.where(F.col("line").startswith(f"INSERT INTO `{table}` "))
+    return lines.where(F.col("line").startswith(f"{INSERT}`{table}` "))
 
 
 def check_tuples(tuples: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Text files as numbered lines: `file_name`, `line_no` from 1, and `line` without its LF or CRLF.
 
 A file's name starts with the folder that was read, as in `dump/data_01.sql`. Percent-escapes in
-names on disk are decoded. A byte order mark is part of the first line, unless a file is compressed.
+names on disk are decoded. A byte order mark at the start of a file is no part of its text.
 """
 
 import os
@@ -10,7 +10,7 @@ import uuid
 from urllib.parse import quote
 
 import pyarrow.fs
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -20,68 +20,57 @@ from horma.sources.schema import Tables
 
 BYTE_ORDER_MARK = "\ufeff"
 
-_BY_LINE = {"lineSep": "\n", "recursiveFileLookup": True}
-
 
 def split_lines(files: DataFrame) -> DataFrame:
     """The lines of a table of `file_name` and `content`."""
-    return files.select("file_name", F.posexplode(F.split("content", "\n"))).select(
-        "file_name", (F.col("pos") + 1).alias("line_no"), _without_carriage_return("col")
+    content = F.col("content")
+    text = F.when(content.startswith(BYTE_ORDER_MARK), F.substr(content, F.lit(2))).otherwise(content)
+    return files.select("file_name", F.posexplode(F.split(text, "\n"))).select(
+        "file_name",
+        (F.col("pos") + 1).alias("line_no"),
+        without_carriage_return(F.col("col")).alias("line"),
     )
 
 
 def read_lines(spark: SparkSession, folder: str | os.PathLike) -> DataFrame:
-    """The lines of all files in and below a folder. Spark splits large ones among tasks."""
-    blocks = _with_block(spark.read.text(Folder(spark, folder).path, **_BY_LINE))
-    return number_lines(blocks, folder)
-
-
-def folder_fingerprint(spark: SparkSession, folder: str | os.PathLike) -> str:
-    """A short name for the paths, sizes and times of all files in and below a folder."""
-    files = spark.read.load(Folder(spark, folder).path, "binaryFile", recursiveFileLookup=True)
-    state = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
-    return files.agg(F.hex(F.zeroifnull(state))).first()[0].lower()
-
-
-def stream_blocks(reader: DataStreamReader, folder: str | os.PathLike) -> DataFrame:
-    """A stream of the lines of new files. Pass each of its batches to `number_lines`."""
-    return _with_block(reader.text(os.fspath(folder), **_BY_LINE))
+    """The lines of all files in and below a folder. Spark splits large ones among tasks.
 
-
-def number_lines(blocks: DataFrame, folder: str | os.PathLike) -> DataFrame:
-    """Number lines that were read block by block: by place in the block, after earlier blocks.
-
-    Spark's line reader swallows a byte order mark. It is put back where a file is longer than its
-    lines by just that much, with or without a line feed after the last.
+    A line is numbered by its place in its task's block, after the lines of earlier blocks.
     """
-    lines = settle(blocks.withColumn("place", F.monotonically_increasing_id()))
-    in_file = Window.partitionBy("path")
-    earlier = in_file.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    unread = F.col("file_size") - F.sum("bytes").over(in_file) - len(BYTE_ORDER_MARK.encode())
+    records = read_records(spark.read, Folder(spark, folder).path, "\n")
+    lines = settle(records.withColumn("place", F.monotonically_increasing_id()))
+    earlier = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     shifts = (
-        lines.groupBy("path", "file_size", "block")
-        .agg(
-            F.min("place").alias("first"),
-            F.count("*").alias("lines"),
-            F.sum(F.octet_length("value") + 1).alias("bytes"),
-        )
+        lines.groupBy("path", "block")
+        .agg(F.min("place").alias("first"), F.count("*").alias("lines"))
         .select(
             "path",
             "block",
-            _file_name("path", Folder(blocks.sparkSession, folder)),
+            file_name("path", Folder(spark, folder)).alias("file_name"),
             (F.zeroifnull(F.sum("lines").over(earlier)) + 1 - F.col("first")).alias("shift"),
-            unread.isin(0, -1).alias("is_marked"),
         )
     )
-    line_no = (F.col("place") + F.col("shift")).cast("int")
-    mark = F.when(F.col("is_marked") & (line_no == 1), BYTE_ORDER_MARK).otherwise("")
-    return (
-        lines.join(settle_as_table(shifts), ["path", "block"])
-        .withColumn("value", F.concat(mark, "value"))
-        .select("file_name", line_no.alias("line_no"), _without_carriage_return("value"))
+    return lines.join(settle_as_table(shifts), ["path", "block"]).select(
+        "file_name",
+        (F.col("place") + F.col("shift")).cast("int").alias("line_no"),
+        without_carriage_return(F.col("value")).alias("line"),
     )
 
 
+def read_records(reader: DataFrameReader | DataStreamReader, path: str, separator: str) -> DataFrame:
+    """Each `value` between separators, with its file's `path` and the start of its `block`."""
+    return reader.text(path, lineSep=separator, recursiveFileLookup=True).selectExpr(
+        "_metadata.file_path AS path", "_metadata.file_block_start AS block", "value"
+    )
+
+
+def folder_fingerprint(spark: SparkSession, folder: str | os.PathLike) -> str:
+    """A short name for the paths, sizes and times of all files in and below a folder."""
+    files = spark.read.load(Folder(spark, folder).path, "binaryFile", recursiveFileLookup=True)
+    state = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+    return files.agg(F.hex(F.zeroifnull(state))).first()[0].lower()
+
+
 def landed(db: Tables, folder: str) -> DataFrame:
     """The rows of `landing_files` that belong to one top-level folder."""
     return db["landing_files"].where(F.col("file_name").startswith(f"{folder}/"))
@@ -131,33 +120,23 @@ def unpack(files: DataFrame, root: str | os.PathLike) -> None:
     written.write.format("noop").mode("append").save()
 
 
-def _on_all_cores(rows: DataFrame, *key: str) -> DataFrame:
-    """Deal out rows that too few tasks read. Packed text is small, but slow to parse."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, *key) if rows.rdd.getNumPartitions() < 2 * cores else rows
+def file_name(uri: str, folder: Folder) -> Column:
+    """The name of the file at a URI, from that of the `folder` on."""
+    above = rf"\A[^/]*+(?://[^/]*+)?+(?:/[^/]++){{{max(folder.depth - 1, 0)}}}/"
+    on_disk = _unescaped(F.regexp_replace(uri, above, ""))
+    return F.coalesce(_unescaped(on_disk), on_disk)
 
 
-def _with_block(lines: DataFrame) -> DataFrame:
-    return lines.select(
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_size"),
-        F.col("_metadata.file_block_start").alias("block"),
-        "value",
-    )
+def without_carriage_return(line: Column) -> Column:
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
 
 
-def _file_name(uri: str, folder: Folder) -> Column:
-    above = rf"\A[^/]*+(?://[^/]*+)?+(?:/[^/]++){{{max(folder.depth - 1, 0)}}}/"
-    on_disk = _unescaped(F.regexp_replace(uri, above, ""))
-    return F.coalesce(_unescaped(on_disk), on_disk).alias("file_name")
+def _on_all_cores(rows: DataFrame, *key: str) -> DataFrame:
+    """Deal out rows that too few tasks read. Packed text is small, but slow to parse."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, *key) if rows.rdd.getNumPartitions() < 2 * cores else rows
 
 
 def _unescaped(name: Column) -> Column:
     """Decode percent-escapes, keeping plus signs; null if a percent sign starts no escape."""
     return F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
-
-
-def _without_carriage_return(column: str) -> Column:
-    line = F.col(column)
-    shortened = F.left(line, F.length(line) - 1)
-    return F.when(line.endswith("\r"), shortened).otherwise(line).alias("line")

@@ -7,13 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from horma.jobs.ledger import StockLedger
-from horma.operators.updates import merge_summaries
 from horma.plans.order_status import AS_ARRIVED
 from horma.runtime import settle
 from horma.sources import dump
+from horma.sources.dump_files import short_lines, stream_records
 from horma.sources.dump_schema import DUMP
-from horma.sources.store import Append, Change, TableStore
-from horma.sources.text_files import number_lines, stream_blocks
+from horma.sources.store import Accumulate, Append, Change, TableStore
 from horma.streaming.runner import CATCH_UP, Inbox, Pace, keep_current, read_inbox
 
 DUMP_STOCK = "dump_stock"
@@ -47,8 +46,8 @@ def follow_dump_stock(store: TableStore, inbox: Inbox, pace: Pace = CATCH_UP) ->
     measures = dict.fromkeys([*_STOCK_VALUES, *dump.ORIGIN], last_in_file_order)
     measures["versions"] = F.sum
 
-    def effects_of(blocks: DataFrame) -> dict[str, Change]:
-        tuples = dump.insert_tuples(number_lines(blocks, inbox), _STOCK_TABLE.name)
+    def effects_of(records: DataFrame) -> dict[str, Change]:
+        tuples = dump.insert_tuples(short_lines(records, inbox), _STOCK_TABLE.name)
         checked = settle(dump.check_tuples(tuples))
         increment = (
             checked.where(F.col("reason").isNull())
@@ -57,11 +56,9 @@ def follow_dump_stock(store: TableStore, inbox: Inbox, pace: Pace = CATCH_UP) ->
             .groupBy("stock_id")
             .agg(*[combine(name).alias(name) for name, combine in measures.items()])
         )
-        stored = store.section(DUMP_STOCK, increment.select("stock_id"))
-        changed = merge_summaries(stored.rows, increment, ["stock_id"], measures)
         return {
-            DUMP_STOCK: stored.upsert(changed, ["stock_id"]),
+            DUMP_STOCK: Accumulate(increment, ["stock_id"], measures),
             QUARANTINE: Append(checked.where(F.col("reason").isNotNull())),
         }
 
-    return keep_current(stream_blocks(pace.reader(store.spark), inbox), store, effects_of, pace)
+    return keep_current(stream_records(pace.reader(store.spark), inbox), store, effects_of, pace)

@@ -1,5 +1,6 @@
 """Text files, dumps and census files. All of them, damage included, are made up for the tests."""
 
+import gzip
 from pathlib import Path
 
 import pytest
@@ -13,6 +14,7 @@ from horma.jobs.restore import (
 )
 from horma.plans.dump_checks import delete_address_impact
 from horma.sources.dump import insert_tuples
+from horma.sources.dump_files import read_dump
 from horma.sources.dump_schema import DUMP
 from horma.sources.store import TableStore
 from horma.sources.text_files import read_lines, split_lines, unpack
@@ -55,10 +57,23 @@ def test_a_byte_order_mark_is_the_same_to_every_reader(spark, tmp_path, output,
     unpack(files, tmp_path)
     store = TableStore(spark, output)
     follow_dump_stock(store, tmp_path / "dump").awaitTermination()
-    assert sorted_values(store[DUMP_STOCK], "stock_id line_no") == [(2, 3), (4, 3), (5, 1)]
-    for lines in (read_lines(spark, tmp_path / "dump"), split_lines(files)):
+    expected = [(1, 1), (2, 3), (3, 1), (4, 3), (5, 1)]
+    assert sorted_values(store[DUMP_STOCK], "stock_id line_no") == expected
+    from_files = [read(spark, tmp_path / "dump") for read in (read_lines, read_dump)]
+    for lines in (*from_files, split_lines(files)):
         tuples = insert_tuples(lines).selectExpr("int(fields[0])", "line_no")
-        assert sorted_values(tuples) == [(2, 3), (4, 3), (5, 1)]
+        assert sorted_values(tuples) == expected
+
+
+def test_plain_and_gzipped_files_agree_at_every_size_with_or_without_a_mark(spark, tmp_path):
+    for length in range(10, 40):
+        for mark in ("", "\ufeff"):
+            text = f"{mark}INSERT INTO `t` VALUES ('{'a' * length}');\n".encode()
+            (tmp_path / f"{length}-{len(mark)}.sql").write_bytes(text)
+            (tmp_path / f"{length}-{len(mark)}.sql.gz").write_bytes(gzip.compress(text))
+    for read in (read_lines, read_dump):
+        lengths = insert_tuples(read(spark, tmp_path)).selectExpr("length(fields[0])")
+        assert sorted_values(lengths) == sorted([*range(10, 40)] * 4)
 
 
 def test_unpacked_names_come_back_and_stay_inside_the_folder(spark, tmp_path):
