@@ -2,13 +2,16 @@
 
 import os
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 
+_CAN_CONCATENATE = "fs.capability.paths.concat"
+
 
 class Folder:
-    """A folder on a local disk, HDFS or an object store."""
+    """A folder, or a file, on a local disk, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, path: str | os.PathLike):
         self._spark = spark
@@ -34,6 +37,24 @@ class Folder:
     def modified_at(self) -> int:
         return self._files.getFileStatus(self._location).getModificationTime()
 
+    @property
+    def parent(self) -> "Folder":
+        return Folder(self._spark, self._location.getParent().toString())
+
+    @property
+    def size(self) -> int:
+        return self._files.getFileStatus(self._location).getLen()
+
+    @property
+    def is_folder(self) -> bool:
+        return self._files.isDirectory(self._location)
+
+    @property
+    def mounted_path(self) -> str | None:
+        """The path by which any program can open this, if it lies on a mounted file system."""
+        uri = self._location.toUri()
+        return uri.getPath() if uri.getScheme() == "file" else None
+
     def exists(self) -> bool:
         return self._files.exists(self._location)
 
@@ -67,6 +88,33 @@ class Folder:
         if not self._files.rename(self._location, target._location):
             raise OSError(f"Could not move {self.path} to {target.path}")
 
+    def replace_file(self, target: "Folder") -> None:
+        """Give this file the path of `target`, in one step, whether or not a file is there."""
+        # Hadoop's own local rename takes two steps, but only it looks after a checksum file.
+        if self.mounted_path and not target.parent.holds(f".{target._location.getName()}.crc"):
+            os.replace(self.mounted_path, target.mounted_path)
+            return
+        hadoop, gateway = self._spark._jvm.org.apache.hadoop.fs, self._spark.sparkContext._gateway
+        overwrite = gateway.new_array(hadoop.Options.Rename, 1)
+        overwrite[0] = hadoop.Options.Rename.OVERWRITE
+        context = hadoop.FileContext.getFileContext(self._files.getUri(), self._files.getConf())
+        context.rename(self._location, target._location, overwrite)
+
+    def concatenate(self, parts: Sequence["Folder"]) -> None:
+        """Make this new file out of others, which may be gone afterwards."""
+        if parts and self._files.hasPathCapability(self._location, _CAN_CONCATENATE):
+            beside = self._spark.sparkContext._gateway.new_array(self._path_class, len(parts))
+            self._files.create(self._location, False).close()
+            for place, part in enumerate(parts):
+                part.move_to(moved := Folder(self._spark, f"{self.path}-{place}"))
+                beside[place] = moved._location
+            self._files.concat(self._location, beside)
+            return
+        with closing(self._files.create(self._location, False)) as joined:
+            for part in parts:
+                with closing(self._files.open(part._location)) as stream:
+                    stream.transferTo(joined)
+
     def names(self) -> list[str]:
         """The sorted names of the folder's entries; none if the folder doesn't exist."""
         if not self.exists():
