@@ -19,7 +19,11 @@ def has_definition(name: str) -> bool:
 
 def definition(name: str) -> str:
     """The complete SQL for the function called `name`, over views named like the tables."""
-    text = _files()[name].read_text(encoding="utf-8")
+    return expanded(_files()[name].read_text(encoding="utf-8"))
+
+
+def expanded(text: str) -> str:
+    """SQL with both shorthands written out."""
     text = re.sub(r"\{\{([^{}]+) over ([^{}]+) to (\d)\}\}", _rounded_quotient, text)
     return re.sub(r"\{\{(\w+)\}\}", lambda used: f"(\n{definition(used[1])})", text)
 
