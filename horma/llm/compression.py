@@ -1,8 +1,6 @@
 """How many bytes a zstandard dictionary needs for a text."""
 
 import zstandard
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 # The lowest level that looks for the longest match in a dictionary rather than the first.
 LEVEL = 5
@@ -32,9 +30,3 @@ class Coder:
         return sum(
             len(compress(text[at : at + step] + _FILLER)) for at in range(0, len(text), step)
         )
-
-
-def excerpt(text: str, length: int) -> Column:
-    """The middle of a training text, which titles and footers touch least."""
-    start = F.greatest((F.length(text) - length) / 2, F.lit(0)).cast("int")
-    return F.substring(text, start + 1, length)

@@ -63,10 +63,13 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: int) -> DataF
     """Up to `per_label` documents for each value in `labels` (doc_id, label), chosen by hash.
 
     Returns `label`, `text`, the document's `place` in the draw, from 1, and `labelled`, the number
-    of documents that have its label. Only ids are shuffled to make the choice. Null ids, labels and
-    texts are passed over, and an id counts once for each label that it has.
+    of documents that have its label. Only ids are shuffled to make the choice. Null ids and labels,
+    and null or empty texts, are left out before it. An id counts once for each label that it has.
     """
-    known = labels.select("doc_id", "label").dropna().distinct()
+    texts = docs.select("doc_id", "text").where(F.col("text") != "")
+    known = settle_as_table(
+        labels.select("doc_id", "label").dropna().join(texts, "doc_id", "left_semi").distinct()
+    )
     counts = lookup_table(known.groupBy("label").agg(F.count("*").alias("labelled")))
     lot = F.pmod(F.xxhash64("doc_id"), "labelled")
     draw = Window.partitionBy("label").orderBy(lot, "doc_id")
@@ -78,9 +81,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: int) -> DataF
         .where(F.col("place") <= per_label)
     )
     return (
-        docs.select("doc_id", "text")
-        .dropna()
-        .join(lookup_table(chosen), "doc_id")
+        texts.join(lookup_table(chosen), "doc_id")
         .groupBy("label", "place", "labelled")
         .agg(F.min("text").alias("text"))
     )

@@ -1,46 +1,57 @@
 """Language identification by compression: the dictionary that codes a text smallest names it."""
 
-from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping
-from itertools import groupby
+from collections.abc import Iterator, Mapping
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from horma.llm.compression import Coder, excerpt
+from horma.llm.compression import Coder
 from horma.llm.frames import labelled_sample
+from horma.operators.ordered import in_order, total
 from horma.runtime import scratch_scope, settle_as_table
 
 UNDETERMINED = "und"
 DICTIONARY_BYTES = 64_000
-EXCERPT_LENGTH = 2048
 FRAME_BYTES = 4096
-MAX_LANGUAGES = 1000
 
 _ONLY_LETTERS = bytes(byte if byte > 127 or chr(byte).isalpha() else 32 for byte in range(256))
 _VERDICT = pa.struct([("nearest", pa.string()), ("margin", pa.float64())])
 
 
-def fit_languages(docs: DataFrame, labels: DataFrame, per_label: int = 1000) -> dict[str, bytes]:
+def fit_languages(
+    docs: DataFrame, labels: DataFrame, per_label: int = 1000, max_languages: int = 1000
+) -> dict[str, bytes]:
     """A raw-content dictionary for each language in `labels` (doc_id, label), commonest first.
 
-    Each holds the most widespread words in excerpts of at most `per_label` of the `docs` (doc_id,
-    text). Null ids, labels and texts are ignored. Every task gets all dictionaries, so more than
-    `MAX_LANGUAGES` labels are an error.
+    Each holds the words that occur in most of the whole texts of at most `per_label` of the `docs`
+    (doc_id, text). Null ids and labels, and texts without a letter, are ignored. Every task gets
+    all dictionaries, so more than `max_languages` labels are an error.
     """
+
+    @F.arrow_udf("array<binary>")
+    def distinct_words(texts: pa.Array) -> pa.Array:
+        return pa.array([[*set(_words(text.as_py()))] for text in texts], pa.list_(pa.binary()))
+
     with scratch_scope():
-        sample = settle_as_table(
-            labelled_sample(docs, labels, per_label).withColumn(
-                "text", excerpt("text", EXCERPT_LENGTH)
-            )
+        worded = docs.where(F.col("text").rlike(r"\p{L}"))
+        sample = settle_as_table(labelled_sample(worded, labels, per_label))
+        if sample.select("label").distinct().count() > max_languages:
+            raise ValueError(f"The labels name more than {max_languages} languages.")
+        words = sample.select("label", "labelled", F.explode(distinct_words("text")).alias("word"))
+        counts = words.groupBy(words.columns).count()
+        ranked = in_order(counts, ["label"], [F.desc("count"), F.desc("word")])
+        fitting = ranked.with_preceding(taken=total(F.length("word") + 1)).rows
+        # The commonest words come last, where a reference to them takes the fewest bits.
+        rarest_first = F.sort_array(F.collect_list(F.struct("count", "word")))["word"]
+        languages = (
+            fitting.where(F.col("taken") < DICTIONARY_BYTES)
+            .groupBy(-F.col("labelled"), "label")
+            .agg(rarest_first)
         )
-        if sample.select("label").distinct().count() > MAX_LANGUAGES:
-            raise ValueError(f"The labels name more than {MAX_LANGUAGES} languages.")
-        examples = sample.orderBy(F.desc("labelled"), "label", "place").toLocalIterator()
         return {
-            language: _dictionary(row.text for row in rows)
-            for language, rows in groupby(examples, key=lambda row: row.label)
+            language: b" ".join([b"", *words, b""])[-DICTIONARY_BYTES:]
+            for _, language, words in sorted(languages.collect())
         }
 
 
@@ -53,7 +64,7 @@ def identify_languages(
     `margin`, from 0 to 1, is the share by which that size undercuts the runner-up's. `language` is
     `nearest`, or "und" if the margin is below `min_margin`. A text that is null or has no letter,
     and any text if there are no dictionaries, is "und" in both columns with a margin of 0. Rows are
-    judged one by one, without a shuffle, so repeated rows stay.
+    judged one by one, without a shuffle, so repeated rows stay and no documents give no rows.
     """
 
     @F.arrow_udf("nearest string, margin double")
@@ -74,13 +85,6 @@ def _words(text: str) -> list[bytes]:
     return text.lower().encode().translate(_ONLY_LETTERS).split()
 
 
-def _dictionary(texts: Iterable[str]) -> bytes:
-    """The commonest words come last, where a reference to them takes the fewest bits."""
-    counts = Counter(word for text in texts for word in set(_words(text)))
-    rarest_first = sorted(counts, key=lambda word: (counts[word], word))
-    return b" ".join([b"", *rarest_first, b""])[-DICTIONARY_BYTES:]
-
-
 def _verdict(text: str, coders: Mapping[str, Coder]) -> tuple[str, float]:
     if not coders or not any(map(str.isalpha, text)):
         return UNDETERMINED, 0.0

@@ -10,13 +10,13 @@ import zstandard
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from horma.llm.compression import Coder, excerpt
+from horma.llm.compression import Coder
 from horma.llm.frames import labelled_sample
 from horma.runtime import scratch_scope, settle_as_table
 
 DICTIONARY_BYTES = 110_000
-EXCERPT_LENGTH = 2048
 FRAME_BYTES = 256
+TRAINING_FRAME_BYTES = 2048
 
 # Every text is judged as if this much typical text followed, so a few words can't condemn it.
 PRIOR_BYTES = 64
@@ -48,16 +48,16 @@ class QualityModel:
 def fit_quality(docs: DataFrame, labels: DataFrame, per_label: int = 1000) -> QualityModel:
     """Learn from `docs` (doc_id, text) and `labels` (doc_id, label), where 1 is good and 0 is bad.
 
-    At most `per_label` documents of each class are used. Excerpts of two thirds of them make the
-    dictionaries. The other third, whole and weighted back to the classes' real shares, calibrates
-    the score. Other labels and nulls are ignored. Without examples of both classes, every text
-    gets the same score: the smoothed share of good examples, which is 0.5 if there are none.
+    At most `per_label` documents of each class are used, each of them whole, so that many must fit
+    in memory. Two thirds make the dictionaries. The other third, weighted back to the classes' real
+    shares, calibrates the score. Other labels, nulls and empty texts are ignored. Without examples
+    of both classes, every text gets the same score: the smoothed share of good examples, which is
+    0.5 if there are none.
     """
     with scratch_scope():
         known = labels.where(F.col("label").isin(0, 1))
         sample = settle_as_table(labelled_sample(docs, known, per_label))
-        excerpts = sample.select("label", "place", excerpt("text", EXCERPT_LENGTH).alias("text"))
-        examples = sorted(excerpts.collect())
+        examples = sorted(sample.select("label", "place", "text").collect())
         counts = Counter(row.label for row in examples)
         if len(counts) < 2:
             return QualityModel(
@@ -76,7 +76,7 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """Add `score`, the probability that the whole `text` is good, in place of any such column.
 
     Rows are scored one by one, without a shuffle, so repeated rows stay and equal texts tie. Null
-    and empty texts carry no evidence, and get the score of a typical text.
+    and empty texts carry no evidence, and get the score of a typical text. No documents give no rows.
     """
     return docs.withColumn("score", model.score(F.col("text")))
 
@@ -110,8 +110,10 @@ def _dictionaries(examples: Sequence[Row]) -> tuple[bytes, bytes]:
 
 
 def _dictionary(texts: list[bytes]) -> bytes:
+    step = TRAINING_FRAME_BYTES
+    frames = [text[at : at + step] for text in texts for at in range(0, len(text), step)]
     try:
-        return zstandard.train_dictionary(DICTIONARY_BYTES, texts, k=200, d=6).as_bytes()
+        return zstandard.train_dictionary(DICTIONARY_BYTES, frames, k=200, d=6).as_bytes()
     except zstandard.ZstdError:
         # Too little text to choose from, so all of it serves.
         return b"\n".join(texts)

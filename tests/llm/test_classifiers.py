@@ -1,7 +1,11 @@
+import math
+import re
 import zlib
+from collections import Counter
 from statistics import fmean
 
 import pytest
+import zstandard
 
 from horma.llm.language import fit_languages, identify_languages
 from horma.llm.quality import fit_quality, keep_good, score_quality
@@ -9,6 +13,8 @@ from horma.llm.queries import document_languages, quality_model, quality_scores
 from tests.llm.corpus import SYLLABLES, documents, prose, stored, with_extras
 from tests.support import frame, sorted_values, values
 
+LABEL = "doc_id long, label string"
+
 
 def junk(seed: int, words: int = 120) -> str:
     return prose(seed, words).upper().replace(" ", "!!! ")
@@ -18,6 +24,71 @@ def remainder(doc_id: int, divisor: int) -> int:
     return zlib.crc32(str(doc_id).encode()) % divisor
 
 
+def coded_size(text: bytes, dictionary: bytes, step: int) -> int:
+    """Each frame of the text through a compressor of its own."""
+    level = zstandard.ZstdCompressionParameters.from_level(
+        5, source_size=step, dict_size=len(dictionary), write_dict_id=False
+    )
+    loaded = zstandard.ZstdCompressionDict(dictionary)
+    loaded.precompute_compress(compression_params=level)
+    frames = (text[at : at + step] + bytes(32) for at in range(0, len(text), step))
+    return sum(
+        len(zstandard.ZstdCompressor(dict_data=loaded, compression_params=level).compress(each))
+        for each in frames
+    )
+
+
+def test_quality_equals_a_plain_version_and_learns_from_whole_texts(spark):
+    def model_with(opening: str):
+        texts = [prose(n, 900) if n % 2 else junk(n, 900) for n in range(12)]
+        docs = documents(spark, *[(n, opening + text) for n, text in enumerate(texts)])
+        return fit_quality(docs, docs.selectExpr("doc_id", "int(doc_id % 2) AS label"))
+
+    model, other = model_with("one " * 50), model_with("two " * 50)
+    assert model.good != other.good and model.bad != other.bad
+
+    def score(text: bytes) -> float:
+        saving = coded_size(text, model.bad, 256) - coded_size(text, model.good, 256)
+        gain = (saving + 64 * model.typical_gain) / (len(text) + 64)
+        return 1 / (1 + math.exp(-model.slope * gain - model.intercept))
+
+    texts = [prose(n, 10 * n, "xb" if n % 5 else "xa") + junk(n, 200 - 10 * n) for n in range(21)]
+    found = values(score_quality(documents(spark, *enumerate(texts)), model), "score")
+    assert found == pytest.approx([score(text.encode()) for text in texts])
+
+
+def test_languages_equal_a_plain_version_over_whole_texts(spark):
+    def words(text: str) -> list[bytes]:
+        return re.findall(rb"[a-z\x80-\xff]+", text.lower().encode())
+
+    labels = [(n, name) for n, name in enumerate([*SYLLABLES] * 3)]
+    texts = [f"First{'z' * n}, {prose(n, 800, name)} 12 last{'y' * n}" for n, name in labels]
+    expected = {}
+    for language in SYLLABLES:
+        counts = Counter(w for n, name in labels if name == language for w in {*words(texts[n])})
+        expected[language] = b" %b " % b" ".join(sorted(counts, key=lambda w: (counts[w], w)))
+    dictionaries = fit_languages(documents(spark, *enumerate(texts)), frame(spark, LABEL, *labels))
+    assert dictionaries == expected
+
+    def verdict(text: str) -> tuple:
+        plain = b" %b " % b" ".join(words(text))
+        best, second, _ = sorted((coded_size(plain, expected[name], 4096), name) for name in expected)
+        return best[1], pytest.approx(1 - best[0] / second[0])
+
+    mixed = [f"{prose(n, 100 * n, 'xb')} {prose(n, 1000 - 100 * n, 'xc')}" for n in range(11)]
+    found = identify_languages(documents(spark, *enumerate(mixed)), dictionaries)
+    assert values(found, "nearest margin") == [verdict(text) for text in mixed]
+
+
+def test_a_language_whose_texts_are_mostly_null_is_learned(spark):
+    texts = {n: [None, "", "12"][n % 3] for n in range(3000)} | {7: prose(7, 50, "xc")}
+    labels = [(n, "xc") for n in texts] + [(-1, "xa")]
+    docs, labels = documents(spark, *texts.items(), (-1, prose(1))), frame(spark, LABEL, *labels)
+    assert list(fit_languages(docs, labels, per_label=5)) == ["xa", "xc"]
+    with pytest.raises(ValueError, match="more than 1 languages"):
+        fit_languages(docs, labels, max_languages=1)
+
+
 def test_quality_on_held_out_documents(spark, medium_chain):
     rows = {row.doc_id: row for row in quality_scores(spark, medium_chain).collect()}
     assert len(rows) == len(stored(medium_chain, "documents"))
