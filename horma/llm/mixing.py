@@ -25,21 +25,23 @@ class Mix:
     `weights` either maps sources to weights, with 0 for the unlisted, or is dealt out in turn to
     the sources in code point order, null last. They share `budget` times the words of the corpus.
     No source is repeated more than `max_repeats` times; what it can't supply is shared among the
-    others by weight. Each source uses whichever of `draws` seeds, counted from `seed`, lands
-    nearest its target, which matters where a few long documents make up much of it.
+    others by weight. A source meets its target on average, and the more closely the more documents
+    it has; another `seed` tosses other coins.
     """
 
     weights: Mapping[str | None, float] | Sequence[float]
     budget: float = 1.0
     max_repeats: int = 3
     seed: int = 0
-    draws: int = 16
 
 
 def mix_sources(docs: DataFrame, mix: Mix) -> DataFrame:
-    """The rows of `docs` (doc_id, text, source), unchanged, each as often as `plan_mix` says."""
+    """The rows of `docs` (doc_id, text, source), each as often as `plan_mix` says.
+
+    They keep all their columns, whatever their names.
+    """
     rates = _rates(_measured(docs), mix)
-    copies = _copies(F.xxhash64("doc.doc_id", "doc.text"), F.col("rates.rate"), F.col("rates.seed"))
+    copies = _copies(F.xxhash64("doc.doc_id", "doc.text"), F.col("rates.rate"), mix.seed)
     return (
         docs.alias("doc")
         .join(rates.alias("rates"), F.col("doc.source").eqNullSafe(F.col("rates.source")))
@@ -54,9 +56,10 @@ def plan_mix(docs: DataFrame, mix: Mix) -> DataFrame:
     Sizes are words between ASCII white space, 0 for a null text. A null source is a source like any
     other, and one without words gets no copies. The coin depends only on id and text, either of
     which may be null, so reruns agree and repeated rows, which all count, get the same copies.
+    Other columns are ignored, and no documents give no rows.
     """
     sizes = _measured(docs)
-    copies = _copies(F.col("ticket"), F.col("rate"), F.col("seed")).alias("copies")
+    copies = _copies(F.col("ticket"), F.col("rate"), mix.seed).alias("copies")
     return _with_source(sizes, _rates(sizes, mix)).select(
         "doc_id", "source", "size", copies, "source_size", "target"
     )
@@ -70,8 +73,8 @@ def _measured(docs: DataFrame) -> DataFrame:
     )
 
 
-def _copies(ticket: Column, rate: Column, seed: Column) -> Column:
-    coin = F.shiftrightunsigned(F.xxhash64(ticket, seed.cast("long")), 11) / 2**53
+def _copies(ticket: Column, rate: Column, seed: int) -> Column:
+    coin = F.shiftrightunsigned(F.xxhash64(ticket, F.lit(seed).cast("long")), 11) / 2**53
     return F.floor(rate) + (coin < rate - F.floor(rate)).cast("long")
 
 
@@ -81,16 +84,8 @@ def _with_source(sizes: DataFrame, sources: DataFrame) -> DataFrame:
 
 
 def _rates(sizes: DataFrame, mix: Mix) -> DataFrame:
-    """Each source with its size, target, rate and seed."""
-    targets = lookup_table(_targets(sizes, mix), extra_bytes=F.octet_length("source"))
-
-    def outcome(seed: int) -> Column:
-        taken = F.sum(F.col("size") * _copies(F.col("ticket"), F.col("rate"), F.lit(seed)))
-        return F.struct(F.abs(taken - F.col("target")).alias("miss"), F.lit(seed).alias("seed"))
-
-    best = F.array_min(F.array([outcome(mix.seed + draw) for draw in range(mix.draws)]))
-    rates = _with_source(sizes, targets).groupBy(targets.columns).agg(best["seed"].alias("seed"))
-    return lookup_table(rates, extra_bytes=F.octet_length("source"))
+    """Each source with its size, target and rate."""
+    return lookup_table(_targets(sizes, mix), extra_bytes=F.octet_length("source"))
 
 
 def _targets(sizes: DataFrame, mix: Mix) -> DataFrame:

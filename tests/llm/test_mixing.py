@@ -26,14 +26,24 @@ def test_the_corpus_comes_near_its_targets(spark, medium_chain):
     for doc in stored(medium_chain, "documents"):
         sizes[doc["source"]] += len(doc["text"].encode().split())
     targets = reshared(sizes, {name: place % 3 + 1 for place, name in enumerate(sorted(sizes))})
-    taken = Counter()
+    taken, variance = Counter(), Counter()
     for row in source_mix(spark, medium_chain).collect():
         assert (row.source_size, row.target) == pytest.approx(
             (sizes[row.source], targets[row.source])
         )
         assert abs(row.copies - row.target / row.source_size) < 1
         taken[row.source] += row.taken
-    assert taken == pytest.approx(targets, rel=0.1)
+        fraction = row.target / row.source_size % 1
+        variance[row.source] += row.size**2 * fraction * (1 - fraction)
+    assert all(abs(taken[name] - targets[name]) <= 3 * variance[name] ** 0.5 for name in targets)
+    assert taken.total() == pytest.approx(sizes.total(), rel=0.05)
+
+
+def test_small_sources_get_their_extra_copy_as_often_as_the_fraction_says(spark, tmp_path):
+    rows = [(n, "w " * 100, f"{n:04}") for n in range(3000)]
+    frame(spark, COLUMNS, *rows).write.parquet(f"{tmp_path}/documents.parquet")
+    means = source_mix(spark, str(tmp_path)).groupBy("target").mean("taken")
+    assert dict(values(means)) == pytest.approx({50: 50, 100: 100, 150: 150}, abs=5)
 
 
 def test_the_excess_is_reshared_until_no_source_is_above_its_limit(at_scale):
@@ -49,7 +59,7 @@ def test_rows_are_emitted_as_planned_however_they_are_partitioned(spark):
     rows = [(n, "one two", "hot" if n % 4 else "rare") for n in range(2000)]
     rows += [(None, "one", None), (7, "one two", "hot"), (-1, None, "rare"), (-2, "", "unlisted")]
     docs = with_extras(frame(spark, COLUMNS, *rows), "rate seed size col target")
-    mix = Mix({"hot": 1, "rare": 1.5, None: 1}, draws=1)
+    mix = Mix({"hot": 1, "rare": 1.5, None: 1})
     planned = Counter()
     coins = defaultdict(set)
     for doc_id, source, copies in values(plan_mix(docs, mix), "doc_id source copies"):
