@@ -11,10 +11,10 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from horma.llm.frames import carried
+from horma.llm.frames import carried, lookup_table
 from horma.llm.packing_plan import Recipe, fullest, plan_packing
 from horma.llm.tokens import ID_TYPE
 from horma.runtime import settle_as_table
@@ -40,12 +40,7 @@ class _Slot(NamedTuple):
     room: int
 
 
-def pack_pieces(
-    pieces: DataFrame,
-    window: int,
-    max_padding: float = 1.0,
-    summary: Callable[[DataFrame], DataFrame] | None = None,
-) -> DataFrame:
+def pack_pieces(pieces: DataFrame, window: int, max_padding: float = 1.0) -> DataFrame:
     """Add to each of the `pieces` its `sequence_id` and `offset`, in place of any such columns.
 
     A `length` that is null or not from 1 to `window` is an error. Sequences are numbered from 0 and
@@ -55,34 +50,33 @@ def pack_pieces(
     Pieces over half a window leave room if there are too few short ones to go with them. Where that
     would exceed the share `max_padding`, the emptiest sequences are given up, and their pieces are
     cut to fill the others. Each part gets its own `start`, `length` and `ids`.
-
-    `summary` turns pieces, row by row, into what the result should say of them, and keeps `length`.
-    If nothing is cut, only that is stored and shuffled; otherwise `pieces` are computed twice.
     """
-    summarized = summary(pieces) if summary else pieces
-    stored = _stored(summarized)
-    fitting = F.when(F.col("length").between(1, window), F.col("length"))
-    histogram = dict(stored.groupBy(fitting).count().collect())
-    if None in histogram:
-        raise ValueError(f"{histogram[None]} pieces have no length from 1 to {window}.")
+    parts, has_cuts = _placed(pieces, window, max_padding)
+    changed = _cut_from(F.col("piece.ids")) if has_cuts else {}
+    return _as_pieces(parts, pieces.columns, changed)
 
-    uncut = plan_packing(histogram, window)
-    plan = fullest(uncut, window, max_padding)
-    slots = list(_slots(plan, histogram, window))
-    place = {name: F.col(name) for name in ("sequence_id", "offset")}
-    if plan == uncut:
-        whole = _parts(stored, histogram, slots)
-        return whole.select(carried("piece", summarized.columns, **place))
 
-    skipped, length, width = F.col("skipped"), F.col("length"), ID_TYPE.itemsize
-    cut = {
-        "start": F.col("piece.start") + skipped,
-        "length": length,
-        "ids": F.substring("piece.ids", skipped * width + 1, length * width),
-    }
-    parts = _parts(_stored(pieces) if summary else stored, histogram, slots)
-    packed = parts.select(carried("piece", pieces.columns, **cut, **place))
-    return summary(packed) if summary else packed
+def pack_checksums(
+    docs: DataFrame, pieces_of: Callable[[DataFrame], DataFrame], window: int, max_padding: float
+) -> DataFrame:
+    """`pack_pieces` on `pieces_of(docs)`, with the CRC-32 of each piece's `ids` in their place.
+
+    No ids are stored or shuffled, except those of the pieces that are cut. Only the documents of
+    those pieces are tokenized a second time.
+    """
+    pieces = pieces_of(docs).withColumn("ids", F.crc32("ids"))
+    parts, has_cuts = _placed(pieces, window, max_padding)
+    if not has_cuts:
+        return _as_pieces(parts, pieces.columns, {})
+
+    parts, is_cut = settle_as_table(parts), F.col("length") < F.col("piece.length")
+    wanted = lookup_table(parts.where(is_cut).select("piece.doc_id").distinct())
+    again = pieces_of(docs.join(wanted, docs.doc_id.eqNullSafe(wanted.doc_id), "left_semi"))
+    piece = F.struct(again.columns).withField("ids", F.crc32("ids")).alias("piece")
+    with_ids = parts.where(is_cut).join(again.select(piece, "ids").distinct(), "piece")
+    cut = _as_pieces(with_ids, pieces.columns, _cut_from(F.col("ids")))
+    whole = _as_pieces(parts.where(~is_cut), pieces.columns, {})
+    return whole.unionByName(cut.withColumn("ids", F.crc32("ids")))
 
 
 def assemble_sequences(packed: DataFrame, window: int, pad_id: int = 0) -> DataFrame:
@@ -101,13 +95,36 @@ def assemble_sequences(packed: DataFrame, window: int, pad_id: int = 0) -> DataF
     )
 
 
-def _stored(pieces: DataFrame) -> DataFrame:
+def _placed(pieces: DataFrame, window: int, max_padding: float) -> tuple[DataFrame, bool]:
+    """The `_parts` of the pieces, and whether any piece has more than one."""
     row = F.struct("*")
-    return settle_as_table(
+    stored = settle_as_table(
         pieces.select(
             row.alias("piece"), F.xxhash64(row).alias("ticket"), F.col("length").cast("long")
         )
     )
+    fitting = F.when(F.col("length").between(1, window), F.col("length"))
+    histogram = dict(stored.groupBy(fitting).count().collect())
+    if None in histogram:
+        raise ValueError(f"{histogram[None]} pieces have no length from 1 to {window}.")
+
+    uncut = plan_packing(histogram, window)
+    plan = fullest(uncut, window, max_padding)
+    return _parts(stored, histogram, list(_slots(plan, histogram, window))), plan != uncut
+
+
+def _cut_from(ids: Column) -> dict[str, Column]:
+    skipped, length, width = F.col("skipped"), F.col("length"), ID_TYPE.itemsize
+    return {
+        "start": F.col("piece.start") + skipped,
+        "length": length,
+        "ids": F.substring(ids, skipped * width + 1, length * width),
+    }
+
+
+def _as_pieces(parts: DataFrame, columns: list[str], changed: dict[str, Column]) -> DataFrame:
+    place = {name: F.col(name) for name in ("sequence_id", "offset")}
+    return parts.select(carried("piece", columns, **changed, **place))
 
 
 def _parts(stored: DataFrame, histogram: Mapping[int, int], slots: list[_Slot]) -> DataFrame:

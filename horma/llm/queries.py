@@ -7,6 +7,7 @@ their digest. A `tokenizer_dir` defaults to $TOKENIZER_DIR.
 """
 
 import os
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,7 +27,7 @@ from horma.llm.lines import dedup_lines
 from horma.llm.minhash import near_duplicates
 from horma.llm.mixing import Mix, plan_mix
 from horma.llm.neighbors import Search, nearest_neighbors
-from horma.llm.packing import pack_pieces
+from horma.llm.packing import pack_checksums
 from horma.llm.phrases import Mining, frequent_phrases
 from horma.llm.quality import QualityModel, fit_quality, score_quality
 from horma.llm.shingles import Similarity
@@ -48,12 +49,10 @@ def embedding_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in sequences of 1,024 tokens, and its ids' CRC-32."""
-
-    def checked(pieces: DataFrame) -> DataFrame:
-        return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
-
-    pieces = document_pieces(read_table(spark, folder, "documents"), tokenizer_dir)
-    return pack_pieces(pieces, WINDOW, MAX_PADDING, summary=checked)
+    docs = read_table(spark, folder, "documents")
+    pieces_of = partial(document_pieces, tokenizer_dir=tokenizer_dir)
+    packed = pack_checksums(docs, pieces_of, WINDOW, MAX_PADDING)
+    return packed.withColumnRenamed("ids", "ids_crc32")
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,10 +7,11 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from horma.llm.frames import read_table
-from horma.llm.packing import assemble_sequences, pack_pieces
+from horma.llm.packing import assemble_sequences, pack_checksums, pack_pieces
 from horma.llm.packing_plan import exact_fits, plan_packing, solve_repeats
 from horma.llm.queries import TOKENIZER, document_pieces, packed_pieces
 from horma.llm.tokens import token_pieces
@@ -104,6 +105,22 @@ def test_copies_of_over_half_a_window_are_cut_to_fill_the_sequences(spark, tmp_p
     assert_whole_and_tight(pieces, dict(enumerate(texts)))
 
 
+def test_only_the_documents_of_cut_pieces_are_tokenized_twice(spark):
+    rows = [(n, prose(n, 250 + 9 * n)) for n in range(100)] + [(None, prose(0, 230))] * 2
+    tokenized = []
+
+    def pieces_of(docs):
+        tokenized.append(sorted_values(docs, "doc_id"))
+        return document_pieces(docs)
+
+    docs = with_extras(documents(spark, *rows), "ids piece")
+    packed = pack_checksums(docs, pieces_of, 1024, max_padding=0)
+    with_ids = pack_pieces(document_pieces(docs), 1024, max_padding=0)
+    assert filled(packed.collect()) == filled(with_ids.collect())
+    was_cut = {*sorted_values(packed.where(F.col("start") % 1024 > 0), "doc_id")}
+    assert len(tokenized) == 2 and {*tokenized[1]} == was_cut and 1 < len(was_cut) < 30
+
+
 @pytest.mark.parametrize("seed", range(4))
 def test_without_any_padding_allowed_the_sequences_are_fewest(at_scale, seed):
     lengths = np.random.default_rng(seed).integers(5 + 3 * seed, 16, 200).tolist()
