@@ -21,9 +21,9 @@ ALWAYS = ""
 class Rule:
     """A Java pattern for one kind of part; its matches are leftmost and don't overlap.
 
-    A match that also starts with the pattern `conclusive` is reported as `kind` wherever it stands.
-    Any other is weak: it is reported only if linked, as `weak_kind` if there is one. Two parts link
-    if each has a `role` that the other is `completed_by`.
+    With a pattern `conclusive`, the matches that also start with that are reported wherever they
+    stand, and the others never. Without one, matches are weak: they are reported only if linked.
+    Two parts link if each has a `role` that the other is `completed_by`.
     """
 
     kind: str
@@ -31,29 +31,41 @@ class Rule:
     role: str | None = None
     completed_by: tuple[str, ...] = ()
     conclusive: str | None = None
-    weak_kind: str | None = None
 
 
 _SET_TO = r"""["']?\x20*[:=]\x20*["']?"""
-_ASSIGNMENT = rf"(?i:password|passwd|secret|token|api_?key){_SET_TO}[A-Za-z0-9+/_.=-]"
-_USER = rf"(?i:user(?:_?name|_?id)?|login|(?:client|app|key|account)_?s?id){_SET_TO}[\w.@+-]{{2,}}+"
-_URL = r"""(?<![\w+.-])[a-z][a-z0-9+.-]{1,20}://[^\s"'<>]++"""
+_SECRET_NAME, _PLAIN = "(?i:password|passwd|secret|token|api_?key)", "[A-Za-z0-9+/_.=-]"
+_ASSIGNMENT = _SECRET_NAME + _SET_TO + _PLAIN
+
+# Any other value is all that its quotes hold, or reaches up to white space or the next setting.
+_VALUE_END = r"""[\s"'<>]|[;&,][\w ]{1,20}=|\z"""
+_QUOTED = r"""(?<=")[^"\n]++(?=")|(?<=')[^'\n]++(?=')"""
+_PASSWORD = (
+    rf"(?:{_SECRET_NAME}{_SET_TO}+(?!{_PLAIN}{{12,}}+(?:{_VALUE_END}))|(?i:pwd|passphrase){_SET_TO})"
+    rf"(?:{_QUOTED}|(?:(?!{_VALUE_END}).)++)"
+)
+
+# An address like scheme://user:password@host is three parts.
+_IN_LOGIN, _IN_USER = r"""[^\s/"'<>]""", r"""[^\s/"'<>:]"""
+_URL_PASSWORD = rf"(?<=:)(?<=://{_IN_USER}{{0,256}}:){_IN_LOGIN}+(?=@)"
+_USER = (
+    rf"(?i:user(?:[_ ]?name|[_ ]?id)?|login|(?:client|app|key|account)_?s?id){_SET_TO}"
+    rf"[\w.@+-]{{2,}}+|(?<=://){_IN_USER}++(?=:{_IN_LOGIN}*@)"
+)
+_URL = (
+    rf"(?:(?<![\w+.-])[a-z][a-z0-9+.-]{{1,20}}://|(?<=@)(?<=://{_IN_LOGIN}{{1,512}}@))"
+    rf"""(?!{_IN_LOGIN}*@)[^\s"'<>]++"""
+)
 _HOST = rf"(?i:host(?:_?name)?|server|endpoint){_SET_TO}[\w-]++[.:][\w.:/-]++"
 _MIXED = r"(?=[A-Za-z0-9+/]{32})(?=[A-Za-z+/]*+\d)(?=[a-z0-9+/]*+[A-Z])(?=[A-Z0-9+/]*+[a-z])"
 _RANDOM_KEY = rf"(?<![A-Za-z0-9+/]){_MIXED}[A-Za-z0-9+/]++={{0,2}}"
 
 RULES = (
-    Rule(
-        "assign",
-        f"{_ASSIGNMENT}+",
-        SECRET,
-        (IDENTIFIER, ENDPOINT),
-        conclusive=f"{_ASSIGNMENT}{{12}}",
-        weak_kind="password",
-    ),
+    Rule("assign", f"{_ASSIGNMENT}+", SECRET, (IDENTIFIER, ENDPOINT), f"{_ASSIGNMENT}{{12}}"),
     Rule("access", "AKIA[A-Z0-9]{14,}", IDENTIFIER, (SECRET,), ALWAYS),
     # Next to an address, hexadecimal digits are far more often a checksum than a secret.
     Rule("hex", "[0-9a-f]{16,}", SECRET, (IDENTIFIER,), ALWAYS),
+    Rule("password", f"{_PASSWORD}|{_URL_PASSWORD}", SECRET, (IDENTIFIER, ENDPOINT)),
     Rule("key", _RANDOM_KEY, SECRET, (IDENTIFIER, ENDPOINT)),
     Rule("user", _USER, IDENTIFIER, (SECRET,)),
     Rule("endpoint", f"{_URL}|{_HOST}", ENDPOINT, (SECRET,)),
@@ -72,6 +84,7 @@ def find_credentials(docs: DataFrame, rules: Sequence[Rule] = RULES, reach: int
     `conclusive`, and the starts of its `partners`. Partners complete it, lie in the same scope, at
     most `reach` code points away, and don't overlap it. Findings are in order of start, then rule.
     A null or empty text has none. Rows with a null or repeated id each get those of their own text.
+    Other columns are ignored, and no documents give no rows.
     """
     rules = [*rules, SCOPE_BREAK]
     rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
@@ -137,9 +150,8 @@ def _located(matches: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
     by_rule = Window.partitionBy(*_ROW, "rule").orderBy("index")
     is_break = F.col("rule") == rules.index(SCOPE_BREAK)
-    kind = F.when(F.col("conclusive"), of_rule([rule.kind for rule in rules])).otherwise(
-        of_rule([rule.weak_kind or rule.kind for rule in rules])
-    )
+    kind = of_rule([rule.kind for rule in rules])
+    counts = F.col("conclusive") | of_rule([rule.conclusive is None for rule in rules])
     role = of_rule([rule.role or "" for rule in rules])
     completed_by = of_rule([list(rule.completed_by) for rule in rules]).cast("array<string>")
     return (
@@ -148,7 +160,7 @@ def _located(matches: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         .withColumn("end", F.sum(F.col("gap") + F.col("length")).over(by_rule))
         .withColumn("start", F.col("end") - F.col("length"))
         .withColumn("scope", F.count_if(is_break).over(Window.partitionBy(_ROW).orderBy("start")))
-        .where(~is_break)
+        .where(counts & ~is_break)
         .withColumns({"kind": kind, "role": role, "completed_by": completed_by})
         .drop("index", "gap", "length")
     )

@@ -1,8 +1,11 @@
 import hashlib
 import random
 import re
+from collections import namedtuple
 
-from horma.llm.credentials import find_credentials
+import regex
+
+from horma.llm.credentials import RULES, SCOPE_BREAK, find_credentials
 from horma.llm.queries import credential_spans
 from tests.llm.corpus import documents, stored, with_extras
 
@@ -70,6 +73,63 @@ def test_weak_parts_need_a_complement_in_reach_and_scope(spark):
     assert [each.partners for each in rows[0].findings] == [[9], [0]]
 
 
+def test_common_logins_are_covered_whole(spark):
+    cases = {
+        "postgres://admin:hunter2pw@db.example.test:5432/app": [
+            "admin",
+            "hunter2pw",
+            "db.example.test:5432/app",
+        ],
+        "at redis://:p@ss@cache.example.test now": ["p@ss", "cache.example.test"],
+        "user=ana password=$ecretValue9": ["user=ana", "password=$ecretValue9"],
+        "password=p@ssw0rd!x login: ana": ["password=p@ssw0rd!x", "login: ana"],
+        '"user": "ana", "password": "two words"': ['user": "ana', 'password": "two words'],
+        "Pwd=a;b;User Id=ana": ["Pwd=a;b", "User Id=ana"],
+        "user=ana token=abcdefghijkl": ["user=ana", "token=abcdefghijkl"],
+        "user=ana token=abcdefghijkl!x": ["user=ana", "token=abcdefghijkl", "token=abcdefghijkl!x"],
+        "https://example.test:8080/a@b ssh://git@example.test password=$lonely": [
+            "https://example.test:8080/a@b",
+            "example.test",
+            "password=$lonely",
+        ],
+    }
+    rows = sorted(find_credentials(documents(spark, *enumerate(cases))).collect())
+    for (text, spans), row in zip(cases.items(), rows):
+        assert [text[each.start : each.end] for each in row.findings] == spans
+
+
+def test_linking_equals_comparing_all_pairs_of_parts(spark):
+    Part = namedtuple("Part", "start order end rule scope")
+
+    def findings(text: str, reach: int) -> list[tuple]:
+        breaks = [match.start() for match in regex.finditer(SCOPE_BREAK.pattern, text, regex.ASCII)]
+        parts = [
+            Part(match.start(), order, match.end(), rule, sum(at <= match.start() for at in breaks))
+            for order, rule in enumerate(RULES)
+            for match in regex.finditer(rule.pattern.replace(r"\z", r"\Z"), text, regex.ASCII)
+            if regex.match(rule.conclusive or "", match[0])
+        ]
+
+        def are_linked(one: Part, other: Part) -> bool:
+            completes = all(a.rule.role in b.rule.completed_by for a, b in [(one, other), (other, one)])
+            gap = max(other.start - one.end, one.start - other.end)
+            return completes and one.scope == other.scope and 0 <= gap <= reach
+
+        found = []
+        for part in sorted(parts):
+            partners = sorted({other.start for other in parts if are_linked(part, other)})
+            if (is_sure := part.rule.conclusive is not None) or partners:
+                found.append((part.start, part.end, part.rule.kind, is_sure, partners))
+        return found
+
+    bits = [ACCESS_ID, BARE_KEY, "0a" * 9, "user=ana", "password=p!", "token=" + "x" * 12, "😀" * 30]
+    bits += ["db://u:p@h.test", "https://h.test/", "host: h.test", "\n\n", "\n[next]", "word " * 7]
+    chance = random.Random(1)
+    texts = [" ".join(chance.choices(bits, k=25)) for _ in range(150)]
+    for row in find_credentials(documents(spark, *enumerate(texts)), reach=40).collect():
+        assert [*map(tuple, row.findings)] == findings(texts[row.doc_id], 40)
+
+
 def test_odd_rows(spark):
     rows = [(1, ACCESS_ID), (1, ACCESS_ID), (1, BARE_KEY), (None, ACCESS_ID), (2, None), (3, "")]
     result = find_credentials(with_extras(documents(spark, *rows), "findings start rule text_hash"))
