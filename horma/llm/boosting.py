@@ -33,7 +33,7 @@ def log_odds(trees: list[Tree], rows: np.ndarray) -> np.ndarray:
 def boost(
     rows: np.ndarray,
     labels: np.ndarray,
-    tree_count: int = 80,
+    tree_count: int = 120,
     depth: int = 6,
     rate: float = 0.3,
     rows_per_tree: int = 4000,

@@ -21,6 +21,12 @@ HINT_WORDS = {
 HINTS = {name: 1 << place for place, name in enumerate(HINT_WORDS)}
 CHROME = sum(HINTS.values()) - HINTS["content"]
 
+# Words that say where or what kind of box something is. A name with any other word, such as
+# "binary-search", may be about a topic, so its hints are doubtful.
+LAYOUT_WORDS = """site page top bottom left right primary secondary inner outer global area bar block
+    box container holder list links panel section slot wrap wrapper body text"""
+DOUBTFUL = 1 << len(HINTS)
+
 # Block elements by what they do in a page. "#text" is a run of text and inline elements.
 KINDS = {
     "run": "#text",
@@ -40,6 +46,9 @@ KIND_OF = {tag: kind for kind, tags in KINDS.items() for tag in tags.split()}
 MAIN_MARK = "data-main"
 
 _HINT_OF = {word: HINTS[name] for name, words in HINT_WORDS.items() for word in words.split()}
+_PLAIN_WORDS = {*_HINT_OF, *LAYOUT_WORDS.split()}
+_TEXT_KINDS = {"paragraph", "headline", "heading", "item", "cell"}
+_CODE = {"pre", "code", "samp", "kbd"}
 _IGNORED = set("area base body col embed head html img input link meta source track wbr".split())
 _UNSEEN = set("audio button canvas datalist object select svg template video".split())
 _ENDED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "tr": {"td", "th", "tr"}}
@@ -48,7 +57,8 @@ _ENDED_BY |= {"td": {"td", "th"}, "th": {"td", "th"}}
 # Every branch also ends at the end of the page, so that no stretch is scanned twice.
 _MARKUP = re.compile(
     r"""<(?: !--.*?(?:-->|\Z)
-           | (script|style|title|textarea|noscript|iframe)(?=[\s/>]).*?(?:</\1[^>]*+>?|\Z)
+           | (script|style|title|textarea|noscript|iframe)(?=[\s/>])(?!(?:[^>]*["'\s])?/>)
+             .*?(?:</\1[^>]*+>?|\Z)
            | (/?)([a-z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)>?
            | [!?/][^>]*+>? )""",
     re.IGNORECASE | re.DOTALL | re.VERBOSE,
@@ -78,7 +88,9 @@ class _Open(NamedTuple):
 
     tag: str
     block: int
+    is_block: bool = True
     is_link: bool = False
+    is_code: bool = False
     is_unseen: bool = False
     is_marked: bool = False
     inline_hints: int = 0
@@ -128,24 +140,29 @@ class _Builder:
             self.add_text(" ")
         elif tag == "hr":
             self._end_run()
-        elif tag not in _IGNORED and (tag in KIND_OF or not attributes.endswith(('"/', " /"))):
+        elif tag not in _IGNORED and (tag in KIND_OF or not _closes_itself(tag, attributes)):
             self._enter(tag, *_traits(tag, attributes))
 
     def close(self, tag: str) -> None:
-        places = self._places.get(tag)
-        if _is_block(tag):
+        if tag in KIND_OF:
             self._end_run()
-        elif places and self._open[places[-1]].block != self._open[-1].block:
-            return
-        if places:
-            self._close_from(places[-1])
+        if places := self._places.get(tag):
+            element = self._open[places[-1]]
+            if element.is_block or element.is_unseen or element.block == self._open[-1].block:
+                self._close_from(places[-1])
 
     def finish(self) -> list[Node]:
         self._close_from(0)
         return self._nodes
 
     def _enter(self, tag: str, hints: int, is_unseen: bool, is_marked: bool) -> None:
-        if _is_block(tag):
+        # A custom element is a box, unless it stands in the midst of text.
+        in_text = self._run or KIND_OF.get(self._nodes[self._open[-1].block].tag) in _TEXT_KINDS
+        is_block = tag in KIND_OF or ("-" in tag and not in_text)
+        # In code, names are for highlighting.
+        is_code = self._open[-1].is_code or tag in _CODE
+        hints = 0 if is_code else hints
+        if is_block:
             self._end_run()
             while (last := self._nodes[self._open[-1].block].tag) in ("p", *_ENDED_BY.get(tag, ())):
                 self._close_from(self._places[last][-1])
@@ -155,11 +172,13 @@ class _Builder:
         self._open.append(
             _Open(
                 tag,
-                len(self._nodes) - 1 if _is_block(tag) else outer.block,
+                len(self._nodes) - 1 if is_block else outer.block,
+                is_block,
                 outer.is_link or tag == "a",
+                is_code,
                 outer.is_unseen or is_unseen,
                 outer.is_marked or is_marked,
-                0 if _is_block(tag) else outer.inline_hints | hints,
+                0 if is_block else outer.inline_hints | hints,
             )
         )
 
@@ -179,29 +198,47 @@ class _Builder:
         while len(self._open) > place:
             element = self._open.pop()
             self._places[element.tag].pop()
-            if _is_block(element.tag):
+            if element.is_block:
                 self._end_run()
                 self._nodes[element.block].end = len(self._nodes)
                 if element.block == len(self._nodes) - 1:
                     self._nodes.pop()
 
 
-def _is_block(tag: str) -> bool:
-    return tag in KIND_OF or "-" in tag
+def _closes_itself(tag: str, attributes: str) -> bool:
+    """A slash at the end of a bare value belongs to it, unless that would hide what follows."""
+    if not attributes.endswith("/"):
+        return False
+    return tag in _UNSEEN or _ATTRIBUTE.sub("", attributes).endswith("/")
 
 
 def _traits(tag: str, attributes: str) -> tuple[int, bool, bool]:
     """An element's hints, whether its text is never shown, and whether it is marked as wanted."""
     hints, is_unseen, is_marked = _HINT_OF.get(tag, 0), tag in _UNSEEN, False
+    doubtful = 0
     for name, value in _ATTRIBUTE.findall(attributes):
         match name.lower():
-            case "class" | "id" | "role" | "itemprop":
-                for word in _NAME_WORD.findall(value):
-                    hints |= _HINT_OF.get(word.lower(), 0)
+            case "id" if KIND_OF.get(tag) in ("headline", "heading"):
+                # An anchor that repeats the heading's own words.
+                continue
+            case "class" | "id" | "role" | "itemprop" as naming:
+                for hinted, is_plain in map(_name_hints, value.split()):
+                    if is_plain:
+                        hints |= hinted
+                    elif naming != "id" or tag == "div":
+                        doubtful |= hinted
             case "style":
                 is_unseen |= "display:none" in value.replace(" ", "").lower()
             case "hidden":
                 is_unseen = True
             case other:
                 is_marked |= other == MAIN_MARK
-    return hints, is_unseen, is_marked
+    if doubtful & CHROME and not hints & CHROME:
+        doubtful |= DOUBTFUL
+    return hints | doubtful, is_unseen, is_marked
+
+
+def _name_hints(name: str) -> tuple[int, bool]:
+    """What a name's words suggest, and whether all of them are about the layout."""
+    words = {word.lower() for word in _NAME_WORD.findall(name)}
+    return sum({_HINT_OF.get(word, 0) for word in words}), words <= _PLAIN_WORDS

@@ -5,7 +5,7 @@ from operator import attrgetter
 
 import numpy as np
 
-from horma.llm.dom import CHROME, HINTS, KIND_OF, KINDS, Node
+from horma.llm.dom import CHROME, DOUBTFUL, HINTS, KIND_OF, KINDS, Node
 
 _KIND_NUMBER = {tag: list(KINDS).index(kind) for tag, kind in KIND_OF.items()}
 
@@ -24,6 +24,7 @@ class NodeTable:
         self.page = np.repeat(sizes.cumsum() - sizes, sizes)
         self.parent, self.end = parent + self.page, end + self.page
         self.kind = np.array([_KIND_NUMBER.get(node.tag, _KIND_NUMBER["div"]) for node in nodes])
+        self.is_section = np.array([node.tag == "section" for node in nodes])
         self.length = np.array([len(node.text) for node in nodes])
         self.linked = np.minimum(linked, self.length)
         self.stops = np.array([node.text.count(".") + node.text.count(",") for node in nodes])
@@ -55,6 +56,7 @@ class NodeTable:
         yield from (self.hints[chrome] & hint > 0 for hint in HINTS.values())
         yield from (is_content, is_chrome, contents, contents[self.page], self._in_chrome())
         yield self.depth[content] - self.depth[chrome]
+        yield from (self.hints[chrome] & DOUBTFUL > 0, self.kind.take(chrome + 1, mode="clip"))
         for ancestor in (content, chrome):
             for measure in (text / text[self.page], headlines, contents, self.kind):
                 yield np.where(ancestor == self.page, -1, measure[ancestor])
@@ -80,7 +82,7 @@ class NodeTable:
         yield from (all_prose / all_prose[self.page], prose[box] / all_prose[self.page])
         in_paragraphs = self._within(self.length * self._is("paragraph")[self.parent])
         yield from (prose[box] / all_prose[box], (in_paragraphs / self._within(self.length))[box])
-        yield from (self.kind.take(box + 1), in_paragraphs[self.page] > 0)
+        yield from (self.kind.take(box + 1), in_paragraphs[self.page] > 0, self.is_section[box])
         for anchor in (prose, np.where(self._is("headline"), all_prose * all_prose[box], 0)):
             best = np.lexsort((-anchor, self.page))[self.page]
             around = box[best]
@@ -91,10 +93,11 @@ class NodeTable:
                 yield (outer <= self.place) & (self.place < self.end[outer])
 
     def _in_chrome(self) -> np.ndarray:
-        """Whether the node is in an element hinted as not the article, page wrappers aside."""
+        """Whether the node is in an element plainly hinted as not the article, page wrappers aside."""
         headlines = self._within(self._is("headline"))
         wraps = (headlines > 0) & (self._within(self._is("run")) > 3)
-        return self._nearest((self.hints & CHROME > 0) & ~wraps) != self.page
+        is_chrome = (self.hints & CHROME > 0) & (self.hints & DOUBTFUL == 0)
+        return self._nearest(is_chrome & ~wraps) != self.page
 
     def _is(self, *kinds: str) -> np.ndarray:
         return np.array([kind in kinds for kind in KINDS])[self.kind]

@@ -26,7 +26,7 @@ def extract_main_text(pages: DataFrame, extractor: list[Tree]) -> DataFrame:
     Character references are decoded, white space and line breaks in a block become one space, and
     blocks are joined in page order by a blank line. Broken markup is read as far as it goes. A null
     or empty page, or one without main text, gives an empty text. Pages are read one by one, without
-    a shuffle, so repeated rows stay.
+    a shuffle, so repeated rows stay and no pages give no rows.
     """
 
     @F.arrow_udf("string")

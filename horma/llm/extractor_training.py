@@ -20,10 +20,6 @@ from horma.llm.frames import spread
 from horma.llm.page_layouts import marked_pages
 from horma.llm.vectors import matrix
 
-# What one training page may weigh. Extraction itself has no such limits.
-MAX_TRAINING_BYTES = 2**19
-MAX_TRAINING_NODES = 256
-
 _CHROME_WORDS = " ".join(words for name, words in HINT_WORDS.items() if name != "content")
 _CHROME_TAG = rf"(?i)<[^<>]*(?<![a-z])(?:{'|'.join(_CHROME_WORDS.split())})(?![a-z])"
 _LANDMARK_TAG = rf"(?i)(</?)(?:{'|'.join(KINDS['landmark'].split())})(?=[\s>])"
@@ -34,24 +30,28 @@ _ARTICLE = r"(?i)<article(?=[\s>])"
 type Examples = tuple[np.ndarray, np.ndarray]
 
 
-def fit_extractor(marked: DataFrame, max_pages: int = 2000) -> list[Tree]:
+def fit_extractor(marked: DataFrame, max_pages: int = 2000, max_nodes: int = 200_000) -> list[Tree]:
     """Learn from at most `max_pages` pages whose `html` has `data-main` on the wanted elements.
 
-    Null pages are passed over and equal ones count once. To have none with text is an error.
+    Pages of any size are read whole. Their nodes are the labelled rows, of which at most `max_nodes`
+    are drawn, as evenly from all pages as can be. Null pages are passed over and equal ones count
+    once. To have none with text is an error.
     """
-    return _fit(_gathered(_drawn(marked, max_pages)))
+    return _fit(_gathered(_drawn(marked, max_pages), max_nodes))
 
 
-def corpus_extractor(pages: DataFrame, max_pages: int = 500, layouts: int = 2000) -> list[Tree]:
+def corpus_extractor(
+    pages: DataFrame, max_pages: int = 500, max_nodes: int = 100_000, layouts: int = 2000
+) -> list[Tree]:
     """Learn from those among `max_pages` drawn `pages` whose `html` has one plain article.
 
-    So many made-up `layouts` are added for what those pages don't show. Null pages are passed over
-    and equal ones count once. Without any such page, the result is `general_extractor`.
+    Pages and nodes are drawn as for `fit_extractor`. So many made-up `layouts` are added for what
+    those pages don't show. Without any such page, the result is `general_extractor`.
     """
     plain = _drawn(pages, max_pages).where(_has_plain_article(F.col("html")))
     marked = F.regexp_replace("html", _ARTICLE, f"$0 {MAIN_MARK}")
     both_ways = plain.select(F.explode(F.array(marked, without_hints(marked))).alias("html"))
-    return _fit([*_gathered(both_ways), *_examples(marked_pages(layouts))])
+    return _fit([*_gathered(both_ways, max_nodes), *_examples(marked_pages(layouts))])
 
 
 @cache
@@ -74,29 +74,24 @@ def _has_plain_article(html: Column) -> Column:
 def _drawn(pages: DataFrame, count: int) -> DataFrame:
     """At most `count` different pages, by hash. Only about twice as many leave the scan."""
     lot = F.pmod(F.xxhash64("html"), F.lit(max(pages.count(), 1)))
-    return (
-        pages.select("html")
-        .where((lot < 2 * count) & (F.octet_length("html") <= MAX_TRAINING_BYTES))
-        .distinct()
-        .orderBy(lot, "html")
-        .limit(count)
-    )
+    in_the_draw = pages.select("html").dropna().where(lot < 2 * count)
+    return in_the_draw.distinct().orderBy(lot, "html").limit(count)
 
 
-def _gathered(marked: DataFrame) -> Iterator[Examples]:
-    """The examples of drawn pages, worked out by the executors, in an order that reruns share."""
+def _gathered(marked: DataFrame, count: int) -> Iterator[Examples]:
+    """At most `count` nodes, for which the pages take turns, in an order that reruns share."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for html in (html.as_py() for batch in batches for html in batch["html"]):
             for features, labels in _examples([html]):
-                some = np.random.default_rng(0).permutation(len(labels))[:MAX_TRAINING_NODES]
-                yield pa.record_batch({"features": list(features[some]), "label": labels[some]})
-
-    schema = "features array<float>, label boolean"
-    if nodes := spread(marked, "html").mapInArrow(describe, schema).toArrow():
-        features, labels = matrix(nodes["features"], np.float32), nodes["label"].to_numpy()
-        order = np.lexsort([labels, *features.T])
-        yield features[order], labels[order]
+                drawn = np.random.default_rng(0).permutation(len(labels))[:count]
+                nodes = [np.arange(len(drawn)), list(features[drawn]), labels[drawn]]
+                yield pa.record_batch(nodes, ["turn", "features", "label"])
+
+    schema = "turn long, features array<float>, label boolean"
+    described = spread(marked, "html").mapInArrow(describe, schema)
+    if nodes := described.orderBy(described.columns).limit(count).toArrow():
+        yield matrix(nodes["features"], np.float32), nodes["label"].to_numpy()
 
 
 def _examples(htmls: Iterable[str]) -> Iterator[Examples]:

@@ -1,7 +1,8 @@
 """Made-up pages in common layouts with their main text marked, for when no labelled pages exist.
 
 A page says what its parts are by semantic tags, by class names, by both, or not at all, so that the
-extractor learns to use such hints and also to do without them.
+extractor learns to use such hints and also to do without them. Some names mislead, because they are
+about an article's topic, and some pages have no article at all.
 """
 
 import random
@@ -39,6 +40,8 @@ class _Layout:
         main = self._article() + self._maybe(0.2, self._comments)
         if self._chance.random() < 0.3:
             main = self._part("content", self._maybe(0.3, self._menu) + main + self._aside())
+        if (self._tagging == 1 or self._naming == 1) and self._chance.random() < 0.1:
+            main = self._maybe(0.7, self._sidebar)
         middle = [main, self._maybe(0.5, self._sidebar), self._maybe(0.2, self._advert)]
         self._chance.shuffle(middle)
         wrappers = [
@@ -68,6 +71,7 @@ class _Layout:
             chapter = self._chance.choice(["<section>{}</section>", "<div>{}</div>"]).format
             blocks = chapter(blocks) + self._maybe(0.4, self._advert)
             blocks += self._several(2, lambda: chapter(self._several(9, self._block)))
+        blocks += self._maybe(0.25, lambda: self._several(2, self._chapter))
         if self._chance.random() < 0.25:
             blocks = self._part("content", blocks, tagged=False)
         tag = self._chance.choice(["h1"] * 5 + ["h2"])
@@ -81,6 +85,14 @@ class _Layout:
             return "<div>" * boxes + inner + "</div>" * boxes
         return self._part("content", inner + self._maybe(0.1, self._footer))
 
+    def _chapter(self) -> str:
+        """A part of the article under a heading. Its name may sound like that of something else."""
+        tag = self._chance.choice(["section", "section", "div"])
+        word = self._chance.choice(" ".join(HINT_WORDS.values()).split())
+        name = self._chance.choice([f'class="{word}-topic"', ""])
+        body = _wanted("h2", self._text(6)) + self._several(3, self._block)
+        return f"<{tag} {name}>{body}</{tag}>" + self._maybe(0.4, self._block)
+
     def _block(self) -> str:
         def items(tag: str) -> str:
             return self._several(4, lambda: f"<{tag}>{self._text(10)}</{tag}>")
@@ -160,7 +172,9 @@ class _Layout:
             tag = self._chance.choice(["div", "div", "p"])
         if self._chance.random() < (self._naming if tags else self._names_others):
             name = self._chance.choice(HINT_WORDS[hint].split())
-            name = self._chance.choice(["{}"] * 5 + ["site-{}", "main-{}"]).format(name)
+            odd_name = "{} about-search" if hint == "content" else "brand-{}"
+            name = self._chance.choice(["{}"] * 5 + ["site-{}", "main-{}", odd_name]).format(name)
+            tag = self._chance.choice([tag] * 4 + ["section"]) if tag == "div" else tag
             return f'<{tag} class="{name}">{inner}</{tag}>'
         return f"<{tag}>{inner}</{tag}>"
 

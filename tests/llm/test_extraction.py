@@ -57,6 +57,32 @@ def test_the_stored_pages_give_their_articles(spark, medium_chain):
     assert values(page_texts(spark, medium_chain)) == expected
 
 
+def test_misleading_markup_loses_no_text_and_adds_none(spark, medium_chain, tmp_path):
+    chapter = f"<h2>More</h2><p>{OTHER}</p>"
+    inserts = {
+        **dict.fromkeys(["<svg class='i'/>", "<svg/>", '<iframe src="x"/>'], []),
+        f"<section id='binary-search'>{chapter}</section>": ["More", OTHER],
+        f"<section id='legal-history'>{chapter}</section>": ["More", OTHER],
+        f"<div class='section' id='market-share'>{chapter}</div>": ["More", OTHER],
+        "<h2 id='social-impact'>Social impact</h2>": ["Social impact"],
+        "<pre><span class='comment'># a note</span></pre>": ["# a note"],
+        "<p>Posted on <relative-time>May 1</relative-time> by Ana</p>": ["Posted on May 1 by Ana"],
+        f"<div class='brand-newsletter'><p>{prose(5, 12)}</p></div>": [],
+    }
+    around = f"<nav>{LINKS}</nav>{{}}<aside><p>{OTHER}</p></aside><footer>&copy; Site</footer>"
+    cases = {
+        around.format(f"<article><h1>Title</h1><p>{FIRST}</p>{insert}<p>{SECOND}</p></article>"): (
+            "\n\n".join(["Title", FIRST, *blocks, SECOND])
+        )
+        for insert, blocks in inserts.items()
+    } | {around.format(""): ""}
+    own = frame(spark, "page_id long, url string, html string", *[(-1, page, page) for page in cases])
+    pages = spark.read.parquet(f"{medium_chain}/pages.parquet").unionByName(own)
+    pages.write.parquet(f"{tmp_path}/pages.parquet")
+    assert dict(values(page_texts(spark, str(tmp_path)).where("page_id < 0"), "url text")) == cases
+    assert [*main_texts(cases, general_extractor())] == [*cases.values()]
+
+
 def test_held_out_layouts():
     pages = marked_pages(300, seed=1)
     wanted = [
@@ -84,6 +110,14 @@ def test_an_extractor_learns_a_site_from_marked_pages(spark):
     assert [*main_texts([site.format(FIRST, "", "wanted")], extractor)] == ["wanted"]
 
 
+def test_an_extractor_learns_from_a_very_large_page(spark):
+    part = f"<div><article><p>{FIRST}</p></article><aside {{0}}><p>{OTHER}</p></aside></div>"
+    page = part * 1000
+    assert len(page) > 2**19
+    extractor = fit_extractor(frame(spark, "html string", page.format("data-main")), max_nodes=3000)
+    assert [*main_texts([page.format("")], extractor)] == ["\n\n".join([OTHER] * 1000)]
+
+
 def test_a_corpus_teaches_how_to_read_its_pages_that_have_no_hints(spark):
     def page(number: int, main: str, side: str) -> str:
         terms = "".join(f"<p>{prose(-number - n, 80)}.</p>" for n in range(3))
