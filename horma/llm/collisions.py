@@ -4,13 +4,16 @@ Two close directions are close on nearly every line that they are projected on.
 sorted, a window is centred on each vector, and a pair's cosine is computed only if it falls into
 enough windows (Huang et al., "Query-aware locality-sensitive hashing", 2015).
 
-The counting runs in tiles of bounded size. So that their number doesn't grow with the square of the
-rows, a label's vectors are first dealt into cells by random hyperplanes, several times over, and
-only those in one cell meet. Both steps are calibrated to the wanted recall, at every size.
+The counting runs in tiles of bounded size, on one byte per projection. A whole vector goes only to
+the tiles where one of its pairs has passed the count.
+
+A window holds about a third of all vectors, so counting alone takes time with the square of a
+label's size. Where that costs more, the vectors are first dealt into cells by random hyperplanes,
+several times over, and only those in one cell meet. Both steps are calibrated to the wanted recall.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import accumulate
 
@@ -27,27 +30,38 @@ from horma.runtime import scratch_scope, settle_as_table
 
 # Sending a vector to one more cell costs about as much as counting this many pairs.
 PAIRS_PER_TRIP = 256
-_MAX_PLANES = 30
 _QUERIES_AT_ONCE = 128
 
+# A unit vector's projections are standard normal, so one byte holds nearly all in such steps.
+_STEP = 1 / 32
+
+# Near copies nearly always meet in one of the first deals, and needn't be fetched for later ones.
+_FIRST_DEALS = 4
+
+_CELL = ["label", "dimensions", "deal", "cell"]
+_TILE = [*_CELL, "low", "high"]
+
 
 @dataclass(frozen=True)
 class Closeness:
     """Link at `min_cosine` or more, and find a pair right at it with probability `recall`.
 
     A window reaches `half_width` standard deviations of such a pair's projected distance each way.
+    A deal uses at most `max_planes` hyperplanes; with 0, collisions are counted for all pairs.
     """
 
     min_cosine: float
     recall: float = 0.9999
     projections: int = 48
     half_width: float = 1.5
+    max_planes: int = 30
     block_rows: int = 2048
     seed: int = 0
 
     @property
-    def reach(self) -> float:
-        return self.half_width * math.sqrt(2 - 2 * self.min_cosine) + 1e-12
+    def reach(self) -> int:
+        """In steps, rounded up, so that rounding the projections loses no collision."""
+        return math.floor(self.half_width * math.sqrt(2 - 2 * self.min_cosine) / _STEP) + 1
 
     @property
     def min_collisions(self) -> int:
@@ -72,7 +86,7 @@ def embedding_duplicates(embeddings: DataFrame, closeness: Closeness) -> DataFra
     `component_id` is the smallest id that links lead to, and the vector with that id is kept; rows
     that share an id share a component. A row links with nothing if its label is null, or its vector
     is null or zero or holds a null or a non-finite number. Nor does a row without an id, which has
-    no component and is kept.
+    no component and is kept. Other columns are ignored, and no rows give none.
     """
     takes_part = has_direction("embedding") & F.expr("label IS NOT NULL AND vec_id IS NOT NULL")
     fingerprint = F.struct(*(F.xxhash64(F.lit(half), "label", "embedding") for half in (0, 1)))
@@ -112,12 +126,12 @@ def embedding_duplicates(embeddings: DataFrame, closeness: Closeness) -> DataFra
 
 
 def _dealt(points: DataFrame, closeness: Closeness) -> DataFrame:
-    """The points with their `cells`, one per deal. A label gets the cheapest number of planes."""
+    """The points with their `projections`, and a cell per deal by the cheapest number of planes."""
 
     def cost(planes: int) -> Column:
         return closeness.deals(planes) * (F.col("count") / 2 ** (planes + 1) + PAIRS_PER_TRIP)
 
-    costs = F.array([cost(planes) for planes in range(_MAX_PLANES + 1)])
+    costs = F.array([cost(planes) for planes in range(closeness.max_planes + 1)])
     planes = (F.array_position(costs, F.array_min(costs)) - 1).alias("planes")
     labels = points.groupBy("label", "dimensions").count().select("label", "dimensions", planes)
 
@@ -136,58 +150,65 @@ def _dealt(points: DataFrame, closeness: Closeness) -> DataFrame:
                 cells = np.transpose(
                     [(vectors @ each > 0) @ 2 ** np.arange(count) for each in normals]
                 )
-                yield alike.append_column("cells", pa.array(list(cells), pa.list_(pa.int32())))
+                alike = alike.append_column("cells", pa.array(list(cells), pa.list_(pa.int32())))
+                yield alike.append_column("projections", _projections(vectors, closeness))
 
     planned = points.join(lookup_table(labels), ["label", "dimensions"])
-    schema = planned.withColumn("cells", F.lit(None).cast("array<int>")).schema
+    schema = planned.selectExpr("*", "null::ARRAY<INT> cells", "null::BINARY projections").schema
     return settle_as_table(planned.mapInArrow(deal, schema))
 
 
+def _projections(vectors: np.ndarray, closeness: Closeness) -> pa.Array:
+    random = np.random.default_rng([closeness.seed, 0])
+    projected = vectors @ random.standard_normal((closeness.projections, vectors.shape[1])).T
+    steps = np.floor(projected / _STEP).clip(-128, 127).astype(np.int8)
+    return pa.array([row.tobytes() for row in steps], pa.binary())
+
+
 def _search(points: DataFrame, closeness: Closeness) -> DataFrame:
     """Per tile and linked point: its `links` there, and the `root` of its group there.
 
     A crowded cell is cut into blocks, and each two of them make a tile.
     """
-    cell = ["label", "dimensions", "deal", "cell"]
+
+    def by_tile(rows: DataFrame, work: Callable, like: DataFrame) -> DataFrame:
+        tiles = spread(rows, *_TILE).groupBy(_TILE)
+        return tiles.applyInArrow(lambda tile: work(tile, closeness), like.schema)
+
     entries = points.select("*", F.posexplode("cells").alias("deal", "cell"))
-    sizes = entries.groupBy(cell).count().where("count > 1")
+    sizes = entries.groupBy(_CELL).count().where("count > 1")
     blocks = F.ceil(F.col("count") / closeness.block_rows)
     placed = (
-        entries.join(lookup_table(sizes), cell)
+        entries.join(lookup_table(sizes), _CELL)
         .withColumns(
             {
-                "cells": F.slice("cells", 1, F.col("deal")),
+                "cells": F.slice("cells", 1, F.least("deal", F.lit(_FIRST_DEALS))),
                 "block": F.pmod(F.xxhash64("copy_of"), blocks),
                 "partner": F.explode(F.sequence(F.lit(0), blocks - 1)),
             }
         )
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
+        .select(*_TILE, "block", "copy_of", "cells", "projections")
     )
-    result = points.select(
-        "copy_of", "node", F.col("node").alias("root"), F.col("node").alias("links")
-    )
-    return (
-        spread(placed, *cell, "low", "high")
-        .groupBy(*cell, "low", "high")
-        .applyInArrow(lambda tile: _search_tile(tile, closeness), result.schema)
-    )
+    passed = settle_as_table(by_tile(placed, _screen_tile, placed.drop("cells", "projections")))
+    fetched = passed.join(points.drop("label", "dimensions"), "copy_of")
+    result = points.selectExpr("copy_of", "node", "node AS root", "node AS links")
+    return by_tile(fetched.withColumn("cells", F.slice("cells", 1, "deal")), _link_tile, result)
 
 
-def _search_tile(tile: pa.Table, closeness: Closeness) -> pa.Table:
-    vectors = directions(matrix(tile["embedding"]))
-    earlier_cells = matrix(tile["cells"], np.int32)
-    copies, block = tile["copies"].to_numpy(), tile["block"].to_numpy()
-    low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
-    links, root = np.zeros(len(tile), np.int64), np.arange(len(tile))
+def _screen_tile(tile: pa.Table, closeness: Closeness) -> pa.Table:
+    """The points that are part of a candidate pair here."""
+    has_passed = np.zeros(len(tile), bool)
+    for queries, others, passing in _candidates(tile, closeness):
+        has_passed[queries[passing.any(axis=1)]] = has_passed[others[passing.any(axis=0)]] = True
+    return tile.drop_columns(["cells", "projections"]).filter(has_passed)
+
 
-    sides = np.flatnonzero(block == low), np.flatnonzero(block == high)
-    for queries, others, linked in _candidates(vectors, *sides, closeness):
+def _link_tile(tile: pa.Table, closeness: Closeness) -> pa.Table:
+    vectors, copies = directions(matrix(tile["embedding"])), tile["copies"].to_numpy()
+    links, root = np.zeros(len(tile), np.int64), np.arange(len(tile))
+    for queries, others, linked in _candidates(tile, closeness):
         linked &= vectors[queries] @ vectors[others].T >= closeness.min_cosine
-        if low == high:
-            linked &= queries[:, None] < others
-        # A pair is counted in the first deal that brings it together.
-        for cells in earlier_cells.T:
-            linked &= cells[queries, None] != cells[others]
         links[queries] += linked @ copies[others]
         links[others] += copies[queries] @ linked
         one, other = np.nonzero(linked & (root[queries, None] != root[others]))
@@ -198,21 +219,26 @@ def _search_tile(tile: pa.Table, closeness: Closeness) -> pa.Table:
 
 
 def _candidates(
-    vectors: np.ndarray, queries: np.ndarray, others: np.ndarray, closeness: Closeness
+    tile: pa.Table, closeness: Closeness
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Some queries at a time, with the others that collide often with any, and which pairs do."""
-    random = np.random.default_rng([closeness.seed, 0])
-    projected = random.standard_normal((closeness.projections, vectors.shape[1])) @ vectors.T
+    """Some queries at a time, with the others that collide often with any, and which pairs do.
+
+    A pair is given once, in the first deal that brings it together.
+    """
+    block, low, high = tile["block"].to_numpy(), tile["low"][0].as_py(), tile["high"][0].as_py()
+    queries, others = np.flatnonzero(block == low), np.flatnonzero(block == high)
+    steps = np.frombuffer(b"".join(tile["projections"].to_pylist()), np.int8)
     rank_type, needed = np.min_scalar_type(len(others)), closeness.min_collisions
     windows = []
-    for line in projected:
-        order = np.argsort(line[others])
-        bounds = [line[queries] - closeness.reach, line[queries] + closeness.reach]
+    for line in steps.reshape(len(tile), -1).T.astype(np.int16):
+        order = np.argsort(line[others], kind="stable")
+        bounds = [line[queries] - closeness.reach, line[queries] + closeness.reach + 1]
         first, end = np.searchsorted(line[others[order]], bounds).astype(rank_type)
         windows.append(
             (np.argsort(order).astype(rank_type), first[:, None], (end - first)[:, None])
         )
 
+    earlier_cells = matrix(tile["cells"], np.int32)
     for start in range(0, len(queries), _QUERIES_AT_ONCE):
         some = slice(start, start + _QUERIES_AT_ONCE)
         collisions = np.zeros((len(queries[some]), len(others)), np.min_scalar_type(len(windows)))
@@ -220,5 +246,10 @@ def _candidates(
             # Unsigned subtraction takes the ranks before the window beyond its end.
             collisions += (ranks - first[some] < width[some]).view(np.uint8)
         passing = collisions >= needed
+        if low == high:
+            passing &= queries[some, None] < others
         reached = passing.any(axis=0)
-        yield queries[some], others[reached], passing[:, reached]
+        passing = passing[:, reached]
+        for cells in earlier_cells.T:
+            passing &= cells[queries[some], None] != cells[others[reached]]
+        yield queries[some], others[reached], passing

@@ -6,29 +6,37 @@ in any tree, and ascends all trees together. It stops once a row nearer than tho
 turned up with the wanted probability (Aumüller et al., "PUFFINN", 2019), so hard queries get more
 candidates than easy ones.
 
-The rows are cut into shards with a forest each, which the queries visit in blocks, twice. A shallow
-visit gives each query a score to beat. With that, the ascent stops at the same depth in all shards,
-also in those that hold nothing near the query.
+The rows are sorted by one more hash string and cut into shards. Each shard's forest is built once
+and stored, and the queries stream past it. A query first visits the shard where its own string
+lies, which gives it a score to beat. It then goes only to the shards whose common prefix is near
+enough to its string for a better row to lie there, and stops early in those that hold none.
 """
 
+import io
 import math
-from dataclasses import dataclass, replace
+from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from horma.llm.frames import lookup_table, spread
 from horma.llm.vectors import directions, has_direction, matrix
+from horma.operators.ordered import in_order, total
+from horma.operators.rows import stack
 from horma.runtime import settle_as_table
 
 STRING_BITS = 32
-SHALLOW_RECALL = 0.2
+
+# Of the neighbours that may be missed, this share is left to skipped shards.
+ROUTING_SHARE = 0.2
 
 _ROWS_AT_ONCE = 1024
-_TILE = ["dimensions", "shard", "block"]
+_SHARD = ["dimensions", "shard"]
 
 
 @dataclass(frozen=True)
@@ -38,8 +46,7 @@ class Search:
     k: int
     recall: float = 0.95
     trees: int = 64
-    shard_rows: int = 32_768
-    block_queries: int = 1024
+    shard_rows: int = 16_384
     seed: int = 0
 
 
@@ -57,43 +64,46 @@ def nearest_neighbors(rows: DataFrame, queries: DataFrame, search: Search) -> Da
     Ties go to the smaller id. A query's candidates are all rows of its length but the one with its
     own id; if there are fewer than `k`, it gets them all. A vector takes no part if it has no id,
     is null or zero, or holds a null or a non-finite number. Of vectors that share an id, the least
-    counts.
+    counts. Other columns are ignored, and no rows or no queries give no rows.
     """
-    rows, queries = _usable(rows), _usable(queries)
-    shards = rows.groupBy("dimensions").agg(F.ceil(F.count("*") / search.shard_rows).alias("shard"))
-    blocks = queries.groupBy("dimensions").agg(
-        F.ceil(F.count("*") / search.block_queries).alias("block")
+    both = stack(_usable(each).withColumn("is_row", F.lit(n == 0)) for n, each in enumerate([rows, queries]))
+    routed = both.withColumn("route", _route(search.seed))
+    ranked = in_order(routed, ["dimensions"], ["route", "vec_id", F.desc("is_row")])
+    rows_so_far = F.col("rows_before") + F.col("is_row").cast("long")
+    placed = settle_as_table(
+        ranked.with_preceding(rows_before=total(F.col("is_row").cast("long"))).rows.withColumn(
+            "shard", F.floor(F.greatest(rows_so_far - 1, F.lit(0)) / search.shard_rows)
+        ),
+        partition_by="is_row",
+    )
+    forests = settle_as_table(
+        spread(placed.where("is_row"), *_SHARD)
+        .groupBy(_SHARD)
+        .applyInArrow(
+            lambda shard: _grow(shard, search),
+            "dimensions long, shard long, prefix long, bits long, longest double, forest binary",
+        ),
+        maxRecordsPerFile=1,
     )
-    counts = lookup_table(shards.join(blocks, "dimensions"))
-
-    def placed(vectors: DataFrame, one_of: str, all_of: str) -> DataFrame:
-        places = {
-            one_of: F.pmod(F.xxhash64("vec_id"), one_of),
-            all_of: F.explode(F.sequence(F.lit(0), F.col(all_of) - 1)),
-        }
-        return spread(vectors.join(counts, "dimensions").withColumns(places), *_TILE)
-
-    def visit(asking: DataFrame, how: Search) -> DataFrame:
-        return (
-            placed(rows, one_of="shard", all_of="block")
-            .groupBy(_TILE)
-            .cogroup(placed(asking, one_of="block", all_of="shard").groupBy(_TILE))
-            .applyInArrow(
-                lambda shard, block: _search_tile(shard, block, how),
-                "query_id long, vec_id long, score double",
-            )
-        )
 
     def best(found: DataFrame) -> DataFrame:
         nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
         rank = F.row_number().over(nearest_first).alias("rank")
         return found.select("query_id", rank, "vec_id", "score").where(F.col("rank") <= search.k)
 
-    shallow = replace(search, recall=SHALLOW_RECALL)
-    first = settle_as_table(best(visit(queries.withColumn("floor", F.lit(-math.inf)), shallow)))
-    floors = first.where(F.col("rank") == search.k).selectExpr("query_id vec_id", "score floor")
-    informed = queries.join(floors, "vec_id", "left").fillna({"floor": -math.inf})
-    return best(visit(informed, search).union(first.drop("rank")).distinct())
+    asking = placed.where("NOT is_row")
+    at_home = _visit(forests, asking.withColumn("floor", F.lit(-math.inf)), search)
+    at_home = settle_as_table(best(at_home))
+    floors = at_home.where(F.col("rank") == search.k).selectExpr("query_id vec_id", "score floor")
+    travelling = (
+        asking.join(floors, "vec_id", "left")
+        .fillna({"floor": -math.inf})
+        .withColumn("length", F.aggregate("embedding", F.lit(0.0), F.hypot))
+        .withColumnRenamed("shard", "home")
+        .join(lookup_table(forests.drop("forest")), "dimensions")
+        .where((F.col("shard") != F.col("home")) & ~_is_out_of_reach(search))
+    )
+    return best(_visit(forests, travelling, search).union(at_home.drop("rank")))
 
 
 class Forest:
@@ -104,18 +114,33 @@ class Forest:
     apart by the bits above the hash string.
     """
 
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, search: Search):
+    def __init__(
+        self, ids: np.ndarray, vectors: np.ndarray, search: Search, trees: np.ndarray | None = None
+    ):
+        """`trees` are the sorted strings and their rows, if they were worked out before."""
         self._ids, self._vectors, self._search = ids, vectors, search
-        self._longest = np.linalg.norm(vectors, axis=1).max()
+        self.longest = np.linalg.norm(vectors, axis=1).max()
         self._planes = np.random.default_rng(search.seed).standard_normal(
             (vectors.shape[1] + 1, search.trees * STRING_BITS), np.float32
         )
-        scaled = vectors / self._longest
+        scaled = vectors / self.longest
         self._rough = scaled.astype(np.float32)
-        strings = self._strings(scaled, np.sqrt(np.maximum(0, 1 - (scaled**2).sum(axis=1))))
-        order = np.argsort(strings.T, axis=1)
-        self._sorted = np.take_along_axis(strings.T, order, axis=1).ravel()
-        self._rows = order.astype(np.int32).ravel()
+        if trees is None:
+            strings = self._strings(scaled, np.sqrt(np.maximum(0, 1 - (scaled**2).sum(axis=1)))).T
+            order = np.argsort(strings, axis=1)
+            trees = np.array([np.take_along_axis(strings, order, axis=1), order], np.uint32)
+        self._trees = trees
+        self._sorted = (self._tree_marks[:, None] | trees[0]).ravel()
+        self._rows = trees[1].ravel()
+
+    def pack(self) -> bytes:
+        np.savez(packed := io.BytesIO(), self._ids, self._vectors, self._trees)
+        return packed.getvalue()
+
+    @classmethod
+    def unpack(cls, packed: bytes, search: Search) -> "Forest":
+        ids, vectors, trees = np.load(io.BytesIO(packed)).values()
+        return cls(ids, vectors, search, trees)
 
     def strings_of(self, queries: np.ndarray) -> np.ndarray:
         return self._strings(directions(queries), np.zeros(len(queries)))
@@ -150,19 +175,22 @@ class Forest:
             unseen[new] = False
             rows = np.concatenate([rows, new])
             cosines = np.concatenate([cosines, self._rough.take(new, axis=0) @ direction])
-            to_beat = max(self._kth_best(cosines), query.floor / length / self._longest)
+            to_beat = max(self._kth_best(cosines), query.floor / length / self.longest)
             if self._is_sure(to_beat, depth):
                 break
         return rows, cosines
 
+    @property
+    def _tree_marks(self) -> np.ndarray:
+        return np.arange(self._search.trees, dtype=np.uint64) << STRING_BITS
+
     def _strings(self, vectors: np.ndarray, lift: np.ndarray) -> np.ndarray:
         lifted = np.column_stack([vectors, lift]).astype(np.float32)
         bits = [
             np.packbits(lifted[at : at + _ROWS_AT_ONCE] @ self._planes > 0, axis=1)
             for at in range(0, len(lifted), _ROWS_AT_ONCE)
         ]
-        trees = np.arange(self._search.trees, dtype=np.uint64)
-        return trees << STRING_BITS | np.concatenate(bits).view(f">u{STRING_BITS // 8}")
+        return self._tree_marks | np.concatenate(bits).view(f">u{STRING_BITS // 8}")
 
     def _descend(self, strings: np.ndarray, places: np.ndarray) -> int:
         """The longest prefix that `k` entries share with the strings, besides the query's own.
@@ -185,27 +213,89 @@ class Forest:
     def _is_sure(self, cosine: float, depth: int) -> bool:
         """Whether a row at this angle or nearer very likely shares `depth` bits in some tree."""
         same_bit = 1 - math.acos(min(1.0, max(-1.0, cosine))) / math.pi
-        return (1 - same_bit**depth) ** self._search.trees <= 1 - self._search.recall
+        allowed = (1 - self._search.recall) * (1 - ROUTING_SHARE)
+        return (1 - same_bit**depth) ** self._search.trees <= allowed
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    return settle_as_table(
+    return (
         vectors.where(F.col("vec_id").isNotNull() & has_direction("embedding"))
         .groupBy(F.col("vec_id").cast("long").alias("vec_id"))
         .agg(F.min("embedding").alias("embedding"))
-        .withColumn("dimensions", F.size("embedding"))
+        .withColumn("dimensions", F.size("embedding").cast("long"))
+    )
+
+
+def _route(seed: int) -> Column:
+    """The hash string of each `embedding`'s direction, by hyperplanes that no tree uses."""
+
+    @F.arrow_udf("long")
+    def route(vectors: pa.Array) -> pa.Array:
+        routes, sizes = np.zeros(len(vectors), np.int64), vectors.value_lengths().to_numpy()
+        for size in np.unique(sizes):
+            planes = np.random.default_rng([seed, 1]).standard_normal((size, STRING_BITS))
+            sides = directions(matrix(vectors.filter(sizes == size))) @ planes > 0
+            routes[sizes == size] = sides @ 2 ** np.arange(STRING_BITS)
+        return pa.array(routes)
+
+    return route("embedding")
+
+
+def _grow(shard: pa.Table, search: Search) -> pa.Table:
+    """A shard's forest, with the `prefix` of so many `bits` that all its routes share."""
+    forest = Forest(shard["vec_id"].to_numpy(), matrix(shard["embedding"]), search)
+    routes = shard["route"].to_numpy()
+    free_bits = int(routes.min() ^ routes.max()).bit_length()
+    entry = {
+        **shard.select(_SHARD).slice(0, 1).to_pylist()[0],
+        "prefix": routes[0] >> free_bits,
+        "bits": STRING_BITS - free_bits,
+        "longest": forest.longest,
+        "forest": forest.pack(),
+    }
+    return pa.Table.from_pylist([entry])
+
+
+def _is_out_of_reach(search: Search) -> Column:
+    """Whether a row that beats the query's floor would hardly differ from it in so many bits.
+
+    Each bit differs with a chance of the angle over pi, so Chernoff's bound applies.
+    """
+    cosine = F.try_divide(F.col("floor") / F.col("length"), "longest")
+    chance = F.greatest(F.acos(F.least(cosine, F.lit(1.0))) / math.pi, F.lit(1e-6))
+    share = F.expr(f"try_divide(bit_count(shiftright(route, {STRING_BITS} - bits) ^ prefix), bits)")
+    divergence = sum(
+        F.zeroifnull(seen * F.log(F.try_divide(seen, expected)))
+        for seen, expected in ((share, chance), (1 - share, 1 - chance))
     )
+    is_unlikely = F.exp(-F.col("bits") * divergence) < (1 - search.recall) * ROUTING_SHARE
+    return F.coalesce((cosine > 0) & (share > chance) & is_unlikely, F.lit(False))
 
 
-def _search_tile(shard: pa.Table, block: pa.Table, search: Search) -> pa.Table:
-    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
-    if len(shard) and len(block):
-        forest = Forest(shard["vec_id"].to_numpy(), matrix(shard["embedding"]), search)
-        vectors = matrix(block["embedding"])
-        ids, floors = block["vec_id"].to_numpy(), block["floor"].to_numpy()
-        for query in map(Query, ids, vectors, forest.strings_of(vectors), floors):
-            neighbors, scores = forest.nearest(query)
-            found.append((np.full(len(neighbors), query.id), neighbors, scores))
-    return pa.table(
-        [np.concatenate(parts) for parts in zip(*found)], ["query_id", "vec_id", "score"]
+def _visit(forests: DataFrame, queries: DataFrame, search: Search) -> DataFrame:
+    """Let each shard's `queries` stream past its forest, which sorts before them."""
+    visitors = queries.select(*_SHARD, "vec_id", "embedding", "floor")
+    return (
+        spread(stack([forests.select(*_SHARD, "forest"), visitors]), *_SHARD)
+        .sortWithinPartitions(*_SHARD, "vec_id")
+        .mapInArrow(partial(_answer, search), "query_id long, vec_id long, score double")
     )
+
+
+def _answer(search: Search, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        starts = np.flatnonzero(batch["forest"].is_valid())
+        for start, stop in zip([-1, *starts], [*starts, len(batch)]):
+            if start >= 0:
+                forest = Forest.unpack(batch["forest"][start].as_py(), search)
+            if block := batch[start + 1 : stop]:
+                yield _search_block(forest, block)
+
+
+def _search_block(forest: Forest, block: pa.RecordBatch) -> pa.RecordBatch:
+    vectors, found = matrix(block["embedding"]), []
+    ids, floors = block["vec_id"].to_numpy(), block["floor"].to_numpy()
+    for query in map(Query, ids, vectors, forest.strings_of(vectors), floors):
+        neighbors, scores = forest.nearest(query)
+        found.append((np.full(len(neighbors), query.id), neighbors, scores))
+    return pa.record_batch([*map(np.concatenate, zip(*found))], ["query_id", "vec_id", "score"])

@@ -4,12 +4,12 @@ import numpy as np
 import pytest
 from pyspark.sql import DataFrame
 
-from horma.llm import collisions
+from horma.llm import collisions, neighbors
 from horma.llm.collisions import Closeness, embedding_duplicates
 from horma.llm.neighbors import Forest, Query, Search, nearest_neighbors
 from horma.llm.queries import embedding_duplicate_groups, embedding_neighbors
 from tests.llm.corpus import lowest_reachable, stored, with_extras
-from tests.support import frame, sorted_values, values
+from tests.support import before_storing, frame, sorted_values, values
 
 COLUMNS = "vec_id long, embedding array<double>, label int"
 UNUSABLE = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 0.0]]
@@ -61,6 +61,21 @@ def test_links_around_the_threshold_are_counted_once(at_scale, monkeypatch, cost
     assert sorted_values(result) == duplicates_by_brute_force(vectors, labels)
 
 
+def test_vectors_go_only_to_the_tiles_where_they_have_a_candidate(spark):
+    vectors, fetched = clustered(1000, 990, 0.01), []
+    rows = frame(spark, COLUMNS, *((n, each, 0) for n, each in enumerate(vectors.tolist())))
+
+    def note_fetches(stored: DataFrame) -> None:
+        if "low" in stored.columns and "block" in stored.columns:
+            fetched.append(stored.count())
+            assert "embedding" not in stored.columns
+
+    with before_storing(note_fetches):
+        result = embedding_duplicates(rows, Closeness(0.93, block_rows=100))
+    assert sorted_values(result) == duplicates_by_brute_force(vectors, np.zeros(1000))
+    assert 20 <= sum(fetched) < 1000
+
+
 def test_duplicates_among_odd_rows(spark):
     rows = [(1, [1.0, 0.0], 1), (1, [1.0, 0.0], 1), (2, [1e200, 1e199], 1), (3, [1.0, 0.0], 2)]
     rows += [(4, [1.0, 0.0], None), (5, [1.0, 0.0], None), (6, [1.0, 0.0, 0.0], 1)]
@@ -81,11 +96,26 @@ def test_neighbors_in_the_stored_embeddings(spark, medium_chain):
 def test_neighbors_of_unequal_lengths_across_shards(at_scale):
     vectors = clustered(2000, 40, 0.5) * np.random.default_rng(1).lognormal(0, 0.5, (2000, 1))
     rows = frame(at_scale, COLUMNS, *((n, each, 0) for n, each in enumerate(vectors.tolist())))
-    search = Search(k=10, shard_rows=700, block_queries=30)
+    search = Search(k=10, shard_rows=700)
     result = nearest_neighbors(rows, rows.where("vec_id < 80"), search)
     assert recall(result, vectors, range(80), 10) >= 0.95
 
 
+def test_queries_skip_the_shards_far_from_their_hash_string(spark, monkeypatch):
+    vectors, visits, visit = clustered(4000, 200, 0.05), [], neighbors._visit
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+
+    def count_visits(forests, queries, search):
+        visits.append((forests.count(), queries.count()))
+        return visit(forests, queries, search)
+
+    monkeypatch.setattr(neighbors, "_visit", count_visits)
+    rows = frame(spark, COLUMNS, *((n, each, 0) for n, each in enumerate(vectors.tolist())))
+    result = nearest_neighbors(rows, rows.where("vec_id < 100"), Search(k=5, shard_rows=100))
+    assert recall(result, vectors, range(100), 5) >= 0.95
+    assert visits[0] == (40, 100) and visits[1][1] < 100 * 40 / 2
+
+
 def test_an_easy_query_stops_after_few_candidates():
     vectors = clustered(5000, 100, 0.2)
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
