@@ -1,8 +1,9 @@
 """From raw documents to packed training sequences.
 
 Each stage takes the session, what the stage before it kept, and the folder of corpus tables. All
-but the last return the columns that they were given. Null, empty and repeated rows are treated as
-the operators in `horma.llm` say, and no documents give no rows.
+but the last return the columns that they were given, extra ones of any name included; the last
+ignores those. Null, empty and repeated rows are treated as the operators in `horma.llm` say, and no
+documents give no rows.
 
     spark-submit corpus_pipeline.py INPUT_FOLDER OUTPUT_FOLDER
 """
@@ -20,8 +21,11 @@ from horma.llm.packing import pack_pieces
 from horma.llm.quality import keep_good
 from horma.llm.queries import MAX_PADDING, MIX, WINDOW, document_pieces, quality_model
 from horma.llm.shingles import Similarity
-from horma.runtime import build_session, scratch_folder, scratch_scope
-from horma.sources.filesystem import Folder
+from horma.runtime import build_session, scratch_scope
+from horma.sources.store import TableStore
+from horma.sources.text_files import folder_fingerprint
+
+INPUTS = ("documents", "labels")
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,17 +70,21 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply the stages to the folder's documents, writing each result and reading it back.
 
-    A run that is started again with the same `output` goes on after its last finished stage.
-    Without `output`, the results last only as long as the application.
+    Each stage's result is published in `output`; read it with `TableStore(spark, output)[name]`.
+    A run that is started again goes on after its last finished stage, however it ended. If the
+    files of the documents or labels have changed, it starts over. Without `output`, the results
+    last only as long as the application.
     """
-    folder = Folder(spark, output or scratch_folder(spark, "corpus"))
-    docs = read_table(spark, sf_dir, "documents")
+    store = TableStore(spark, output)
+    state = [folder_fingerprint(spark, f"{sf_dir}/{name}.parquet") for name in INPUTS]
+    finished = store.notes["finished"] if store.notes.get("input") == state else []
+    docs, passed = read_table(spark, sf_dir, "documents"), []
     for name, stage in STAGES:
-        result = folder / name
-        if not result.holds("_SUCCESS"):
+        passed = [*passed, name]
+        if passed != finished[: len(passed)]:
             with scratch_scope():
-                stage(spark, docs, sf_dir).write.parquet(result.path)
-        docs = spark.read.parquet(result.path)
+                store.replace({name: stage(spark, docs, sf_dir)}, input=state, finished=passed)
+        docs = store[name]
     return docs
 
 

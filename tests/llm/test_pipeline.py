@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tests.llm.corpus import prose, with_extras
+from horma.sources.store import TableStore
+from tests.llm.corpus import documents, prose, with_extras
 from tests.support import frame, sorted_values, values
 
 NOTICE = "All rights are reserved."
@@ -18,9 +19,8 @@ def run(spark, folder, rows: list[tuple], labels: list[tuple]) -> dict:
     docs.write.parquet(f"{folder}/documents.parquet")
     frame(spark, "doc_id long, quality int", *labels).write.parquet(f"{folder}/labels.parquet")
     corpus_pipeline.run(spark, str(folder), f"{folder}/out")
-    results = {
-        name: spark.read.parquet(f"{folder}/out/{name}") for name, _ in corpus_pipeline.STAGES
-    }
+    store = TableStore(spark, f"{folder}/out")
+    results = {name: store[name] for name, _ in corpus_pipeline.STAGES}
     assert all(rows.dtypes == docs.dtypes for rows in list(results.values())[:-1])
     return results
 
@@ -50,5 +50,30 @@ def test_every_stage_acts_on_what_the_last_one_kept(spark, tmp_path, monkeypatch
     assert resumed.count() == after["pack"].count()
 
 
+def test_a_run_goes_on_after_a_failed_write_and_starts_over_for_new_input(spark, tmp_path, monkeypatch):
+    folder, output, calls = str(tmp_path), f"{tmp_path}/out", []
+
+    def stage(name: str, change: str) -> tuple:
+        def apply(spark, docs, folder):
+            calls.append(name)
+            return docs.withColumn("text", F.expr(change))
+
+        return name, apply
+
+    def result(second_change: str) -> list:
+        stages = [stage("first", "text || '1'"), stage("second", second_change)]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        return sorted_values(corpus_pipeline.run(spark, folder, output), "text")
+
+    documents(spark, (1, "a"), (2, "b")).write.parquet(f"{folder}/documents.parquet")
+    frame(spark, "doc_id long, quality int").write.parquet(f"{folder}/labels.parquet")
+    with pytest.raises(Exception, match="disk full"):
+        result("if(doc_id = 2, raise_error('disk full'), text)")
+    assert result("text || '2'") == ["a12", "b12"] and calls == ["first", "second", "second"]
+
+    documents(spark, (3, "c")).write.parquet(f"{folder}/documents.parquet", mode="append")
+    assert result("text || '2'") == ["a12", "b12", "c12"]
+
+
 def test_no_documents(spark, tmp_path):
     assert all(rows.isEmpty() for rows in run(spark, tmp_path, [], []).values())
