@@ -21,7 +21,10 @@ _ROW = ["doc_id", "text_hash"]
 def dedup_lines(
     docs: DataFrame, min_length: int = 20, min_documents: int = 3, with_counts: bool = True
 ) -> DataFrame:
-    """Drop repeated lines from the `text` of `docs`; see `keep_bitmaps` and `apply_bitmaps`."""
+    """Drop repeated lines from the `text` of `docs`; see `keep_bitmaps` and `apply_bitmaps`.
+
+    Other columns stay as they are, whatever their names, and no documents give no rows.
+    """
     return apply_bitmaps(docs, keep_bitmaps(docs, min_length, min_documents), with_counts)
 
 

@@ -53,7 +53,7 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     links lead to, and the document with that id is kept. A pair is missed only if it shares no
     bucket; see `Similarity.recall`. A null or wordless text links with nothing. Rows that share an
     id are one document, linked through any of their texts. A row without an id links with nothing,
-    has no component and is kept.
+    has no component and is kept. Other columns are ignored, and no documents give no rows.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
     with scratch_scope() as lasting:

@@ -1,3 +1,6 @@
+import random
+from collections import defaultdict
+
 from horma.llm.__main__ import main
 from horma.llm.lines import dedup_lines, keep_bitmaps
 from horma.llm.queries import deduplicated_lines
@@ -12,6 +15,30 @@ def test_the_corpus_matches_its_definition(spark, medium_chain):
     assert_same(deduplicated_lines(spark, medium_chain), expected)
 
 
+def test_jumbled_documents_equal_a_plain_version(at_scale):
+    chance = random.Random(8)
+    lines = [f"Line {n} É" + "x" * chance.randint(8, 14) for n in range(900)] + [NOTICE] * 300 + [""]
+
+    def written(line: str) -> str:
+        return chance.choice([line, line.lower(), f"\t{line} \r", f"{line}\u00a0"])
+
+    texts = [[*map(written, chance.choices(lines, k=chance.randint(1, 140)))] for _ in range(50)]
+    holders = defaultdict(set)
+    for doc_id, text in enumerate(texts):
+        for line in text:
+            holders[line.encode().strip().lower()].add(doc_id)
+
+    def stays(doc_id: int, line: str) -> bool:
+        key = line.encode().strip().lower()
+        return len(key.decode()) < 20 or len(holders[key]) < 3 or doc_id == max(holders[key])
+
+    kept = [[line for line in text if stays(n, line)] for n, text in enumerate(texts)]
+    result = dedup_lines(documents(at_scale, *enumerate(map("\n".join, texts))))
+    assert sorted_values(result) == [
+        (n, "\n".join(kept[n]), len(text), len(text) - len(kept[n])) for n, text in enumerate(texts)
+    ]
+
+
 def test_the_command_line_writes_the_result(spark, small_chain, output):
     main(["deduplicated_lines", small_chain, output])
     assert_same(spark.read.parquet(output), as_defined("deduplicated_lines", small_chain))
