@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from horma.sources.filesystem import Folder, temporary_checkpoint
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 CONCURRENT_JOBS = 8
 
 # No result depends on these, so the queries also run in a session made elsewhere.
@@ -104,14 +105,24 @@ def settle_as_table(rows: DataFrame, partition_by: str | None = None, **options)
 
 
 def rolling_table() -> Callable[[DataFrame], DataFrame]:
-    """A `settle_as_table` for the state of a loop: storing a state removes the one before it."""
+    """A `settle_as_table` for the state of a loop: storing a state removes the one before it.
+
+    Spark is also asked to release each step's shuffle files at once, and not whenever the JVM next
+    collects garbage, so the disk that a loop needs doesn't grow with its steps.
+    """
     held = ExitStack()
     _end_with_scope(held.close)
 
     def advance(rows: DataFrame) -> DataFrame:
         own, context = ExitStack(), copy_context()
         context.run(_scope.set, own)
-        table = context.run(settle_as_table, rows)
+        settings = rows.sparkSession.conf
+        usual = settings.get(SHUFFLE_CLEANUP_SETTING)
+        settings.set(SHUFFLE_CLEANUP_SETTING, "true")
+        try:
+            table = context.run(settle_as_table, rows)
+        finally:
+            settings.set(SHUFFLE_CLEANUP_SETTING, usual)
         held.close()
         held.push(own)
         return table
