@@ -24,6 +24,9 @@ TOKEN_COLUMNS = ["a_ids", "a_closes", "b_ids", "b_closes"]
 LONG_ROWS = {"compression": "zstd", "parquet.block.size": 4 * 2**20}
 LOT_BYTES = 2**20
 
+# The more text is tokenized together, the more of its words are repeats.
+_TOKENIZED_TOGETHER = 8 * 2**20
+
 # Equal rows are aligned once, and `copies` says how many there were.
 _TEXT = {"doc_id": pa.int64(), "digest": pa.string(), "copies": pa.int64()}
 _CHUNK = pa.schema(
@@ -131,11 +134,10 @@ def _chunks(texts: DataFrame, chunk_bytes: int, fan_in: int) -> DataFrame:
 
 def _fragments(chunks: DataFrame, pair: TokenizerPair) -> DataFrame:
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        fragments = (
-            (*origin, *pair.fragment(Chunk(context, start, stop)).pack())
-            for *origin, context, start, stop in rows_in(batches)
-        )
-        return as_batches(fragments, _FRAGMENT)
+        for lot in in_lots(rows_in(batches), row_bytes, _TOKENIZED_TOGETHER):
+            origins, texts = zip(*[(row[:-3], Chunk(*row[-3:])) for row in lot])
+            rows = ((*origin, *each.pack()) for origin, each in zip(origins, pair.fragments(texts)))
+            yield from as_batches(rows, _FRAGMENT)
 
     return chunks.mapInArrow(tokenize, from_arrow_schema(_FRAGMENT))
 

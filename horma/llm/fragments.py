@@ -12,6 +12,7 @@ import re
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import batched, pairwise
 from pathlib import Path
 from typing import NamedTuple
 
@@ -23,10 +24,14 @@ from horma.llm.tokens import ID_TYPE, Encoder, merge_ranks
 
 PIECE_SPACE = "▁"
 
-# Both tokenizers start afresh at a space that follows no white space, which here is in UTF-8.
-_RESTART = rb"(?<![\t-\r ])(?<!\xc2[\x85\xa0])(?<![\xe1-\xe3][\x80\x81\x9a\xa0].) (?=.)"
+# Both tokenizers start afresh at a space that follows no white space. In UTF-8, all white space
+# ends with one of these bytes.
+_SPACE_ENDS = bytes([*b"\t\n\v\f\r ", *range(0x80, 0x8B), 0x8E, 0x9F, 0xA0, 0xA8, 0xA9, 0xAF])
+_RESTART = rb"(?<![%b]) (?=.)" % _SPACE_ENDS
 _NEXT_RESTART = re.compile(_RESTART, re.DOTALL)
 _LAST_RESTART = re.compile(b".*" + _RESTART, re.DOTALL)
+_ALLOWS_RESTART = ~np.isin(np.arange(256), list(_SPACE_ENDS))
+_WORDS_AT_ONCE = 1024
 
 
 class Chunk(NamedTuple):
@@ -114,6 +119,29 @@ class Fragment:
         return *self.a.pack(), *self.b.pack(), self.exact
 
 
+class _Side:
+    """One tokenizer: how it encodes a text, and the bytes that each id stands for."""
+
+    def __init__(self, encode: Callable[[str], Sequence[int]], spellings: list[bytes]):
+        self._encode, self._spellings = encode, pa.array(spellings, pa.large_binary())
+
+    def ids_of(self, text: bytes) -> np.ndarray:
+        return np.asarray(self._encode(text.decode(errors="replace")), ID_TYPE)
+
+    def spell(self, ids: np.ndarray) -> tuple[bytes, np.ndarray]:
+        """The bytes of the ids, joined, and the offset at which each ends."""
+        _, offsets, data = self._spellings.take(ids).buffers()
+        ends = np.frombuffer(offsets, np.int64, len(ids) + 1)
+        return data[: int(ends[-1])].to_pybytes(), ends[1:]
+
+    def tokens_in(self, chunk: Chunk, codes: np.ndarray) -> Tokens:
+        """Of the tokens of a chunk's context, those that end in the chunk itself."""
+        if chunk.stop - chunk.start < len(chunk.context):
+            _, ends = self.spell(codes >> 1)
+            codes = codes[(chunk.start < ends) & (ends <= chunk.stop)]
+        return Tokens(codes >> 1, codes & 1 > 0)
+
+
 class TokenizerPair:
     """A byte-level BPE file of `tokenizers` (A) and a SentencePiece model that adds a space (B).
 
@@ -130,41 +158,83 @@ class TokenizerPair:
         if any(b" " in piece.lstrip(b" ") for piece in pieces):
             raise ValueError(f"{b_file} has pieces that reach from one word into the next.")
 
-    def fragment(self, chunk: Chunk) -> Fragment:
-        """The fragment of a chunk whose context starts with a space."""
-        text = chunk.context.decode(errors="replace")
-        sides = []
-        for encode, spellings in self._tokenizers:
-            ids = np.asarray(encode(text), ID_TYPE)
-            spelled, ends = spell(spellings, ids)
-            if spelled != chunk.context:
-                return Fragment.empty(exact=False)
-            inside = slice(*np.searchsorted(ends, [chunk.start, chunk.stop], "right"))
-            sides.append((ids[inside], ends[inside]))
-
-        endings = np.zeros(len(chunk.context) + 1, np.uint8)
-        for _, ends in sides:
-            endings[ends] += 1
-        return Fragment(*[Tokens(ids, endings[ends] == len(sides)) for ids, ends in sides])
+    def fragments(self, chunks: Sequence[Chunk]) -> Iterator[Fragment]:
+        """The fragment of each chunk, whose context must start with a space.
+
+        The contexts are cut into words at their restarts, and each distinct word is tokenized once.
+        """
+        words, first_words = _words([chunk.context for chunk in chunks])
+        is_exact, *of_words = self._of_words(words.dictionary.to_pylist())
+        are_exact = np.logical_and.reduceat(is_exact[words.indices], first_words[:-1])
+
+        def by_chunk(codes: pa.LargeListArray) -> list[np.ndarray]:
+            in_turn = codes.take(words.indices)
+            starts = in_turn.offsets.to_numpy()[first_words[1:-1]]
+            return np.split(in_turn.values.to_numpy(), starts)
+
+        a, b = self._sides
+        for chunk, exact, a_codes, b_codes in zip(chunks, are_exact, *map(by_chunk, of_words)):
+            # To an empty text, B adds no space.
+            if exact and chunk.context != b" ":
+                yield Fragment(a.tokens_in(chunk, a_codes), b.tokens_in(chunk, b_codes))
+            else:
+                yield Fragment.empty(exact=False)
+
+    def _of_words(self, words: list[bytes]) -> tuple[np.ndarray, pa.Array, pa.Array]:
+        """Whether both tokenizers spell each word exactly, and its codes by A and by B."""
+        stops = [
+            place
+            for place, word in enumerate(words, 1)
+            if place % _WORDS_AT_ONCE == 0 or word[-1] in _SPACE_ENDS or place == len(words)
+        ]
+        runs = [run for ends in pairwise([0, *stops]) for run in self._runs(words[slice(*ends)])]
+        is_exact, *columns = map(np.concatenate, zip(*runs))
+        return is_exact, *(
+            pa.LargeListArray.from_arrays(np.r_[0, np.cumsum(counts)], codes)
+            for codes, counts in batched(columns, 2)
+        )
+
+    def _runs(self, words: list[bytes]) -> Iterator[list[np.ndarray]]:
+        """Tokenize words together: if each is exact, then for A and B the codes and their counts.
+
+        A token's code is twice its id, plus one if it closes a group.
+        """
+        text = b"".join(words)
+        ids = [side.ids_of(text) for side in self._sides]
+        spelled, ends = zip(*map(_Side.spell, self._sides, ids))
+        if spelled == (text, text):
+            is_shared = np.bincount(np.concatenate(ends)) == 2
+            word_ends = np.cumsum([0, *map(len, words)])
+            run = [np.ones(len(words), bool)]
+            for own, end in zip(ids, ends):
+                run += [own << 1 | is_shared[end], np.diff(end.searchsorted(word_ends, "right"))]
+            yield run
+        elif len(words) == 1:
+            yield [np.zeros(1, bool), *[np.zeros(0, ID_TYPE), np.zeros(1, int)] * 2]
+        else:
+            yield from self._runs(words[: len(words) // 2])
+            yield from self._runs(words[len(words) // 2 :])
 
     @cached_property
-    def _tokenizers(self) -> list[tuple[Callable, pa.Array]]:
-        """For A and for B, the function that encodes a text and the bytes of each id."""
+    def _sides(self) -> tuple[_Side, _Side]:
         a = Encoder(self._definition, self._ranks, plain_specials=True)
         b = SentencePieceProcessor(model_proto=self._model)
         entries = {rank: entry for entry, rank in self._ranks.items()}
         a_bytes = [entries.get(each, b"") for each in range(max(entries) + 1)]
-        return [
-            (a.encode, pa.array(a_bytes, pa.large_binary())),
-            (lambda text: b.encode(text[1:]), pa.array(_piece_bytes(b), pa.large_binary())),
-        ]
-
-
-def spell(spellings: pa.LargeBinaryArray, ids: np.ndarray) -> tuple[bytes, np.ndarray]:
-    """The spellings of the ids, joined, and the offset at which each ends."""
-    _, offsets, data = spellings.take(ids).buffers()
-    ends = np.frombuffer(offsets, np.int64, len(ids) + 1)
-    return data[: int(ends[-1])].to_pybytes(), ends[1:]
+        return _Side(a.encode, a_bytes), _Side(lambda text: b.encode(text[1:]), _piece_bytes(b))
+
+
+def _words(contexts: list[bytes]) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """All the words in turn, and at which of them each context starts and the last one ends."""
+    joined = np.frombuffer(b"".join(contexts), np.uint8)
+    bounds = np.cumsum([0, *map(len, contexts)])
+    is_start = np.r_[True, (joined[1:] == ord(" ")) & _ALLOWS_RESTART[joined[:-1]], True]
+    is_start[bounds[1:] - 1] = False
+    is_start[bounds] = True
+    starts = np.flatnonzero(is_start)
+    buffers = [None, pa.py_buffer(starts), pa.py_buffer(joined)]
+    words = pa.Array.from_buffers(pa.large_binary(), len(starts) - 1, buffers)
+    return words.dictionary_encode(), np.searchsorted(starts, bounds)
 
 
 def _piece_bytes(model: SentencePieceProcessor) -> list[bytes]:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from horma.llm.alignment import LONG_ROWS, LOT_BYTES, TOKEN_COLUMNS, row_bytes, rows_in
-from horma.llm.fragments import Fragment, Tokens, spell
+from horma.llm.fragments import Fragment, Tokens
 from horma.llm.frames import in_lots, lookup_table
 from horma.runtime import settle_as_table
 
@@ -96,8 +96,8 @@ def summarize_links(
     Repeated rows all count and all stay, and no rows give none. The counts are broadcast if there
     are at most `max_broadcast_pairs`; else the links are joined to them, with the same result.
     """
-    numbered = aligned.select(F.monotonically_increasing_id().alias("row"), "doc_id", *TOKEN_COLUMNS)
-    stored = settle_as_table(numbered, **LONG_ROWS)
+    row = F.monotonically_increasing_id().alias("row")
+    stored = settle_as_table(aligned.select(row, "doc_id", *TOKEN_COLUMNS), **LONG_ROWS)
     counts = link_counts(stored)
     if counts.count() <= max_broadcast_pairs:
         summaries = _summaries(stored, _broadcast(counts))
@@ -176,17 +176,16 @@ def _ids_of(pairs: np.ndarray) -> dict[str, np.ndarray]:
 class _Numerals:
     """Writes ids in decimal. The code 3 * id + n stands for the id and the nth of `MARKS`."""
 
-    MARKS = ",|;"
+    MARKS = [b",", b"|", b";"]
 
     def __init__(self):
-        self._table = pa.array([], pa.large_binary())
+        self._table = np.zeros(0, np.uint64)
 
     def write(self, codes: np.ndarray) -> bytes:
         if codes.max() >= len(self._table):
-            ids = range(2 * (codes.max() // len(self.MARKS) + 1))
-            numerals = [f"{each}{mark}" for each in ids for mark in self.MARKS]
-            self._table = pa.array(numerals, pa.large_binary())
-        return spell(self._table, codes)[0]
+            ids = np.arange(2 ** int(codes.max() // 3).bit_length()).astype("S7")
+            self._table = np.char.add(ids[:, None], self.MARKS).ravel().view(np.uint64)
+        return self._table[codes].tobytes().translate(None, b"\0")
 
 
 def _shape(text: Fragment, numerals: _Numerals) -> tuple[int, int, int, int, str]:

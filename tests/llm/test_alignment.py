@@ -9,6 +9,7 @@ from functools import cache, reduce
 from itertools import accumulate, product
 from pathlib import Path
 
+import numpy as np
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -21,10 +22,10 @@ from tests.llm.corpus import documents, prose, stored, with_extras
 from tests.support import sorted_values
 
 ODD_TEXTS = [
+    "a",
     None,
     "",
     " ",
-    "a",
     "  two  spaces \n\n and\ttabs  ",
     "it's 12345 o'clock <|endoftext|> <s></s><unk> <0x41>",
     "日本語のテキスト　 😀👍🏽   \u0085 x   \x00\x1c ﬁ é",
@@ -100,7 +101,7 @@ def test_the_query_equals_the_plain_version(spark, small_chain):
 
 @pytest.mark.parametrize(("chunk_bytes", "fan_in", "pairs"), [(32_768, 16, 10**6), (50, 4, 0)])
 def test_odd_rows_in_any_tree_by_broadcast_or_join(spark, chunk_bytes, fan_in, pairs):
-    rows = [*enumerate(ODD_TEXTS), (None, prose(4)), (10, ODD_TEXTS[10]), (10, prose(5)), (3, "a")]
+    rows = [*enumerate(ODD_TEXTS), (None, prose(4)), (10, ODD_TEXTS[10]), (10, prose(5)), (0, "a")]
     docs = with_extras(documents(spark, *rows), "place digest copies row a_ids")
     aligned = align_tokens(docs, TokenizerPair(*files()), chunk_bytes, fan_in)
     assert Counter(sorted_values(summarize_links(aligned, pairs))) == plain_summaries(rows)
@@ -119,9 +120,11 @@ def test_fragments_with_open_ends_join_alike_in_any_bracketing():
     open_ends = 0
     for _ in range(300):
         text = "".join([" ", *chance.choices(letters, k=chance.randint(1, 40))]).encode()
-        parts = [pair.fragment(chunk) for chunk in chunks_of(text, chance.randint(1, 9))]
+        parts = [*pair.fragments([*chunks_of(text, chance.randint(1, 9))])]
         open_ends += sum(len(part.a.ids) > 0 and not part.a.closes[-1] for part in parts)
-        (whole,) = map(pair.fragment, chunks_of(text, len(text)))
+        (whole,) = pair.fragments([*chunks_of(text, len(text))])
+        for side, groups in zip((whole.a, whole.b), zip(*plain_groups(text.decode()[1:]))):
+            assert [each.tolist() for each in np.split(side.ids, side.group_ends[:-1])] == [*groups]
         from_left = reduce(lambda so_far, part: Fragment.join([so_far, part]), parts)
         from_right = reduce(
             lambda so_far, part: Fragment.join([part, so_far]), parts[::-1], Fragment.empty()
