@@ -26,6 +26,10 @@ from horma.sources.store import Output
 
 _FIGURES = ("on_hand", "out_of_stock", "pending")
 
+# An order's statuses follow each other in this order. It differs from that of their turns only
+# where an update arrived after a later confirmation by hand.
+_AS_POSTED = ("version", "turn")
+
 
 class Close(NamedTuple):
     """A day, and the turn of the last change that it includes."""
@@ -76,7 +80,7 @@ class StockHistory:
         statuses = (
             later_steps.dropna(subset="old_status")
             .groupBy("order_id")
-            .agg(F.min_by("old_status", "turn").alias("status_then"))
+            .agg(F.min_by("old_status", F.struct(*_AS_POSTED)).alias("status_then"))
         )
         return {
             ORDERS: self.ledger.orders.join(statuses, "order_id", "left")
@@ -133,14 +137,20 @@ class StockHistory:
     def _pending_steps(self, close_no: Column, now: Column) -> DataFrame:
         """The lines that are pending now, and those that undoing a day's updates adds or takes."""
 
-        def is_pending(status: str) -> Column:
-            return order_status(status).eqNullSafe(PENDING).cast("long")
+        def posted(status: str) -> Column:
+            is_pending = order_status(status).eqNullSafe(PENDING).cast("long")
+            return F.struct(*_AS_POSTED, is_pending.alias("is_pending"))
 
+        next_posted = F.min("first").over(_later_closes("order_id"))
+        last_posted = F.max("last").over(Window.partitionBy("order_id"))
+        before, after = F.least("first", next_posted), F.coalesce(next_posted, last_posted)
         undone = (
             self.store[HANDLED]
             .dropna(subset="old_status")
             .groupBy("order_id", close_no)
-            .agg(F.sum(is_pending("old_status") - is_pending("new_status")).alias("sign"))
+            .agg(F.min(posted("old_status")), F.max(posted("new_status")))
+            .toDF("order_id", "close_no", "first", "last")
+            .select("order_id", "close_no", (before.is_pending - after.is_pending).alias("sign"))
             .where(F.col("sign") != 0)
         )
         present = self.ledger.orders.where(status_is(PENDING)).select("order_id", now, F.lit(1))

@@ -110,14 +110,14 @@ class StockLedger:
         before = F.when(is_accepted(), F.coalesce("previous", "stored_spelling"))
         changes = {
             REJECTS: Append(rejected(judged)),
-            HANDLED: _journal(judged, F.to_date("changed_at"), before, F.col("status")),
+            HANDLED: self._journal(judged, F.to_date("changed_at"), before, F.col("status")),
         }
         if with_counts:
             counts = accepted.where(F.col("order_id").isNull()).select(
                 "stock_id", *_occasion(COUNT), F.col("new_quantity").alias("set_to")
             )
             movements = stack([movements, counts])
-            changes[COUNTED] = Append(counts.select("stock_id", "seq"), marks=["seq"])
+            changes[COUNTED] = Append(counts.select("stock_id", "turn"), marks=[TURN])
             self._refuse_overtaken(counts, LOG)
         self._refuse_overtaken(movements, COUNTED)
 
@@ -134,7 +134,7 @@ class StockLedger:
         stamped = settle_as_table(pending.withColumns(self.by_hand(at, actor)))
         confirmed = stamped.select(pending.columns).withColumn("status", F.lit(CONFIRMED))
         return {
-            HANDLED: _journal(stamped, self._open_day(), F.col("status"), F.lit(CONFIRMED)),
+            HANDLED: self._journal(stamped, self._open_day(), F.col("status"), F.lit(CONFIRMED)),
             **self._updating(ORDERS, confirmed),
             **self.postings(self.restocks(stamped), ["order_id"]),
         }
@@ -142,10 +142,9 @@ class StockLedger:
     def correcting(self, corrections: DataFrame) -> dict[str, Change]:
         """What to publish for adding a `delta` to each `stock_id` as a repair."""
         no_order, no_status = F.lit(None).cast("bigint"), F.lit(None).cast("string")
-        stamped = settle_as_table(
-            corrections.withColumns({"cause": F.lit(REPAIR), "order_id": no_order, **self.by_hand()})
-        )
-        journal = _journal(stamped, self._open_day(), no_status, no_status)
+        stamp = {"cause": F.lit(REPAIR), "order_id": no_order, **self.by_hand()}
+        stamped = settle_as_table(corrections.withColumns(stamp))
+        journal = self._journal(stamped, self._open_day(), no_status, no_status)
         return {HANDLED: journal, **self.postings(stamped, order=[])}
 
     def by_hand(self, at: datetime | None = None, actor: str | None = None) -> dict[str, Column]:
@@ -198,7 +197,7 @@ class StockLedger:
             "actor",
             "turn",
         )
-        return {**self._updating(STOCK, updated), LOG: Append(log, marks=["log_id", TURN, "seq"])}
+        return {**self._updating(STOCK, updated), LOG: Append(log, marks=["log_id", TURN])}
 
     def restock_account(self) -> DataFrame:
         """Every published stock row with the number and sum of the additions logged for it."""
@@ -243,14 +242,14 @@ class StockLedger:
     def _not_before(self, changes: DataFrame, log: str) -> DataFrame:
         """The entries of a log that were made no sooner than the first of these changes."""
         (oldest,) = changes.agg(F.min("seq")).first()
-        return self.store.since(log, "seq", AFTER_ALL if oldest is None else oldest)
+        return self.store.since(log, TURN, AFTER_ALL if oldest is None else oldest)
 
     def _refuse_overtaken(self, movements: DataFrame, log: str) -> None:
         """Raise if one of the movements was made before an entry for the same stock row."""
         if log not in self.store:
             return
         posted = self._not_before(movements, log).withColumnRenamed("record_id", "stock_id")
-        newer = posted.groupBy("stock_id").agg(F.max("seq").alias("newest"))
+        newer = posted.groupBy("stock_id").agg(F.max(TURN).alias("newest"))
         if late := movements.join(newer, "stock_id").where("seq < newest").first():
             raise LedgerConflict(
                 f"Update {late.seq} of stock row {late.stock_id} belongs before update "
@@ -258,6 +257,19 @@ class StockLedger:
                 "whole feed, with its counts, into a new folder."
             )
 
+    def _journal(self, changes: DataFrame, day: Column, before: Column, after: Column) -> Append:
+        """Note what was handled on which day, and both statuses where it set that of an order."""
+        entries = changes.select(
+            "seq",
+            "turn",
+            F.lit(self.store.version + 1).alias("version"),
+            day.alias("day"),
+            "order_id",
+            before.alias("old_status"),
+            F.when(before.isNotNull(), after).alias("new_status"),
+        )
+        return Append(entries, marks=[TURN, DAY])
+
     def _open_day(self) -> Column:
         """The day of a change made by hand. It can't be dated back into days that are closed."""
         last_day = F.date_from_unix_date(F.lit(self.store.highest(HANDLED, DAY)))
@@ -283,19 +295,6 @@ def turn(seq: Column, by_hand: int = 0) -> Column:
     return F.struct(seq.cast("bigint").alias("seq"), F.lit(by_hand).alias("by_hand"))
 
 
-def _journal(changes: DataFrame, day: Column, before: Column, after: Column) -> Append:
-    """Note what was handled on which day, with its order's two statuses if it had one `before`."""
-    entries = changes.select(
-        "seq",
-        "turn",
-        day.alias("day"),
-        "order_id",
-        before.alias("old_status"),
-        F.when(before.isNotNull(), after).alias("new_status"),
-    )
-    return Append(entries, marks=["seq", TURN, DAY])
-
-
 def _widened(stock: DataFrame) -> DataFrame:
     return stock.withColumn("quantity", F.col("quantity").cast("bigint"))
 

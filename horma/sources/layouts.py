@@ -84,6 +84,12 @@ class Plain:
 
         return files.read(self.schema, [*filter(reaches, self.parts)]).where(F.expr(mark) >= lowest)
 
+    def highest(self, files: Files, mark: str) -> int | None:
+        found = [part.highest.get(mark) for part in self.parts]
+        if unmarked := [part for part in self.parts if mark not in part.highest]:
+            found += files.read(self.schema, unmarked).selectExpr(f"max({mark})").first()
+        return max((value for value in found if value is not None), default=None)
+
     def appended(self, files: Files, rows: DataFrame, marks: Sequence[str]) -> "Plain":
         parts = [*self.parts, *self._measured(files, _conform(rows, self.schema), marks)]
         return Plain(self.schema, parts)._merged(files, parts[_first_due(parts) :])
@@ -154,8 +160,8 @@ class Keyed:
         return self._merged(files, dict.fromkeys(self.ranges, 0))
 
     def _merged(self, files: Files, due: Mapping[int, int]) -> "Keyed":
-        """Make one part of each range's parts from the place that is due. From 0, it is the base."""
-        due = {number: first for number, first in due.items() if first + 1 < len(self.ranges[number])}
+        """Make one part of each range's parts from the place that is due; from 0, a new base."""
+        due = {n: first for n, first in due.items() if first + 1 < len(self.ranges[n])}
         if not due:
             return self
         rows = self._current(files, [self.ranges[number] for number in due if not due[number]])

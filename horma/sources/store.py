@@ -38,7 +38,7 @@ class Replace:
 
 @dataclass(frozen=True)
 class ReplaceBucketed:
-    """The table is to hold just these rows, in buckets. `TableStore.name_table` makes use of them."""
+    """The table is to hold just these rows, in buckets. Read it by `TableStore.name_table`."""
 
     rows: DataFrame
     buckets: Buckets
@@ -70,7 +70,7 @@ class Upsert:
 
 @dataclass(frozen=True)
 class Accumulate:
-    """These rows, one per `key`, are combined with the stored ones by `measures` such as `F.sum`."""
+    """These rows, one per `key`, are combined with the stored by `measures` such as `F.sum`."""
 
     rows: DataFrame
     key: Sequence[str]
@@ -99,7 +99,7 @@ class TableStore(Mapping[str, DataFrame]):
         self._tables: dict[str, Layout] = {}
         # The number of publications so far, and what jobs have recorded along with their tables.
         self.version: int = self._newest_version() if version is None else version
-        self.notes: Mapping = {}
+        self.notes: dict = {}
         if self.version:
             manifest = json.loads(self._manifests.read_text(_manifest_name(self.version)))
             if manifest.get("format") != MANIFEST_FORMAT:
@@ -129,9 +129,8 @@ class TableStore(Mapping[str, DataFrame]):
         return self._tables[name].since(self._files(name), mark, lowest)
 
     def highest(self, name: str, mark: str) -> int | None:
-        """The highest value of one of the marks of an appended table, without opening any file."""
-        found = (part.highest[mark] for part in self._tables[name].parts) if name in self else ()
-        return max((value for value in found if value is not None), default=None)
+        """An appended table's highest `mark`, from the manifest as far as it is kept there."""
+        return self._tables[name].highest(self._files(name), mark) if name in self else None
 
     def name_table(self, name: str, catalog_name: str) -> DataFrame:
         """Let SQL read a bucketed table by a name, through which Spark knows of its buckets."""
@@ -146,7 +145,7 @@ class TableStore(Mapping[str, DataFrame]):
         writes = {name: partial(self._apply, name, change) for name, change in changes.items()}
         written = run_together(self.spark, writes)
         with self._publishing:
-            version, tables, notes = self.version + 1, self._tables | written, {**self.notes, **notes}
+            version, tables, notes = self.version + 1, self._tables | written, self.notes | notes
             manifest = {
                 "format": MANIFEST_FORMAT,
                 "version": version,
@@ -187,7 +186,8 @@ class TableStore(Mapping[str, DataFrame]):
                 with scratch_scope():
                     rows = settle_as_table(rows)
                     stored = self.lookup(name, rows.select(*key))
-                    return self._apply(name, Upsert(merge_summaries(stored, rows, key, measures), key))
+                    merged = merge_summaries(stored, rows, key, measures)
+                    return self._apply(name, Upsert(merged, key))
             case Compact(), Plain() | Keyed():
                 return table.compacted(files)
         raise TypeError(f"{name} can't take a change of the kind {type(change).__name__}.")

@@ -18,11 +18,12 @@ def test_every_close_stays_as_it_was_through_later_changes_and_compaction(spark,
         (4, 1, "pendiente", "2026-01-05"),
         (5, 1, "Perdido", "2026-01-07"),
     )
+    counts = rows_of("seq stock_id new_quantity changed_at", (3, 1, 0, "2026-01-03"))
     source = tables(
         branch_stock=rows_of("stock_id branch_id quantity", (1, 7, 0), (2, 7, -1), (3, 8, 4)),
         purchase_orders=rows_of("order_id status", (1, "PENDIENTE"), (2, "Pendiente")),
         purchase_lines=rows_of("order_id stock_id quantity", (1, 1, 3), (2, 2, 5), (9, 1, 100)),
-        row_updates=statuses + rows_of("seq stock_id new_quantity changed_at", (3, 1, 0, "2026-01-03")),
+        row_updates=statuses + counts,
     )
     history = StockHistory(spark, source, output)
     feed = history.ledger.source["row_updates"]
@@ -61,6 +62,24 @@ def test_every_close_stays_as_it_was_through_later_changes_and_compaction(spark,
     assert state(6) == (["Pendiente", "Confirmado"], [0, 4, 4], [1, 2, 3])
 
 
+def test_an_update_that_arrives_after_a_later_confirmation_leaves_earlier_days(spark, tables):
+    feed = [(seq, order, "Pendiente", f"2026-01-0{seq}") for seq, order in enumerate([9, 1, 9], 1)]
+    source = tables(
+        **dict.fromkeys(["branch_stock", "purchase_orders", "purchase_lines"], [{}]),
+        row_updates=rows_of("seq order_id new_status changed_at", *feed),
+    )
+    history = StockHistory(spark, source)
+    history.add_updates(history.ledger.source["row_updates"].where("seq != 2"))
+    history.confirm(1, at=datetime(2020, 1, 1))
+    history.add_updates(history.ledger.source["row_updates"])
+    assert sorted_values(history.daily_positions(), "day on_hand pending") == [
+        ("2026-01-01", 1, 1),
+        ("2026-01-02", 1, 1),
+        ("2026-01-03", 2, 1),
+    ]
+    assert sorted_values(history.as_of(date(2026, 1, 1))[ORDERS], "status") == ["Pendiente"]
+
+
 def test_a_feed_in_overlapping_parts_gives_the_history_of_the_whole(spark, small_chain):
     history = StockHistory(spark, small_chain)
     feed = history.ledger.source["row_updates"]

@@ -153,12 +153,13 @@ def test_batches_in_every_range_cost_what_they_change(spark, large_shop, tmp_pat
             follow_status_updates(ledger, tmp_path / "inbox").awaitTermination()
         written = rows_on_disk(output, STOCK) + rows_on_disk(output, ORDERS) - written
         assert written == 2 * 4096 if batch == 0 else 2 * 40 <= written <= 2 * 40 * (batch + 1)
-        assert not [path for path in read if f"/{LOG}/" in path or f"/{HANDLED}/" in path]
-        opened.append(sum(output in path for path in read))
+        assert sum(f"/{STOCK}/" in path for path in read) <= 8 * (layouts.MERGE_PARTS + 2)
+        opened.append(sum(f"/{LOG}/" in path or f"/{HANDLED}/" in path for path in read))
         logs.append(sorted_values(ledger.log, "log_id seq record_id description"))
 
     assert rows_on_disk(output, STOCK) <= 4096 + 3 * 8 * 40
-    assert max(opened[5:]) <= max(opened[:5]) and len(ledger.log.inputFiles()) <= 4
+    # The two logs are opened only to be merged.
+    assert opened == [0, 0, 0, 2 * 4, 0, 0, 0, 2 * 5, 0] and len(ledger.log.inputFiles()) == 2
     assert all(log == logs[-1][: 40 * (batch + 1)] for batch, log in enumerate(logs))
     assert dict(values(ledger.stock.groupBy("quantity").count())) == {1: 4096 - 360, 2: 360}
 
@@ -176,7 +177,8 @@ def test_confirming_the_lowest_and_highest_order_reads_only_their_lines(spark, l
     path = f"{large_shop}/purchase_lines.parquet"
     pq.write_table(pq.read_table(path), path, row_group_size=16)
     ledger = StockLedger(spark, large_shop)
-    movements = ledger.restocks(frame(spark, "order_id long", 0, 4095).withColumns(ledger.by_hand()))
+    confirmations = frame(spark, "order_id long", 0, 4095).withColumns(ledger.by_hand())
+    movements = ledger.restocks(confirmations)
     assert sorted(row.stock_id for row in movements.collect()) == [0, 4095]
     assert rows_scanned(movements) == 2 * 16
 

@@ -76,7 +76,8 @@ def test_a_range_can_be_emptied_and_a_row_needs_its_key(spark, output, monkeypat
     store.publish({"t": Upsert(frame(spark, PAIR, (0, "a"), (1, "b"), (2, "c")), ["key"])})
     with pytest.raises(ValueError, match="no key"):
         store.publish({"t": Upsert(frame(spark, PAIR, (None, "d")), ["key"])})
-    store.publish({"t": Upsert(frame(spark, PAIR), ["key"], removed=frame(spark, "key int", 0, 1, 8))})
+    removed = frame(spark, "key int", 0, 1, 8)
+    store.publish({"t": Upsert(frame(spark, PAIR), ["key"], removed=removed)})
     assert sorted_values(store["t"]) == [(2, "c")]
     assert sorted_values(TableStore(spark, output, version=1)["t"], "key") == [0, 1, 2]
 
@@ -89,8 +90,8 @@ def test_deltas_merges_and_folds_equal_a_dictionary(spark, output, monkeypatch):
     for step in range(10):
         keys = chance.sample(range(-30, 30), 24)
         rows, removed = [(key, str(step)) for key in keys[:14]], keys[12:]
-        change = Upsert(frame(spark, PAIR, *rows), ["key"], removed=frame(spark, "key int", *removed))
-        store.publish({"t": change})
+        gone = frame(spark, "key int", *removed)
+        store.publish({"t": Upsert(frame(spark, PAIR, *rows), ["key"], removed=gone)})
         expected = {key: expected[key] for key in expected.keys() - removed} | dict(rows)
         reader = TableStore(spark, output)
         assert sorted_values(reader["t"]) == sorted(expected.items())
