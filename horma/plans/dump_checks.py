@@ -17,7 +17,8 @@ from horma.sources.text_files import landed_lines, unpack_landed
 def ingest_dump_tuples(spark: SparkSession, source: Source) -> DataFrame:
     """Every tuple of the landed dump as text fields with its origin, and a row per broken line."""
     lines = read_dump(spark, unpack_landed(open_tables(spark, source), "dump"))
-    return insert_tuples(lines).withColumn("tuple_no", F.expr("int(tuple_no)")).drop("broken_line")
+    tuples = insert_tuples(lines).where("broken_line IS NULL OR tuple_no = 0").drop("broken_line")
+    return tuples.withColumn("tuple_no", F.col("tuple_no").cast("int"))
 
 
 def check_domains(spark: SparkSession, source: Source) -> DataFrame:

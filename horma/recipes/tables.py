@@ -13,10 +13,11 @@ from horma.operators.rows import constants
 from horma.operators.updates import add_from, update_where
 from horma.plans import facts
 from horma.sources import dump
+from horma.sources.dump_files import read_dump
 from horma.sources.dump_schema import DUMP
 from horma.sources.retail import RETAIL, Source, open_tables
 from horma.sources.store import Append, Output, TableStore
-from horma.sources.text_files import landed_lines
+from horma.sources.text_files import landed_lines, unpack_landed
 
 
 def all_receipts(spark: SparkSession, source: Source) -> DataFrame:
@@ -25,8 +26,9 @@ def all_receipts(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def dump_customers(spark: SparkSession, source: Source) -> DataFrame:
-    """A dump's inserts as typed rows: its customers."""
-    return dump.read_table(landed_lines(open_tables(spark, source), "dump"), "clientes")
+    """A dump's inserts as typed rows: its customers, from files with lines of any length."""
+    lines = read_dump(spark, unpack_landed(open_tables(spark, source), "dump"))
+    return dump.read_table(lines, "clientes")
 
 
 def publish_price_list(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:

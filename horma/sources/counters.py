@@ -6,10 +6,11 @@ id to give out. It stays above every id that its table has ever held, also after
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from horma.operators.rows import stack
+from horma.sources.dump import INSERT
 from horma.sources.dump_schema import DUMP
 from horma.sources.schema import ID, Tables
 from horma.sources.store import TableStore
@@ -53,12 +54,14 @@ def furthest(*counters: Counters) -> Counters:
 
 def _declared(lines: DataFrame) -> DataFrame:
     """Each AUTO_INCREMENT value among a table's options, with the table created last before it."""
-    created, value = (
-        F.nullif(F.regexp_extract("line", pattern, 1), F.lit("")) for pattern in (_CREATE, _DECLARED)
-    )
-    table = F.last("created", ignorenulls=True).over(Window.partitionBy("file_name").orderBy("line_no"))
+
+    def found(pattern: str) -> Column:
+        return F.nullif(F.regexp_extract("line", pattern, 1), F.lit(""))
+
+    so_far = Window.partitionBy("file_name").orderBy("line_no")
     return (
-        lines.withColumns({"created": created, "value": value})
+        lines.where(~F.col("line").startswith(INSERT))
+        .withColumns({"created": found(_CREATE), "value": found(_DECLARED)})
         .dropna("all", subset=["created", "value"])
-        .select(table, F.col("value").try_cast("bigint"))
+        .select(F.last("created", ignorenulls=True).over(so_far), F.col("value").try_cast("bigint"))
     )

@@ -54,7 +54,8 @@ def insert_tuples(
 
     A broken insert line gives a single row with `tuple_no` 0 and its text as `broken_line`.
     With `table`, the tuples of other tables are skipped. With `named_columns`, lines must list
-    their columns, which come as `columns`. The lines may also be those of `dump_files.read_dump`.
+    their columns, which come as `columns`. The lines may also be those of `dump_files.read_dump`;
+    where that gives a broken line in several rows, its text goes on under `tuple_no` 1 and up.
     """
     line, are_short = F.col("line"), "tuples_before" in lines.columns
     if not are_short:
@@ -65,7 +66,7 @@ def insert_tuples(
     if named_columns:
         listed = F.regexp_extract(line, _COLUMN_LIST, 0)
         heading["columns"] = F.regexp_extract_all(listed, F.lit(NAME), 1)
-    inserts = lines.where(line.startswith(INSERT)).withColumns(
+    inserts = lines.where(line.startswith(INSERT) | F.col("is_broken")).withColumns(
         {**heading, "broken_line": F.when(~well_formed, line)}
     )
     is_whole = F.col("broken_line").isNull()

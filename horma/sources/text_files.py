@@ -23,8 +23,8 @@ BYTE_ORDER_MARK = "\ufeff"
 
 def split_lines(files: DataFrame) -> DataFrame:
     """The lines of a table of `file_name` and `content`."""
-    content = F.col("content")
-    text = F.when(content.startswith(BYTE_ORDER_MARK), F.substr(content, F.lit(2))).otherwise(content)
+    is_marked = F.col("content").startswith(BYTE_ORDER_MARK)
+    text = F.when(is_marked, F.substr("content", F.lit(2))).otherwise(F.col("content"))
     return files.select("file_name", F.posexplode(F.split(text, "\n"))).select(
         "file_name",
         (F.col("pos") + 1).alias("line_no"),
@@ -57,7 +57,9 @@ def read_lines(spark: SparkSession, folder: str | os.PathLike) -> DataFrame:
     )
 
 
-def read_records(reader: DataFrameReader | DataStreamReader, path: str, separator: str) -> DataFrame:
+def read_records(
+    reader: DataFrameReader | DataStreamReader, path: str, separator: str
+) -> DataFrame:
     """Each `value` between separators, with its file's `path` and the start of its `block`."""
     return reader.text(path, lineSep=separator, recursiveFileLookup=True).selectExpr(
         "_metadata.file_path AS path", "_metadata.file_block_start AS block", "value"

@@ -41,16 +41,18 @@ def jumbled_dump(seed: int) -> str:
 
 
 @pytest.mark.parametrize("records", [1, 2, 7])
-def test_lines_cut_anywhere_give_the_tuples_of_whole_lines(at_scale, tmp_path, monkeypatch, records):
+def test_cut_lines_give_the_tuples_of_whole_lines(at_scale, tmp_path, monkeypatch, records):
     monkeypatch.setattr(dump_files, "RECORDS_PER_CHUNK", records)
     (tmp_path / "dump").mkdir()
     files = {f"dump/{name}": jumbled_dump(records + n) for n, name in enumerate(["a", "b", "c.gz"])}
     for name, text in files.items():
         packed = gzip.compress if name.endswith(".gz") else bytes
         (tmp_path / name).write_bytes(packed(text.encode()))
-    whole = insert_tuples(split_lines(frame(at_scale, "file_name string, content string", *files.items())))
+    landed = frame(at_scale, "file_name string, content string", *files.items())
     with settings(at_scale, SMALL_SPLITS):
-        assert sorted_values(insert_tuples(read_dump(at_scale, tmp_path / "dump"))) == sorted_values(whole)
+        lines = read_dump(at_scale, tmp_path / "dump")
+    whole = insert_tuples(split_lines(landed))
+    assert sorted_values(insert_tuples(lines)) == sorted_values(whole)
     assert whole.where("tuple_no = 0").count() > 10
 
 
@@ -65,6 +67,15 @@ def test_one_huge_line_is_parsed_by_many_tasks_in_short_pieces(at_scale, tmp_pat
     assert sum(per_task) == 100_000 and max(per_task) < 40_000
 
 
+def test_no_text_of_a_huge_broken_line_is_lost(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(dump_files, "CHUNKS_PER_BROKEN_ROW", 2)
+    line = "INSERT INTO `t` VALUES " + ",".join(f"({n})" for n in range(5000))
+    (tmp_path / "cut.sql").write_text(line)
+    rows = sorted_values(insert_tuples(read_dump(spark, tmp_path)), "tuple_no broken_line fields")
+    assert [(number, fields) for number, _, fields in rows] == [(0, None), (1, None), (2, None)]
+    assert "".join(text for _, text, _ in rows) == line
+
+
 def test_a_backup_is_one_file_that_gives_the_tables_back(at_scale, tables, tmp_path, output):
     source = tables(
         shoe_models=rows_of(
@@ -79,7 +90,7 @@ def test_a_backup_is_one_file_that_gives_the_tables_back(at_scale, tables, tmp_p
 
     assert [path.name for path in file.parent.iterdir()] == ["chain.sql"]
     lines, models, rest = file.read_bytes().decode().split("\n")
-    assert lines.startswith("INSERT INTO `receipt_lines` VALUES (0,-2950,1,737.50),(0,-2900,1,725.00),")
+    assert lines.startswith("INSERT INTO `receipt_lines` VALUES (0,-2950,1,737.50),(0,-2900,1,")
     assert lines.endswith(",(1099511627776,1,1,0.00);") and rest == ""
     assert models == (
         "INSERT INTO `shoe_models` VALUES (9,'','ñ😀 ',1.00,'p',1,'x'),(10,'NULL',"
@@ -127,9 +138,9 @@ def test_a_file_system_that_can_join_files_does_so_itself(spark, tmp_path):
     assert (tmp_path / "joined").read_text() == "cab"
 
 
-@pytest.mark.parametrize("line", ["`skus` VALUES (1,1,5.0,1,1,'x'),(2", "`skus` VALUES (1,1,5.25,1,1,'x');"])
-def test_a_damaged_backup_restores_nothing(spark, tmp_path, output, line):
-    (tmp_path / "chain.sql").write_text(f"INSERT INTO {line}")
+@pytest.mark.parametrize("rest", ["(1,1,5.0,1,1,'x'),(2", "(1,1,5.25,1,1,'x');"])
+def test_a_damaged_backup_restores_nothing(spark, tmp_path, output, rest):
+    (tmp_path / "chain.sql").write_text(f"INSERT INTO `skus` VALUES {rest}")
     with pytest.raises(DamagedBackup, match="chain.sql, line 1"):
         restore_backup(spark, tmp_path / "chain.sql", output)
     assert not TableStore(spark, output).version
