@@ -2,7 +2,8 @@
 
 A text that fits a pattern holds each of the pattern's literal stretches, and so each trigram of
 those. Every text is listed under its trigrams, and a pattern is tried only on the texts listed
-under its rarest one. Stretches of one or two characters use lists of their own length.
+under its rarest one. Shorter stretches use lists of their own length. Longer ones use longer grams,
+since there are only so many trigrams, and their lists grow with the table.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from horma.runtime import settle_as_table
 
-GRAM = 3
+GRAM_LENGTHS = (1, 2, 3, 5, 8)
 
 _LITERAL_STRETCH = r"(?s)(?:\\.|[^%_\\])++"
 
@@ -45,15 +46,17 @@ def like_join(patterns: DataFrame, texts: DataFrame) -> DataFrame:
 def candidates(patterns: DataFrame, texts: DataFrame) -> DataFrame:
     """Each `pattern` with every `text` that holds its rarest gram."""
     text, stretch = F.col("text"), F.col("stretch")
-    of_text = F.concat(*[_grams(text, F.lit(length)) for length in range(1, GRAM + 1)])
+    stretches = F.regexp_extract_all("pattern", F.lit(_LITERAL_STRETCH), 0)
+    longest = F.greatest(*[F.when(F.length(stretch) >= each, each) for each in GRAM_LENGTHS])
     wanted = settle_as_table(
         patterns.toDF("pattern")
         .distinct()
-        .withColumn("stretch", F.explode(F.regexp_extract_all("pattern", F.lit(_LITERAL_STRETCH), 0)))
+        .withColumn("stretch", F.explode(stretches))
         .withColumn("stretch", F.regexp_replace(stretch, r"(?s)\\(.)", "$1"))
-        .select("pattern", F.explode(_grams(stretch, F.least(F.length(stretch), F.lit(GRAM)))))
-        .toDF("pattern", "gram")
+        .select("pattern", F.explode(_grams(stretch, longest)).alias("gram"))
     )
+    (lengths,) = wanted.agg(F.collect_set(F.length("gram"))).first()
+    of_text = F.concat(*[_grams(text, F.lit(each)) for each in lengths or GRAM_LENGTHS[-1:]])
     postings = settle_as_table(
         texts.toDF("text").distinct().select(text, F.explode(of_text).alias("gram"))
     )

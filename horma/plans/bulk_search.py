@@ -27,7 +27,8 @@ def answer_searches(db: Tables, requests: DataFrame) -> DataFrame:
     columns, but equal ones are answered only once.
     """
     patterns = {
-        name: containing(fold_letters(F.col(part).cast("string"))) for part, name in _PATTERNS.items()
+        name: containing(fold_letters(F.col(part).cast("string")))
+        for part, name in _PATTERNS.items()
     }
     asked = settle_as_table(requests.withColumns(patterns))
     searches = settle_as_table(asked.select(*patterns).dropna().distinct())
@@ -52,7 +53,7 @@ def answer_searches(db: Tables, requests: DataFrame) -> DataFrame:
 
 
 def _shelves(db: Tables) -> DataFrame:
-    """The stock by searchable model name, color and size, with an entry for each of its branches."""
+    """The stock by searchable model name, color and size, with an entry for each branch."""
     shoes = facts.catalog(db).select(
         "sku_id",
         fold_letters("model").alias("model"),

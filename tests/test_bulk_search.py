@@ -30,7 +30,7 @@ def answer(rows: list[tuple]) -> tuple:
 
 
 def shop(spark, stock: list[tuple]) -> dict:
-    """Tables with a model, a SKU and a stock row for each name, color, size, branch and quantity."""
+    """A model, a SKU and a stock row for each name, color, size, branch and quantity."""
     rows = frame(
         spark,
         "sku_id long, name string, color string, size string, branch_id long, quantity int",
@@ -38,7 +38,7 @@ def shop(spark, stock: list[tuple]) -> dict:
     )
     return {
         "shoe_models": rows.selectExpr("sku_id AS model_id", "name", "1 AS list_price"),
-        "skus": rows.selectExpr("sku_id", "sku_id AS model_id", "color", "size::DECIMAL(3, 1) AS size"),
+        "skus": rows.selectExpr("sku_id", "sku_id model_id", "color", "size::DECIMAL(3, 1) size"),
         "branch_stock": rows.select("sku_id", "branch_id", "quantity"),
     }
 
@@ -87,5 +87,6 @@ def test_a_hundred_thousand_searches_try_few_names_each(spark):
     assert sorted_values(found, "request matches pairs branch_ids") == [
         (n, *answer(holders.get(text, []))) for n, text in enumerate(wanted)
     ]
-    tried = candidates(asked.select(containing(F.col("model"))), frame(spark, "name string", *names))
+    patterns = asked.select(containing(F.col("model")))
+    tried = candidates(patterns, frame(spark, "name string", *names))
     assert tried.count() < 10 * len(wanted)
