@@ -10,12 +10,15 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from horma.catalog import queries
-from horma.jobs import edits
+from horma.jobs import backup, corrections, edits
 from horma.jobs.census import load_census
-from horma.jobs.ledger import StockLedger
+from horma.jobs.customer_import import import_into_dump
+from horma.jobs.history import StockHistory
+from horma.jobs.ledger import LOG, ORDERS, STOCK, StockLedger
 from horma.jobs.repair import repair_dump
 from horma.jobs.reporting import publish_dump_reports
 from horma.jobs.restore import append_orders, restore_dump
+from horma.plans.bulk_search import answer_searches
 from horma.plans.geography import register_address_lookup
 from horma.plans.products import register_product_stats
 from horma.plans.search import register_stock_search
@@ -36,6 +39,7 @@ _PARSERS = {
     date: date.fromisoformat,
     datetime: datetime.fromisoformat,
 }
+_CORRECTIONS = ("receipts", "lines", "deleted_receipts", "deleted_lines")
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -69,7 +73,50 @@ def _restore(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _append_orders(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Append a folder of new purchase orders to a restored database."""
-    return append_orders(read_lines(spark, args.folder), TableStore(spark, args.output))
+    lines = read_lines(spark, args.folder)
+    return append_orders(lines, TableStore(spark, args.output), args.by_counter)
+
+
+def _import_customers(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Import customer records into a database, which is first restored if it isn't there yet."""
+    deleted = args.delete and spark.read.parquet(args.delete)
+    records = spark.read.parquet(args.records)
+    return import_into_dump(spark, args.folder, deleted, records, args.output)
+
+
+def _backup(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Back the chain's tables up as one SQL dump file."""
+    backup.write_backup(spark, open_inputs(spark, args.input), args.file)
+
+
+def _restore_backup(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Restore the chain's tables from a backup file, and count their rows."""
+    return backup.restore_backup(spark, args.file, args.output).groupBy("table_name").count()
+
+
+def _search(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Answer a table of stock searches."""
+    return answer_searches(open_inputs(spark, args.input), spark.read.parquet(args.requests))
+
+
+def _correct_sales(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Apply deleted or corrected sales to the product statistics, which are made on first use."""
+    store = TableStore(spark, args.output)
+    corrections.summarize_sales(open_inputs(spark, args.input), store)
+    paths = {part: getattr(args, part) for part in _CORRECTIONS}
+    given = {part: spark.read.parquet(path) for part, path in paths.items() if path}
+    corrections.apply_corrections(store, corrections.Corrections(args.label, **given))
+    return store[corrections.STATS].drop("days")
+
+
+def _as_of(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Show a table of a stock ledger as it stood at the close of a day."""
+    return StockHistory(spark, {}, args.folder).as_of(args.day)[args.table]
+
+
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rewrite the tables of an output folder with the same rows in fewer files."""
+    TableStore(spark, args.folder).compact()
 
 
 def _repair(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -149,6 +196,7 @@ def _parser() -> argparse.ArgumentParser:
     for name, command in {
         "restore": _restore,
         "append-orders": _append_orders,
+        "import-customers": _import_customers,
         "repair": _repair,
         "delete": _delete,
         "rekey": _rekey,
@@ -162,6 +210,17 @@ def _parser() -> argparse.ArgumentParser:
             load.add_argument("requests", help=f"CSV file with a header and the columns {columns}")
         if command is _report_dump:
             load.add_argument("--as-of", type=date.fromisoformat, help="default: today")
+        if command is _append_orders:
+            load.add_argument("--by-counter", action="store_true", help="reuse no deleted id")
+        if command is _import_customers:
+            load.add_argument("records", help="Parquet table of customer records")
+            load.add_argument("--delete", help="Parquet table of the cliente_id to delete first")
+
+    _add_upkeep(commands)
+
+    search = _add_command(commands, "search", _search)
+    search.add_argument("requests", help="Parquet table with the columns model, color and size")
+    _add_input(search)
 
     sql = _add_command(commands, "sql", _sql)
     sql.add_argument("statement")
@@ -183,6 +242,30 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _add_upkeep(commands) -> None:
+    saving = _add_command(commands, "backup", _backup)
+    saving.add_argument("file", help="the dump file to write or replace")
+    _add_input(saving)
+
+    restoring = _add_command(commands, "restore-backup", _restore_backup)
+    restoring.add_argument("file", help="the dump file to read")
+    restoring.add_argument("--output", required=True, help="folder to publish the tables in")
+
+    correcting = _add_command(commands, "correct-sales", _correct_sales)
+    correcting.add_argument("label", help="a name for this increment; each is applied once")
+    for part in _CORRECTIONS:
+        correcting.add_argument("--" + part.replace("_", "-"), help="Parquet table of such rows")
+    correcting.add_argument("--output", required=True, help="folder that keeps the statistics")
+    _add_input(correcting)
+
+    past = _add_command(commands, "as-of", _as_of)
+    past.add_argument("folder", help="the ledger's output folder")
+    past.add_argument("table", choices=[ORDERS, STOCK, LOG])
+    past.add_argument("day", type=date.fromisoformat)
+
+    _add_command(commands, "compact", _compact).add_argument("folder", help="an output folder")
+
+
 def _add_command(commands, name: str, command: Callable, about: Callable | None = None):
     """Add a command that gives a DataFrame, described by its own docstring or that of `about`."""
     about = about or command

@@ -42,6 +42,30 @@ def test_sql_over_a_restored_dump(spark, tmp_path, output, capsys):
     assert "Sol 12 Int.B, Alba, CP 01000, Lago, Centro" in capsys.readouterr().out
 
 
+def test_backing_up_and_working_on_the_restored_tables(spark, tables, tmp_path, output):
+    source = tables(
+        **dict.fromkeys(["shoe_models", "skus", "branch_stock", "receipts", "receipt_lines"], [{}]),
+        **dict.fromkeys(["purchase_orders", "purchase_lines"], [{}]),
+    )
+    given, file, ledger = (str(tmp_path / name) for name in ("given", "all.sql", "ledger"))
+    spark.sql("SELECT 1L sale_id, 'X' model, '' color, '5' size").write.parquet(given)
+
+    def saved(*arguments: str):
+        main([*arguments, "--save", result := str(tmp_path / arguments[0])])
+        return spark.read.parquet(result)
+
+    main(["backup", file, "--input", source])
+    main(["restore-backup", file, "--output", output])
+    assert values(saved("search", given, "--input", output), "pairs branch_ids") == [(1, [1])]
+    purge = ["purge", "--deleted-receipts", given, "--output", str(tmp_path / "stats")]
+    assert values(saved("correct-sales", *purge, "--input", output), "units") == [0]
+    confirm = ["confirm_pending_orders", "--at", "2026-01-02", "--input", output]
+    main(["run", *confirm, "--output", ledger])
+    main(["compact", ledger])
+    earlier = saved("as-of", ledger, "purchase_orders", "2026-01-01")
+    assert values(earlier, "status") == ["Pendiente"]
+
+
 def test_following_an_inbox(spark, tmp_path, output):
     inbox = tmp_path / "inbox"
     deliver(inbox, "receipts", [{}])
