@@ -8,7 +8,7 @@ import pytest
 
 from horma.cli import main, open_inputs
 from horma.functions.text import fold_constant
-from horma.jobs import edits, repair
+from horma.jobs import edits, housekeeping, repair
 from horma.jobs.deletes import delete_model_restrict
 from horma.jobs.reporting import dump_report_run, publish_dump_reports, published_reports
 from horma.operators.constraints import verify_keys
@@ -95,6 +95,56 @@ def test_deleting_named_rows(spark, dump, output):
     assert values(store["detalle_ventas"]) == [(1, 1, 3, "50.00")]
 
 
+def landed(tables, **inserts: str) -> str:
+    text = "".join(f"INSERT INTO `{name}` VALUES {rows};\n" for name, rows in inserts.items())
+    return tables(landing_files=rows_of("file_name content", ("dump/all.sql", text)))
+
+
+def test_the_purge_asks_for_what_is_idle_and_says_what_became_of_it(spark, tables):
+    sales = [(1, "2025-10-02", 1, 1), (2, "2025-10-01", 2, 1), (3, "2025-01-01", 1, 2)]
+    source = landed(
+        tables,
+        direcciones=SHOP["direcciones"],
+        clientes=",".join(f"({n},{PERSON},{n},'','F','{n}')" for n in (1, 2, 3)),
+        vendedores=f"(1,{PERSON},1,1,'','1',1),(2,{PERSON},1,4,'','2',1)",
+        proveedores="(7,'Piel',1,'','')",
+        pedidos="(1,7,'2025-12-01','Cancelado')",
+        modelos="(1,'Bota','',30,NULL,1),(2,'Tenis','',1,NULL,1)",
+        inventario="(1,1,1,1),(2,1,2,1)",
+        ventas=",".join("({},'{}','10:00:00',1,{},{})".format(*sale) for sale in sales),
+        detalle_ventas="(3,1,1,1)",
+    )
+    assert sorted_values(housekeeping.dump_delete_rows(spark, source)) == [
+        ("clientes", "2", True, False, 1),
+        ("clientes", "3", True, True, 0),
+        ("detalle_ventas", "3,1", False, True, 0),
+        ("direcciones", "2", True, False, 1),
+        ("direcciones", "3", True, True, 0),
+        ("direcciones", "4", True, False, 1),
+        ("inventario", "2", False, True, 0),
+        ("modelos", "1", True, False, 1),
+        ("modelos", "2", True, True, 0),
+        ("vendedores", "2", True, True, 0),
+        ("ventas", "3", False, True, 0),
+    ]
+
+
+def test_closing_gaps_moves_each_row_to_its_rank_where_it_may(spark, tables):
+    source = landed(
+        tables,
+        marcas="(2,'Sol'),(5,'Mar')",
+        modelos="(7,'Bota','',30,NULL,2)",
+        clientes=f"(4,{PERSON},3,'','F','')",
+        ventas="(1,'2025-01-01','10:00:00',1,4,9)",
+    )
+    assert sorted_values(housekeeping.dump_rekey_rows(spark, source)) == [
+        ("clientes", 4, 1, "blocked", 4, [3], 1),
+        ("marcas", 2, 1, "changed", 1, [], 1),
+        ("marcas", 5, 2, "taken", 5, [], 0),
+        ("modelos", 7, 1, "changed", 1, [1], 0),
+    ]
+
+
 def test_an_offer_keeps_a_model_of_a_restored_dump(spark, dump, output):
     edits.delete_from_dump(spark, dump, [], output)
     outcome = delete_model_restrict(spark, open_inputs(spark, [output]))
