@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 # Letters with a built-in accent all lie below the CJK ideographs. Then come the Latin ligatures
 # and the full-width letters.
 _CHARACTERS = "".join(map(chr, [*range(0x3100), *range(0xFB00, 0xFB07), *range(0xFF41, 0xFF5B)]))
-_ALPHABETS = ("LATIN", "GREEK", "CYRILLIC", "MODIFIER", "FULLWIDTH", "FEMININE", "MASCULINE", "MICRO")
+_ALPHABETS = tuple("LATIN GREEK CYRILLIC MODIFIER FULLWIDTH FEMININE MASCULINE MICRO".split())
 _OTHER_CAPITAL = r"[\p{IsUppercase}\p{IsTitlecase}&&[^\x00-\xff]]"
 
 # What the Unicode collation makes of letters that Unicode doesn't decompose that way.
@@ -101,7 +101,8 @@ def _plain_letter(letter: str) -> str:
 
 def _unmarked(text: str, form: str) -> str:
     parts = unicodedata.normalize(form, text)
-    return unicodedata.normalize("NFC", "".join(c for c in parts if unicodedata.category(c)[0] != "M"))
+    unmarked = "".join(each for each in parts if not unicodedata.category(each).startswith("M"))
+    return unicodedata.normalize("NFC", unmarked)
 
 
 @cache

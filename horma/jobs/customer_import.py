@@ -68,8 +68,8 @@ def dump_import_customers(spark: SparkSession, source: Source, output: Output =
     db, store = open_tables(spark, source), TableStore(spark, output)
     if not store.version:
         restore_lines(landed_lines(db, "dump"), store)
-    known = stack(store[name].select("cliente_id") for name in ("ventas", IMPORTED) if name in store)
-    idle = store["clientes"].join(known.distinct(), "cliente_id", "left_anti")
+    wanted = [store[name].select("cliente_id") for name in ("ventas", IMPORTED) if name in store]
+    idle = store["clientes"].join(stack(wanted).distinct(), "cliente_id", "left_anti")
     return import_customers(store, shopper_records(db), idle)
 
 
@@ -99,7 +99,7 @@ def import_customers(
     with scratch_scope():
         as_text = [F.col(value).cast("string") for value in VALUES]
         records = settle_as_table(records.select(F.col("customer_id").cast("bigint"), *as_text))
-        if not records.groupBy("customer_id").count().where("count > 1 OR customer_id IS NULL").isEmpty():
+        if records.agg(F.count("*") > F.count_distinct("customer_id")).first()[0]:
             raise ValueError("Every record needs a customer_id of its own.")
         removed, blocked = _deletes(store, deleted)
         remaining = store["clientes"].join(removed, "cliente_id", "left_anti")
@@ -204,14 +204,14 @@ def _with_ids(
     is_incomplete = F.greatest(*[F.col(column).isNull() for column in table.unique_key])
 
     def key(owner: Column) -> Column:
-        return F.struct(*parts, F.when(is_incomplete, owner).alias("owner")).alias("key")
+        distinction = F.when(is_incomplete, owner.cast("bigint")).alias("owner")
+        return F.struct(*parts, distinction).alias("key")
 
     wanted = records.select("customer_id", F.struct("*").alias("record"), *values)
     wanted = settle_as_table(wanted.select("*", key(F.col("customer_id"))))
-    lowest = existing.groupBy(key(F.lit(None).cast("bigint"))).agg(F.min(id_column).alias(id_column))
-    firsts = settle_as_table(
-        wanted.groupBy("key").agg(F.min("customer_id").alias("customer_id")).join(lowest, "key", "left")
-    )
+    lowest = existing.groupBy(key(F.lit(None))).agg(F.min(id_column).alias(id_column))
+    firsts = wanted.groupBy("key").agg(F.min("customer_id").alias("customer_id"))
+    firsts = settle_as_table(firsts.join(lowest, "key", "left"))
     makers = wanted.join(firsts.where(F.col(id_column).isNull()), "customer_id", "left_semi")
     made = number_rows(makers.drop("record"), id_column, ["customer_id"], after=next_id - 1)
     ids = stack(rows.select("key", id_column) for rows in (firsts.dropna(subset=id_column), made))

@@ -72,9 +72,10 @@ def test_european_letters_have_one_key_exactly_if_the_collation_calls_them_equal
     letters = [chr(n) for n in blocks if chr(n).isalpha()]
     spellings = [unicodedata.normalize("NFD", each) for each in letters]
     pairs = map("".join, product(string.ascii_lowercase, repeat=2))
-    rows = frame(spark, "text string", *{*letters, *spellings, *map(fold_constant, letters), *pairs})
+    texts = {*letters, *spellings, *map(fold_constant, letters), *pairs}
+    rows, members = frame(spark, "text string", *texts), F.sort_array(F.collect_list("text"))
     by_key, by_collation = (
-        sorted_values(rows.groupBy(key).agg(F.sort_array(F.collect_list("text")).alias("all")), "all")
+        sorted_values(rows.groupBy(key).agg(members.alias("members")), "members")
         for key in (fold("text").alias("key"), F.collate("text", "UNICODE_CI_AI"))
     )
     assert by_key == by_collation

@@ -7,7 +7,14 @@ from decimal import Decimal
 
 import pytest
 
-from horma.jobs.corrections import LINES, RECEIPTS, STATS, Corrections, apply_corrections, summarize_sales
+from horma.jobs.corrections import (
+    LINES,
+    RECEIPTS,
+    STATS,
+    Corrections,
+    apply_corrections,
+    summarize_sales,
+)
 from horma.jobs.tickets import name_sales, store_sale_tickets
 from horma.plans.products import product_sales_stats
 from horma.sources import layouts
@@ -29,7 +36,8 @@ FIGURES = "sku_id units sales first_sale last_sale"
 
 
 def test_stored_sales_and_lines_meet_without_an_exchange(at_scale, small_chain, output):
-    assert "Exchange" not in executed_plan(store_sale_tickets(at_scale, small_chain, output, buckets=4))
+    tickets = store_sale_tickets(at_scale, small_chain, output, buckets=4)
+    assert "Exchange" not in executed_plan(tickets)
     joined = at_scale.sql(
         "SELECT sale_id, sum(subtotal) FROM stored_receipts JOIN stored_receipt_lines"
         " USING (sale_id) GROUP BY sale_id"
@@ -61,7 +69,8 @@ def receipts_of(spark, dates: dict):
 
 
 def lines_of(spark, quantities: dict):
-    return frame(spark, RETAIL[LINES].ddl, *[(*key, n, Decimal(1)) for key, n in quantities.items()])
+    rows = [(*key, quantity, Decimal(1)) for key, quantity in quantities.items()]
+    return frame(spark, RETAIL[LINES].ddl, *rows)
 
 
 def test_random_corrections_equal_a_new_summary(spark, output):
@@ -81,8 +90,8 @@ def test_random_corrections_equal_a_new_summary(spark, output):
         return sku, sum(own.values()), len(own), min(days, default=None), max(days, default=None)
 
     dates, lines = some_dates(70), some_lines(70)
-    skus = frame(spark, "sku_id long", *range(20))
-    summarize_sales({"skus": skus, RECEIPTS: receipts_of(spark, dates), LINES: lines_of(spark, lines)}, store)
+    sales = {RECEIPTS: receipts_of(spark, dates), LINES: lines_of(spark, lines)}
+    summarize_sales({"skus": frame(spark, "sku_id long", *range(20)), **sales}, store)
     for step in range(3):
         new_dates, new_lines = some_dates(6), some_lines(8)
         gone_sales, gone_lines = chance.sample(range(40), 9), chance.sample(sorted(lines), 6)
@@ -103,9 +112,10 @@ def test_random_corrections_equal_a_new_summary(spark, output):
 
 def test_a_correction_reads_its_own_sales_and_counts_once(spark, tables, output, monkeypatch):
     monkeypatch.setattr(layouts, "RANGE_BITS", 4)
+    days = [date(2025, 1, 1) + timedelta(n) for n in range(64)]
     source = tables(
         skus=rows_of("sku_id", *range(8)),
-        receipts=rows_of("sale_id sale_date", *[(n, date(2025, 1, 1) + timedelta(n)) for n in range(64)]),
+        receipts=rows_of("sale_id sale_date", *enumerate(days)),
         receipt_lines=rows_of("sale_id sku_id", *[(n, n % 8) for n in range(64)]),
     )
     store, read = TableStore(spark, output), set()
@@ -113,12 +123,12 @@ def test_a_correction_reads_its_own_sales_and_counts_once(spark, tables, output,
     purge = Corrections("purge", deleted_receipts=frame(spark, "sale_id long", 63))
     with stopping_at(2), pytest.raises(InterruptedError):
         apply_corrections(store, purge)
-    assert values(store[STATS].where("sku_id = 7"), FIGURES) == [(7, 8, 8, "2025-01-08", "2025-03-05")]
+    assert sorted_values(store[STATS], FIGURES)[7] == (7, 8, 8, "2025-01-08", "2025-03-05")
 
     written = rows_on_disk(output, STATS)
     with before_storing(lambda rows: read.update(rows.inputFiles())):
         apply_corrections(store, purge)
-    assert values(store[STATS].where("sku_id = 7"), FIGURES) == [(7, 7, 7, "2025-01-08", "2025-02-25")]
+    assert sorted_values(store[STATS], FIGURES)[7] == (7, 7, 7, "2025-01-08", "2025-02-25")
     sales_read = [path for path in read if "/receipt" in path]
     assert len(sales_read) == 2 and all("key_range=3" in path for path in sales_read)
     assert rows_on_disk(output, STATS) == written + 1
