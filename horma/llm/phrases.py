@@ -10,7 +10,7 @@ bounded size that says since which step a phrase has been frequent. Phrases that
 can start a counter sooner or in vain, but never change a count.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from horma.llm.frames import in_lots
-from horma.runtime import rolling_table, settle_as_table
+from horma.runtime import rolling_table, scratch_scope, settle_as_table
 
 UNKNOWN_LANGUAGE = "und"
 
@@ -37,15 +37,9 @@ _NEVER = 255
 _BYTES_PER_SLOT = 32
 _BITMAP_BITS = 32_768
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
-_COUNTER = pa.schema(
-    {
-        "lang": pa.string(),
-        "phrase": pa.string(),
-        "words": pa.int16(),
-        "since": pa.int16(),
-        "count": pa.int64(),
-    }
-)
+
+# A counter's key is its phrase, a line feed and its language: one column shuffles much faster.
+_COUNTER = pa.schema({"key": pa.string(), "since": pa.int16(), "count": pa.int64()})
 
 
 @dataclass(frozen=True)
@@ -76,49 +70,59 @@ def frequent_phrases(docs: DataFrame, mining: Mining) -> DataFrame:
     null or empty `text` has no words, and repeated rows all count. Other columns are ignored, and
     no documents give no rows.
     """
-    shards = settle_as_table(
-        docs.where(F.col("text") != "").select(
+    store = rolling_table()
+    with scratch_scope():
+        texts = docs.where(F.col("text") != "").select(
             F.coalesce("lang", F.lit(UNKNOWN_LANGUAGE)).alias("lang"),
             F.col("text").cast("binary"),
             F.octet_length("text").alias("bytes"),
             F.pmod(F.xxhash64("doc_id", "text"), F.lit(mining.shards)).alias("shard"),
-        ),
-        partition_by="shard",
-        compression="zstd",
-    )
+        )
+        shards = settle_as_table(texts, partition_by="shard", compression="zstd")
+        return store(_as_phrases(_in_rounds(shards, mining, store)).drop("since"))
+
+
+def _in_rounds(shards: DataFrame, mining: Mining, store: Callable) -> DataFrame:
+    """Scan shard after shard until no counter runs, and return the frequent ones."""
     (size,) = shards.agg(F.zeroifnull(F.sum("bytes"))).first()
     frequent_since = np.full(min(size // _BYTES_PER_SLOT + 1, mining.max_slots), _NEVER, np.uint8)
-
-    store, counters = rolling_table(), None
-    step = last_start = 0
+    counters, step, last_start = None, 0, 0
     while step < last_start + mining.shards:
-        table = docs.sparkSession.sparkContext.broadcast(frequent_since)
+        table = shards.sparkSession.sparkContext.broadcast(frequent_since)
         texts = shards.where(F.col("shard") == step % mining.shards).select("lang", "text")
         seen = texts.mapInArrow(partial(_count, table, step, mining), from_arrow_schema(_COUNTER))
         counters = store(_advanced(counters, seen, step, mining))
         table.destroy()
         step += 1
 
-        risen = counters.where(F.col("has_risen") & F.col("words").between(1, mining.max_words - 1))
-        opened = _slots_of(risen, len(frequent_since)) & (frequent_since == _NEVER)
+        have_run = counters.where(F.col("since") + mining.shards >= step)
+        frequent = _as_phrases(have_run.where(F.col("count") >= mining.min_count))
+        extendable = frequent.where(F.col("words").between(1, mining.max_words - 1))
+        opened = _slots_of(extendable, len(frequent_since)) & (frequent_since == _NEVER)
         if opened.any():
             frequent_since[opened] = last_start = step
-    return counters.select("lang", "phrase", F.col("words").cast("int"), "count")
+    return counters
 
 
 def _advanced(counters: DataFrame | None, seen: DataFrame, step: int, mining: Mining) -> DataFrame:
     """Add a shard's counts. A counter that ends its round below the threshold is dropped."""
-    rows = seen.withColumn("was_frequent", F.lit(False))
-    is_frequent = F.col("count") >= mining.min_count
-    if counters is not None:
-        rows = rows.unionByName(counters.drop("has_risen").withColumn("was_frequent", is_frequent))
-    return (
-        rows.groupBy("lang", "phrase", "words", "since")
-        .agg(F.sum("count").alias("count"), F.bool_or("was_frequent").alias("was_frequent"))
-        .where(is_frequent | (F.col("since") + mining.shards - 1 > step))
-        .withColumn("has_risen", is_frequent & ~F.col("was_frequent"))
-        .drop("was_frequent")
-    )
+    last_step = F.col("since") + mining.shards - 1
+
+    def summed(rows: DataFrame) -> DataFrame:
+        counts = rows.groupBy("key", "since").agg(F.sum("count").alias("count"))
+        return counts.where((F.col("count") >= mining.min_count) | (last_step > step))
+
+    if counters is None:
+        return summed(seen)
+    running, finished = counters.where(last_step >= step), counters.where(last_step < step)
+    return summed(seen.union(running)).union(finished)
+
+
+def _as_phrases(counters: DataFrame) -> DataFrame:
+    parts = F.split("key", "\n", 2)
+    words = F.regexp_count(parts[0], F.lit("[^ ]+"))
+    named = counters.select(parts[1], parts[0], words, "count", "since")
+    return named.toDF("lang", "phrase", "words", "count", "since")
 
 
 def _slots_of(phrases: DataFrame, slots: int) -> np.ndarray:
@@ -173,7 +177,7 @@ def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]
 
 
 class _Words:
-    """The words of normalised texts in one row. A break, and each end of a text, is the word "."."""
+    """The words of normalised texts in one row. Each break and end of a text is a full stop."""
 
     def __init__(self, langs: list[str], texts: list[bytes]):
         spaced = [b". %b ." % text.replace(b".", b" . ") for text in texts]
@@ -184,8 +188,8 @@ class _Words:
         self.texts = pc.list_parent_indices(split).to_numpy()
         self.langs = langs.indices.to_numpy()[self.texts]
 
-    def phrase_slots(self, longest: int, slots: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """For each length: the slot of the phrase from each word on, and if it is free of breaks."""
+    def phrase_slots(self, longest: int, slots: int) -> Iterator[tuple]:
+        """For each length: the slot of the phrase from each word on, and if it has no break."""
         words = _hashes(self.vocabulary)[self.codes] ^ _hashes(self.languages)[self.langs]
         is_word = self.codes != self.codes[0]
         hashes, is_phrase = words, is_word
@@ -201,14 +205,10 @@ class _Words:
         distinct = occurrences.group_by(occurrences.column_names, use_threads=False)
         counts = distinct.aggregate([([], "count_all")])
         words = [self.vocabulary.take(counts[name]) for name in codes]
-        columns = {
-            "lang": self.languages.take(counts["lang"]),
-            "phrase": pc.binary_join_element_wise(*words or [pa.repeat("", len(counts))], " "),
-            "words": pa.repeat(length, len(counts)),
-            "since": counts["since"],
-            "count": counts["count_all"],
-        }
-        return pa.table(columns).cast(_COUNTER).to_batches(10_000)
+        phrases = pc.binary_join_element_wise(*words or [""], " ")
+        keys = pc.binary_join_element_wise(phrases, self.languages.take(counts["lang"]), "\n")
+        rows = pa.table([keys, counts["since"], counts["count_all"]], _COUNTER.names)
+        return rows.cast(_COUNTER).to_batches(10_000)
 
 
 def _hashes(texts: pa.Array) -> np.ndarray:

@@ -52,7 +52,8 @@ def plain_ranking(counts: dict[tuple, int], top: int) -> list[tuple]:
             other == lang and longer != words and inside in f" {' '.join(longer)} " and 2 * f >= a
             for (other, longer), f in counts.items()
         ):
-            parts = [(counts[lang, words[:k]], counts[lang, words[k:]]) for k in range(1, len(words))]
+            cuts = range(1, len(words))
+            parts = [(counts[lang, words[:k]], counts[lang, words[k:]]) for k in cuts]
             left, right = min(parts, key=lambda part: 10**6 * a * a // (part[0] * part[1]))
             score = 10**6 * a * a // (left * right)
             scored.append((lang, " ".join(words), a, left, right, counts[lang, ()], score))
@@ -90,7 +91,7 @@ def test_longer_phrases_start_in_the_middle_of_a_round_and_only_if_their_parts_a
     counted, advanced = [], phrases._advanced
 
     def watch(counters, seen, *rest):
-        counted.append({*sorted_values(seen.where("words > 0"), "phrase")} - {"rare"})
+        counted.append({*sorted_values(phrases._as_phrases(seen), "phrase")} - {"", "rare"})
         return advanced(counters, seen, *rest)
 
     monkeypatch.setattr(phrases, "_advanced", watch)
