@@ -29,7 +29,7 @@ from horma.llm.vectors import directions, has_direction, matrix
 from horma.runtime import scratch_scope, settle_as_table
 
 # Sending a vector to one more cell costs about as much as counting this many pairs.
-PAIRS_PER_TRIP = 256
+PAIRS_PER_TRIP = 2048
 _QUERIES_AT_ONCE = 128
 
 # A unit vector's projections are standard normal, so one byte holds nearly all in such steps.

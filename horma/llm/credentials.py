@@ -41,7 +41,8 @@ _ASSIGNMENT = _SECRET_NAME + _SET_TO + _PLAIN
 _VALUE_END = r"""[\s"'<>]|[;&,][\w ]{1,20}=|\z"""
 _QUOTED = r"""(?<=")[^"\n]++(?=")|(?<=')[^'\n]++(?=')"""
 _PASSWORD = (
-    rf"(?:{_SECRET_NAME}{_SET_TO}+(?!{_PLAIN}{{12,}}+(?:{_VALUE_END}))|(?i:pwd|passphrase){_SET_TO})"
+    rf"(?:{_SECRET_NAME}{_SET_TO}+(?!{_PLAIN}{{12,}}+(?:{_VALUE_END}))"
+    rf"|(?i:pwd|passphrase){_SET_TO})"
     rf"(?:{_QUOTED}|(?:(?!{_VALUE_END}).)++)"
 )
 

@@ -23,8 +23,8 @@ CHROME = sum(HINTS.values()) - HINTS["content"]
 
 # Words that say where or what kind of box something is. A name with any other word, such as
 # "binary-search", may be about a topic, so its hints are doubtful.
-LAYOUT_WORDS = """site page top bottom left right primary secondary inner outer global area bar block
-    box container holder list links panel section slot wrap wrapper body text"""
+LAYOUT_WORDS = """site page top bottom left right primary secondary inner outer global area bar
+    block box container holder list links panel section slot wrap wrapper body text"""
 DOUBTFUL = 1 << len(HINTS)
 
 # Block elements by what they do in a page. "#text" is a run of text and inline elements.

@@ -93,7 +93,7 @@ class NodeTable:
                 yield (outer <= self.place) & (self.place < self.end[outer])
 
     def _in_chrome(self) -> np.ndarray:
-        """Whether the node is in an element plainly hinted as not the article, page wrappers aside."""
+        """Whether the node is in what is plainly hinted as not the article, wrappers aside."""
         headlines = self._within(self._is("headline"))
         wraps = (headlines > 0) & (self._within(self._is("run")) > 3)
         is_chrome = (self.hints & CHROME > 0) & (self.hints & DOUBTFUL == 0)

@@ -33,9 +33,9 @@ type Examples = tuple[np.ndarray, np.ndarray]
 def fit_extractor(marked: DataFrame, max_pages: int = 2000, max_nodes: int = 200_000) -> list[Tree]:
     """Learn from at most `max_pages` pages whose `html` has `data-main` on the wanted elements.
 
-    Pages of any size are read whole. Their nodes are the labelled rows, of which at most `max_nodes`
-    are drawn, as evenly from all pages as can be. Null pages are passed over and equal ones count
-    once. To have none with text is an error.
+    Pages of any size are read whole. Their nodes are the labelled rows, of which at most
+    `max_nodes` are drawn, as evenly from all pages as can be. Null pages are passed over and equal
+    ones count once. To have none with text is an error.
     """
     return _fit(_gathered(_drawn(marked, max_pages), max_nodes))
 

@@ -66,7 +66,8 @@ def nearest_neighbors(rows: DataFrame, queries: DataFrame, search: Search) -> Da
     is null or zero, or holds a null or a non-finite number. Of vectors that share an id, the least
     counts. Other columns are ignored, and no rows or no queries give no rows.
     """
-    both = stack(_usable(each).withColumn("is_row", F.lit(n == 0)) for n, each in enumerate([rows, queries]))
+    sides = {True: _usable(rows), False: _usable(queries)}
+    both = stack(side.withColumn("is_row", F.lit(is_row)) for is_row, side in sides.items())
     routed = both.withColumn("route", _route(search.seed))
     ranked = in_order(routed, ["dimensions"], ["route", "vec_id", F.desc("is_row")])
     rows_so_far = F.col("rows_before") + F.col("is_row").cast("long")
@@ -91,7 +92,8 @@ def nearest_neighbors(rows: DataFrame, queries: DataFrame, search: Search) -> Da
         rank = F.row_number().over(nearest_first).alias("rank")
         return found.select("query_id", rank, "vec_id", "score").where(F.col("rank") <= search.k)
 
-    asking = placed.where("NOT is_row")
+    shards = lookup_table(forests.drop("forest"))
+    asking = placed.where("NOT is_row").join(shards, _SHARD, "left_semi")
     at_home = _visit(forests, asking.withColumn("floor", F.lit(-math.inf)), search)
     at_home = settle_as_table(best(at_home))
     floors = at_home.where(F.col("rank") == search.k).selectExpr("query_id vec_id", "score floor")
@@ -100,7 +102,7 @@ def nearest_neighbors(rows: DataFrame, queries: DataFrame, search: Search) -> Da
         .fillna({"floor": -math.inf})
         .withColumn("length", F.aggregate("embedding", F.lit(0.0), F.hypot))
         .withColumnRenamed("shard", "home")
-        .join(lookup_table(forests.drop("forest")), "dimensions")
+        .join(shards, "dimensions")
         .where((F.col("shard") != F.col("home")) & ~_is_out_of_reach(search))
     )
     return best(_visit(forests, travelling, search).union(at_home.drop("rank")))

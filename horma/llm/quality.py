@@ -76,7 +76,7 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """Add `score`, the probability that the whole `text` is good, in place of any such column.
 
     Rows are scored one by one, without a shuffle, so repeated rows stay and equal texts tie. Null
-    and empty texts carry no evidence, and get the score of a typical text. No documents give no rows.
+    and empty texts carry no evidence, and get the score of a typical text. No rows give none.
     """
     return docs.withColumn("score", model.score(F.col("text")))
 

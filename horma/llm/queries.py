@@ -140,7 +140,7 @@ def credential_spans(spark: SparkSession, folder: str) -> DataFrame:
 def token_alignments(
     spark: SparkSession, folder: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
-    """How each document's byte-level and SentencePiece tokens align, and how usual its links are."""
+    """How each document's byte-level and SentencePiece tokens align, and how usual that is."""
     pair = TokenizerPair(*(_file(name, tokenizer_dir) for name in (TOKENIZER, OTHER_TOKENIZER)))
     return summarize_links(align_tokens(read_table(spark, folder, "documents"), pair))
 
@@ -153,7 +153,7 @@ def top_collocations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
-    """How many of each document's words lie in runs of ten from a benchmark item, and from which."""
+    """How many of each document's words lie in runs of ten from which benchmark items."""
     windows = benchmark_windows(read_table(spark, folder, "benchmark"), words=10)
     hit = F.aggregate("passages.words", F.lit(0).cast("long"), lambda total, words: total + words)
     return find_contamination(read_table(spark, folder, "documents"), windows).select(

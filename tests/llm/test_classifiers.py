@@ -72,7 +72,7 @@ def test_languages_equal_a_plain_version_over_whole_texts(spark):
 
     def verdict(text: str) -> tuple:
         plain = b" %b " % b" ".join(words(text))
-        best, second, _ = sorted((coded_size(plain, expected[name], 4096), name) for name in expected)
+        best, second, _ = sorted((coded_size(plain, expected[n], 4096), n) for n in expected)
         return best[1], pytest.approx(1 - best[0] / second[0])
 
     mixed = [f"{prose(n, 100 * n, 'xb')} {prose(n, 1000 - 100 * n, 'xc')}" for n in range(11)]

@@ -111,7 +111,8 @@ def test_linking_equals_comparing_all_pairs_of_parts(spark):
         ]
 
         def are_linked(one: Part, other: Part) -> bool:
-            completes = all(a.rule.role in b.rule.completed_by for a, b in [(one, other), (other, one)])
+            a, b = one.rule, other.rule
+            completes = a.role in b.completed_by and b.role in a.completed_by
             gap = max(other.start - one.end, one.start - other.end)
             return completes and one.scope == other.scope and 0 <= gap <= reach
 

@@ -53,7 +53,8 @@ def test_odd_rows_with_one_automaton_or_several(spark, max_pattern_chars):
         return "".join(chance.choice(gaps) + chance.choice(vocabulary) for _ in range(words))
 
     items = [(number, text(chance.randint(3, 9))) for number in range(2, 14)]
-    items += [(None, "7 7"), (20, None), (21, " ?! "), (22, "lone"), (2, "ab ab"), (30, items[0][1])]
+    items += [(None, "7 7"), (20, None), (21, " ?! "), (22, "lone")]
+    items += [(2, "ab ab"), (30, items[0][1])]
     rows = [(number, text(number)) for number in range(80)]
     rows += [(None, None), (90, "alone, LONE lonely"), (91, items[1][1]), *rows[-2:]]
     docs = with_extras(documents(spark, *rows), "doc earlier found digest passages")

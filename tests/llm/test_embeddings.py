@@ -145,4 +145,5 @@ def test_neighbors_among_odd_rows(spark):
 def test_no_vectors(spark):
     nothing = frame(spark, COLUMNS)
     assert embedding_duplicates(nothing, Closeness(0.93)).isEmpty()
-    assert nearest_neighbors(nothing, nothing, Search(k=1)).isEmpty()
+    for queries in (nothing, frame(spark, COLUMNS, (1, [1.0], 0))):
+        assert nearest_neighbors(nothing, queries, Search(k=1)).isEmpty()

@@ -76,7 +76,7 @@ def test_misleading_markup_loses_no_text_and_adds_none(spark, medium_chain, tmp_
         )
         for insert, blocks in inserts.items()
     } | {around.format(""): ""}
-    own = frame(spark, "page_id long, url string, html string", *[(-1, page, page) for page in cases])
+    own = frame(spark, "page_id long, url string, html string", *[(-1, p, p) for p in cases])
     pages = spark.read.parquet(f"{medium_chain}/pages.parquet").unionByName(own)
     pages.write.parquet(f"{tmp_path}/pages.parquet")
     assert dict(values(page_texts(spark, str(tmp_path)).where("page_id < 0"), "url text")) == cases

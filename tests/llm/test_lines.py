@@ -17,7 +17,8 @@ def test_the_corpus_matches_its_definition(spark, medium_chain):
 
 def test_jumbled_documents_equal_a_plain_version(at_scale):
     chance = random.Random(8)
-    lines = [f"Line {n} É" + "x" * chance.randint(8, 14) for n in range(900)] + [NOTICE] * 300 + [""]
+    lines = [f"Line {n} É" + "x" * chance.randint(8, 14) for n in range(900)]
+    lines += [NOTICE] * 300 + [""]
 
     def written(line: str) -> str:
         return chance.choice([line, line.lower(), f"\t{line} \r", f"{line}\u00a0"])

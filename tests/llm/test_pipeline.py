@@ -50,7 +50,7 @@ def test_every_stage_acts_on_what_the_last_one_kept(spark, tmp_path, monkeypatch
     assert resumed.count() == after["pack"].count()
 
 
-def test_a_run_goes_on_after_a_failed_write_and_starts_over_for_new_input(spark, tmp_path, monkeypatch):
+def test_a_run_goes_on_after_a_failed_write_but_not_for_new_input(spark, tmp_path, monkeypatch):
     folder, output, calls = str(tmp_path), f"{tmp_path}/out", []
 
     def stage(name: str, change: str) -> tuple:
