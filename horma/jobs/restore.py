@@ -54,7 +54,7 @@ def restore_lines(lines: DataFrame, store: TableStore) -> None:
         tables |= {name: dump.loaded_table(tuples, name) for name in DUMP}
         # Rows added to an earlier restore are gone with it, so their record starts afresh too.
         tables |= {name: store[name].where("false") for name in _ADDITIONS if name in store}
-        store.replace(tables, next_ids=seeded(tables, lines))
+        store.replace(tables, next_ids=lambda: seeded(tables, lines))
 
 
 def load_database_dump(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:

@@ -130,7 +130,7 @@ def rolling_table() -> Callable[[DataFrame], DataFrame]:
     return advance
 
 
-def run_together[T](spark: SparkSession, steps: Mapping[str, Callable[[], T]]) -> dict[str, T]:
+def run_together[K, T](spark: SparkSession, steps: Mapping[K, Callable[[], T]]) -> dict[K, T]:
     """Submit independent Spark jobs side by side, so that small ones don't leave cores idle."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
         running = {

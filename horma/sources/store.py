@@ -141,9 +141,14 @@ class TableStore(Mapping[str, DataFrame]):
         raise ValueError(f"{name} is not kept in buckets.")
 
     def publish(self, changes: Mapping[str, Change], **notes) -> None:
-        """Write all the changes, then make them and the notes visible in one step."""
+        """Write all the changes, then make them and the notes visible in one step.
+
+        A note may be a function, which is then worked out while the changes are written.
+        """
         writes = {name: partial(self._apply, name, change) for name, change in changes.items()}
-        written = run_together(self.spark, writes)
+        unknown = {("note", name): note for name, note in notes.items() if callable(note)}
+        written = run_together(self.spark, unknown | writes)
+        notes |= {name: written.pop((kind, name)) for kind, name in unknown}
         with self._publishing:
             version, tables, notes = self.version + 1, self._tables | written, self.notes | notes
             manifest = {
