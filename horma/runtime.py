@@ -15,6 +15,7 @@ from horma.sources.filesystem import Folder, temporary_checkpoint
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+GROUPS_IN_MEMORY_SETTING = "spark.sql.objectHashAggregate.sortBased.fallbackThreshold"
 CONCURRENT_JOBS = 8
 
 # No result depends on these, so the queries also run in a session made elsewhere.
@@ -26,7 +27,7 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Keep a sketch per branch and month in memory, rather than sorting the receipts for them.
-    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
+    GROUPS_IN_MEMORY_SETTING: "2048",
     # Streams build the same plans for every batch and leave checkpoints behind with each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "1000",
@@ -44,6 +45,17 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a setting for a while. Other threads see it too, so no result may depend on it."""
+    usual = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, usual)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by `spark.checkpoint.dir`.
 
@@ -116,13 +128,8 @@ def rolling_table() -> Callable[[DataFrame], DataFrame]:
     def advance(rows: DataFrame) -> DataFrame:
         own, context = ExitStack(), copy_context()
         context.run(_scope.set, own)
-        settings = rows.sparkSession.conf
-        usual = settings.get(SHUFFLE_CLEANUP_SETTING)
-        settings.set(SHUFFLE_CLEANUP_SETTING, "true")
-        try:
+        with setting(rows.sparkSession, SHUFFLE_CLEANUP_SETTING, "true"):
             table = context.run(settle_as_table, rows)
-        finally:
-            settings.set(SHUFFLE_CLEANUP_SETTING, usual)
         held.close()
         held.push(own)
         return table
