@@ -8,11 +8,16 @@ phrases of several lengths, and each counter stops when it has seen every shard
 Counters are rows of a Spark table, under the phrase's own text. Tasks get only a hash table of
 bounded size that says since which step a phrase has been frequent. Phrases that share a slot there
 can start a counter sooner or in vain, but never change a count.
+
+Most pairs of frequent words are rare. So a first scan counts all pairs by hash slot, and those
+whose slot stays below the threshold get no counter (Park, Chen and Yu, 1995). That too only saves
+work, and less of it once the corpus has several rare pairs for every slot.
 """
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from horma.llm.frames import in_lots
+from horma.llm.frames import in_lots, spread
 from horma.runtime import rolling_table, scratch_scope, settle_as_table
 
 UNKNOWN_LANGUAGE = "und"
@@ -36,6 +41,10 @@ _LOT_BYTES = 2 * 2**20
 _NEVER = 255
 _BYTES_PER_SLOT = 32
 _BITMAP_BITS = 32_768
+
+# A tally is 32 bits: a slot's place in its block, and then how often it was hit.
+_BLOCK_BITS, _TALLY_BITS = 20, 12
+_FULL_TALLY = 2**_TALLY_BITS - 1
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 # A counter's key is its phrase, a line feed and its language: one column shuffles much faster.
@@ -46,8 +55,8 @@ _COUNTER = pa.schema({"key": pa.string(), "since": pa.int16(), "count": pa.int64
 class Mining:
     """Phrases of up to `max_words` words are frequent if they occur `min_count` times.
 
-    More `shards` start longer phrases sooner, in more steps. `max_slots` bounds the bytes that are
-    broadcast at each step. Neither changes the result.
+    More `shards` start longer phrases sooner, in more steps. `max_slots` bounds the bytes of each
+    of the two broadcast tables. Neither changes the result.
     """
 
     max_words: int = 3
@@ -58,7 +67,7 @@ class Mining:
     def __post_init__(self):
         if min(self.max_words, self.min_count, self.shards, self.max_slots) < 1:
             raise ValueError(f"All settings must be positive: {self}")
-        if self.max_words * self.shards >= _NEVER or self.max_slots > 2**32:
+        if self.max_words * self.shards >= _NEVER or self.max_slots > 2**29:
             raise ValueError(f"Too many steps or slots: {self}")
 
 
@@ -86,11 +95,15 @@ def _in_rounds(shards: DataFrame, mining: Mining, store: Callable) -> DataFrame:
     """Scan shard after shard until no counter runs, and return the frequent ones."""
     (size,) = shards.agg(F.zeroifnull(F.sum("bytes"))).first()
     frequent_since = np.full(min(size // _BYTES_PER_SLOT + 1, mining.max_slots), _NEVER, np.uint8)
+    broadcast = shards.sparkSession.sparkContext.broadcast
+    pair_slots = 8 * min(size // (4 * _BYTES_PER_SLOT) + 1, mining.max_slots)
+    pairs = broadcast(_busy_pair_slots(shards, pair_slots, mining.min_count))
     counters, step, last_start = None, 0, 0
     while step < last_start + mining.shards:
-        table = shards.sparkSession.sparkContext.broadcast(frequent_since)
+        table = broadcast(frequent_since)
         texts = shards.where(F.col("shard") == step % mining.shards).select("lang", "text")
-        seen = texts.mapInArrow(partial(_count, table, step, mining), from_arrow_schema(_COUNTER))
+        count = partial(_count, table, pairs, step, mining)
+        seen = texts.mapInArrow(count, from_arrow_schema(_COUNTER))
         counters = store(_advanced(counters, seen, step, mining))
         table.destroy()
         step += 1
@@ -101,9 +114,40 @@ def _in_rounds(shards: DataFrame, mining: Mining, store: Callable) -> DataFrame:
         opened = _slots_of(extendable, len(frequent_since)) & (frequent_since == _NEVER)
         if opened.any():
             frequent_since[opened] = last_start = step
+    pairs.destroy()
     return counters
 
 
+def _busy_pair_slots(shards: DataFrame, slots: int, min_count: int) -> np.ndarray:
+    """A bit for each slot, which is set if pairs of words fall into it `min_count` times."""
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for words in _lots_of_words(batches):
+            _, (_, hashes, is_pair) = words.phrase_hashes(2)
+            hit, times = np.unique(_slots(hashes[is_pair], slots), return_counts=True)
+            tallies = (hit << _TALLY_BITS | np.minimum(times, _FULL_TALLY)).astype(np.uint32)
+            blocks, starts = np.unique(hit >> _BLOCK_BITS, return_index=True)
+            parts = [part.tobytes() for part in np.split(tallies, starts)[1:]]
+            yield pa.record_batch({"block": blocks, "tallies": pa.array(parts, pa.binary())})
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*batch.columns))
+        for block, parts in groupby(rows, lambda row: row[0].as_py()):
+            counts = np.zeros(2**_BLOCK_BITS, np.int64)
+            for _, part in parts:
+                tallies = np.frombuffer(part.as_py(), np.uint32)
+                counts[tallies >> _TALLY_BITS] += tallies & _FULL_TALLY
+            bits = np.packbits(counts >= min(min_count, _FULL_TALLY), bitorder="little")
+            yield pa.record_batch({"block": [block], "bits": [bits.tobytes()]})
+
+    tallied = shards.select("lang", "text").mapInArrow(tally, "block long, tallies binary")
+    by_block = spread(tallied, "block").sortWithinPartitions("block")
+    busy = np.zeros(((slots >> _BLOCK_BITS) + 1, 2**_BLOCK_BITS // 8), np.uint8)
+    for block, bits in by_block.mapInArrow(add_up, "block long, bits binary").collect():
+        busy[block] = np.frombuffer(bits, np.uint8)
+    return busy.ravel()[: slots // 8]
+
+
 def _advanced(counters: DataFrame | None, seen: DataFrame, step: int, mining: Mining) -> DataFrame:
     """Add a shard's counts. A counter that ends its round below the threshold is dropped."""
     last_step = F.col("since") + mining.shards - 1
@@ -132,9 +176,9 @@ def _slots_of(phrases: DataFrame, slots: int) -> np.ndarray:
         for batch in batches:
             words = _Words(batch["lang"].to_pylist(), batch["phrase"].to_pylist())
             lengths = batch["words"].to_numpy()
-            for length, found, is_phrase in words.phrase_slots(lengths.max(initial=0), slots):
-                is_whole = is_phrase & (lengths[words.texts[: len(found)]] == length)
-                yield pa.record_batch({"slot": found[is_whole]})
+            for length, hashes, is_phrase in words.phrase_hashes(lengths.max(initial=0)):
+                is_whole = is_phrase & (lengths[words.texts[: len(hashes)]] == length)
+                yield pa.record_batch({"slot": _slots(hashes[is_whole], slots)})
 
     bitmaps = (
         phrases.select("lang", F.col("phrase").cast("binary"), "words")
@@ -149,22 +193,29 @@ def _slots_of(phrases: DataFrame, slots: int) -> np.ndarray:
 
 
 def _count(
-    table: Broadcast, step: int, mining: Mining, batches: Iterator[pa.RecordBatch]
+    table: Broadcast, pairs: Broadcast, step: int, mining: Mining, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Count the occurrences of the phrases whose counters run at this step."""
-    frequent_since = table.value
-    for lot in in_lots(_stretches(batches), lambda stretch: len(stretch[1]), _LOT_BYTES):
-        words = _Words(*zip(*lot))
+    frequent_since, busy = table.value, pairs.value
+    for words in _lots_of_words(batches):
         since = np.zeros(len(words.codes), np.uint8)
-        for length, slots, is_phrase in words.phrase_slots(mining.max_words, len(frequent_since)):
+        for length, hashes, is_phrase in words.phrase_hashes(mining.max_words):
             running = np.flatnonzero(is_phrase & (since <= step) & (since > step - mining.shards))
-            yield from words.counted(running, length, since)
             if length == 1:
                 yield from words.counted(running, 0, since)
-            parts = frequent_since[slots]
+            elif length == 2:
+                slots = _slots(hashes[running], 8 * len(busy))
+                running = running[busy[slots >> 3] >> (slots & 7) & 1 > 0]
+            yield from words.counted(running, length, since)
+            parts = frequent_since[_slots(hashes, len(frequent_since))]
             since = np.maximum(parts[:-1], parts[1:])
 
 
+def _lots_of_words(batches: Iterator[pa.RecordBatch]) -> Iterator["_Words"]:
+    lots = in_lots(_stretches(batches), lambda stretch: len(stretch[1]), _LOT_BYTES)
+    return (_Words(*zip(*lot)) for lot in lots)
+
+
 def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
     """Each text's language and its normalised bytes, cut at breaks if they are very many."""
     for batch in batches:
@@ -188,14 +239,14 @@ class _Words:
         self.texts = pc.list_parent_indices(split).to_numpy()
         self.langs = langs.indices.to_numpy()[self.texts]
 
-    def phrase_slots(self, longest: int, slots: int) -> Iterator[tuple]:
-        """For each length: the slot of the phrase from each word on, and if it has no break."""
+    def phrase_hashes(self, longest: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """For each length: the hash of the phrase from each word on, and if it has no break."""
         words = _hashes(self.vocabulary)[self.codes] ^ _hashes(self.languages)[self.langs]
         is_word = self.codes != self.codes[0]
         hashes, is_phrase = words, is_word
         for length in range(1, longest + 1):
             hashes = (hashes ^ hashes >> 29) * _MIXER
-            yield length, ((hashes >> 32) * slots >> 32).view(np.int64), is_phrase
+            yield length, hashes, is_phrase
             hashes, is_phrase = hashes[:-1] + words[length:], is_phrase[:-1] & is_word[length:]
 
     def counted(self, starts: np.ndarray, length: int, since: np.ndarray) -> list[pa.RecordBatch]:
@@ -211,6 +262,10 @@ class _Words:
         return rows.cast(_COUNTER).to_batches(10_000)
 
 
+def _slots(hashes: np.ndarray, slots: int) -> np.ndarray:
+    return ((hashes >> 32) * slots >> 32).view(np.int64)
+
+
 def _hashes(texts: pa.Array) -> np.ndarray:
     plain = texts.view(pa.binary()).to_numpy(zero_copy_only=False)
     return np.fromiter(map(xxhash.xxh3_64_intdigest, plain), np.uint64, len(plain))
