@@ -111,7 +111,7 @@ def _groups(
     contested, quota = settle_as_table(_with_component(sketches, groups)), FIRST_QUOTA
     while not (prospects := _prospects(members, contested, similarity, quota)).isEmpty():
         groups = joined(groups, prospects)
-        ends = prospects.where(F.col("rank") == quota).unpivot(
+        ends = prospects.where(F.col("rank") == FIRST_QUOTA).unpivot(
             ["low", "high"], ["one", "other"], "end", "node"
         )
         undecided = settle_as_table(
@@ -246,11 +246,16 @@ def _compared(
 def _prospects(
     members: DataFrame, sketches: DataFrame, similarity: Similarity, quota: int
 ) -> DataFrame:
-    """For every two components, `low` and `high`, the `quota` nearest pairs in any circle."""
+    """For every two components, `low` and `high`, up to `quota` near pairs from any circle.
+
+    Their pairs are dealt to lanes that each keep the `FIRST_QUOTA` nearest, so a larger quota is
+    ranked by more tasks. Unless one of their lanes is full, none of their pairs was left out.
+    """
     found = _mapped(_tiles(members, sketches), partial(_search_tile, similarity, quota), _PROSPECT)
-    nearest_first = Window.partitionBy("low", "high").orderBy("differing", "one", "other")
+    lane = F.pmod(F.xxhash64("one", "other"), F.lit(quota // FIRST_QUOTA))
+    nearest_first = Window.partitionBy("low", "high", lane).orderBy("differing", "one", "other")
     ranked = found.distinct().withColumn("rank", F.row_number().over(nearest_first))
-    return settle_as_table(ranked.where(F.col("rank") <= quota))
+    return settle_as_table(ranked.where(F.col("rank") <= FIRST_QUOTA))
 
 
 def _tiles(members: DataFrame, sketches: DataFrame) -> DataFrame:

@@ -1,5 +1,5 @@
 import random
-from itertools import combinations
+from itertools import combinations, count, islice
 
 import numpy as np
 import pytest
@@ -63,6 +63,33 @@ def test_crowded_buckets_lose_no_link(at_scale, monkeypatch):
     assert dict(values(result, "doc_id component_id")) == expected
 
 
+def test_a_link_behind_many_false_prospects_is_found_in_small_windows(spark, monkeypatch):
+    similarity, prospects, ranks = Similarity(shingle_words=1), minhash._prospects, []
+    on_one_bit = (n for n in count(1000) if similarity.shingles(b"w%d" % n)[0] % 256 == 0)
+
+    def unseen(words: int) -> list[int]:
+        """New words that cancel out in a parity bitmap."""
+        return list(islice(on_one_bit, words))
+
+    def watched(*arguments):
+        found = prospects(*arguments)
+        ranks.append(found.groupBy().max("rank").first()[0])
+        return found
+
+    monkeypatch.setattr(minhash, "FIRST_QUOTA", 4)
+    monkeypatch.setattr(minhash, "_prospects", watched)
+    core, bridge, sides = range(40), unseen(4), [unseen(6), unseen(6)]
+    # These link with nothing, but come first in the buckets where the two ends of the bridge meet.
+    loners = [numbered(core, bridge, range(n, n + 14)) for n in range(100, 940, 14)]
+    groups = [numbered(core, side, unseen(2)) for side in sides for _ in range(3)]
+    ends = [numbered(core, side[:4], bridge) for side in sides]
+
+    docs = documents(spark, *enumerate(loners + groups + ends))
+    components = dict(values(minhash.near_duplicates(docs, similarity), "doc_id component_id"))
+    assert components == {doc_id: min(doc_id, 60) for doc_id in range(68)}
+    assert len(ranks) > 1 and max(ranks) == 4
+
+
 def test_one_row_of_each_group_stays(spark):
     rows = [(3, prose(1)), (2, prose(1) + " end"), (2, prose(1) + " end"), (4, prose(2))]
     docs = with_extras(documents(spark, *rows, (5, None), (None, "a")), "kept count row")
