@@ -38,7 +38,11 @@ def boost(
     rate: float = 0.3,
     rows_per_tree: int = 4000,
 ) -> list[Tree]:
-    """Fit trees to the logistic loss. Each is grown on a draw that favours badly fitted rows."""
+    """Fit trees to the logistic loss. Each is grown on a draw that favours badly fitted rows.
+
+    A tree is offered only half of the features, so that no verdict rests on a single cue. The
+    values of its leaves come from all rows.
+    """
     random = np.random.default_rng(0)
     edges = np.array([_edges(column) for column in rows.T])
     binned = np.column_stack(
@@ -51,8 +55,12 @@ def boost(
         share = np.minimum(1, np.abs(gradient) * rows_per_tree / np.abs(gradient).sum())
         drawn = np.flatnonzero(random.random(len(rows)) < share)
         moments = gradient[drawn] / share[drawn], hessian[drawn] / share[drawn]
-        features, bins, values = _grow(binned[drawn], *moments, depth)
-        trees.append(Tree(features, edges[features, bins], rate * values))
+        offered = np.sort(random.permutation(rows.shape[1])[::2])
+        chosen, bins = _grow(binned[np.ix_(drawn, offered)], *moments, depth)
+        features = offered[chosen]
+        leaf = Tree(features, edges[features, bins], np.arange(2**depth))(rows)
+        pull, weight = (np.bincount(leaf, each, 2**depth) for each in (gradient, hessian))
+        trees.append(Tree(features, edges[features, bins], rate * pull / (weight + _DAMPING)))
         fitted += trees[-1](rows)
     return trees
 
@@ -68,7 +76,7 @@ def _edges(values: np.ndarray) -> np.ndarray:
 def _grow(
     binned: np.ndarray, gradient: np.ndarray, hessian: np.ndarray, depth: int
 ) -> tuple[np.ndarray, ...]:
-    """The features and bins of a tree's splits, from histograms, and the values of its leaves."""
+    """The features and bins of a tree's splits, from histograms."""
     count, width = binned.shape
     slots = binned + np.arange(width) * BINS
     per_slot = np.repeat(gradient, width), np.repeat(hessian, width)
@@ -82,5 +90,4 @@ def _grow(
         feature, last_bin = np.divmod(gain.reshape(2**level, -1).argmax(axis=1), BINS)
         splits.append((feature, last_bin))
         node = 2 * node + (binned[np.arange(count), feature[node]] > last_bin[node])
-    pull, weight = (np.bincount(node, each, 2**depth) for each in (gradient, hessian))
-    return *np.concatenate(splits, axis=1), pull / (weight + _DAMPING)
+    return tuple(np.concatenate(splits, axis=1))

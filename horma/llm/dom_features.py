@@ -9,6 +9,9 @@ from horma.llm.dom import CHROME, DOUBTFUL, HINTS, KIND_OF, KINDS, Node
 
 _KIND_NUMBER = {tag: list(KINDS).index(kind) for tag, kind in KIND_OF.items()}
 
+# Fewer characters than this make a label or a name rather than a sentence.
+_SHORT_RUN = 25
+
 
 class NodeTable:
     """The nodes of several pages end to end, as arrays. At least one page must have text."""
@@ -36,8 +39,8 @@ class NodeTable:
 
     def features(self) -> np.ndarray:
         """A row for each node."""
-        groups = self._density(), self._hints(), self._siblings(), self._position()
-        return np.array([column for group in groups for column in group], np.float32).T.copy()
+        groups = self._density, self._hints, self._siblings, self._position, self._surroundings
+        return np.array([column for group in groups for column in group()], np.float32).T.copy()
 
     def _density(self) -> Iterator[np.ndarray]:
         text = self._within(self.length)
@@ -75,8 +78,7 @@ class NodeTable:
     def _position(self) -> Iterator[np.ndarray]:
         """Where the node lies from the page's headline, and from the box with the most prose."""
         unlinked = (self.length - self.linked) * np.where(self._in_chrome(), 1, 1000)
-        is_wrapper = (self._within(self._is("run")) == 1) & (self.hints == 0)
-        box = self._nearest(self._is("box") & ~is_wrapper | self._is("landmark", "cell"))
+        box = self._box()
         prose = np.bincount(box, unlinked, len(self.place))
         all_prose = self._within(unlinked) + 1.0
         yield from (all_prose / all_prose[self.page], prose[box] / all_prose[self.page])
@@ -92,6 +94,36 @@ class NodeTable:
             for outer in (around, self.parent[around]):
                 yield (outer <= self.place) & (self.place < self.end[outer])
 
+    def _surroundings(self) -> Iterator[np.ndarray]:
+        """What the two boxes around the node are like, and how much its page says by hints.
+
+        On a page that names its menus and sidebars, a box without a name is seldom one of them.
+        """
+        text, runs = self._within(self.length), self._within(self._is("run"))
+        is_chrome = (self.hints & CHROME > 0) & (self.hints & DOUBTFUL == 0)
+        for hinted in (is_chrome, is_chrome & ~self._is("landmark")):
+            yield self._within(hinted)[self.page]
+        bare_links = self._within((self.linked > 0) & (2 * self.linked > self.length)) / runs
+        short_runs = self._within((self.length > 0) & (self.length < _SHORT_RUN)) / runs
+        inner = self._box()
+        for box in (inner, inner[self.parent[inner]]):
+            yield from (runs[box], bare_links[box], short_runs[box], text.take(box + 1))
+        yield self._amid_paragraphs()[inner]
+        has_heading = self.kind.take(inner + 1) == _KIND_NUMBER["h2"]
+        # A chapter is often named after its heading, whatever that name may suggest.
+        yield has_heading & (self.hints[inner] & DOUBTFUL > 0)
+
+    def _amid_paragraphs(self) -> np.ndarray:
+        """The paragraph text of the parent before each node or after it, whichever is less."""
+        before = np.r_[0, np.cumsum(self.length * self._is("paragraph")[self.parent])]
+        earlier = before[self.place] - before[self.parent]
+        return np.minimum(earlier, before[self.end[self.parent]] - before[self.end])
+
+    def _box(self) -> np.ndarray:
+        """The nearest box of each node, but for unnamed ones that only wrap one run of text."""
+        is_wrapper = (self._within(self._is("run")) == 1) & (self.hints == 0)
+        return self._nearest(self._is("box") & ~is_wrapper | self._is("landmark", "cell"))
+
     def _in_chrome(self) -> np.ndarray:
         """Whether the node is in what is plainly hinted as not the article, wrappers aside."""
         headlines = self._within(self._is("headline"))
