@@ -16,7 +16,7 @@ from horma.sources.filesystem import Folder
 from horma.sources.retail import RETAIL, open_tables
 from horma.sources.store import TableStore
 from horma.sources.text_files import split_lines
-from tests.support import frame, rows_of, settings, sorted_values, values
+from tests.support import before_storing, frame, rows_of, settings, sorted_values, values
 
 SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "900", "spark.sql.files.openCostInBytes": "0"}
 TRICKY_TEXT = "a'),(b\\'); \r\n\x00\x1a INSERT INTO `x` VALUES (1);\\"
@@ -144,3 +144,37 @@ def test_a_damaged_backup_restores_nothing(spark, tmp_path, output, rest):
     with pytest.raises(DamagedBackup, match="chain.sql, line 1"):
         restore_backup(spark, tmp_path / "chain.sql", output)
     assert not TableStore(spark, output).version
+
+
+def test_a_restore_stores_no_row_per_tuple_besides_the_tables(spark, tmp_path, output):
+    tuples = ",".join(f"({n},1,1,2.50)" for n in range(5000))
+    (tmp_path / "chain.sql").write_text(f"INSERT INTO `receipt_lines` VALUES {tuples};\n")
+    sizes = []
+    with before_storing(lambda rows: sizes.append(rows.count())):
+        restored = restore_backup(spark, tmp_path / "chain.sql", output)
+    assert [size for size in sizes if size > 100] == [5000]
+    expected = [("receipt_lines", n + 1, [str(n), "1", "1", "2.50"]) for n in range(5000)]
+    assert sorted_values(restored) == expected
+
+
+@pytest.mark.parametrize(
+    ("table", "damage", "place"),
+    [("receipt_lines", "(1,1,1)", 2001), ("receipt_lines", "(1,1,x,2.50)", 0), ("x", "(1)", 1)],
+)
+def test_damage_deep_in_a_long_line_restores_nothing(spark, tmp_path, output, table, damage, place):
+    tuples = ",".join(["(1,1,1,2.50)"] * 2000 + [damage] + ["(1,1,1,2.50)"] * 2000)
+    (tmp_path / "chain.sql").write_text(f"INSERT INTO `{table}` VALUES {tuples};\n")
+    with pytest.raises(DamagedBackup, match=rf"line 1, can't be read at tuple {place}\."):
+        restore_backup(spark, tmp_path / "chain.sql", output)
+    assert not TableStore(spark, output).version
+
+
+def test_plain_and_punctuated_texts_are_read_alike(spark):
+    texts = ["", "a", "NULL", "NULLS", "(", ")", ")(", "),(", ",", " VALUES (", "`", "ñ😀", ");"]
+    content = "".join(f"INSERT INTO `t` VALUES ('{text}',NULL),(-1,'{text}');\n" for text in texts)
+    lines = split_lines(frame(spark, "file_name string, content string", ("a", content)))
+    assert sorted_values(insert_tuples(lines), "line_no tuple_no fields") == [
+        (line_no, tuple_no, fields)
+        for line_no, text in enumerate(texts, start=1)
+        for tuple_no, fields in [(1, [text, None]), (2, ["-1", text])]
+    ]
