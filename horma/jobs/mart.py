@@ -1,15 +1,25 @@
-"""One wide table of sale lines, for reports and dashboards that shouldn't have to join."""
+"""One wide table of sale lines, for reports and dashboards that shouldn't have to join.
+
+The lines are shuffled twice, by sale and by SKU, and only as numbers. Their texts are added by the
+tasks that write them, so a month's folder has one file from each of those tasks.
+"""
+
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from horma.functions.dates import month_label
-from horma.runtime import run_together, scratch_scope, settle_as_table
+from horma.runtime import run_together, scratch_scope, setting, settle_as_table
 from horma.sources.retail import RETAIL, Source, open_tables
 from horma.sources.store import Output, Replace, TableStore
 
 MART = "sales_mart"
 LINES_WITHOUT_RECEIPT = "lines_without_receipt"
 
+# A task writes to so many months side by side. Only beyond that does it sort its rows by month.
+OPEN_MONTHS = 64
+
 _SALE = ["sale_date", "customer_id", "seller_id"]
 _PRODUCT = ["model_id", "size", "color", "model", "brand", "list_price"]
 _BRANCH = ["branch_id", "branch"]
@@ -25,32 +35,46 @@ def build_sales_mart(spark: SparkSession, source: Source, output: Output = None)
     db, store = open_tables(spark, source), TableStore(spark, output)
     lines, receipts = db["receipt_lines"], db["receipts"].select("sale_id", *_SALE)
     models = db["shoe_models"].withColumnRenamed("name", "model")
-    products = db["skus"].join(models, "model_id", "left").select("sku_id", *_PRODUCT)
-    homes = db["shoppers"].join(db["neighborhoods"], "neighborhood_id").select(
-        "customer_id", *_AREA
-    )
     with scratch_scope():
+        sellers, branches = _coded(db["sellers"], "seller_id", "branch_code", _BRANCH)
+        places, areas = _coded(db["neighborhoods"], "neighborhood_id", "area_code", _AREA)
+        homes = db["shoppers"].join(places, "neighborhood_id")
+        lookups = {
+            "products": db["skus"].join(models, "model_id", "left").select("sku_id", *_PRODUCT),
+            "homes": homes.select("customer_id", "area_code"),
+            "unknown": _unknown_sales(lines, receipts),
+        }
         # Stored, they are broadcast if they are small, and a hot key is split if they aren't.
-        stored = run_together(
-            spark,
-            {
-                "products": lambda: settle_as_table(products),
-                "homes": lambda: settle_as_table(homes),
-            },
-        )
+        stored = run_together(spark, {n: partial(settle_as_table, lookups[n]) for n in lookups})
+        sales = receipts.join(sellers, "seller_id", "left")
         mart = (
-            lines.join(receipts, "sale_id")
-            .join(stored["homes"], "customer_id", "left")
+            lines.join(sales.join(stored["homes"], "customer_id", "left"), "sale_id")
             .join(stored["products"], "sku_id", "left")
-            .join(db["sellers"].select("seller_id", *_BRANCH), "seller_id", "left")
+            # These have one row per branch and per municipality.
+            .join(F.broadcast(branches), "branch_code", "left")
+            .join(F.broadcast(areas), "area_code", "left")
             .select(*RETAIL["receipt_lines"].columns, *_SALE, *_PRODUCT, *_BRANCH, *_AREA)
             .withColumn("sale_month", month_label("sale_date"))
-            .hint("rebalance", "sale_month")
-        )
-        store.publish(
-            {
-                MART: Replace(mart, partition_by=["sale_month"]),
-                LINES_WITHOUT_RECEIPT: Replace(lines.join(receipts, "sale_id", "left_anti")),
-            }
         )
+        set_aside = lines.join(stored["unknown"], F.expr("sale_id <=> unknown_id"), "left_semi")
+        with setting(spark, "spark.sql.maxConcurrentOutputFileWriters", str(OPEN_MONTHS)):
+            store.publish(
+                {
+                    MART: Replace(mart, partition_by=["sale_month"]),
+                    LINES_WITHOUT_RECEIPT: Replace(set_aside),
+                }
+            )
     return store[MART]
+
+
+def _coded(rows: DataFrame, key: str, code: str, columns: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Each row's `key` with a `code` for its values in `columns`, and each code with its values."""
+    codes = settle_as_table(rows.groupBy(*columns).agg(F.min(key).alias(code)))
+    alike = [rows[name].eqNullSafe(codes[name]) for name in columns]
+    return rows.join(codes, alike).select(key, code), codes
+
+
+def _unknown_sales(lines: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Each `unknown_id` that lines give as their sale and no receipt has."""
+    sold = lines.select(F.col("sale_id").alias("unknown_id")).distinct()
+    return sold.join(receipts, F.col("unknown_id") == F.col("sale_id"), "left_anti")
