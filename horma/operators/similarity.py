@@ -6,6 +6,9 @@ the two without that segment is again within k edits. So a crowded bucket is spl
 any part that is still crowded is split by the segments of the remainders, as often as it takes.
 
 Every text is entered twice: once as the shorter of a pair, and once as the longer.
+
+Within a bucket, pairs are screened by a 64-bit mask of their texts' bigrams. An edit destroys at
+most two bigrams, so texts whose masks differ by more can't be close and need no edit distance.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -14,8 +17,9 @@ from pyspark.sql import functions as F
 from horma.operators.rows import stack
 from horma.runtime import settle, settle_as_table
 
-# A bucket is split if comparing within it would take more than this many comparisons per entry.
-CROWD = 100
+# A bucket is split if it has more than this many pairs to screen per entry. Screening a pair takes
+# a few instructions, whereas a split shuffles every text more than a dozen times.
+CROWD = 4_000
 
 
 def near_pairs(texts: DataFrame, max_edits: int, crowd: int = CROWD) -> DataFrame:
@@ -23,9 +27,10 @@ def near_pairs(texts: DataFrame, max_edits: int, crowd: int = CROWD) -> DataFram
 
     Each pair of different texts comes once, as `block`, `text`, `other` and `distance`.
     """
-    entries = texts.select(
+    entries = texts.withColumn("mask", _bigram_mask(F.col("text"))).select(
         "block",
         "text",
+        "mask",
         F.xxhash64("block").alias("bucket"),
         F.col("text").alias("rest"),
         F.explode(F.lit([False, True])).alias("is_longer"),
@@ -60,12 +65,29 @@ def _shared_buckets(entries: DataFrame, max_edits: int, crowd: int) -> DataFrame
     )
 
 
+def _bigram_mask(text: Column) -> Column:
+    """One of 64 bits for each two neighboring characters, the text's end counting as one."""
+
+    def with_bigram(mask: Column, start: Column) -> Column:
+        bit = F.hash(F.substring(text, start, 2)).bitwiseAND(63)
+        return mask.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit))
+
+    starts = F.sequence(F.lit(1), F.greatest(F.length(text), F.lit(1)))
+    return F.aggregate(starts, F.lit(0).cast("bigint"), with_bigram)
+
+
 def _compare(entries: DataFrame, max_edits: int) -> DataFrame:
-    shorter = entries.where(~F.col("is_longer")).select("bucket", "block", "text")
-    longer = entries.where("is_longer").select("bucket", "block", F.col("text").alias("other"))
+    def loses_few(mask: str, other: str) -> Column:
+        return F.bit_count(F.col(mask).bitwiseAND(F.bitwise_not(other))) <= 2 * max_edits
+
+    shorter = entries.where(~F.col("is_longer")).select("bucket", "block", "text", "mask")
+    longer = entries.where("is_longer").select(
+        "bucket", "block", F.col("text").alias("other"), F.col("mask").alias("other_mask")
+    )
+    may_be_close = loses_few("mask", "other_mask") & loses_few("other_mask", "mask")
     gap = F.length("other") - F.length("text")
     in_turn = gap.between(1, max_edits) | ((gap == 0) & (F.col("text") < F.col("other")))
-    distance = F.when(in_turn, F.levenshtein("text", "other", max_edits))
+    distance = F.when(may_be_close & in_turn, F.levenshtein("text", "other", max_edits))
     return (
         shorter.join(longer, ["bucket", "block"])
         .select("block", "text", "other", distance.alias("distance"))
@@ -122,6 +144,7 @@ def _split(entries: DataFrame, max_edits: int) -> DataFrame:
         .select(
             "block",
             "text",
+            "mask",
             F.xxhash64("bucket", length, "segment", shared).alias("bucket"),
             F.concat(F.left(rest, start), F.substr(rest, end + 1)).alias("rest"),
             "is_longer",

@@ -14,7 +14,7 @@ from horma.operators.itemsets import frequent_itemsets, grow
 from horma.operators.ordered import highest, in_order, latest, number_rows, total
 from horma.operators.similarity import near_pairs
 from horma.operators.updates import remap, update_where
-from tests.support import executed_plan, frame, settings, sorted_values, values
+from tests.support import before_storing, executed_plan, frame, settings, sorted_values, values
 
 
 def events(count: int) -> list[tuple]:
@@ -132,6 +132,21 @@ def test_splitting_crowded_buckets_loses_no_pair(spark, max_edits, crowd):
     assert sorted_values(near_pairs(table, max_edits, crowd)) == sorted(expected)
 
 
+def test_a_block_of_hundreds_is_matched_without_multiplying_its_texts(spark):
+    chance = random.Random(8)
+    texts = {"".join(chance.choices("abcdeñ👞", k=chance.randint(0, 8))) for _ in range(450)}
+    table = frame(spark, "block int, text string", *[(1, text) for text in texts])
+    stored = []
+    with before_storing(lambda rows: stored.append(rows.count())):
+        found = sorted_values(near_pairs(table, 2))
+    assert max(stored) <= 2 * len(texts)
+    assert found == sorted(
+        (1, one, other, distance)
+        for one, other in combinations(sorted(texts, key=lambda text: (len(text), text)), 2)
+        if (distance := edit_distance(one, other)) <= 2
+    )
+
+
 @pytest.mark.parametrize(("min_baskets", "max_size"), [(12, None), (1, 2), (70, None)])
 def test_itemsets_are_counted_exactly(spark, monkeypatch, min_baskets, max_size):
     monkeypatch.setattr("horma.operators.itemsets.BLOCK_ITEMS", 4)
