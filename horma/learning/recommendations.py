@@ -4,6 +4,9 @@ Shoppers are sorted into a few taste groups, by fitting a mixture of multinomial
 they bought. Each group ranks the whole catalog by expected demand times its own liking for a model.
 A shopper gets the best of their group's list that they don't own. No step pairs every shopper with
 every model, or the models of one shopper with each other, so the work is linear in the purchases.
+
+While the groups are fitted, the purchases stay where they are, in blocks of shoppers. A pass sends
+each block the likings of its models, and gets one row of counts per model back.
 """
 
 import math
@@ -16,7 +19,7 @@ from horma.functions.dates import month_start, up_to
 from horma.learning.forecast import QUARTER_END, forecast_units
 from horma.operators.ordered import in_order
 from horma.plans import facts
-from horma.runtime import run_together, settle
+from horma.runtime import run_together, setting, settle, settle_as_table
 from horma.sources.retail import Source, open_tables
 
 TASTES = [f"taste_{n}" for n in range(8)]
@@ -30,6 +33,9 @@ HEAD_PLACES = 50
 # Every group is topped up with this many purchases that follow the overall popularity.
 PRIOR_PURCHASES = 200
 
+# There is a block of shoppers for each core, and more if a block would have more purchases.
+BLOCK_PURCHASES = 8_000_000
+
 
 def model_recommendations(
     spark: SparkSession, source: Source, *, cutoff: date = QUARTER_END, top: int = 10
@@ -44,9 +50,14 @@ def model_recommendations(
         .join(facts.sku_models(db), "sku_id")
         .select("customer_id", "model_id", month_start("sale_date").alias("month"), "quantity")
     )
-    owned = settle(purchases.select("customer_id", "model_id").distinct())
+    blocks = max(spark.sparkContext.defaultParallelism, purchases.count() // BLOCK_PURCHASES + 1)
+    owned = _owned_in_blocks(purchases, blocks)
     learned = run_together(
-        spark, {"tastes": lambda: _fit_tastes(owned), "demand": lambda: _demand(purchases, cutoff)}
+        spark,
+        {
+            "tastes": lambda: _fit_tastes(owned, blocks),
+            "demand": lambda: _demand(purchases, cutoff),
+        },
     )
     shoppers, likings = learned["tastes"]
 
@@ -70,31 +81,43 @@ def best_unowned(shoppers: DataFrame, lists: DataFrame, owned: DataFrame, top: i
     """
     last_place, first = F.col("owns") + top, F.col("first")
     places = F.explode(F.sequence(first, F.least(first + HEAD_PLACES - 1, last_place)))
+    heads = lists.where(F.col("place") <= HEAD_PLACES)
+    in_turn = F.sort_array(F.collect_list(F.struct("place", "model_id")))["model_id"]
+    owned_in_heads = (
+        owned.join(F.broadcast(heads), "model_id", "left_semi")
+        .groupBy("customer_id")
+        .agg(F.collect_set("model_id").alias("has"))
+    )
+    unowned = F.nvl2("has", F.array_except("head", "has"), F.col("head"))
+    picked = settle(
+        shoppers.join(owned_in_heads, "customer_id", "left")
+        .join(F.broadcast(heads.groupBy("taste").agg(in_turn.alias("head"))), "taste")
+        .select("customer_id", "taste", "owns", F.slice(unowned, 1, max(top, 0)).alias("picks"))
+    )
+    near = (
+        picked.select("customer_id", "taste", F.posexplode("picks").alias("ahead", "model_id"))
+        .join(F.broadcast(heads), ["taste", "model_id"])
+        .select("customer_id", (F.col("ahead") + 1).alias("position"), "model_id", "score")
+    )
 
-    def unowned(stretches: DataFrame, entries: DataFrame) -> DataFrame:
-        return (
-            stretches.withColumn("place", places)
-            .join(entries, ["taste", "place"])
-            .join(owned, ["customer_id", "model_id"], "left_anti")
-            .select("customer_id", "place", "model_id", "score")
-        )
-
-    heads = F.broadcast(lists.where(F.col("place") <= HEAD_PLACES))
-    near = settle(unowned(shoppers.withColumn("first", F.lit(1)), heads))
-    served = near.groupBy("customer_id").count().where(F.col("count") >= top)
+    counted = picked.withColumn("ahead", F.size("picks")).drop("picks")
+    unserved = settle_as_table(counted.where((F.col("ahead") < top) & (last_place > HEAD_PLACES)))
+    stretches = F.explode(F.sequence(F.lit(HEAD_PLACES + 1), last_place, F.lit(HEAD_PLACES)))
+    number = F.row_number().over(Window.partitionBy("customer_id").orderBy("place"))
     further = (
-        shoppers.where(last_place > HEAD_PLACES)
-        .join(served, "customer_id", "left_anti")
-        .withColumn(
-            "first", F.explode(F.sequence(F.lit(HEAD_PLACES + 1), last_place, F.lit(HEAD_PLACES)))
+        unserved.withColumn("first", stretches)
+        .withColumn("place", places)
+        .join(lists, ["taste", "place"])
+        .join(
+            owned.join(unserved, "customer_id", "left_semi"),
+            ["customer_id", "model_id"],
+            "left_anti",
         )
+        .withColumn("number", number)
+        .where(F.col("number") <= top)
+        .select("customer_id", F.expr("ahead + number AS position"), "model_id", "score")
     )
-    position = F.row_number().over(Window.partitionBy("customer_id").orderBy("place"))
-    return (
-        near.union(unowned(further, lists))
-        .select("customer_id", position.alias("position"), "model_id", "score")
-        .where(F.col("position") <= top)
-    )
+    return near.union(further.where(F.col("position") <= top))
 
 
 def _demand(purchases: DataFrame, cutoff: date) -> DataFrame:
@@ -103,18 +126,30 @@ def _demand(purchases: DataFrame, cutoff: date) -> DataFrame:
     return forecast.groupBy("model_id").agg(F.sum("forecast_units").alias("demand"))
 
 
-def _fit_tastes(owned: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _owned_in_blocks(purchases: DataFrame, blocks: int) -> DataFrame:
+    """Each shopper's models, in one partition per `block`, which later joins needn't shuffle."""
+    owned = purchases.select("customer_id", "model_id").distinct()
+    block = F.pmod(F.xxhash64("customer_id"), F.lit(blocks)).cast("int")
+    # After an adaptive plan, Spark forgets how settled rows are partitioned.
+    with setting(purchases.sparkSession, "spark.sql.adaptive.enabled", "false"):
+        return settle(owned.withColumn("block", block).repartitionById(blocks, "block"))
+
+
+def _fit_tastes(owned: DataFrame, blocks: int) -> tuple[DataFrame, DataFrame]:
     """The memberships and the likings, by expectation-maximization from an arbitrary split."""
     start = F.pmod(F.hash("customer_id"), F.lit(len(TASTES)))
     first_weights = {name: (start == n).cast("double") for n, name in enumerate(TASTES)}
     weighted = owned.withColumns(first_weights)
+    routes = settle(owned.select("block", "model_id").distinct())
     explained = 0.0
     while True:
         likings, information = _likings(weighted)
-        shoppers = settle(_memberships(owned, likings))
+        routed = routes.join(likings, "model_id").repartitionById(blocks, "block")
+        shoppers = _memberships(owned, routed)
         if information <= explained * (1 + TOLERANCE) + 1e-9:
-            return shoppers, likings
-        weighted, explained = owned.join(shoppers, "customer_id"), information
+            return settle(shoppers), likings
+        weighted = owned.join(shoppers.hint("shuffle_hash"), ["block", "customer_id"])
+        explained = information
 
 
 def _likings(weighted: DataFrame) -> tuple[DataFrame, float]:
@@ -141,8 +176,8 @@ def _likings(weighted: DataFrame) -> tuple[DataFrame, float]:
 def _memberships(owned: DataFrame, likings: DataFrame) -> DataFrame:
     """Per shopper, how many models they own and the probability that they belong to each group."""
     evidence = (
-        owned.join(likings, "model_id")
-        .groupBy("customer_id")
+        owned.join(likings.hint("shuffle_hash"), ["block", "model_id"])
+        .groupBy("block", "customer_id")
         .agg(F.count("*").alias("owns"), *[F.sum(name).alias(name) for name in TASTES])
     )
     odds = evidence.withColumns({name: F.exp(F.col(name) - F.greatest(*TASTES)) for name in TASTES})

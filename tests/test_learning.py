@@ -1,5 +1,6 @@
 """Predictions beat simple baselines on held-out data, and never look past their cutoff."""
 
+import re
 from collections import Counter
 
 import numpy as np
@@ -14,7 +15,15 @@ from horma.learning.recommendations import best_unowned, model_recommendations
 from horma.learning.segments import HABITS, customer_segments
 from horma.sources.retail import open_tables
 from horma.sources.store import TableStore
-from tests.support import assert_as_defined, frame, rows_of, run_sql, sorted_values, values
+from tests.support import (
+    assert_as_defined,
+    before_storing,
+    frame,
+    rows_of,
+    run_sql,
+    sorted_values,
+    values,
+)
 
 PURCHASES = """
     SELECT DISTINCT customer_id, model_id, sale_date > DATE '2025-09-30' AS later
@@ -228,3 +237,25 @@ def test_a_shopper_who_owns_most_models_still_gets_a_full_list(spark):
         for shopper, count in owns.items()
         for position in range(1, min(10, 300 - count) + 1)
     ]
+
+
+def test_purchases_are_not_shuffled_again_in_each_pass(at_scale, tables, capsys):
+    sales = [(n, n, QUARTER_END) for n in range(12)]
+    source = tables(
+        shoppers=rows_of("customer_id", *range(12)),
+        receipts=rows_of("sale_id customer_id sale_date", *sales),
+        receipt_lines=rows_of("sale_id sku_id", *[(n, n % 4) for n in range(12)]),
+        skus=rows_of("sku_id model_id", *[(n, n) for n in range(4)]),
+    )
+
+    def explain_counts(rows) -> None:
+        if {"model_id", "taste_0"} <= set(rows.columns):
+            rows.explain("formatted")
+
+    with before_storing(explain_counts):
+        found = model_recommendations(at_scale, source)
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert len(shuffled) > 1 and not [columns for columns in shuffled if "customer_id" in columns]
+    assert sorted_values(found, "customer_id model_id") == [
+        (n, model) for n in range(12) for model in range(4) if model != n % 4
+    ]
