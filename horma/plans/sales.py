@@ -2,16 +2,19 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from horma.functions.dates import CLOSING_DATE, month_start
 from horma.functions.numbers import MONEY_TOTAL, sum_or_zero
 from horma.functions.text import full_name
 from horma.operators.ordered import in_order
+from horma.operators.rows import stack
 from horma.plans import facts
 from horma.sources.retail import Source, open_tables
 
+_BRANCH_MONTH = ["branch_id", "year", "month"]
+
 
 def monthly_top_sellers(
     spark: SparkSession, source: Source, *, year: int = CLOSING_DATE.year
@@ -65,16 +68,28 @@ def seller_monthly_ranking(spark: SparkSession, source: Source) -> DataFrame:
 def branch_sales_rollup(spark: SparkSession, source: Source) -> DataFrame:
     """Sales, exact buyers, revenue and pairs per branch and month, with year and chain totals."""
     db = open_tables(spark, source)
-    sales = (
-        facts.branch_receipts(db)
-        .join(facts.units_per(db, "sale_id"), "sale_id", "left")
-        .withColumns({"year": F.year("sale_date"), "month": F.month("sale_date")})
+    receipts = facts.branch_receipts(db).withColumns(
+        {"year": F.year("sale_date"), "month": F.month("sale_date")}
+    )
+    sums = (
+        receipts.join(facts.units_per(db, "sale_id"), "sale_id", "left")
+        .groupBy(*_BRANCH_MONTH)
+        .agg(F.count("*").alias("sales"), *[F.sum(name).alias(name) for name in ("total", "units")])
     )
+
+    def buyers(scope: str) -> Column:
+        return (
+            F.when(F.grouping("month") == 0, sum_or_zero(f"new_to_{scope}_month"))
+            .when(F.grouping("year") == 0, sum_or_zero(f"new_to_{scope}_year"))
+            .otherwise(sum_or_zero(f"new_to_{scope}"))
+        )
+
+    is_branch = F.grouping("branch_id") == 0
     return (
-        facts.by_branch_and_period(sales)
+        facts.by_branch_and_period(stack([sums, _new_buyers(receipts)]))
         .agg(
-            F.count("*").alias("sales"),
-            F.count_distinct("customer_id").alias("buyers"),
+            sum_or_zero("sales").alias("sales"),
+            F.when(is_branch, buyers("branch")).otherwise(buyers("chain")).alias("buyers"),
             sum_or_zero("total").cast(MONEY_TOTAL).alias("revenue"),
             sum_or_zero("units").alias("units"),
         )
@@ -82,6 +97,25 @@ def branch_sales_rollup(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def _new_buyers(receipts: DataFrame) -> DataFrame:
+    """Per branch and month, the buyers new to the branch or chain: ever, that year, or that month.
+
+    A buyer counts in exactly one branch and month of each total, so these counts can be added up.
+    """
+    visits = receipts.select("customer_id", *_BRANCH_MONTH).dropna(subset="customer_id").distinct()
+    is_new = {}
+    for scope, keys in {"branch": ["branch_id"], "chain": []}.items():
+        history = Window.partitionBy("customer_id").orderBy(*keys, "year", "month")
+        changed = F.lit(False)
+        levels = {"": ["customer_id", *keys], "_year": ["year"], "_month": ["month"]}
+        for suffix, names in levels.items():
+            for name in names:
+                changed |= ~F.lag(name).over(history).eqNullSafe(F.col(name))
+            is_new[f"new_to_{scope}{suffix}"] = changed
+    counts = [F.count_if(name).alias(name) for name in is_new]
+    return visits.withColumns(is_new).groupBy(*_BRANCH_MONTH).agg(*counts)
+
+
 def _seller_months(receipts: DataFrame) -> DataFrame:
     return (
         receipts.where(F.col("total").isNotNull())
